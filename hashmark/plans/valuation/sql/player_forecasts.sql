@@ -1,0 +1,2 @@
+-- uses: all_forecasts, directory_players
+SELECT * FROM all_forecasts JOIN directory_players USING (sleeper_id) WHERE season = 2026
