@@ -49,7 +49,7 @@ def refresh_week_facts(feeds: Feeds, namespace: Namespace) -> DataFrame:
 def refresh_league_prices(feeds: Feeds, namespace: Namespace, season: int = PROJECTION_SEASON) -> DataFrame:
     """Replace the prices of all leagues, and the list of leagues that can't be priced."""
     rules = feeds.league_rules()
-    forecasts = projections.player_forecasts(feeds.projections(season), feeds.directory())
+    forecasts = projections.with_players(projections.forecasts(feeds.projections(season)), feeds.directory())
     namespace.replace(LEAGUE_PRICES, leagues.price_leagues(forecasts, rules))
     prices = namespace.read(LEAGUE_PRICES)
     if unpriced := namespace.replace(UNPRICED_LEAGUES, leagues.unpriced_leagues(rules, prices)):

@@ -12,7 +12,7 @@ from hashmark.sources.feeds import Feeds, Seasons
 
 
 def load_scored(feeds: Feeds, seasons: Seasons = PROJECTION_SEASON, league: League = DEFAULT_LEAGUE) -> DataFrame:
-    return projections.score_projections(feeds.projections(seasons), feeds.directory(), league)
+    return projections.score_forecasts(projections.forecasts(feeds.projections(seasons)), feeds.directory(), league)
 
 
 def load_valued(feeds: Feeds, season: int = PROJECTION_SEASON, league: League = DEFAULT_LEAGUE) -> DataFrame:

@@ -36,9 +36,9 @@ def forecasts(projections: DataFrame) -> DataFrame:
     return real.selectExpr("sleeper_id", "season", *stats)
 
 
-def player_forecasts(projections: DataFrame, directory: DataFrame, league: League = DEFAULT_LEAGUE) -> DataFrame:
-    """Forecasts of players whom the directory lists at one of the league's positions, with their details."""
-    return forecasts(projections).join(directory_players(directory, league.positions), "sleeper_id")
+def with_players(stat_lines: DataFrame, directory: DataFrame, league: League = DEFAULT_LEAGUE) -> DataFrame:
+    """Keep the forecasts of players whom the directory lists at the league's positions, and add their details."""
+    return stat_lines.join(directory_players(directory, league.positions), "sleeper_id")
 
 
 def with_points(stat_lines: DataFrame, points: Column) -> DataFrame:
@@ -51,6 +51,6 @@ def keep_positive(scored: DataFrame) -> DataFrame:
     return scored.where("nanvl(proj_pts, 0) > 0")
 
 
-def score_projections(projections: DataFrame, directory: DataFrame, league: League = DEFAULT_LEAGUE) -> DataFrame:
-    """One row per player and season projected to score above 0, with directory details and ``proj_pts``."""
-    return keep_positive(with_points(player_forecasts(projections, directory, league), league_points(league)))
+def score_forecasts(stat_lines: DataFrame, directory: DataFrame, league: League = DEFAULT_LEAGUE) -> DataFrame:
+    """The :func:`forecasts` that are worth more than 0 points, with directory details and ``proj_pts``."""
+    return keep_positive(with_points(with_players(stat_lines, directory, league), league_points(league)))

@@ -121,12 +121,17 @@ class Namespace:
 
     def clear(self, table: str, partition: Mapping[str, int] | None = None) -> None:
         """Overwrite a table, or one of its partitions, with no rows."""
-        partition = partition or {}
-        values = ", ".join(f"{quoted(column)} = {int(value)}" for column, value in partition.items())
-        target = self.qualified(table) + (f" PARTITION ({values})" if values else "")
-        no_rows = self.no_rows(dict(self.read(table).drop(*partition).dtypes))
+        no_rows = self.no_rows(dict(self.read(table).drop(*(partition or {})).dtypes))
+        target = f"{self.qualified(table)} {_partition_clause(partition) if partition else ''}"
         self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{no_rows}}", no_rows=no_rows)
 
+    def add_partition(self, table: str, partition: Mapping[str, int]) -> None:
+        """Register one partition that was written straight to the table's folder, without listing the others."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {_partition_clause(partition)}")
+
+    def replace_view(self, name: str, statement: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {statement}")
+
     def no_rows(self, columns: Mapping[str, str]) -> DataFrame:
         """An empty table with the given column names and types."""
         nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
@@ -169,3 +174,7 @@ class Namespace:
     def row_counts(self) -> DataFrame:
         """``table_id`` and ``row_count`` of every stored table, to verify a refresh."""
         return self.inventory().select("table_id", "row_count")
+
+
+def _partition_clause(partition: Mapping[str, int]) -> str:
+    return f"PARTITION ({', '.join(f'{quoted(column)} = {int(value)}' for column, value in partition.items())})"
