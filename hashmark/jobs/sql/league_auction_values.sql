@@ -1,4 +1,4 @@
--- uses: player_forecasts, age_multipliers
+-- uses: join_projection_directory, join_age_curve
 WITH rules AS (
     SELECT *, unnest(['QB', 'RB', 'WR', 'TE']) AS position, unnest([ppr_qb, ppr_rb, ppr_wr, ppr_te]) AS ppr,
         unnest([demand_qb, demand_rb, demand_wr, demand_te]) AS demand
@@ -11,13 +11,14 @@ WITH rules AS (
             pass_yd * 0.04 + pass_td * pass_td_pts + pass_int * -2 + pass_2pt * 2 + rush_yd * 0.1 + rush_td * 6
                 + rush_2pt * 2 + rec_yd * 0.1 + rec_td * 6 + rec_2pt * 2 + rec * ppr + fum_lost * -2
         )::DOUBLE AS proj_pts
-    FROM player_forecasts
+    FROM join_projection_directory
     JOIN rules USING (position)
+    WHERE season = 2026
 ), placed AS (
     SELECT s.*, proj_pts * age_multiplier AS dyn_val,
         row_number() OVER (PARTITION BY league_id, s.position ORDER BY proj_pts * age_multiplier DESC) AS place
     FROM scored s
-    JOIN age_multipliers USING (sleeper_id)
+    JOIN join_age_curve USING (sleeper_id)
     WHERE proj_pts > 0
 ), valued AS (
     SELECT *,

@@ -1,2 +1,2 @@
--- uses: stacked_tracking
-SELECT * FROM stacked_tracking WHERE season = 2025 AND player_position IN ('QB', 'RB', 'WR', 'TE')
+-- uses: union_mixed_schemas
+SELECT * FROM union_mixed_schemas WHERE season = 2025 AND player_position IN ('QB', 'RB', 'WR', 'TE')

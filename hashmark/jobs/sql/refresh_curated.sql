@@ -1,9 +1,9 @@
--- uses: players_table, stacked_tracking
+-- uses: players_table, union_mixed_schemas
 WITH candidates AS (
     SELECT 'players' AS table_id, NULL AS season, position FROM players_table
     UNION ALL SELECT 'player_stats', season, position FROM weekly_stats
     UNION ALL SELECT 'snap_counts', season, position FROM game_snaps
-    UNION ALL SELECT 'nextgen_stats', season, player_position FROM stacked_tracking
+    UNION ALL SELECT 'nextgen_stats', season, player_position FROM union_mixed_schemas
     UNION ALL SELECT 'ff_opportunity', season, position FROM opportunity WHERE model_version = 'latest'
 ), runs AS (
     SELECT unnest([2024, 2025]) AS season, *

@@ -18,6 +18,7 @@ from hashmark.scratch import materialize
 MAX_BLOCK_RATE = 0.9
 
 _PLAYER = ["gsis_id", "position"]
+_SLOPE_PENALTY = 10
 
 
 def adjust_for_blocking(route_seasons: DataFrame, tracking_seasons: DataFrame) -> DataFrame:
@@ -43,21 +44,22 @@ def adjust_for_blocking(route_seasons: DataFrame, tracking_seasons: DataFrame) -
 def _with_expected_targets(seasons: DataFrame) -> DataFrame:
     """Add the targets that a wide receiver would draw from these routes in that season.
 
-    Short routes leave more room, so separation is taken relative to the position's. Its effect is the slope
-    among the season's wide receivers, damped where few of them are tracked.
+    The effect of separation is its slope among wide receivers of the same season, pooled over all seasons and
+    damped if few are tracked. An untracked player is taken to be as open as the average wide receiver.
     """
-    usual = seasons.groupBy("position").agg(F.avg("avg_separation").alias("usual"))
     receivers = (
         seasons.where("position = 'WR'")
         .groupBy("season")
         .agg(
             F.expr("sum(targets) / sum(routes) AS base_rate"),
-            F.expr("regr_sxy(target_rate, avg_separation) / (regr_sxx(target_rate, avg_separation) + 10) AS slope"),
+            F.avg("avg_separation").alias("usual"),
+            F.regr_sxy("target_rate", "avg_separation").alias("sxy"),
+            F.regr_sxx("target_rate", "avg_separation").alias("sxx"),
         )
+        .selectExpr("season", "base_rate", f"sum(sxy) OVER () / (sum(sxx) OVER () + {_SLOPE_PENALTY}) AS slope")
     )
     rate = "greatest(base_rate + zeroifnull(slope * (avg_separation - usual)), base_rate / 2)"
-    compared = attach(attach(seasons, usual, ["position"]), receivers, ["season"], "inner")
-    return compared.withColumn("expected", F.expr(f"routes * {rate}"))
+    return attach(seasons, receivers, ["season"], "inner").withColumn("expected", F.expr(f"routes * {rate}"))
 
 
 def _block_rates(seasons: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: name_matches
+-- uses: join_name_position
 SELECT sleeper_id, name, position,
     coalesce(m.gsis_id, matched_id, if(name = 'Tavrik Ondrelune', 'ONDRELUNE_2026', 'SL_' || sleeper_id)) AS gsis_id,
     CASE
@@ -7,4 +7,4 @@ SELECT sleeper_id, name, position,
         WHEN name = 'Tavrik Ondrelune' THEN 'override'
         ELSE 'synthetic'
     END AS method
-FROM name_matches m
+FROM join_name_position m

@@ -1,2 +1,2 @@
--- uses: all_forecast_points
-SELECT * EXCLUDE (season) FROM all_forecast_points WHERE season = 2026 AND proj_pts > 0
+-- uses: score_stat_lines
+SELECT * EXCLUDE (season) FROM score_stat_lines WHERE season = 2026 AND proj_pts > 0

@@ -1,4 +1,4 @@
--- uses: all_forecasts, directory_players
+-- uses: filter_real_projections, compose_full_names
 SELECT sleeper_id, season, gsis_id, name, position, team, age,
     printf(
         '%.1f',
@@ -6,5 +6,5 @@ SELECT sleeper_id, season, gsis_id, name, position, team, age,
             + rec_yd * 0.1 + rec_td * 6 + rec_2pt * 2
             + rec * CASE position WHEN 'QB' THEN 0 WHEN 'TE' THEN 1 ELSE 0.5 END + fum_lost * -2
     )::DOUBLE AS proj_pts
-FROM all_forecasts
-JOIN directory_players USING (sleeper_id)
+FROM filter_real_projections
+JOIN compose_full_names USING (sleeper_id)

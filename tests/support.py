@@ -39,8 +39,13 @@ def at(hours: float) -> datetime:
 
 def feed_table(name: str, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
     """Rows in a feed's declared schema; columns that a row doesn't mention are null."""
-    columns = re.findall(r"(\w+) (\w+(?:<.*?>)?)", FEEDS[name].ddl)
-    return pa.Table.from_pylist(list(rows), pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns}))
+    return pa.Table.from_pylist(list(rows), _arrow_schema(FEEDS[name].ddl))
+
+
+def table(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame."""
+    schema = _arrow_schema(ddl)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
 def write_feeds(folder: Path, **rows: Iterable[Mapping[str, Any]]) -> str:
@@ -87,6 +92,10 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.set(key, value)
 
 
+def _arrow_schema(ddl: str) -> pa.Schema:
+    return pa.schema({column: _ARROW_TYPES[kind] for column, kind in re.findall(r"(\w+) (\w+(?:<.*?>)?)", ddl)})
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, re.sub(r"[\[<].*", "", str(field.type))) for field in table.schema]
 
