@@ -56,7 +56,7 @@ def _with_expected_targets(seasons: DataFrame) -> DataFrame:
             F.regr_sxy("target_rate", "avg_separation").alias("sxy"),
             F.regr_sxx("target_rate", "avg_separation").alias("sxx"),
         )
-        .selectExpr("season", "base_rate", f"sum(sxy) OVER () / (sum(sxx) OVER () + {_SLOPE_PENALTY}) AS slope")
+        .withColumn("slope", F.expr(f"sum(sxy) OVER () / (sum(sxx) OVER () + {_SLOPE_PENALTY})"))
     )
     rate = "greatest(base_rate + zeroifnull(slope * (avg_separation - usual)), base_rate / 2)"
     return attach(seasons, receivers, ["season"], "inner").withColumn("expected", F.expr(f"routes * {rate}"))
