@@ -49,7 +49,8 @@ def merge_weekly_lines(namespace: Namespace, delivery: DataFrame) -> list[int]:
 
     lines = drop_null_keys(delivery, LINE_KEY)
     arrived = lines.groupBy(*LINE_KEY).agg(F.max("loaded_at").alias("arrived_at"))
-    news = arrived.join(stored, LINE_KEY, "left").where("loaded_at IS NULL OR arrived_at > loaded_at")
+    known = stored.where(F.col("season").isin(_seasons_in(lines)))
+    news = arrived.join(known, LINE_KEY, "left").where("loaded_at IS NULL OR arrived_at > loaded_at")
     seasons = _seasons_in(news, journal)
     if seasons:
         namespace.append(LINES_JOURNAL, stored.unionByName(lines).where(F.col("season").isin(seasons)))

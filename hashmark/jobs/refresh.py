@@ -4,7 +4,7 @@ Each plans all of its tables, and so checks all of its inputs, before it writes
 stored tables. With ``dry_run`` it returns the same rows and leaves the namespace alone.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from hashmark.plans.curated import tables as curated
 from hashmark.plans.routes.estimate import YPRR_DESCRIPTION, best_first
 from hashmark.plans.routes.inputs import load_yprr
 from hashmark.plans.valuation.inputs import load_auction_values
+from hashmark.session import run_concurrently
 from hashmark.settings import (
     CURRENT_SEASON,
     DEFAULT_LEAGUE,
@@ -45,11 +46,11 @@ def refresh_curated(
     namespace: Namespace,
     season: int = CURRENT_SEASON,
     *,
-    tables: Iterable[str] = tuple(CURATED_TABLES),
+    tables: Sequence[str] = tuple(CURATED_TABLES),
     dry_run: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace the curated tables, or some of them, with one season's rows."""
-    planned = {name: CURATED_TABLES[name](feeds, season) for name in tables}
+    planned = dict(zip(tables, run_concurrently(feeds.spark, lambda name: CURATED_TABLES[name](feeds, season), tables)))
     return planned if dry_run else _publish_curated(namespace, planned)
 
 

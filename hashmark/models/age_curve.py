@@ -7,7 +7,7 @@ Chaining it gives the discounted production to come, and the multiplier compares
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import clip
@@ -85,13 +85,14 @@ def _observed_retention(seasons: DataFrame, registry: DataFrame, min_weeks: int)
 
 def _smoothed(ages: DataFrame) -> DataFrame:
     """Add ``retention``: each age's observation blended with a straight line through its position's."""
+    position = Window.partitionBy("position")
 
-    def mean(term: str) -> str:
-        return f"try_divide(sum(seasons * {term}) OVER (PARTITION BY position), sum(seasons) OVER (PARTITION BY position))"
+    def mean(term: str) -> Column:
+        return F.try_divide(F.sum(F.expr(f"seasons * {term}")).over(position), F.sum("seasons").over(position))
 
-    centered = ages.selectExpr("*", f"age - {mean('age')} AS years", f"{mean('observed')} AS level")
+    centered = ages.withColumns({"years": F.col("age") - mean("age"), "level": mean("observed")})
     # The 1 in the divisor flattens the line where the observed ages lie close together.
-    slope = f"{mean('years * observed')} / ({mean('years * years')} + 1)"
-    lined = centered.selectExpr("*", f"nvl(level + years * {slope}, 1) AS trend")
+    slope = mean("years * observed") / (mean("years * years") + 1)
+    lined = centered.withColumn("trend", F.coalesce(F.col("level") + F.col("years") * slope, F.lit(1.0)))
     blend = F.expr(f"trend + zeroifnull(observed - trend) * seasons / (seasons + {_TREND_SEASONS})")
     return lined.withColumn("retention", clip(blend, *_RETENTION_BOUNDS))

@@ -22,6 +22,7 @@ HELD_OUT_ENDINGS = ("0", "1", "2")
 MIN_PROBABILITY = 0.5
 
 _TRAITS = ("position", "team", "birth_year")
+_CROWD = 2 ** len(_TRAITS)
 _NICKNAME_LENGTHS = range(2, 7)
 
 _TERMS = (
@@ -69,7 +70,7 @@ def link_entries(
     linked = materialize(entries.join(links, "sleeper_id", "left"))
     held_out = with_name_match(linked.where("held_out AND known_id IS NOT NULL"), registry)
     errors = (f"count_if(NOT {guess} <=> known_id)" for guess in ("predicted_id", "matched_id"))
-    evaluation = evaluate("Wrong or missing links", held_out, *errors)
+    evaluation = evaluate("Wrong or missing links", held_out, *errors, model_path)
     return Predictions(linked.select("sleeper_id", "held_out", "known_id", "predicted_id", "confidence"), evaluation)
 
 
@@ -125,19 +126,32 @@ def _similar_names(entries: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def _candidates(entries: DataFrame, people: DataFrame) -> DataFrame:
-    """Entries paired with a ``person`` of a similar name.
+    """Entries paired with each ``person`` of a similar name.
 
-    Pairing all namesakes would be quadratic in a common name. What matters about a namesake is the traits
-    shared with the entry, so each set of traits looks up the first person who shares it. That is at most
-    eight people per name, and one of them shares all that any namesake does.
+    That would be quadratic in a common name. But what matters about a namesake is the traits shared with the
+    entry. So in a crowd, each set of traits looks up the first person who shares it: for every namesake left
+    out, there is a candidate who agrees with the entry on at least as much.
     """
-    keys = ["listed_name", *(f"shared_{trait}" for trait in _TRAITS)]
-    person = F.struct("place", "gsis_id", *_TRAITS)
-    firsts = _by_trait_sets(people).groupBy(*keys).agg(F.min(person).alias("person"))
     named = attach(entries.drop("name"), _similar_names(entries, people), ["entry_name"], "inner")
+    named = materialize(named.drop("entry_name"))
+    crowds = materialize(people.groupBy("listed_name").count().where(F.col("count") > _CROWD).drop("count"))
+    persons = people.withColumn("person", F.struct("place", "gsis_id", *_TRAITS))
+
+    rare = attach(persons, crowds, ["listed_name"], "left_anti").select("listed_name", "person")
+    direct = attach(named, rare, ["listed_name"], "inner")
+
+    keys = ["listed_name", *(f"shared_{trait}" for trait in _TRAITS)]
+    common = attach(persons, crowds, ["listed_name"], "left_semi")
+    firsts = _by_trait_sets(_first_person(common, ["listed_name", *_TRAITS]))
     # The hint keeps Spark from broadcasting a side by its size before the explosion.
-    found = attach(_by_trait_sets(named), firsts.hint("merge"), keys, "inner", match_nulls=True)
-    return found.drop("entry_name", *keys).distinct()
+    lookup = _first_person(firsts, keys).hint("merge")
+    asking = attach(named, crowds, ["listed_name"], "left_semi").select("listed_name", *_TRAITS).distinct()
+    answers = attach(_by_trait_sets(asking), lookup, keys, "inner", match_nulls=True).drop(*keys[1:]).distinct()
+    return direct.unionByName(attach(named, answers, ["listed_name", *_TRAITS], "inner", match_nulls=True))
+
+
+def _first_person(persons: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return persons.groupBy(*keys).agg(F.min("person").alias("person"))
 
 
 def _by_trait_sets(rows: DataFrame) -> DataFrame:

@@ -56,4 +56,4 @@ def predict_next_season(
 
     rows = players.select(*_PLAYER, "actual", "baseline", "predicted")
     errors = (f"sqrt(avg(pow({guess} - actual, 2)))" for guess in ("predicted", "baseline"))
-    return Predictions(rows, evaluate("Root mean squared error", rows.where("actual IS NOT NULL"), *errors))
+    return Predictions(rows, evaluate("Root mean squared error", rows.where("actual IS NOT NULL"), *errors, model_path))

@@ -90,6 +90,24 @@ def predict_catches(plays: DataFrame, model_path: str, season: int = CURRENT_SEA
     return _predict(plays, is_target, "receiver_player_id", "caught", flag("complete_pass"), _CATCH, model_path, season)
 
 
+def over_expected(predictions: DataFrame, who: str, outcome: str) -> DataFrame:
+    """Per team or player, how much more often the outcome occurred than the situations explain.
+
+    ``z_score`` is that surplus in standard deviations of pure chance.
+    """
+    totals = predictions.groupBy(who).agg(
+        F.count("*").alias("plays"),
+        F.count_if(outcome).alias("actual"),
+        F.sum("probability").alias("expected"),
+        F.expr("sum(probability * (1 - probability)) AS variance"),
+    )
+    return totals.selectExpr(
+        "* EXCEPT (variance)",
+        "(actual - expected) / plays AS rate_over_expected",
+        "(actual - expected) / sqrt(variance) AS z_score",
+    )
+
+
 def _predict(
     plays: DataFrame, keep: Column, who: str, outcome: str, label: Column, design: _Design, model_path: str, season: int
 ) -> Predictions:
@@ -106,5 +124,5 @@ def _predict(
 
     base_rate = training.selectExpr("sum(if(label, weight, 0)) / sum(weight)").first()[0]
     losses = (f"-avg(ln(if(label, {chance}, 1 - {chance})))" for chance in ("probability", "base_rate"))
-    evaluation = evaluate(f"Log loss of {outcome}", scored.withColumn("base_rate", F.lit(base_rate)), *losses)
+    evaluation = evaluate("Log loss", scored.withColumn("base_rate", F.lit(base_rate)), *losses, model_path)
     return Predictions(scored.selectExpr("play.*", f"label AS {outcome}", "probability"), evaluation)

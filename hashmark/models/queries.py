@@ -22,6 +22,16 @@ def catch_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.predict_catches(Feeds(spark, data_dir).plays(), scratch_path(spark, "catch-model")).rows
 
 
+def dropbacks_over_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offense's tendency to pass this season, beyond what down, distance, score and clock call for."""
+    return plays.over_expected(dropback_model(spark, data_dir).where("posteam IS NOT NULL"), "posteam", "dropback")
+
+
+def catches_over_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each receiver's catches this season beside those that such targets usually bring."""
+    return plays.over_expected(catch_model(spark, data_dir), "receiver_player_id", "caught")
+
+
 def next_season_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """This season's points per week as predicted a year earlier, beside a baseline and the outcome."""
     feeds, model_path = Feeds(spark, data_dir), scratch_path(spark, "next-season-model")

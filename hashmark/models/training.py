@@ -29,10 +29,13 @@ class Predictions(NamedTuple):
     evaluation: Evaluation
 
 
-def evaluate(title: str, held_out: DataFrame, error: str, baseline_error: str) -> Evaluation:
-    """Compute and log two aggregate SQL expressions over the held-out rows."""
+def evaluate(measure: str, held_out: DataFrame, error: str, baseline_error: str, model_path: str) -> Evaluation:
+    """Compute two aggregate SQL expressions over the held-out rows, log them and store them with the model."""
     evaluation = Evaluation(*held_out.selectExpr("count(*)", error, baseline_error).first())
-    log.info("%s on %d held-out rows: %s, against %s for the baseline", title, *evaluation)
+    log.info("%s on %d held-out rows: %s, against %s for the baseline", measure, *evaluation)
+    columns = "measure string, rows bigint, error double, baseline_error double"
+    report = literal_table(held_out.sparkSession, [{"measure": measure, **evaluation._asdict()}], columns)
+    report.write.json(f"{model_path}/evaluation")
     return evaluation
 
 

@@ -17,6 +17,7 @@ from hashmark.operators.relational import literal_rows
 
 MAX_EDITS = 2
 _PIECES = 8
+_MIN_SIGNATURES_PER_TASK = 100_000
 
 # A damage is (first piece, second piece, letters gained in the first, letters gained in the second).
 _UNSTRETCHED = [(*pieces, 0, 0) for pieces in combinations(range(_PIECES), 2)]
@@ -38,10 +39,10 @@ def near_matches(
     targets, so pass the smaller table as ``probes``. The two text columns need different names.
     """
     left = _signatures(probes, probe, group, _ONE_EDIT_EACH + _BOTH_IN_ONE_PIECE)
-    right = _signatures(targets, target, group, _UNSTRETCHED)
+    right = _signatures(targets, target, group, _UNSTRETCHED).drop(*group)
     # Spark estimates an exploded table by its unexploded size, so it must not choose to broadcast one.
     return (
-        left.join(right.hint("merge"), ["signature", *group])
+        left.join(right.hint("merge"), "signature")
         .select(*group, probe, target, F.levenshtein(probe, target, MAX_EDITS).alias("distance"))
         .where("distance >= 0")
         .distinct()
@@ -59,14 +60,16 @@ def _signatures(
     before = f"substring({text}, 1, {start('i')})"
     between = f"substring({text}, {start('i + 1')} + gain_i + 1, {start('j')} - {start('i + 1')})"
     after = f"substring({text}, {start('j + 1')} + gain_i + gain_j + 1)"
-    # A fixed partition count: sized by the few bytes before the explosion, the work would go to few tasks.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = ", ".join([*group, "target_length", "i", "j", before, between, after])
+    # Spark would size the tasks by the few bytes before the explosion, and leave all work to a few of them.
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(rows.count() * len(damages) // _MIN_SIGNATURES_PER_TASK + 1, most)
     return (
         rows.select(*group, text)
         .distinct()
-        .repartition(partitions, text)
+        .repartition(partitions, F.xxhash64(text))
         .withColumn("own_length", F.length(text))
         .select("*", cases)
         .withColumn("target_length", F.expr("own_length - gain_i - gain_j"))
-        .selectExpr(*group, text, f"xxhash64(target_length, i, j, {before}, {between}, {after}) AS signature")
+        .selectExpr(*group, text, f"xxhash64({hashed}) AS signature")
     )

@@ -23,6 +23,8 @@ def attach(
     """
     if not match_nulls:
         lookup = drop_null_keys(lookup, keys)
+        if how in ("inner", "left_semi"):
+            rows = drop_null_keys(rows, keys)
     twins = {key: f"_lookup_{index}" for index, key in enumerate(keys)}
     condition = F.expr(" AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items()))
     return rows.join(lookup.withColumnsRenamed(twins), condition, how).drop(*twins.values())

@@ -65,21 +65,17 @@ def nearest_neighbors(
 
 def _split_cells(points: DataFrame, group: str, features: Sequence[str], children: int, cell_size: int) -> DataFrame:
     """Move every point into a child of its cell. A tiny nudge spreads equal values over the children."""
-    nudged = [f"{name} + hash(owner, item) * 1e-16" for name in features]
-    quantiles = ", ".join(f"{child / children}D" for child in range(1, children))
-    options = ", ".join(
-        f"struct(var_pop({value}) AS spread, {axis} AS axis, percentile_approx({value}, array({quantiles}), 200) AS cuts)"
+    nudged = [F.col(name) + F.hash("owner", "item") * 1e-16 for name in features]
+    quantiles = [child / children for child in range(1, children)]
+    options = [
+        F.struct(F.var_pop(value), F.lit(axis).alias("axis"), F.percentile_approx(value, quantiles, 200).alias("cuts"))
         for axis, value in enumerate(nudged)
-    )
-    splits = (
-        points.where("NOT is_query")
-        .groupBy(group, "cell")
-        .agg(F.expr(f"if(count(*) > {cell_size}, array_max(array({options})), NULL) AS split"))
-    )
-    value = f"get(array({', '.join(nudged)}), split.axis)"
-    child = " + ".join(f"if({value} > split.cuts[{cut}], 1, 0)" for cut in range(children - 1))
-    split = attach(points, splits, [group, "cell"])
-    return split.withColumn("cell", F.expr(f"cell * {children} + {child}")).drop("split")
+    ]
+    widest = F.when(F.count("*") > cell_size, F.array_max(F.array(*options)))
+    splits = points.where("NOT is_query").groupBy(group, "cell").agg(widest.alias("split"))
+    value = F.get(F.array(*nudged), "split.axis")
+    child = F.zeroifnull(F.array_size(F.filter("split.cuts", lambda cut: value > cut)))
+    return attach(points, splits, [group, "cell"]).withColumn("cell", F.col("cell") * children + child).drop("split")
 
 
 def _descend(

@@ -10,6 +10,7 @@ from hashmark.operators.components import connected_components
 from hashmark.operators.edit_distance import near_matches
 from hashmark.operators.joins import attach
 from hashmark.operators.relational import drop_null_keys, stack
+from hashmark.plans.identity.resolution import crosswalk
 from hashmark.plans.selection import keep_positions
 from hashmark.scratch import materialize
 
@@ -55,6 +56,15 @@ def collisions(resolved: DataFrame) -> DataFrame:
     return attach(entries, shared, ["gsis_id"], "inner")
 
 
+def map_conflicts(registry: DataFrame, platform_ids: DataFrame) -> DataFrame:
+    """Links in the id map that give a person a snap-feed id which the registry has only for other people."""
+    link = ["gsis_id", "pfr_id"]
+    claimed = drop_null_keys(platform_ids, link).groupBy(*link).agg(F.count("*").alias("map_rows"))
+    unconfirmed = claimed.join(registry.select(*link).distinct(), link, "left_anti")
+    owners = crosswalk(registry).selectExpr("pfr_id", "gsis_id AS owner_id", "display_name AS owner_name")
+    return attach(unconfirmed, owners, ["pfr_id"], "inner")
+
+
 def near_name_candidates(resolved: DataFrame, registry: DataFrame) -> DataFrame:
     """For entries left with a synthetic id, every registry id of the position with a name within two edits.
 
@@ -63,7 +73,7 @@ def near_name_candidates(resolved: DataFrame, registry: DataFrame) -> DataFrame:
     unresolved = resolved.where("method = 'synthetic'").withColumn("name", normalized_name("name"))
     strangers = materialize(unresolved.select("sleeper_id", "position", "name")).where("name <> ''")
     listed = keep_positions(drop_null_keys(registry, ["gsis_id", "display_name"]))
-    people = listed.select("gsis_id", "position", normalized_name("display_name").alias("listed_name"))
+    people = materialize(listed.select("gsis_id", "position", normalized_name("display_name").alias("listed_name")))
     pairs = near_matches(strangers, "name", people.where("listed_name <> ''"), "listed_name", ["position"])
     candidates = (
         attach(people, pairs, ["position", "listed_name"], "inner")

@@ -46,3 +46,9 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of all systems grouped into people by following their links."""
     feeds = Feeds(spark, data_dir)
     return audits.clusters([feeds.registry(), feeds.platform_ids(), feeds.directory()])
+
+
+def id_map_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links in the id map that hand one person's snap-feed id to another."""
+    feeds = Feeds(spark, data_dir)
+    return audits.map_conflicts(feeds.registry(), feeds.platform_ids())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import is_finite, nan_to_null
 from hashmark.operators.joins import attach
-from hashmark.operators.relational import quoted, repeat_rows
+from hashmark.operators.relational import drop_null_keys, quoted, repeat_rows, stack
 from hashmark.plans.identity.resolution import with_canonical_id
 from hashmark.plans.routes.estimate import TEAM_WEEK, game_dropbacks
 from hashmark.plans.selection import LINE_KEY, current_lines, current_plays, flag, keep_positions
@@ -76,3 +76,33 @@ def receiving_disagreements(plays: DataFrame, weekly_stats: DataFrame) -> DataFr
         .otherwise("different")
     )
     return played.join(reported, LINE_KEY, "full").where(differs).withColumn("status", status)
+
+
+def incomplete_games(plays: DataFrame, snaps: DataFrame, opportunity: DataFrame) -> DataFrame:
+    """Games that one of the three feeds lacks while another has them, with the rows that each one holds."""
+    feeds = {"play_rows": plays, "snap_rows": snaps, "opportunity_rows": opportunity}
+    mentions = stack(rows.select("season", "game_id", F.lit(1).alias(name)) for name, rows in feeds.items())
+    games = mentions.where("game_id IS NOT NULL").groupBy("season", "game_id")
+    return games.agg(*(F.count(name).alias(name) for name in feeds)).where(F.least(*feeds) == 0)
+
+
+def restatements(weekly_stats: DataFrame) -> DataFrame:
+    """Per season and week, how many lines were sent again, how many changed score, and how late the last came.
+
+    It tells how long a week has to stay open before its numbers can be called final.
+    """
+    score = nan_to_null("fantasy_points_ppr")
+    lines = (
+        drop_null_keys(weekly_stats, LINE_KEY)
+        .groupBy(*LINE_KEY)
+        .agg(
+            F.expr("(unix_micros(max(loaded_at)) - unix_micros(min(loaded_at))) / 86400e6 AS days_open"),
+            F.min_by(score, "loaded_at").eqNullSafe(F.max_by(score, "loaded_at")).alias("kept_score"),
+        )
+    )
+    return lines.groupBy("season", "week").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("count_if(days_open > 0) AS restated"),
+        F.expr("count_if(NOT kept_score) AS rescored"),
+        F.expr("max(days_open) AS days_until_final"),
+    )

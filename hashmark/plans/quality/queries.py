@@ -19,3 +19,14 @@ def reconcile_stats_with_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-weeks where the weekly feed's targets or receiving yards disagree with play-by-play."""
     feeds = Feeds(spark, data_dir)
     return checks.receiving_disagreements(feeds.plays(), feeds.weekly_stats())
+
+
+def missing_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games that the play, snap or opportunity feed lacks although another of them has it."""
+    feeds = Feeds(spark, data_dir)
+    return checks.incomplete_games(feeds.plays(), feeds.snaps(), feeds.opportunity())
+
+
+def restatement_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's stat lines were restated, and how long it took until all were final."""
+    return checks.restatements(Feeds(spark, data_dir).weekly_stats())

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.functions.scoring import weighted_points
+from hashmark.functions.scoring import STAT_WEIGHTS, age_multiplier, league_points, weighted_points
 from hashmark.operators.budget import allocate_budget
 from hashmark.operators.joins import fan_out
 from hashmark.operators.ranking import top_rows
 from hashmark.plans.valuation import projections, rankings
-from hashmark.settings import SKILL_POSITIONS
+from hashmark.scratch import materialize
+from hashmark.settings import DEFAULT_LEAGUE, SKILL_POSITIONS
 
 _HAS_DEMAND = " AND ".join(f"demand_{position.lower()} >= 1" for position in SKILL_POSITIONS)
 
@@ -17,15 +18,12 @@ def price_leagues(forecasts: DataFrame, league_rules: DataFrame) -> DataFrame:
     """Each league's pool, scored, ranked and priced by that league's row in ``league_rules``.
 
     Within a position, value over replacement follows age-adjusted value. So only a position's best
-    ``demand + top_n`` players can set its level or reach the pool. The rest is discarded before the shuffle,
-    and the later windows are bounded by the rules, not by the number of players.
+    ``demand + top_n`` players can set its level or reach the pool, and the windows here are bounded by the
+    rules, not by the number of players.
     """
     rules = _rules_by_position(league_rules.where(_HAS_DEMAND))
     depth = rules.selectExpr("greatest(max(demand + top_n), 1)").first()[0]
-    variants = fan_out(forecasts.drop("gsis_id", "name", "team", "season"), rules, "position", "sleeper_id")
-    scored = projections.with_points(variants, weighted_points(F.col("pass_td_pts"), F.col("reception_pts")))
-    adjusted = rankings.adjust_for_age(projections.keep_positive(scored))
-    contenders = top_rows(adjusted, ["league_id", "position"], rankings.position_order(), depth)
+    contenders = _best_per_league(forecasts.select("sleeper_id", "position", "age", *STAT_WEIGHTS), rules, depth)
 
     level = F.expr("min(if(place <= demand, dyn_val, NULL))").over(Window.partitionBy("league_id", "position"))
     leveled = contenders.withColumn("replacement_level", level)
@@ -44,6 +42,27 @@ def unpriced_leagues(league_rules: DataFrame, prices: DataFrame) -> DataFrame:
     return missing.selectExpr("league_id", f"if({_HAS_DEMAND}, 'pool has no value', 'demand below 1') AS reason")
 
 
+def _best_per_league(forecasts: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
+    """The ``depth`` most valuable players of each league and position.
+
+    Sorting every player once per league would dwarf the rest of the job. But the worst of any ``depth``
+    players is a bar that the best ``depth`` must clear. The favorites by default scoring set that bar so
+    high that a filter discards nearly everyone before the sort.
+    """
+    forecasts = materialize(forecasts)
+    default_value = league_points(DEFAULT_LEAGUE) * age_multiplier(DEFAULT_LEAGUE, F.col("age"))
+    favorites = top_rows(forecasts, ["position"], [default_value.desc(), "sleeper_id"], depth).drop("place")
+    bars = materialize(_valued(favorites, rules).groupBy(*rules.columns).agg(F.min("dyn_val").alias("bar")))
+    cleared = projections.keep_positive(_valued(forecasts, bars).where("dyn_val >= bar"))
+    return top_rows(cleared, ["league_id", "position"], rankings.position_order(), depth)
+
+
+def _valued(forecasts: DataFrame, rules: DataFrame) -> DataFrame:
+    variants = fan_out(forecasts, rules, "position", "sleeper_id")
+    points = weighted_points(F.col("pass_td_pts"), F.col("reception_pts"))
+    return rankings.adjust_for_age(projections.with_points(variants, points))
+
+
 def _rules_by_position(league_rules: DataFrame) -> DataFrame:
     positions = ", ".join(f"'{name}', ppr_{name.lower()}, demand_{name.lower()}" for name in SKILL_POSITIONS)
     return league_rules.selectExpr(

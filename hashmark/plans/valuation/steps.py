@@ -9,7 +9,7 @@ from hashmark.plans.identity.resolution import directory_players
 from hashmark.plans.valuation import prices, projections, rankings
 from hashmark.plans.valuation.inputs import load_valued
 from hashmark.plans.valuation.queries import age_adjusted_values
-from hashmark.settings import DEFAULT_LEAGUE, PROJECTION_SEASON
+from hashmark.settings import DEFAULT_LEAGUE
 from hashmark.sources.feeds import Feeds
 
 

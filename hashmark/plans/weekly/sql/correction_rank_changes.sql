@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT player_id, season, week, position, if(isnan(fantasy_points_ppr), NULL, fantasy_points_ppr) AS points, direction
+    SELECT player_id, season, week, position, direction,
+        if(isnan(fantasy_points_ppr), NULL, fantasy_points_ppr) AS points
     FROM (SELECT *, unnest([1, -1]) AS direction FROM weekly_stats)
     WHERE player_id IS NOT NULL AND week IS NOT NULL
     QUALIFY row_number() OVER (

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hashmark.operators.relational import quoted
 from hashmark.sources import schemas
@@ -19,12 +20,15 @@ class Feeds:
 
     ``seasons`` is one season, several, or None for all. The filter reaches the scan, where it skips season
     folders or row groups. Columns beyond the declared ones are passed on, after the declared ones.
+
+    A feed's columns are looked up once, so make a new instance for each run.
     """
 
     def __init__(self, spark: SparkSession, root: str, id_map_csv: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.id_map_csv = id_map_csv or f"{self.root}/{schemas.PLATFORM_IDS.name}.csv"
+        self._stored_schemas: dict[Feed, StructType] = {}
 
     def path(self, feed: Feed) -> str:
         return f"{self.root}/{feed.name}.parquet"
@@ -41,13 +45,17 @@ class Feeds:
         return rows.where(F.col("season").isin([seasons] if isinstance(seasons, int) else list(seasons)))
 
     def _scan(self, feed: Feed) -> DataFrame:
+        if feed in self._stored_schemas:
+            return self.spark.read.schema(self._stored_schemas[feed]).parquet(self.path(feed))
         try:
-            return self.spark.read.parquet(self.path(feed))
+            rows = self.spark.read.parquet(self.path(feed))
         except AnalysisException as error:
             # A feed that was landed without rows has no season folder to take its schema from.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or feed not in schemas.GAME_FEEDS:
                 raise
             return self.spark.read.schema(feed.schema).parquet(self.path(feed))
+        self._stored_schemas[feed] = rows.schema
+        return rows
 
     def plays(self, seasons: Seasons = None) -> DataFrame:
         return self.read(schemas.PLAYS, seasons)

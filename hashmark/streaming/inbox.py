@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hashmark.session import session_settings
 from hashmark.sources.catalog import Namespace
 from hashmark.sources.schemas import Feed
+from hashmark.streaming.sinks import UpsertTable
 
 
 @dataclass(frozen=True)
@@ -14,13 +16,15 @@ class Inbox:
     """Parquet files arriving in ``<root>/<feed>``.
 
     With an ``interval`` such as ``"1 minute"`` a job keeps running. Without one it works off the files that
-    are there and stops, which suits a scheduler.
+    are there and stops, which suits a scheduler. ``state_partitions`` spreads an aggregation's state; it is
+    fixed at the job's first start, and by default it is the session's number of shuffle partitions.
     """
 
     spark: SparkSession
     root: str
     interval: str | None = None
     files_per_batch: int = 1_000
+    state_partitions: int | None = None
 
     def path(self, feed: Feed) -> str:
         return f"{self.root}/{feed.name}"
@@ -34,3 +38,10 @@ class Inbox:
         writer = rows.writeStream.queryName(f"{namespace.name}.{table}")
         writer = writer.option("checkpointLocation", namespace.path(f"_checkpoints/{table}"))
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+
+    def start_aggregation(self, aggregate: DataFrame, table: UpsertTable) -> StreamingQuery:
+        """Upsert the groups that each batch changes into ``table``."""
+        writer = self.writer(aggregate, table.namespace, table.name).outputMode("update").foreachBatch(table.upsert)
+        spread = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with session_settings(self.spark, spread):
+            return writer.start()

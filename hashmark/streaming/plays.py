@@ -38,7 +38,7 @@ def start_team_dropbacks(inbox: Inbox, namespace: Namespace) -> list[StreamingQu
     blocks = UpsertTable(namespace, f"{DROPBACKS_TABLE}_by_block", [*game, "block"], dict(counts.dtypes))
     totals = f"SELECT {', '.join(game)}, sum(dropbacks) AS team_dropbacks FROM {namespace.qualified(blocks.name)}"
     namespace.replace_view(DROPBACKS_TABLE, f"{totals} GROUP BY ALL")
-    return [inbox.writer(counts, namespace, DROPBACKS_TABLE).outputMode("update").foreachBatch(blocks.upsert).start()]
+    return [inbox.start_aggregation(counts, blocks)]
 
 
 def start_live_points(inbox: Inbox, namespace: Namespace) -> list[StreamingQuery]:
@@ -48,11 +48,11 @@ def start_live_points(inbox: Inbox, namespace: Namespace) -> list[StreamingQuery
     also from a player whom the play no longer names.
     """
     credits = play_credits(inbox.read(PLAYS))
-    seen = BatchLog(namespace, f"{POINTS_TABLE}_plays", current_plays)
-    table = UpsertTable(namespace, POINTS_TABLE, ["game_id"], dict(game_points(credits).dtypes))
+    seen = BatchLog(namespace, f"{POINTS_TABLE}_plays", ["game_id"], current_plays)
+    table = UpsertTable(namespace, POINTS_TABLE, seen.keys, dict(game_points(credits).dtypes))
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        games, plays = seen.append_and_recall(batch, batch_id, table.keys)
+        games, plays = seen.append_and_recall(batch, batch_id)
         table.upsert(game_points(plays), batch_id, games)
 
     return [inbox.writer(credits, namespace, POINTS_TABLE).foreachBatch(rescore).start()]
@@ -79,6 +79,6 @@ def start_play_windows(inbox: Inbox, namespace: Namespace) -> list[StreamingQuer
     table = UpsertTable(namespace, WINDOWS_TABLE, ["window_start", "posteam"], dict(counts.dtypes))
     stragglers = inbox.writer(plays.where(is_late | F.isnull("play_time")), namespace, LATE_PLAYS_TABLE)
     return [
-        inbox.writer(counts, namespace, WINDOWS_TABLE).outputMode("update").foreachBatch(table.upsert).start(),
+        inbox.start_aggregation(counts, table),
         stragglers.toTable(namespace.qualified(LATE_PLAYS_TABLE), "parquet", path=namespace.path(LATE_PLAYS_TABLE)),
     ]

@@ -15,7 +15,7 @@ from hashmark.settings import DEFAULT_LEAGUE, PROJECTION_SEASON, League
 from hashmark.sources.catalog import Namespace
 from hashmark.sources.schemas import PROJECTIONS, WEEKLY_STATS
 from hashmark.streaming.inbox import Inbox
-from hashmark.streaming.sinks import BatchLog, UpsertTable
+from hashmark.streaming.sinks import BatchLog, UpsertTable, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +31,11 @@ def start_weekly_leaders(inbox: Inbox, namespace: Namespace, league: League = DE
     All lines are kept, not only the leaders, since a correction can bring any of them back in.
     """
     lines = drop_null_keys(inbox.read(WEEKLY_STATS), LINE_KEY).select(*LINE_KEY, "position", SCORE, "loaded_at")
-    seen = BatchLog(namespace, f"{LEADERS_TABLE}_lines", current_lines)
-    table = UpsertTable(namespace, LEADERS_TABLE, ["season", "week"], dict(leaders(lines).dtypes))
+    seen = BatchLog(namespace, f"{LEADERS_TABLE}_lines", ["season", "week"], current_lines)
+    table = UpsertTable(namespace, LEADERS_TABLE, seen.keys, dict(leaders(lines).dtypes))
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
-        weeks, their_lines = seen.append_and_recall(batch, batch_id, table.keys)
+        weeks, their_lines = seen.append_and_recall(batch, batch_id)
         table.upsert(leaders(their_lines, league.demand), batch_id, weeks)
 
     return [inbox.writer(lines, namespace, LEADERS_TABLE).foreachBatch(rerank).start()]
@@ -54,7 +54,7 @@ def start_auction_prices(
     are skipped. While the pool has no value, the table is empty and the stream goes on.
     """
     lines = inbox.read(PROJECTIONS).where((F.col("season") == season) & (F.col("season_type") == "regular"))
-    seen = BatchLog(namespace, f"{PRICES_TABLE}_forecasts", _newest_forecasts)
+    seen = BatchLog(namespace, f"{PRICES_TABLE}_forecasts", ["sleeper_id"], _newest_forecasts)
 
     def reprice(batch: DataFrame, batch_id: int) -> None:
         forecasts = _newest_forecasts(seen.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id))
@@ -65,7 +65,7 @@ def start_auction_prices(
         except prices.WorthlessPoolError as error:
             log.warning("Batch %d leaves no prices: %s", batch_id, error)
             priced = namespace.no_rows(_PRICE_COLUMNS)
-        namespace.replace(PRICES_TABLE, priced)
+        replace_table(namespace, PRICES_TABLE, priced, batch_id)
 
     return [inbox.writer(projections.forecasts(lines), namespace, PRICES_TABLE).foreachBatch(reprice).start()]
 

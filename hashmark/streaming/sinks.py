@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import attach
-from hashmark.operators.relational import stack
+from hashmark.operators.relational import conform, stack
 from hashmark.sources.catalog import Namespace
 
 MERGE_FACTOR = 8
@@ -32,32 +32,47 @@ def live_segments(last_batch: int) -> list[int]:
     return segments
 
 
+def replace_table(namespace: Namespace, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Replace all rows of the view ``name``. Batches alternate between two tables, so one is always whole."""
+    slot = f"{name}_{('even', 'odd')[batch_id % 2]}"
+    namespace.replace(slot, rows)
+    namespace.replace_view(name, f"SELECT * FROM {namespace.qualified(slot)}")
+
+
 class BatchLog:
-    """The rows that a stream has seen so far. ``condense`` may shrink rows without changing what they mean."""
+    """The rows that a stream has seen so far, looked up by ``keys``.
 
-    def __init__(self, namespace: Namespace, name: str, condense: Callable[[DataFrame], DataFrame]) -> None:
+    ``condense`` shrinks rows without changing what they mean, such as by dropping superseded versions.
+    """
+
+    def __init__(
+        self, namespace: Namespace, name: str, keys: Sequence[str], condense: Callable[[DataFrame], DataFrame]
+    ) -> None:
         self.spark = namespace.spark
         self.root = namespace.path(name)
+        self.keys = keys
         self.condense = condense
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return those of all batches so far."""
-        segments = live_segments(batch_id)
+        segments, types = live_segments(batch_id), dict(rows.dtypes)
         if absorbed := sorted(set(live_segments(batch_id - 1)) - set(segments)):
-            rows = self.condense(self._read(absorbed, rows).unionByName(rows)).to(self._read([], rows).schema)
+            merged = self.condense(self._read(absorbed, like=rows).unionByName(rows))
+            rows = conform(merged, types).sortWithinPartitions(*self.keys)
         rows.write.parquet(f"{self.root}/segment={batch_id}", "overwrite")
-        return self._read(segments, rows)
+        return self._read(segments, like=rows)
 
-    def append_and_recall(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Store a batch's rows; return the groups that they touch, and all rows so far of these groups.
+    def append_and_recall(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store a batch's rows; return the keys that they touch, and all rows so far with these keys.
 
         Arrivals cluster in time, so the range of the first key lets Parquet skip most of the history.
         """
         history = self.append(rows, batch_id)
-        arrived = self._read([batch_id], rows).select(*keys)
-        low, high = arrived.agg(F.min(keys[0]), F.max(keys[0])).first()
-        groups = arrived.distinct()
-        return groups, attach(history.where(F.col(keys[0]).between(low, high)), groups, keys, "left_semi")
+        arrived = self._read([batch_id], like=rows).select(*self.keys)
+        first_key = F.col(self.keys[0])
+        nearby = history.where(first_key.between(*arrived.agg(F.min(first_key), F.max(first_key)).first()))
+        touched = arrived.distinct()
+        return touched, attach(nearby, touched, self.keys, "left_semi")
 
     def _read(self, segments: Sequence[int], like: DataFrame) -> DataFrame:
         return self.spark.read.schema(like.schema).parquet(*(f"{self.root}/segment={number}" for number in segments))
@@ -71,9 +86,12 @@ class UpsertTable:
     """
 
     def __init__(self, namespace: Namespace, name: str, keys: Sequence[str], columns: Mapping[str, str]) -> None:
-        self.namespace, self.name, self.keys, self.columns = namespace, name, keys, columns
+        self.namespace = namespace
+        self.name = name
+        self.keys = keys
+        self.columns = columns
         self.changes = f"{name}_changes"
-        self.log = BatchLog(namespace, self.changes, lambda rows: rows.sparkSession.sql(self._newest("{r}"), r=rows))
+        self.log = BatchLog(namespace, self.changes, keys, self._condense)
         layout = {**columns, "batch_id": "bigint", "is_gone": "boolean", "segment": "bigint"}
         stored = namespace.ensure(self.changes, layout, partition_by="segment")
         if namespace.read_if_exists(name) is None:
@@ -94,7 +112,11 @@ class UpsertTable:
         current = f"SELECT {', '.join(self.columns)} FROM ({self._newest(live)}) WHERE NOT is_gone"
         self.namespace.replace_view(self.name, current)
 
+    def _condense(self, changes: DataFrame) -> DataFrame:
+        return changes.sparkSession.sql(self._newest("{changes}"), changes=changes)
+
     def _newest(self, changes: str) -> str:
+        """SQL for each key's rows from the last batch that touched it; a stored view can't be a DataFrame."""
         same = " AND ".join(f"change.{key} <=> newest.{key}" for key in (*self.keys, "batch_id"))
         newest = f"SELECT {', '.join(self.keys)}, max(batch_id) AS batch_id FROM {changes} GROUP BY ALL"
         return f"SELECT * FROM {changes} change LEFT SEMI JOIN ({newest}) newest ON {same}"

@@ -47,11 +47,11 @@ def start_routes_run(
         shares = sums.where("share IS NOT NULL").drop("team_dropbacks")
         return estimate.season_routes(estimate.game_routes(shares, totals, ids))
 
-    seen = BatchLog(namespace, f"{ROUTES_TABLE}_sums", _summed)
-    table = UpsertTable(namespace, ROUTES_TABLE, ["season", "team"], dict(season_routes(arrivals).dtypes))
+    seen = BatchLog(namespace, f"{ROUTES_TABLE}_sums", ["season", "team"], _summed)
+    table = UpsertTable(namespace, ROUTES_TABLE, seen.keys, dict(season_routes(arrivals).dtypes))
 
     def reestimate(batch: DataFrame, batch_id: int) -> None:
-        teams, sums = seen.append_and_recall(_summed(batch), batch_id, table.keys)
+        teams, sums = seen.append_and_recall(_summed(batch), batch_id)
         table.upsert(season_routes(sums), batch_id, teams)
 
     return [inbox.writer(arrivals, namespace, ROUTES_TABLE).foreachBatch(reestimate).start()]

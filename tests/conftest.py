@@ -29,9 +29,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of feeds by name: two sizes of sample data, small and hostile feeds, and feeds without rows."""
+    """Folders of feeds by name: three sizes of sample data, hostile feeds, and feeds without rows."""
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
+        "tiny": str(samples / "sf0.001"),
         "small": str(samples / "sf0.01"),
         "large": str(samples / "sf0.1"),
         "awkward": write_awkward_feeds(tmp_path_factory.mktemp("awkward")),

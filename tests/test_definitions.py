@@ -4,7 +4,8 @@ import pytest
 
 from hashmark.definitions import definition, has_definition
 from hashmark.query_index import all_queries
-from tests.support import NO_SHORTCUTS, assert_same_rows, run_sql, spark_settings
+from hashmark.session import session_settings
+from tests.support import NO_SHORTCUTS, assert_same_rows, run_sql
 
 DEFINED = [name for name in all_queries() if has_definition(name)]
 
@@ -14,5 +15,5 @@ DEFINED = [name for name in all_queries() if has_definition(name)]
 def test_query_matches_its_definition(spark, datasets, name, dataset):
     expected = run_sql(definition(name), datasets[dataset])
     assert len(expected) > 0 or dataset == "empty"
-    with spark_settings(spark, NO_SHORTCUTS if dataset == "awkward" else {}):
+    with session_settings(spark, NO_SHORTCUTS if dataset == "awkward" else {}):
         assert_same_rows(all_queries()[name](spark, datasets[dataset]), expected)

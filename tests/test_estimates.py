@@ -82,7 +82,8 @@ def test_few_receivers_are_counted_exactly(spark, datasets, dataset):
 
 
 def test_many_receivers_are_estimated_closely_and_whatever_the_repeats(spark):
-    plays = spark.range(300_000).selectExpr("int(id % 2) AS season", "'AAA' AS posteam", "string(id) AS receiver_player_id")
+    columns = ("int(id % 2) AS season", "'AAA' AS posteam", "string(id) AS receiver_player_id")
+    plays = spark.range(300_000).selectExpr(*columns)
     estimates = teams.distinct_receivers(teams.receiver_sketches(plays))
     assert all(row.receivers == pytest.approx(row.target_rows, rel=0.05) for row in estimates.collect())
     repeated = teams.distinct_receivers(teams.receiver_sketches(plays.union(plays).repartition(3)))

@@ -30,7 +30,8 @@ def test_ids_are_taken_in_order_of_trust(spark):
 
 def test_a_registry_without_source_order_gives_the_smallest_id(spark):
     registry = table(spark, REGISTRY_COLUMNS, REGISTRY).drop("src_order")
-    assert resolve_ids(table(spark, ENTRY_COLUMNS, [("1", None, "Sam Vale", "WR")]), registry, {}).first().gsis_id == "G2"
+    entries = table(spark, ENTRY_COLUMNS, [("1", None, "Sam Vale", "WR")])
+    assert resolve_ids(entries, registry, {}).first().gsis_id == "G2"
 
 
 @pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])

@@ -50,7 +50,13 @@ def test_play_models_beat_the_base_rate(spark, datasets, tmp_path, predict, labe
     baseline = log_loss(scored.truth, known.query("season < 2025").truth.mean())
     assert loss <= required * baseline
     assert result.evaluation == pytest.approx((len(scored), loss, baseline))
-    assert (tmp_path / "model" / "metadata").is_dir()
+    assert spark.read.json(str(tmp_path / "model" / "evaluation")).first().error == pytest.approx(loss)
+
+
+def test_surplus_over_expectation_is_measured_against_chance(spark):
+    rows = table(spark, "who string, caught boolean, probability double", [("a", True, 0.5)] * 4 + [("b", False, 0.2)])
+    surplus = plays.over_expected(rows, "who", "caught")
+    assert tuples(surplus) == [("a", 4, 4, 2.0, 0.5, 2.0), ("b", 1, 0, 0.2, -0.2, pytest.approx(-0.5))]
 
 
 def test_next_season_model_beats_the_position_mean_without_seeing_the_future(spark, datasets, tmp_path):
@@ -83,7 +89,8 @@ def test_name_matching_makes_fewer_errors_than_the_plain_lookup(spark, datasets,
     plain = run_sql(definition("join_name_position"), datasets[dataset]).to_pandas()
     links = result.rows.toArrow().to_pandas().merge(plain, how="outer", on="sleeper_id", validate="1:1")
 
-    assert (links.predicted_id.isna() == links.confidence.isna()).all() and links.confidence.dropna().between(0, 1).all()
+    assert (links.predicted_id.isna() == links.confidence.isna()).all()
+    assert links.confidence.dropna().between(0, 1).all()
     held_out = links[links.held_out & links.known_id.notna()]
     errors, plain_errors = ((held_out[guess] != held_out.known_id).sum() for guess in ("predicted_id", "matched_id"))
     assert plain_errors >= 10 and errors <= 0.75 * plain_errors
@@ -100,7 +107,8 @@ def test_name_matching_tells_a_crowd_of_namesakes_apart(spark, tmp_path):
             for n, person in enumerate(people)
         ],
         player_directory=[
-            {"sleeper_id": str(n), "first_name": "Sám", "last_name": ("Vale", "Vael")[n % 7 == 0], "position": "WR"} | person
+            {"sleeper_id": str(n), "first_name": "Sám", "last_name": ("Vale", "Vael")[n % 7 == 0], "position": "WR"}
+            | person
             for n, person in enumerate(people)
         ],
     )
@@ -124,10 +132,11 @@ FROM current_lines WHERE position IN ('WR', 'TE', 'RB') GROUP BY ALL HAVING coun
     found = tuples(queries.similar_receivers(spark, datasets[dataset]))
     assert [(*row[:3], row[5]) for row in found] == expected
     for player, position, _, other, season, gap in found:
-        assert gap == pytest.approx(np.linalg.norm(profiles[player, 2025, position] - profiles[other, season, position]))
+        difference = profiles[player, 2025, position] - profiles[other, season, position]
+        assert gap == pytest.approx(np.linalg.norm(difference))
 
 
-@pytest.mark.parametrize("dataset", ["small", "large"])
+@pytest.mark.parametrize("dataset", ["tiny", "small", "large"])
 def test_archetypes_are_tight_and_settled(spark, datasets, dataset):
     rows = queries.usage_archetypes(spark, datasets[dataset]).toArrow().to_pandas()
     points = rows[["mean_targets", "mean_carries", "mean_air"]]

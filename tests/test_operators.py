@@ -1,6 +1,7 @@
 """The generic operators against brute force, with tables cut into several partitions."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -21,13 +22,14 @@ from hashmark.operators.relational import repeat_rows
 from hashmark.operators.ridge import two_way_effects
 from hashmark.operators.sequences import number_rows, trailing_sum
 from hashmark.operators.versions import latest_versions
+from hashmark.session import session_settings
 from tests.brute_force import edit_distance, ridge_effects
-from tests.support import NO_SHORTCUTS, spark_settings, table, tuples
+from tests.support import NO_SHORTCUTS, table, tuples
 
 
 @pytest.fixture(scope="module", autouse=True)
 def several_partitions(spark):
-    with spark_settings(spark, NO_SHORTCUTS):
+    with session_settings(spark, NO_SHORTCUTS):
         yield
 
 
@@ -43,7 +45,8 @@ def test_null_keys_match_only_on_request(spark):
     right = table(spark, "id string, position string", [(None, "x"), (None, "y"), ("a", "WR"), ("a", "WR")])
     shared = [("a", None, "WR"), ("a", None, "WR"), ("b", "TE", None)]
     assert tuples(enrich(left, right, "id", "_dup")) == [(None, "QB", None), *shared]
-    assert tuples(enrich(left, right, "id", "_dup", match_nulls=True)) == [(None, "QB", "x"), (None, "QB", "y"), *shared]
+    paired_nulls = [(None, "QB", "x"), (None, "QB", "y")]
+    assert tuples(enrich(left, right, "id", "_dup", match_nulls=True)) == paired_nulls + shared
     assert tuples(attach(left, right.select("id"), ["id"], "left_anti")) == [(None, "QB"), ("b", "TE")]
 
 
@@ -180,10 +183,10 @@ def test_nearest_neighbors_are_exact_with_crowded_points_outliers_and_tiny_group
 
     assert len(found) == len({(row.key, row.owner, row.neighbor_owner, row.neighbor_item) for row in found})
     for key, owner, *position in queries:
-        others = {c[1:3]: np.linalg.norm(np.subtract(c[3:], position)) for c in candidates if c[0] == key and c[1] != owner}
+        others = {c[1:3]: math.dist(c[3:], position) for c in candidates if c[0] == key and c[1] != owner}
         rows = sorted((row for row in found if (row.key, row.owner) == (key, owner)), key=lambda row: row.place)
         assert [row.distance for row in rows] == pytest.approx(sorted(others.values())[:5])
-        assert [row.distance for row in rows] == pytest.approx([others[r.neighbor_owner, r.neighbor_item] for r in rows])
+        assert [r.distance for r in rows] == pytest.approx([others[r.neighbor_owner, r.neighbor_item] for r in rows])
 
 
 @pytest.mark.parametrize("pairs_per_task", [3, 1_000], ids=["on the cluster", "in a task"])

@@ -4,7 +4,8 @@ import pytest
 from hashmark import Feeds, refresh_yprr
 from hashmark.definitions import definition
 from hashmark.plans.routes import queries
-from tests.support import NO_SHORTCUTS, run_sql, spark_settings, tuples, write_feeds
+from hashmark.session import session_settings
+from tests.support import NO_SHORTCUTS, run_sql, tuples, write_feeds
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +69,9 @@ def test_no_seasons_mean_the_default_ones(feeds, namespace, seasons, count):
 def test_intervals_cover_the_resampled_weeks_and_repeat(spark, datasets, dataset):
     weeks = run_sql(definition("weekly_routes"), datasets[dataset]).to_pandas().query("routes > 0")
     samples = {
-        key: rows for key, rows in weeks.groupby(["gsis_id", "season"]) if len(rows) >= 3 and rows.routes.sum() > 49.9999
+        key: rows
+        for key, rows in weeks.groupby(["gsis_id", "season"])
+        if len(rows) >= 3 and round(rows.routes.sum(), 6) >= 50
     }
     intervals = tuples(queries.yprr_intervals(spark, datasets[dataset]))
     assert {row[:2] for row in intervals} == set(samples)
@@ -82,5 +85,5 @@ def test_intervals_cover_the_resampled_weeks_and_repeat(spark, datasets, dataset
         close += limits[0] - 1e-9 <= low <= limits[1] + 1e-9 and limits[2] - 1e-9 <= high <= limits[3] + 1e-9
     assert close >= 0.99 * len(intervals)
 
-    with spark_settings(spark, NO_SHORTCUTS):
+    with session_settings(spark, NO_SHORTCUTS):
         assert tuples(queries.yprr_intervals(spark, datasets[dataset])) == intervals

@@ -10,9 +10,9 @@ from hashmark.operators.joins import attach
 from hashmark.operators.ranking import top_rows
 from hashmark.plans.routes.inputs import load_yprr
 from hashmark.plans.valuation.inputs import load_scored
+from hashmark.session import session_settings
 from hashmark.sources.landing import land_feeds
 from hashmark.sources.schemas import PLAYS
-from tests.support import spark_settings
 
 
 @pytest.fixture
@@ -22,7 +22,7 @@ def plan(spark, capsys):
         rows.explain()
         return re.sub(r"#\d+L?", "", capsys.readouterr().out)
 
-    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield explain
 
 
@@ -35,7 +35,7 @@ def test_route_efficiency_reads_five_play_columns_and_stays_in_the_jvm(spark, da
 
 
 def test_nothing_that_grows_is_broadcast_by_force(spark, datasets, plan):
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         feeds = Feeds(spark, datasets["small"])
         assert "Broadcast" not in plan(load_yprr(feeds)) + plan(load_scored(feeds))
 
@@ -63,7 +63,7 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, plan):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with spark_settings(spark, tiny_limits):
+    with session_settings(spark, tiny_limits):
         totals = attach(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("count"), F.sum("id"))
         assert totals.collect()[0][0] == 100_000**2 + 200_000
         assert "skew=true" in plan(totals)

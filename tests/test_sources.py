@@ -108,8 +108,9 @@ def test_a_table_that_the_catalog_forgot_is_adopted(spark, namespace):
 
 
 def test_a_failing_write_does_not_hide_behind_the_others(spark, namespace):
+    failing = spark.range(1).where("raise_error('on purpose') IS NULL")
     with pytest.raises(PySparkException, match="on purpose"):
-        namespace.replace_all({"good": spark.range(1), "bad": spark.range(1).where("raise_error('on purpose') IS NULL")})
+        namespace.replace_all({"good": spark.range(1), "bad": failing})
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

@@ -75,11 +75,12 @@ def work_off(queries):
         query.awaitTermination()
 
 
-def forget_commit(namespace, name, batch_id):
-    """Leave the checkpoint as if the job had died after writing the batch and before noting that it had."""
-    for path in Path(urlparse(namespace.path(f"_checkpoints/{name}/commits")).path).iterdir():
-        if path.name.strip(".").split(".")[0] == str(batch_id):
-            path.unlink()
+def forget_commit(namespace, batch_id):
+    """Leave the checkpoints as if the job had died after writing the batch and before noting that it had."""
+    commits = list(Path(urlparse(namespace.path("_checkpoints")).path).glob(f"*/commits/*{batch_id}*"))
+    assert commits
+    for path in commits:
+        path.unlink()
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -93,7 +94,7 @@ def test_shuffled_deliveries_with_a_replay_and_a_lost_catalog(spark, datasets, i
             deliver(inbox, feed, rows.filter([due == turn for due in turns[feed]]))
         work_off(start(inbox, namespace, *(read(feeds) for read in standing)))
         if turn == 1:
-            forget_commit(namespace, name, turn)
+            forget_commit(namespace, turn)
             namespace = Namespace(spark, f"{namespace.name}_again", namespace.location)
     assert_same_rows(namespace.read(name), expected(feeds))
 
@@ -142,8 +143,7 @@ def test_windows_count_late_rows_and_set_them_aside(inbox, namespace):
 
     deliver(inbox, "plays", [play(1, 500, 500), play(2, 0, 1), play(3, None, 1)])
     work_off(plays.start_play_windows(inbox, namespace))
-    for name in (plays.WINDOWS_TABLE, plays.LATE_PLAYS_TABLE):
-        forget_commit(namespace, name, 0)
+    forget_commit(namespace, 0)
     deliver(inbox, "plays", [play(5, 0.2, 1), play(7, 0.2, 1.21), play(9, 0.25, 1)])
     work_off(plays.start_play_windows(inbox, namespace))
 
@@ -157,7 +157,7 @@ def test_prices_wait_until_the_pool_has_value(spark, inbox, namespace):
 
     def prices_after(**stats):
         season = {"season": 2026, "season_type": "regular"}
-        deliver(inbox, "projections", [season | {"sleeper_id": player, "stats": text} for player, text in stats.items()])
+        deliver(inbox, "projections", [season | {"sleeper_id": key, "stats": text} for key, text in stats.items()])
         work_off(rankings.start_auction_prices(inbox, namespace, spark.createDataFrame(directory)))
         return tuples(namespace.read(rankings.PRICES_TABLE).select("sleeper_id", "auction_value"))
 

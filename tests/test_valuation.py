@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, at, run_sql, tuples, write_feeds
 
 def projected(spark, folder, players):
     """Feeds with one forecast for each (position, age, stats)."""
-    directory = [{"sleeper_id": str(n), "position": position, "age": age} for n, (position, age, _) in enumerate(players)]
+    directory = [{"sleeper_id": str(n), "position": pos, "age": age} for n, (pos, age, _) in enumerate(players)]
     lines = [
         {"sleeper_id": str(n), "season": 2026, "season_type": "regular", "stats": json.dumps(stats | {"pts_std": None})}
         for n, (*_, stats) in enumerate(players)
