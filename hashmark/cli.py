@@ -3,10 +3,10 @@
 import argparse
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.jobs import analysis, incremental, refresh
 from hashmark.query_index import all_queries
@@ -50,13 +50,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name:28} {query.__doc__}")
     else:
-        options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+        options.run(SparkSession.getActiveSession() or build_session(options.master, dict(options.conf)), options)
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """replace the curated tables and the route efficiency table"""
-    tables = refresh.refresh_default(*_ends(spark, options), dry_run=options.dry_run)
-    _print_sizes(tables)
+    _print_sizes(refresh.refresh_default(*_ends(spark, options), dry_run=options.dry_run))
 
 
 def _curated(spark: SparkSession, options: Options) -> None:
@@ -100,7 +99,9 @@ def _land(spark: SparkSession, options: Options) -> None:
 
 def _verify(spark: SparkSession, options: Options) -> None:
     """list a namespace's stored tables with their row counts"""
-    _namespace(spark, options).row_counts().show(1_000, truncate=False)
+    namespace = _namespace(spark, options)
+    namespace.recover()
+    namespace.row_counts().show(1_000, truncate=False)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -129,11 +130,16 @@ def _ends(spark: SparkSession, options: Options) -> tuple[Feeds, Namespace]:
     return Feeds(spark, options.feeds), _namespace(spark, options)
 
 
-def _print_sizes(tables: dict) -> None:
+def _print_sizes(tables: Mapping[str, DataFrame]) -> None:
     for name, rows in tables.items():
         print(f"{name}: {rows.count():,} rows, {len(rows.columns)} columns")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -141,6 +147,7 @@ def _json_file(path: str) -> dict:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hashmark", description="Player analytics for gridiron feeds.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="show the available queries").set_defaults(run=None)
 
@@ -153,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--feeds", required=True, help="folder with one <feed>.parquet per feed")
         if namespace:
             sub.add_argument("--namespace", default=namespace, help="database of the tables (%(default)s)")
-            sub.add_argument("--location", help="folder of the namespace, if it isn't in Spark's warehouse")
+            sub.add_argument("--location", help="folder of the namespace; a relative one is in Spark's warehouse")
         if dry_run:
             sub.add_argument("--dry-run", action="store_true", help="compute the tables but store nothing")
         return sub

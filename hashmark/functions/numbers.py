@@ -51,7 +51,7 @@ def round_to_tenth(value: Column) -> Column:
     """
     scaled = value * 10
     error = (value * 8 - scaled) + value * 2
-    is_tie = F.abs(scaled % 1) == 0.5
+    is_tie = F.abs(scaled - F.rint(scaled)) == 0.5
     return F.rint(F.when(is_tie, scaled + F.signum(error) / 4).otherwise(scaled)) / 10
 
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.relational import drop_null_keys, quoted, stack
+from hashmark.scratch import materialize
 
-BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_BYTES = 32 * 2**20
 SALTS = 64
 
+_BYTES_PER_FIELD = 16
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -19,7 +22,7 @@ def attach(
     Adaptive execution splits a skewed partition only if both sides of the join come straight from a
     shuffle. A lookup that was just aggregated by the same keys doesn't: Spark reuses its partitioning, and
     the hot key lands in one task. Null-safe equality hashes differently and so gives the lookup a shuffle
-    of its own, which also lets Spark broadcast it by its measured size. No broadcast is ever forced.
+    of its own, which also lets Spark broadcast it by its measured size.
     """
     if not match_nulls:
         lookup = drop_null_keys(lookup, keys)
@@ -43,15 +46,32 @@ def enrich(rows: DataFrame, other: DataFrame, key: str, suffix: str, match_nulls
     return stack([paired, alone])
 
 
-def fan_out(
-    rows: DataFrame, variants: DataFrame, key: str, row_id: str, broadcast_limit: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of flat columns, now, against the broadcast limit. A session may turn broadcasts off."""
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = (f"zeroifnull(octet_length({quoted(name)}))" for name, kind in rows.dtypes if kind == "string")
+    row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *texts])
+    return rows.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0] <= BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a lookup now, and mark it for broadcast if it turns out to be small.
+
+    Spark takes an aggregate of a large table to be large. By the time it finds out otherwise, it has
+    already shuffled the other side of the join.
+    """
+    stored = materialize(lookup)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fan_out(rows: DataFrame, variants: DataFrame, key: str, row_id: str) -> DataFrame:
     """Pair each row with every variant of its ``key``, where the key has only a few values.
 
-    The variants are counted and broadcast if they are few. Otherwise they are copied to every salt, and
-    the rows are spread over the salts by ``row_id``.
+    The variants are broadcast if they fit. Otherwise they are copied to every salt, and the rows are spread
+    over the salts by ``row_id``.
     """
-    if variants.count() <= broadcast_limit:
+    if fits_broadcast(variants):
         return rows.join(F.broadcast(variants), key)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(SALTS)))
     copied = variants.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import attach
+from hashmark.operators.joins import attach, broadcast_if_small
 from hashmark.scratch import materialize
 
 ROWS_PER_BLOCK = 20_000
@@ -37,7 +37,7 @@ def number_rows(
         sliced = sliced.withColumn(column, F.row_number().over(within_slice))
     numbered = sliced = materialize(sliced)
     for column, keys in {name: (), **subgroups}.items():
-        shifts = _slice_shifts(sliced, [*group, *keys], column)
+        shifts = broadcast_if_small(_slice_shifts(sliced, [*group, *keys], column))
         numbered = attach(numbered, shifts, [*group, *keys, "_slice"], match_nulls=True)
         numbered = numbered.withColumn(column, F.col(column) + F.col("_shift")).drop("_shift")
     return numbered.drop("_slice")

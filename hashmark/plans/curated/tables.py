@@ -3,9 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import nan_to_null
-from hashmark.operators.joins import attach, enrich
+from hashmark.operators.joins import attach, enrich, fits_broadcast
 from hashmark.operators.ranking import standings
 from hashmark.operators.relational import drop_suffixed, stack
 from hashmark.plans.selection import keep_positions
@@ -24,10 +25,15 @@ def players(registry: DataFrame, platform_ids: DataFrame, match_null_keys: bool
 
 
 def with_weekly_rank(lines: DataFrame) -> DataFrame:
-    """Add each line's rank by the provider's score in its week and position; null without week or score."""
+    """Add each line's rank by the provider's score in its week and position; null without week or score.
+
+    Scores tie a lot. While the distinct ones fit a broadcast, the wide lines aren't shuffled at all.
+    """
     group, score = ["season", "week", "position"], "fantasy_points_ppr"
     scored = lines.withColumn(score, nan_to_null(score))
     ranks = standings(scored, group, score).selectExpr(*group, score, "double(rank) AS weekly_positional_rank")
+    if fits_broadcast(scored.select(*group, score).distinct()):
+        ranks = F.broadcast(ranks)
     return attach(scored, ranks, [*group, score])
 
 

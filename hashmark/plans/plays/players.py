@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import attach
+from hashmark.operators.joins import attach, broadcast_if_small
 from hashmark.operators.ranking import top_rows
 from hashmark.plans.selection import PLAY_KEY, current_plays, flag
 from hashmark.scratch import materialize
@@ -69,7 +69,7 @@ def expected_touchdowns(plays: DataFrame) -> DataFrame:
     )
     worth = usage.groupBy(*spot).agg(F.expr("sum(scores) / sum(tries) AS worth"))
     return (
-        attach(usage, worth, spot)
+        attach(usage, broadcast_if_small(worth), spot)
         .groupBy("season", "player_id")
         .agg(
             F.sum("tries").alias("chances"),

@@ -49,18 +49,17 @@ def _best_per_league(forecasts: DataFrame, rules: DataFrame, depth: int) -> Data
     players is a bar that the best ``depth`` must clear. The favorites by default scoring set that bar so
     high that a filter discards nearly everyone before the sort.
     """
-    forecasts = materialize(forecasts)
-    default_value = league_points(DEFAULT_LEAGUE) * age_multiplier(DEFAULT_LEAGUE, F.col("age"))
-    favorites = top_rows(forecasts, ["position"], [default_value.desc(), "sleeper_id"], depth).drop("place")
-    bars = materialize(_valued(favorites, rules).groupBy(*rules.columns).agg(F.min("dyn_val").alias("bar")))
-    cleared = projections.keep_positive(_valued(forecasts, bars).where("dyn_val >= bar"))
-    return top_rows(cleared, ["league_id", "position"], rankings.position_order(), depth)
+    aged = materialize(forecasts.withColumn("age_multiplier", age_multiplier(DEFAULT_LEAGUE, F.col("age"))))
+    by_default = aged.withColumn("default_value", league_points(DEFAULT_LEAGUE) * F.col("age_multiplier"))
+    favorites = top_rows(by_default, ["position"], [F.desc("default_value")], depth)
 
-
-def _valued(forecasts: DataFrame, rules: DataFrame) -> DataFrame:
-    variants = fan_out(forecasts, rules, "position", "sleeper_id")
+    # The bar works on unrounded points, with slack on both sides for what the rounding can do.
     points = weighted_points(F.col("pass_td_pts"), F.col("reception_pts"))
-    return rankings.adjust_for_age(projections.with_points(variants, points))
+    at_least, at_most = ((points + slack) * F.col("age_multiplier") for slack in (-0.1, 0.1))
+    bars = fan_out(favorites, rules, "position", "sleeper_id").groupBy(*rules.columns).agg(F.min(at_least).alias("bar"))
+    cleared = fan_out(aged, materialize(bars), "position", "sleeper_id").where(at_most >= F.col("bar"))
+    valued = rankings.adjust_for_age(projections.with_points(cleared, points))
+    return projections.keep_positive(top_rows(valued, ["league_id", "position"], rankings.position_order(), depth))
 
 
 def _rules_by_position(league_rules: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def value_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auction_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget spread over the best players in proportion to their value; everyone else costs 1."""
-    priced = prices.price_players(rankings.rank_players(load_valued(Feeds(spark, data_dir))))
+    priced = prices.price_players(rankings.rank_players(load_valued(Feeds(spark, data_dir)), by_position=False))
     return priced.select("sleeper_id", "position", "rank", "vor_adj", "base_price", "auction_value")
 
 

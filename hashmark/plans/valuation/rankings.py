@@ -68,6 +68,6 @@ def value_players(scored: DataFrame, league: League = DEFAULT_LEAGUE) -> DataFra
     return with_premium(with_vor(with_replacement_level(adjust_for_age(scored, league), league)), league.qb_premium)
 
 
-def rank_players(valued: DataFrame) -> DataFrame:
-    """Number all players in ``rank`` and each position's in ``pos_rank``, without gaps or ties."""
-    return number_rows(valued, [], overall_order(), "rank", {"pos_rank": ["position"]})
+def rank_players(valued: DataFrame, by_position: bool = True) -> DataFrame:
+    """Number all players in ``rank`` and, if asked, each position's in ``pos_rank``, without gaps or ties."""
+    return number_rows(valued, [], overall_order(), "rank", {"pos_rank": ["position"]} if by_position else None)

@@ -103,7 +103,7 @@ class Namespace:
                 f"CREATE TABLE {name} ({empty.schema.toDDL()}) USING parquet {layout} LOCATION :path",
                 args={"path": path},
             )
-        self.refresh(table, partitioned=partition_by is not None)
+        self._refresh(table, partitioned=partition_by is not None)
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -117,7 +117,7 @@ class Namespace:
         """
         writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), "overwrite", column)
-        self.refresh(table, partitioned=True)
+        self._refresh(table, partitioned=True)
 
     def clear(self, table: str, partition: Mapping[str, int] | None = None) -> None:
         """Overwrite a table, or one of its partitions, with no rows."""
@@ -139,18 +139,17 @@ class Namespace:
 
     def has_partitions(self, table: str, column: str) -> bool:
         """Whether the table's folder holds partitions by ``column``, whatever the catalog remembers."""
-        try:
-            return column in self.spark.read.format("binaryFile").load(self.path(table)).columns
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-
-    def refresh(self, table: str, partitioned: bool) -> None:
-        """Let the catalog see files that were written straight to the table's folder."""
-        if partitioned:
-            self.spark.sql(f"REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
-        self.spark.catalog.refreshTable(self.qualified(table))
+        return any(name.startswith(f"{column}=") for name in _subfolders(self.spark, self.path(table)))
+
+    def recover(self) -> None:
+        """Register the tables in the namespace's folder that the catalog has forgotten, without descriptions."""
+        for table in sorted(set(_subfolders(self.spark, self.location)) - set(self.table_names())):
+            try:
+                self.spark.catalog.createTable(self.qualified(table), self.path(table), "parquet")
+            except AnalysisException as error:
+                log.warning("%s holds no table: %s", self.path(table), error.getCondition())
+            else:
+                self._refresh(table, partitioned=bool(_subfolders(self.spark, self.path(table))))
 
     def inventory(self, tables: Iterable[str] | None = None) -> DataFrame:
         """Presence, exact row count, width and description of the given tables, by default all stored."""
@@ -175,6 +174,21 @@ class Namespace:
         """``table_id`` and ``row_count`` of every stored table, to verify a refresh."""
         return self.inventory().select("table_id", "row_count")
 
+    def _refresh(self, table: str, partitioned: bool) -> None:
+        """Let the catalog see files that were written straight to the table's folder."""
+        if partitioned:
+            self.spark.sql(f"REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(self.qualified(table))
+
+
+def _subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The visible folders inside one, on any file system that Spark can reach. PySpark has no call for this."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    entries = storage.listStatus(path) if storage.exists(path) else []
+    names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return [name for name in names if not name.startswith(("_", "."))]
+
 
 def _partition_clause(partition: Mapping[str, int]) -> str:
     return f"PARTITION ({', '.join(f'{quoted(column)} = {int(value)}' for column, value in partition.items())})"

@@ -61,7 +61,7 @@ def start_auction_prices(
         scored = projections.score_forecasts(forecasts, directory, league)
         valued = rankings.value_players(scored.select("sleeper_id", "position", "age", "proj_pts"), league)
         try:
-            priced = conform(prices.price_players(rankings.rank_players(valued), league), _PRICE_COLUMNS)
+            priced = conform(prices.price_players(rankings.rank_players(valued, by_position=False), league), _PRICE_COLUMNS)
         except prices.WorthlessPoolError as error:
             log.warning("Batch %d leaves no prices: %s", batch_id, error)
             priced = namespace.no_rows(_PRICE_COLUMNS)

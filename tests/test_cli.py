@@ -13,13 +13,15 @@ def test_every_query_is_listed_with_one_line_of_purpose(capsys):
     assert all(query.__doc__ for query in all_queries().values())
 
 
-def test_refresh_then_verify(spark, datasets, tmp_path, capsys):
-    target = ["--namespace", "cli_refresh", "--location", str(tmp_path)]
-    main(["refresh", "--feeds", datasets["awkward"], *target])
+def test_verify_finds_refreshed_tables_under_a_new_catalog(spark, datasets, tmp_path, capsys):
+    location = ["--location", str(tmp_path)]
+    for command in ("refresh", "rebuild"):
+        main([command, "--feeds", datasets["awkward"], "--namespace", "cli_refresh", *location])
+    (tmp_path / "no_table").mkdir()
     capsys.readouterr()
-    main(["verify", *target])
+    main(["verify", "--namespace", "cli_verify", *location])
     assert "yprr_proxy" in capsys.readouterr().out
-    assert (tmp_path / "players").is_dir()
+    assert tuples(Namespace(spark, "cli_verify").row_counts()) == tuples(Namespace(spark, "cli_refresh").row_counts())
 
 
 def test_auction_takes_league_rules_from_a_file(spark, datasets, tmp_path):

@@ -50,12 +50,13 @@ def test_null_keys_match_only_on_request(spark):
     assert tuples(attach(left, right.select("id"), ["id"], "left_anti")) == [(None, "QB"), ("b", "TE")]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_fan_out_pairs_rows_with_their_variants(spark, broadcast_limit):
+@pytest.mark.parametrize("broadcasts", ["-1", "10m"])
+def test_fan_out_pairs_rows_with_their_variants(spark, broadcasts):
     rows = table(spark, "key string, id int", [("ab"[n % 2], n) for n in range(40)] + [("c", 40)])
     variants = table(spark, "key string, variant int", [("a", 1), ("a", 2), ("b", 3)])
     expected = sorted(("ab"[n % 2], n, variant) for n in range(40) for variant in ((3,) if n % 2 else (1, 2)))
-    assert tuples(fan_out(rows, variants, "key", "id", broadcast_limit)) == expected
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcasts}):
+        assert tuples(fan_out(rows, variants, "key", "id")) == expected
 
 
 def test_repeat_rows_across_chunks(spark):

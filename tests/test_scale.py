@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hashmark import Feeds
-from hashmark.operators.joins import attach
+from hashmark.operators.joins import attach, fits_broadcast
 from hashmark.operators.ranking import top_rows
 from hashmark.plans.routes.inputs import load_yprr
 from hashmark.plans.valuation.inputs import load_scored
@@ -40,6 +40,12 @@ def test_nothing_that_grows_is_broadcast_by_force(spark, datasets, plan):
         assert "Broadcast" not in plan(load_yprr(feeds)) + plan(load_scored(feeds))
 
 
+def test_a_broadcast_is_decided_by_bytes_and_not_by_rows(spark):
+    assert fits_broadcast(spark.range(100_000))
+    assert not fits_broadcast(spark.range(10_000_000))
+    assert not fits_broadcast(spark.range(100).selectExpr("repeat(string(id), 500000) AS text"))
+
+
 def test_landed_seasons_are_pruned_by_folder(spark, datasets, tmp_path, plan):
     landed = land_feeds(Feeds(spark, datasets["awkward"]), str(tmp_path), feeds=[PLAYS])
     assert re.search(r"PartitionFilters: \[[^\]]*season = 2025", plan(landed.plays(2025)))
