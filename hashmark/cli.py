@@ -43,6 +43,7 @@ _STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, by default that of the process."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -17,6 +17,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_definition(name: str) -> bool:
+    """Whether SQL states this result; estimates and learned results have none."""
     return name in _files()
 
 

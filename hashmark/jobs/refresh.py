@@ -13,6 +13,7 @@ from hashmark.plans.curated import tables as curated
 from hashmark.plans.routes.estimate import YPRR_DESCRIPTION, best_first
 from hashmark.plans.routes.inputs import load_yprr
 from hashmark.plans.valuation.inputs import load_auction_values
+from hashmark.scratch import materialize
 from hashmark.session import run_concurrently
 from hashmark.settings import (
     CURRENT_SEASON,
@@ -63,18 +64,16 @@ def refresh_yprr(
     dry_run: bool = False,
 ) -> DataFrame:
     """Replace and describe the route efficiency table. None or no seasons mean the default ones."""
-    planned = best_first(load_yprr(feeds, seasons or ROUTE_SEASONS, min_routes))
-    return planned if dry_run else _publish_yprr(namespace, planned)
+    planned = load_yprr(feeds, seasons or ROUTE_SEASONS, min_routes)
+    return best_first(planned) if dry_run else _publish_yprr(namespace, planned)
 
 
 def refresh_default(feeds: Feeds, namespace: Namespace, *, dry_run: bool = False) -> dict[str, DataFrame]:
     """The regular run: the curated tables, then route efficiency. Auction values are a job of their own."""
-    tables = refresh_curated(feeds, namespace, dry_run=True)
-    yprr = refresh_yprr(feeds, namespace, dry_run=True)
-    if not dry_run:
-        tables = _publish_curated(namespace, tables)
-        yprr = _publish_yprr(namespace, yprr)
-    return {**tables, YPRR_TABLE: yprr}
+    tables, yprr = refresh_curated(feeds, namespace, dry_run=True), load_yprr(feeds)
+    if dry_run:
+        return {**tables, YPRR_TABLE: best_first(yprr)}
+    return {**_publish_curated(namespace, tables), YPRR_TABLE: _publish_yprr(namespace, yprr)}
 
 
 def refresh_auction_values(
@@ -103,5 +102,6 @@ def _publish_curated(namespace: Namespace, tables: Mapping[str, DataFrame]) -> d
 
 
 def _publish_yprr(namespace: Namespace, table: DataFrame) -> DataFrame:
-    namespace.replace(YPRR_TABLE, table, YPRR_DESCRIPTION)
+    """The table is computed first, so the old one stays readable during the long part and if that fails."""
+    namespace.replace(YPRR_TABLE, best_first(materialize(table)), YPRR_DESCRIPTION)
     return best_first(namespace.read(YPRR_TABLE))

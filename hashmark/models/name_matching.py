@@ -22,12 +22,14 @@ HELD_OUT_ENDINGS = ("0", "1", "2")
 MIN_PROBABILITY = 0.5
 
 _TRAITS = ("position", "team", "birth_year")
+_PROFILE = ["listed_name", *_TRAITS]
 _CROWD = 2 ** len(_TRAITS)
 _NICKNAME_LENGTHS = range(2, 7)
 
 _TERMS = (
     "distance",
     "distance IS NULL",
+    "ln(person.crowd)",
     "position <> person.position",
     "team = person.team",
     "team <> person.team",
@@ -126,28 +128,34 @@ def _similar_names(entries: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def _candidates(entries: DataFrame, people: DataFrame) -> DataFrame:
-    """Entries paired with each ``person`` of a similar name.
-
-    That would be quadratic in a common name. But what matters about a namesake is the traits shared with the
-    entry. So in a crowd, each set of traits looks up the first person who shares it: for every namesake left
-    out, there is a candidate who agrees with the entry on at least as much.
-    """
+    """Entries paired with each ``person`` of a similar name, or with the best few if that name is common."""
     named = attach(entries.drop("name"), _similar_names(entries, people), ["entry_name"], "inner")
     named = materialize(named.drop("entry_name"))
-    crowds = materialize(people.groupBy("listed_name").count().where(F.col("count") > _CROWD).drop("count"))
-    persons = people.withColumn("person", F.struct("place", "gsis_id", *_TRAITS))
+    crowds = people.groupBy("listed_name").agg(F.count("*").alias("crowd")).where(F.col("crowd") > _CROWD)
+    persons = materialize(attach(people, crowds, ["listed_name"]))
+    persons = persons.withColumn("person", F.struct("place", "gsis_id", "crowd", *_TRAITS))
+
+    rare = persons.where("crowd IS NULL").select("listed_name", "person")
+    common = _best_namesakes(named, persons.where("crowd IS NOT NULL"))
+    return attach(named, rare, ["listed_name"], "inner").unionByName(
+        attach(named, common, _PROFILE, "inner", match_nulls=True)
+    )
 
-    rare = attach(persons, crowds, ["listed_name"], "left_anti").select("listed_name", "person")
-    direct = attach(named, rare, ["listed_name"], "inner")
 
-    keys = ["listed_name", *(f"shared_{trait}" for trait in _TRAITS)]
-    common = attach(persons, crowds, ["listed_name"], "left_semi")
-    firsts = _by_trait_sets(_first_person(common, ["listed_name", *_TRAITS]))
+def _best_namesakes(entries: DataFrame, namesakes: DataFrame) -> DataFrame:
+    """For each name and traits among the entries, the namesakes who can be the best match.
+
+    Pairing everyone would be quadratic in a common name. But what matters about a namesake is the traits
+    shared with the entry. So each set of traits looks up the first person who shares it: for every namesake
+    left out, there is a candidate who agrees with the entry on at least as much.
+    """
+    shared = [f"shared_{trait}" for trait in _TRAITS]
+    keys = ["listed_name", *shared]
+    asking = entries.select(*_PROFILE).distinct()
+    asking = attach(asking, namesakes.select("listed_name").distinct(), ["listed_name"], "left_semi")
     # The hint keeps Spark from broadcasting a side by its size before the explosion.
-    lookup = _first_person(firsts, keys).hint("merge")
-    asking = attach(named, crowds, ["listed_name"], "left_semi").select("listed_name", *_TRAITS).distinct()
-    answers = attach(_by_trait_sets(asking), lookup, keys, "inner", match_nulls=True).drop(*keys[1:]).distinct()
-    return direct.unionByName(attach(named, answers, ["listed_name", *_TRAITS], "inner", match_nulls=True))
+    firsts = _first_person(_by_trait_sets(_first_person(namesakes, _PROFILE)), keys).hint("merge")
+    return attach(_by_trait_sets(asking), firsts, keys, "inner", match_nulls=True).drop(*shared).distinct()
 
 
 def _first_person(persons: DataFrame, keys: Sequence[str]) -> DataFrame:

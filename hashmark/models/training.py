@@ -25,6 +25,8 @@ class Evaluation(NamedTuple):
 
 
 class Predictions(NamedTuple):
+    """A model's scored rows, and how good they proved to be."""
+
     rows: DataFrame
     evaluation: Evaluation
 

@@ -22,7 +22,8 @@ def attach(
     Adaptive execution splits a skewed partition only if both sides of the join come straight from a
     shuffle. A lookup that was just aggregated by the same keys doesn't: Spark reuses its partitioning, and
     the hot key lands in one task. Null-safe equality hashes differently and so gives the lookup a shuffle
-    of its own, which also lets Spark broadcast it by its measured size.
+    of its own, which also lets Spark broadcast it by its measured size. For the same reason, materialize
+    the result before joining it on the same keys again.
     """
     if not match_nulls:
         lookup = drop_null_keys(lookup, keys)

@@ -43,6 +43,7 @@ def player_stats(weekly_stats: DataFrame) -> DataFrame:
 
 
 def snap_counts(snaps: DataFrame) -> DataFrame:
+    """Skill-position snap rows, unchanged; see ``quality.checks`` for a cleaned version."""
     return keep_positions(snaps)
 
 
@@ -52,4 +53,5 @@ def nextgen_stats(tracking_feeds: Iterable[DataFrame]) -> DataFrame:
 
 
 def opportunity(model_output: DataFrame) -> DataFrame:
+    """The outside model's expectations for the skill positions."""
     return keep_positions(model_output)

@@ -96,6 +96,7 @@ def with_production(routes: DataFrame, production: DataFrame) -> DataFrame:
 
 
 def keep_min_routes(routes: DataFrame, min_routes: float = MIN_ROUTES) -> DataFrame:
+    """Drop samples too small to rate. The minimum applies to the rounded estimate."""
     return routes.where(F.col("routes_est") >= min_routes)
 
 

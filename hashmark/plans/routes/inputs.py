@@ -11,15 +11,18 @@ from hashmark.sources.feeds import Feeds
 
 
 def load_game_routes(feeds: Feeds, seasons: Sequence[int] = ROUTE_SEASONS) -> DataFrame:
+    """The routes behind each snap row, from which all other route tables are summed."""
     shares = estimate.receiver_snaps(feeds.snaps(seasons))
     dropbacks = estimate.weekly_dropbacks(feeds.plays(seasons))
     return estimate.game_routes(shares, dropbacks, crosswalk(feeds.registry()))
 
 
 def load_player_weeks(feeds: Feeds, seasons: Sequence[int] = ROUTE_SEASONS) -> DataFrame:
+    """Routes, targets and yards per player and week."""
     return weekly.player_weeks(load_game_routes(feeds, seasons), feeds.weekly_stats(seasons))
 
 
 def load_yprr(feeds: Feeds, seasons: Sequence[int] = ROUTE_SEASONS, min_routes: float = MIN_ROUTES) -> DataFrame:
+    """The route efficiency table, unsorted. Its four feeds are checked now and read only when it is."""
     routes = estimate.season_routes(load_game_routes(feeds, seasons))
     return estimate.yprr(routes, estimate.season_production(feeds.weekly_stats(seasons)), min_routes)

@@ -19,6 +19,7 @@ def has_position(positions: Sequence[str] = SKILL_POSITIONS, column: str = "posi
 
 
 def keep_positions(rows: DataFrame, positions: Sequence[str] = SKILL_POSITIONS, column: str = "position") -> DataFrame:
+    """The rows of exactly these positions; a null position is dropped."""
     return rows.where(has_position(positions, column))
 
 
@@ -33,6 +34,7 @@ def is_dropback() -> Column:
 
 
 def is_pass_or_run() -> Column:
+    """An ordinary offensive play, as opposed to a kick or a stoppage."""
     return F.col("play_type").isin("pass", "run")
 
 

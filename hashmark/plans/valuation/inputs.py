@@ -12,6 +12,7 @@ from hashmark.sources.feeds import Feeds, Seasons
 
 
 def load_scored(feeds: Feeds, seasons: Seasons = PROJECTION_SEASON, league: League = DEFAULT_LEAGUE) -> DataFrame:
+    """Regular-season forecasts with their league points and the players' directory details."""
     return projections.score_forecasts(projections.forecasts(feeds.projections(seasons)), feeds.directory(), league)
 
 

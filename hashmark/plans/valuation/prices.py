@@ -58,6 +58,7 @@ def price_players(valued: DataFrame, league: League = DEFAULT_LEAGUE) -> DataFra
 
 
 def with_tier(priced: DataFrame) -> DataFrame:
+    """Add ``tier`` and ``tier_desc``, by the final price."""
     return priced.withColumns(tier_columns(F.col("auction_value")))
 
 

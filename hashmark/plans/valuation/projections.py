@@ -23,6 +23,7 @@ def stat_rows(parsed: DataFrame) -> DataFrame:
 
 
 def unreadable_lines(parsed: DataFrame) -> DataFrame:
+    """The lines whose text is missing, cut off or not a JSON object, as they were delivered."""
     return parsed.where("stat_map IS NULL").drop("stat_map")
 
 
@@ -48,6 +49,7 @@ def with_points(stat_lines: DataFrame, points: Column) -> DataFrame:
 
 
 def keep_positive(scored: DataFrame) -> DataFrame:
+    """Drop players projected to score nothing or less. Spark would count NaN as positive."""
     return scored.where("nanvl(proj_pts, 0) > 0")
 
 

@@ -19,6 +19,7 @@ def position_order() -> list[Column]:
 
 
 def overall_order() -> list[Column]:
+    """Best first across positions. Most players have no value over replacement and go by their own value."""
     return [F.desc("vor_adj"), *position_order()]
 
 
@@ -55,6 +56,7 @@ def with_replacement_level(adjusted: DataFrame, league: League = DEFAULT_LEAGUE)
 
 
 def with_vor(leveled: DataFrame) -> DataFrame:
+    """Add ``vor``, which is 0 for the replacement player and everyone behind."""
     return leveled.withColumn("vor", F.expr("greatest(dyn_val - replacement_level, 0)"))
 
 

@@ -4,6 +4,7 @@ Nothing lives only on an executor, so losing one costs no more than its running
 """
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
-    if configured and (current is None or urlparse(configured).path.strip("./") not in current):
+    if configured and (current is None or not lies_in(current, configured)):
         context.setCheckpointDir(configured)
     elif current is None:
         if not context.master.startswith("local"):
@@ -30,6 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def lies_in(qualified: str, folder: str) -> bool:
+    """Whether a path as Spark reports it is in a folder as a user gave it: relative, or without a scheme."""
+    return posixpath.normpath(urlparse(folder).path).strip("./") + "/" in qualified + "/"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

@@ -3,14 +3,14 @@
 import logging
 import uuid
 from collections.abc import Iterable, Mapping
-from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.operators.relational import literal_table, quoted, stack
-from hashmark.scratch import scratch_path
+from hashmark.scratch import lies_in, scratch_path
 from hashmark.session import run_concurrently
 
 log = logging.getLogger(__name__)
@@ -28,25 +28,30 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
         self.spark = spark
         self.name = name
-        self._requested_location = location
+        self._requested = str(location or "")
+        self._location: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Namespace":
         """A new, empty namespace in the shared scratch folder, for trial runs."""
         return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_path(spark, "tables"))
 
-    @cached_property
-    def location(self) -> str:
-        """Where the tables are stored. Asking for it creates the namespace."""
-        create = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)"
-        if self._requested_location:
-            create += " LOCATION :location"
-        arguments = {"name": self.name, "location": str(self._requested_location)}
-        self.spark.sql(create, args=arguments)
-        return dict(self.spark.sql("DESCRIBE NAMESPACE IDENTIFIER(:name)", args=arguments).collect())["Location"]
+    def create(self) -> str:
+        """Create the namespace unless it exists, and return its folder."""
+        if self._location is None:
+            arguments = {"name": self.name, "location": self._requested}
+            clause = "LOCATION :location" if self._requested else ""
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) {clause}", args=arguments)
+            details = dict(self.spark.sql("DESCRIBE NAMESPACE IDENTIFIER(:name)", args=arguments).collect())
+            actual = unquote(details["Location"])
+            if self._requested and not lies_in(actual, self._requested):
+                raise ValueError(f"namespace {self.name} already exists at {actual}, not at {self._requested}")
+            self._location = actual
+        return self._location
 
     def path(self, table: str) -> str:
-        return f"{self.location}/{table}"
+        """The folder to write a table to."""
+        return f"{self.create()}/{table}"
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{quoted(table)}"
@@ -79,7 +84,7 @@ class Namespace:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Replace several tables side by side and report their row counts."""
-        log.info("Replacing %s in %s", ", ".join(tables), self.location)
+        self.create()
         return dict(zip(tables, run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)))
 
     def describe(self, table: str, description: str) -> None:
@@ -143,7 +148,7 @@ class Namespace:
 
     def recover(self) -> None:
         """Register the tables in the namespace's folder that the catalog has forgotten, without descriptions."""
-        for table in sorted(set(_subfolders(self.spark, self.location)) - set(self.table_names())):
+        for table in sorted(set(_subfolders(self.spark, self.create())) - set(self.table_names())):
             try:
                 self.spark.catalog.createTable(self.qualified(table), self.path(table), "parquet")
             except AnalysisException as error:

@@ -60,8 +60,9 @@ def start_auction_prices(
         forecasts = _newest_forecasts(seen.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id))
         scored = projections.score_forecasts(forecasts, directory, league)
         valued = rankings.value_players(scored.select("sleeper_id", "position", "age", "proj_pts"), league)
+        ranked = rankings.rank_players(valued, by_position=False)
         try:
-            priced = conform(prices.price_players(rankings.rank_players(valued, by_position=False), league), _PRICE_COLUMNS)
+            priced = conform(prices.price_players(ranked, league), _PRICE_COLUMNS)
         except prices.WorthlessPoolError as error:
             log.warning("Batch %d leaves no prices: %s", batch_id, error)
             priced = namespace.no_rows(_PRICE_COLUMNS)

@@ -4,8 +4,8 @@ Parquet has no upsert, and rewriting a large table for every micro-batch would n
 only a folder of its own, its segment, and changes no earlier one. A replayed batch just writes it again.
 
 To keep reads short, every eighth batch merges the last eight into its segment, every sixty-fourth the last
-sixty-four, and so on. A row is thus rewritten a logarithmic number of times. Merged segments are never read
-again, but are left for the storage's own expiry rules to remove.
+sixty-four, and so on. A row is thus rewritten a logarithmic number of times. Nothing is deleted here; a segment
+that :func:`live_segments` doesn't list for the last committed batch is no longer needed.
 """
 
 from collections.abc import Callable, Mapping, Sequence

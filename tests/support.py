@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.session import run_concurrently, session_settings
 from hashmark.sources import schemas
 
 FEEDS = {feed.name: feed for feed in vars(schemas).values() if isinstance(feed, schemas.Feed)}
@@ -80,6 +81,24 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert left == right or all(map(_same_value, left, right)), f"{left} != {right}"
 
 
+def assert_query_matches(
+    spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], statement: str, datasets: Mapping[str, str]
+) -> None:
+    """Compare a query with its SQL on sample, hostile and empty feeds, side by side in sessions of their own."""
+
+    def compare(dataset: str) -> None:
+        session, expected = spark.newSession(), run_sql(statement, datasets[dataset])
+        assert len(expected) > 0 or dataset == "empty", f"the {dataset} feeds give no rows to compare"
+        try:
+            with session_settings(session, NO_SHORTCUTS if dataset == "awkward" else {}):
+                assert_same_rows(query(session, datasets[dataset]), expected)
+        except Exception as error:
+            error.add_note(f"on the {dataset} feeds")
+            raise
+
+    run_concurrently(spark, compare, ["small", "awkward", "empty"])
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     return pa.schema({column: _ARROW_TYPES[kind] for column, kind in re.findall(r"(\w+) (\w+(?:<.*?>)?)", ddl)})
 

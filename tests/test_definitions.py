@@ -4,16 +4,9 @@ import pytest
 
 from hashmark.definitions import definition, has_definition
 from hashmark.query_index import all_queries
-from hashmark.session import session_settings
-from tests.support import NO_SHORTCUTS, assert_same_rows, run_sql
+from tests.support import assert_query_matches
 
-DEFINED = [name for name in all_queries() if has_definition(name)]
 
-
-@pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, datasets, name, dataset):
-    expected = run_sql(definition(name), datasets[dataset])
-    assert len(expected) > 0 or dataset == "empty"
-    with session_settings(spark, NO_SHORTCUTS if dataset == "awkward" else {}):
-        assert_same_rows(all_queries()[name](spark, datasets[dataset]), expected)
+@pytest.mark.parametrize("name", [name for name in all_queries() if has_definition(name)])
+def test_query_matches_its_definition(spark, datasets, name):
+    assert_query_matches(spark, all_queries()[name], definition(name), datasets)

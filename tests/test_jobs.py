@@ -115,7 +115,7 @@ def test_a_merge_that_dies_while_swapping_a_season_loses_nothing(spark, namespac
         patch.setattr(Namespace, "replace_partitions", die_with_the_season_gone)
         incremental.merge_weekly_lines(namespace, delivery(spark, ("b", 2025, 2, 7)))
 
-    restarted = Namespace(spark, f"{namespace.name}_again", namespace.location)
+    restarted = Namespace(spark, f"{namespace.name}_again", namespace.create())
     assert incremental.merge_weekly_lines(restarted, delivery(spark, ("c", 2023, 3, 8))) == [2023, 2025]
     assert current_targets(restarted) == [("a", 2024, 5), ("a", 2025, 6), ("b", 2025, 7), ("c", 2023, 8)]
 

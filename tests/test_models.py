@@ -97,6 +97,19 @@ def test_name_matching_makes_fewer_errors_than_the_plain_lookup(spark, datasets,
     assert result.evaluation == (len(held_out), errors, plain_errors)
 
 
+def test_a_placeholder_name_on_a_third_of_all_rows_spoils_no_other_link(spark, datasets, tmp_path):
+    def overwritten(rows, key, **values):
+        chosen = F.pmod(F.hash(key), F.lit(3)) == 0
+        return rows.withColumns({name: F.when(chosen, value).otherwise(F.col(name)) for name, value in values.items()})
+
+    feeds = Feeds(spark, datasets["small"])
+    directory = overwritten(feeds.directory(), "gsis_id", first_name="Not", last_name="Known", age=25.0)
+    registry = overwritten(feeds.registry(), "gsis_id", display_name="Not Known")
+    links = name_matching.link_entries(directory, registry, str(tmp_path / "model")).rows
+    named = links.where("known_id IS NOT NULL").join(directory.where("last_name <> 'Known'"), "sleeper_id")
+    assert named.selectExpr("avg(int(predicted_id <=> known_id))").first()[0] >= 0.95
+
+
 def test_name_matching_tells_a_crowd_of_namesakes_apart(spark, tmp_path):
     people = [{"gsis_id": f"G{n}", "team": f"T{n % 30}", "age": 21 + n // 30} for n in range(300)]
     folder = write_feeds(

@@ -103,10 +103,17 @@ def test_a_folder_left_by_a_stopped_run_is_replaced(spark, namespace):
 
 def test_a_table_that_the_catalog_forgot_is_adopted(spark, namespace):
     namespace.replace("t", table(spark, "id int, season int", [(1, 2024), (2, 2025)]), partition_by="season")
-    reopened = Namespace(spark, f"{namespace.name}_again", namespace.location)
+    reopened = Namespace(spark, f"{namespace.name}_again", namespace.create())
     assert tuples(reopened.ensure("t", {"id": "int", "season": "int"}, "season")) == [(1, 2024), (2, 2025)]
 
 
+def test_a_namespace_that_exists_elsewhere_is_not_written_to(spark, tmp_path):
+    assert Namespace(spark, "moved", f"file://{tmp_path}/old place/").replace("t", spark.range(2)) == 2
+    assert (tmp_path / "old place" / "t").is_dir()
+    with pytest.raises(ValueError, match="already exists at"):
+        Namespace(spark, "moved", f"{tmp_path}/old").replace("t", spark.range(3))
+
+
 def test_a_failing_write_does_not_hide_behind_the_others(spark, namespace):
     failing = spark.range(1).where("raise_error('on purpose') IS NULL")
     with pytest.raises(PySparkException, match="on purpose"):

@@ -95,10 +95,24 @@ def test_shuffled_deliveries_with_a_replay_and_a_lost_catalog(spark, datasets, i
         work_off(start(inbox, namespace, *(read(feeds) for read in standing)))
         if turn == 1:
             forget_commit(namespace, turn)
-            namespace = Namespace(spark, f"{namespace.name}_again", namespace.location)
+            namespace = Namespace(spark, f"{namespace.name}_again", namespace.create())
     assert_same_rows(namespace.read(name), expected(feeds))
 
 
+def test_a_running_stream_counts_a_resent_play_once(spark, tmp_path, namespace):
+    inbox = Inbox(spark, str(tmp_path), interval="100 milliseconds", files_per_batch=1, state_partitions=2)
+    play = {"season": 2025, "week": 1, "game_id": "g", "posteam": "AAA", "sack": 1}
+    for play_ids in ([1, 2, 2], [2, 90_000]):
+        deliver(inbox, "plays", [play | {"play_id": play_id} for play_id in play_ids])
+    (query,) = plays.start_team_dropbacks(inbox, namespace)
+    try:
+        query.processAllAvailable()
+        assert query.isActive and query.lastProgress.stateOperators[0].numShufflePartitions == 2
+        assert tuples(namespace.read(plays.DROPBACKS_TABLE)) == [(2025, 1, "g", "AAA", 3)]
+    finally:
+        query.stop()
+
+
 def test_a_corrected_play_takes_its_points_back(inbox, namespace):
     play = {"game_id": "g", "play_id": 1, "passer_player_id": "Q", "complete_pass": 1, "yards_gained": 25}
     deliver(inbox, "plays", [play | {"receiver_player_id": "A", "touchdown": 1, "loaded_at": at(1)}])
