@@ -9,12 +9,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.jobs import analysis, incremental, refresh
+from hashmark.models.name_matching import link_entries
+from hashmark.models.next_season import predict_next_season
+from hashmark.models.plays import predict_catches, predict_dropbacks
 from hashmark.query_index import all_queries
+from hashmark.scratch import materialize
 from hashmark.session import build_session
 from hashmark.settings import CURRENT_SEASON, ID_OVERRIDES, MIN_ROUTES, PROJECTION_SEASON, ROUTE_SEASONS, League
+from hashmark.sources import documents
 from hashmark.sources.catalog import Namespace
 from hashmark.sources.feeds import Feeds
-from hashmark.sources.landing import land_feeds
+from hashmark.sources.landing import land, land_feeds
+from hashmark.sources.schemas import PLATFORM_IDS, PLAYER_DIRECTORY, PLAYER_MASTER, PROJECTIONS
 from hashmark.streaming import plays, rankings, snaps
 from hashmark.streaming.inbox import Inbox
 
@@ -30,6 +36,14 @@ _ANALYSES = {
     "receiver-sketches": analysis.refresh_receiver_sketches,
 }
 
+# Each model's function, and the feeds that it learns from.
+_MODELS = {
+    "dropbacks": (predict_dropbacks, [Feeds.plays]),
+    "catches": (predict_catches, [Feeds.plays]),
+    "season-points": (predict_next_season, [Feeds.weekly_stats, Feeds.registry]),
+    "player-ids": (link_entries, [Feeds.directory, Feeds.registry]),
+}
+
 # Each stream's start function, and the tables of the feed folder that it needs beside its inbox.
 _STREAMS = {
     "team-dropbacks": (plays.start_team_dropbacks, []),
@@ -56,31 +70,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """replace the curated tables and the route efficiency table"""
-    _print_sizes(refresh.refresh_default(*_ends(spark, options), dry_run=options.dry_run))
+    _print_sizes(refresh.refresh_default(*_feeds_and_namespace(spark, options), dry_run=options.dry_run))
 
 
 def _curated(spark: SparkSession, options: Options) -> None:
     """replace the curated tables with one season's rows"""
-    _print_sizes(refresh.refresh_curated(*_ends(spark, options), options.season, dry_run=options.dry_run))
+    feeds, namespace = _feeds_and_namespace(spark, options)
+    _print_sizes(refresh.refresh_curated(feeds, namespace, options.season, dry_run=options.dry_run))
 
 
 def _yprr(spark: SparkSession, options: Options) -> None:
     """replace the route efficiency table"""
-    ends = _ends(spark, options)
-    refresh.refresh_yprr(*ends, options.seasons, min_routes=options.min_routes, dry_run=options.dry_run).show()
+    feeds, namespace = _feeds_and_namespace(spark, options)
+    refresh.refresh_yprr(
+        feeds, namespace, options.seasons, min_routes=options.min_routes, dry_run=options.dry_run
+    ).show()
 
 
 def _auction(spark: SparkSession, options: Options) -> None:
     """replace the auction values"""
-    ends, league = _ends(spark, options), League(**options.league)
+    feeds, namespace = _feeds_and_namespace(spark, options)
     refresh.refresh_auction_values(
-        *ends, options.season, league, overrides=options.overrides, dry_run=options.dry_run
+        feeds, namespace, options.season, League(**options.league), overrides=options.overrides, dry_run=options.dry_run
     ).show(truncate=False)
 
 
 def _rebuild(spark: SparkSession, options: Options) -> None:
     """rebuild the seasons of the route efficiency table whose feeds changed"""
-    incremental.rebuild_changed_seasons(*_ends(spark, options), options.seasons, options.min_routes)
+    incremental.rebuild_changed_seasons(*_feeds_and_namespace(spark, options), options.seasons, options.min_routes)
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
@@ -90,12 +107,34 @@ def _merge(spark: SparkSession, options: Options) -> None:
 
 def _analyze(spark: SparkSession, options: Options) -> None:
     """replace an analysis table"""
-    _ANALYSES[options.name](*_ends(spark, options))
+    _ANALYSES[options.name](*_feeds_and_namespace(spark, options))
 
 
 def _land(spark: SparkSession, options: Options) -> None:
-    """copy the game feeds into season folders"""
-    land_feeds(Feeds(spark, options.feeds), options.target, options.seasons)
+    """copy what a refresh reads into another folder, with the game feeds split by season"""
+    source = Feeds(spark, options.feeds)
+    people = {PLAYER_MASTER: source.registry(), PLATFORM_IDS: source.platform_ids()}
+    target = land_feeds(source, options.target, options.seasons)
+    for feed, rows in people.items():
+        land(target, feed, rows)
+
+
+def _ingest(spark: SparkSession, options: Options) -> None:
+    """store the projection service's JSON documents as feeds"""
+    target = Feeds(spark, options.feeds)
+    directory = documents.read_directory(spark, options.directory, options.multiline)
+    lines = documents.read_projections(spark, options.projections, options.season, multiline=options.multiline)
+    # Both are parsed before either is replaced, so a broken document costs no stored feed.
+    for feed, rows in {PLAYER_DIRECTORY: materialize(directory), PROJECTIONS: materialize(lines)}.items():
+        land(target, feed, rows)
+
+
+def _train(spark: SparkSession, options: Options) -> None:
+    """fit and store a model, and replace the table of its predictions"""
+    predict, inputs = _MODELS[options.name]
+    feeds, namespace = _feeds_and_namespace(spark, options)
+    predictions = predict(*(read(feeds) for read in inputs), options.model)
+    namespace.replace(f"predicted_{options.name.replace('-', '_')}", predictions.rows)
 
 
 def _verify(spark: SparkSession, options: Options) -> None:
@@ -108,7 +147,7 @@ def _verify(spark: SparkSession, options: Options) -> None:
 def _stream(spark: SparkSession, options: Options) -> None:
     """keep a table current from arriving files"""
     start, standing = _STREAMS[options.name]
-    feeds, namespace = _ends(spark, options)
+    feeds, namespace = _feeds_and_namespace(spark, options)
     running = start(Inbox(spark, options.inbox, options.interval), namespace, *(read(feeds) for read in standing))
     while running:
         running = [query for query in running if not query.awaitTermination(1)]
@@ -127,7 +166,7 @@ def _namespace(spark: SparkSession, options: Options) -> Namespace:
     return Namespace(spark, options.namespace, options.location)
 
 
-def _ends(spark: SparkSession, options: Options) -> tuple[Feeds, Namespace]:
+def _feeds_and_namespace(spark: SparkSession, options: Options) -> tuple[Feeds, Namespace]:
     return Feeds(spark, options.feeds), _namespace(spark, options)
 
 
@@ -181,9 +220,19 @@ def _parser() -> argparse.ArgumentParser:
     command(_analyze).add_argument("name", choices=_ANALYSES)
     command(_verify, feeds=False)
 
-    land = command(_land, namespace=None)
-    land.add_argument("target", help="folder to land the feeds in")
-    land.add_argument("--seasons", type=int, nargs="+", help="land only these seasons")
+    landing = command(_land, namespace=None)
+    landing.add_argument("target", help="folder to land the feeds in")
+    landing.add_argument("--seasons", type=int, nargs="+", help="land only these seasons")
+
+    ingest = command(_ingest, namespace=None)
+    ingest.add_argument("directory", help="file or folder of directory documents")
+    ingest.add_argument("projections", help="file or folder of one regular season's projection documents")
+    ingest.add_argument("--season", type=int, default=PROJECTION_SEASON)
+    ingest.add_argument("--multiline", action="store_true", help="each file is one document, not each line")
+
+    train = command(_train)
+    train.add_argument("name", choices=_MODELS)
+    train.add_argument("model", help="new folder for the model and its evaluation")
 
     stream = command(_stream)
     stream.add_argument("name", choices=_STREAMS)

@@ -4,7 +4,7 @@ No feed records who blocked, so it is inferred from missing targets. Wide receiv
 dropback and so show how many targets real routes draw, given how open a player gets. The share of those
 targets that a tight end or back doesn't draw is read as the share of dropbacks spent blocking.
 
-A player who runs routes but is ignored looks like a blocker, so ``block_rate`` is an upper estimate.
+A position that runs routes but is looked for less would seem to block, so ``block_rate`` is an upper estimate.
 """
 
 from pyspark.sql import DataFrame
@@ -63,21 +63,25 @@ def _with_expected_targets(seasons: DataFrame) -> DataFrame:
 
 
 def _block_rates(seasons: DataFrame) -> DataFrame:
-    """Each tight end's and back's career rate, pulled toward the position's as far as luck could explain it.
+    """Each tight end's and back's career rate: the position's, moved by what luck and talent can't explain.
 
-    Targets are taken to be Poisson counts. Their variance beyond that measures how much players really
-    differ (empirical Bayes, by the method of moments).
+    Targets are taken to be Poisson counts, and their ``spread`` beyond that is how much players really differ
+    (empirical Bayes, by the method of moments). Among wide receivers all of it is talent, so only a
+    position's spread beyond theirs is put down to blocking.
     """
     careers = materialize(
-        seasons.where("position <> 'WR' AND expected > 0")
+        seasons.where("expected > 0")
         .groupBy(*_PLAYER)
         .agg(F.sum("targets").cast("double").alias("drawn"), F.sum("expected").alias("expected"))
     )
     shares = careers.groupBy("position").agg(F.expr("sum(drawn) / sum(expected) AS share"))
     compared = attach(careers, shares, ["position"]).withColumn("surplus", F.expr("drawn - share * expected"))
-    spreads = compared.groupBy("position").agg(
-        F.expr("greatest(sum(surplus * surplus - drawn) / sum(expected * expected), 0) AS spread")
+    spreads = (
+        compared.groupBy("position")
+        .agg(F.expr("greatest(sum(surplus * surplus - drawn) / sum(expected * expected), 0) AS spread"))
+        .withColumn("talent_spread", F.expr("max(if(position = 'WR', spread, 0)) OVER ()"))
     )
-    own_share = F.expr("share + zeroifnull(try_divide(surplus * spread, share + spread * expected))")
+    blocking_spread = "greatest(spread - share * share * talent_spread, 0)"
+    own_share = F.expr(f"share + zeroifnull(try_divide(surplus * {blocking_spread}, share + spread * expected))")
     block_rate = clip(1 - own_share, 0.0, MAX_BLOCK_RATE).alias("block_rate")
-    return attach(compared, spreads, ["position"]).select(*_PLAYER, block_rate)
+    return attach(compared.where("position <> 'WR'"), spreads, ["position"]).select(*_PLAYER, block_rate)

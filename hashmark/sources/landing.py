@@ -1,4 +1,4 @@
-"""Landing the game feeds in season folders, so that a job reads only the seasons it asks for."""
+"""Filling a feed folder. Feeds with seasons get a folder for each, so that a job reads only those it asks for."""
 
 from collections.abc import Sequence
 
@@ -8,23 +8,27 @@ from pyspark.sql import functions as F
 from hashmark.operators.relational import stack
 from hashmark.session import run_concurrently
 from hashmark.sources.feeds import Feeds, Seasons
-from hashmark.sources.schemas import GAME_FEEDS, Feed
+from hashmark.sources.schemas import GAME_FEEDS, PROJECTIONS, Feed
 
 
-def land_feeds(source: Feeds, root: str, seasons: Seasons = None, feeds: Sequence[Feed] = GAME_FEEDS) -> Feeds:
-    """Copy feeds unchanged into ``<root>/<feed>.parquet/season=<season>`` and return the landed feeds.
+def land(target: Feeds, feed: Feed, rows: DataFrame) -> None:
+    """Store a delivery of a feed. It replaces the seasons that it has rows for, or a feed without seasons whole.
 
-    All feeds are checked before the first is written. Only seasons that arrive with rows are replaced.
     Nothing is shuffled: each task writes its own rows, so a large season is written by many tasks.
     """
-    landed = Feeds(source.spark, root, source.id_map_csv)
-    checked = {feed: source.read(feed, seasons, needs=["week"]) for feed in feeds}
+    folders = ["season"] if feed in GAME_FEEDS else ["season", "season_type"] if feed is PROJECTIONS else None
+    writer = feed.check(rows).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(target.path(feed), "overwrite", folders)
+
 
-    def land(feed: Feed) -> None:
-        writer = checked[feed].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("season").parquet(landed.path(feed))
+def land_feeds(source: Feeds, root: str, seasons: Seasons = None, feeds: Sequence[Feed] = GAME_FEEDS) -> Feeds:
+    """Copy game feeds unchanged into ``<root>/<feed>.parquet/season=<season>`` and return the landed feeds.
 
-    run_concurrently(source.spark, land, feeds)
+    All feeds are checked before the first is written.
+    """
+    landed = Feeds(source.spark, root, source.id_map_csv)
+    checked = {feed: source.read(feed, seasons, needs=["week"]) for feed in feeds}
+    run_concurrently(source.spark, lambda feed: land(landed, feed, checked[feed]), feeds)
     return landed
 
 

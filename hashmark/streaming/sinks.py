@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import attach
+from hashmark.operators.joins import attach, fits_broadcast
 from hashmark.operators.relational import conform, stack
 from hashmark.sources.catalog import Namespace
 
@@ -72,7 +72,8 @@ class BatchLog:
         first_key = F.col(self.keys[0])
         nearby = history.where(first_key.between(*arrived.agg(F.min(first_key), F.max(first_key)).first()))
         touched = arrived.distinct()
-        return touched, attach(nearby, touched, self.keys, "left_semi")
+        wanted = F.broadcast(touched) if fits_broadcast(touched) else touched
+        return touched, attach(nearby, wanted, self.keys, "left_semi")
 
     def _read(self, segments: Sequence[int], like: DataFrame) -> DataFrame:
         return self.spark.read.schema(like.schema).parquet(*(f"{self.root}/segment={number}" for number in segments))

@@ -43,3 +43,21 @@ def test_a_stream_works_off_its_inbox_and_stops(spark, datasets, tmp_path):
     shutil.copy(f"{datasets['awkward']}/game_snaps.parquet", tmp_path / "game_snaps")
     main(["stream", "snap-counts", "--feeds", datasets["awkward"], "--inbox", str(tmp_path), "--namespace", "cli_live"])
     assert Namespace(spark, "cli_live").read("live_snap_counts").count() > 0
+
+
+def test_landed_feeds_and_ingested_documents_are_enough_for_an_auction(spark, datasets, tmp_path):
+    feeds, directory, lines = str(tmp_path / "feeds"), tmp_path / "players.json", tmp_path / "lines.json"
+    main(["land", feeds, "--feeds", datasets["awkward"], "--seasons", "2025"])
+    directory.write_text(json.dumps({key: {"position": "WR", "gsis_id": f"G{key}"} for key in "78"}))
+    for season, catches in ((2026, 90), (2025, 10)):
+        lines.write_text(json.dumps({"7": {"rec": catches, "pts_std": 1}, "8": {"rec": "50", "pts_std": 1}}))
+        main(["ingest", str(directory), str(lines), "--feeds", feeds, "--season", str(season)])
+    main(["auction", "--feeds", feeds, "--namespace", "cli_ingested"])
+    prices = Namespace(spark, "cli_ingested").read("player_auction_values")
+    assert tuples(prices.select("player_id", "auction_value")) == [("G7", 2999), ("G8", 1)]
+
+
+def test_training_stores_the_model_and_its_predictions(spark, datasets, tmp_path):
+    main(["train", "season-points", str(tmp_path / "model"), "--feeds", datasets["tiny"], "--namespace", "cli_models"])
+    assert Namespace(spark, "cli_models").read("predicted_season_points").count() > 0
+    assert {"metadata", "evaluation"} <= {path.name for path in (tmp_path / "model").iterdir()}

@@ -187,14 +187,13 @@ def test_a_learned_age_curve_can_price_an_auction(spark, datasets, namespace):
     assert prices.where("rank <= 300").agg(F.sum("auction_value")).first()[0] == 3000
 
 
-def test_planted_block_rates_are_recovered(spark):
+def adjust_planted_seasons(spark, block_rates, talent=lambda player: 1):
+    """Five seasons of 500 dropbacks per player, with targets drawn by separation, talent and block rate."""
     rng, seasons, separations = random.Random(6), [], []
-    truth = {f"{position}{n}": rate for position, rate in (("WR", 0), ("RB", 0.2)) for n in range(80)}
-    truth |= {f"TE{n}": (0.1, 0.5)[n % 2] for n in range(80)}
-    for player, block_rate in truth.items():
+    for player, block_rate in block_rates.items():
         separation = rng.uniform(2, 4)
         for season in range(2020, 2025):
-            chance = (0.2 + 0.04 * (separation - 3)) * (1 - block_rate)
+            chance = (0.2 + 0.04 * (separation - 3)) * talent(player) * (1 - block_rate)
             targets = sum(rng.random() < chance for _ in range(500))
             seasons.append((player, player[:2], season, 500.0, targets, 7 * targets, 7 * targets / 500, targets / 500))
             separations.append((player, season, separation))
@@ -203,9 +202,21 @@ def test_planted_block_rates_are_recovered(spark):
         table(spark, f"gsis_id string, position string, season int, {columns}", seasons),
         table(spark, "player_gsis_id string, season int, avg_separation double", separations),
     ).collect()
-
     assert len(adjusted) == len(seasons)
+    return adjusted
+
+
+def test_planted_block_rates_are_recovered(spark):
+    truth = {f"{position}{n}": rate for position, rate in (("WR", 0), ("RB", 0.2)) for n in range(80)}
+    truth |= {f"TE{n}": (0.1, 0.5)[n % 2] for n in range(80)}
+    adjusted = adjust_planted_seasons(spark, truth)
     for position, tolerance in (("WR", 0), ("RB", 0.02), ("TE", 0.05)):
         errors = [abs(row.block_rate - truth[row.gsis_id]) for row in adjusted if row.position == position]
         assert np.mean(errors) <= tolerance
     assert all(row.adjusted_yprr * row.adjusted_routes == pytest.approx(row.receiving_yards) for row in adjusted)
+
+
+def test_talent_is_not_mistaken_for_blocking(spark):
+    truth = {f"{position}{n}": rate for position, rate in (("WR", 0), ("TE", 0.3)) for n in range(80)}
+    adjusted = adjust_planted_seasons(spark, truth, talent=lambda player: (0.7, 1.3)[int(player[2:]) % 2])
+    assert all(row.block_rate == pytest.approx(truth[row.gsis_id], abs=0.05) for row in adjusted)
