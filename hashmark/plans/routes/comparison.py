@@ -53,7 +53,7 @@ def shrink(seasons: DataFrame, strengths: Sequence[int] = PRIOR_STRENGTHS) -> Da
     """
 
     def estimate(strength: int | str) -> str:
-        return f"position_yprr + (yprr - position_yprr) * double(routes) / (double(routes) + {strength})"
+        return f"yprr + (position_yprr - yprr) * {strength} / (double(routes) + {strength})"
 
     seasons = materialize(with_next_season(seasons, ["gsis_id", "position"], ["yprr", "routes"]))
     pooled = seasons.groupBy("season", "position").agg(*totals())

@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.crossJoin.enabled": "false",
         # Results must not depend on the session's zone, so the tests run in one with an odd offset.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

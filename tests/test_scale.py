@@ -1,4 +1,7 @@
-"""The shapes of plans that decide whether a job survives a large cluster."""
+"""What decides whether a job survives a large cluster: the shape of its plan, and what a hot group costs it.
+
+The hot groups here are large enough that pairing their rows would take billions of comparisons.
+"""
 
 import re
 
@@ -6,13 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from hashmark import Feeds
+from hashmark.operators.edit_distance import near_matches
 from hashmark.operators.joins import attach, fits_broadcast
+from hashmark.operators.neighbors import nearest_neighbors
 from hashmark.operators.ranking import top_rows
 from hashmark.plans.routes.inputs import load_yprr
 from hashmark.plans.valuation.inputs import load_scored
+from hashmark.plans.weekly.points import teammate_correlations
 from hashmark.session import session_settings
 from hashmark.sources.landing import land_feeds
 from hashmark.sources.schemas import PLAYS
+from tests.support import tuples
 
 
 @pytest.fixture
@@ -73,3 +80,31 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, plan):
         totals = attach(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("count"), F.sum("id"))
         assert totals.collect()[0][0] == 100_000**2 + 200_000
         assert "skew=true" in plan(totals)
+
+
+def test_an_overfull_game_is_not_paired_up(spark):
+    """Everybody plays in one huge game, and then each quarterback in three more with a single teammate."""
+    lines = spark.range(100_000).selectExpr("id", "explode(sequence(1, 4)) AS week")
+    lines = lines.selectExpr(
+        "string(id) AS player_id",
+        "2025 AS season",
+        "week",
+        "if(id % 2 = 0, 'QB', 'WR') AS position",
+        "if(week = 1, 'ALL', string(id DIV 2)) AS team",
+        "'BBB' AS opponent_team",
+        "week * 10 AS tenths",
+    )
+    pairs = teammate_correlations(lines).groupBy("weeks", "combined_points").count()
+    assert tuples(pairs) == [(4, 20.0, 50_000)]
+
+
+def test_a_crowded_point_is_not_compared_with_itself(spark):
+    points = spark.range(60_000).selectExpr("'g' AS key", "id AS owner", "0 AS item", "0D AS x")
+    found = nearest_neighbors(points, points, "key", ["x"], k=2)
+    assert found.where("owner <> neighbor_owner AND distance = 0").count() == 120_000
+
+
+def test_a_common_surname_is_not_compared_pair_by_pair(spark):
+    names = spark.range(200_000).selectExpr("id", "left(md5(string(id)), 10) || ' vale' AS name")
+    typos = names.where("id < 5000").selectExpr("substring(name, 2) AS typo")
+    assert near_matches(typos, "typo", names, "name").where("typo = substring(name, 2)").count() == 5_000
