@@ -56,7 +56,7 @@ def with_standing(
 ) -> DataFrame:
     """Add the columns of :func:`standings` to every row; ties rank 1, 1, 3 and a null score gets nulls.
 
-    ``rows`` is read twice, so materialize it first if it is expensive.
+    ``rows`` is read more than once, so materialize it first if it is expensive.
     """
     return attach(rows, standings(rows, group, score, totals), [*group, score], match_nulls=True)
 
