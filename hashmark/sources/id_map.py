@@ -32,19 +32,18 @@ class IdMap(NamedTuple):
 def read_id_map(spark: SparkSession, parquet_path: str, csv_path: str) -> IdMap:
     """Read the primary Parquet source, or the CSV copy if that is missing, corrupt or lacks its key.
 
-    Reads are lazy, and a damaged page would surface only when a table is already being replaced. So the
-    primary source is scanned once in full before it is trusted.
+    Reads are lazy, and a damaged page would surface only when a table is already being replaced. So a
+    source is scanned once in full before it is trusted.
     """
     try:
-        rows = PLATFORM_IDS.check(spark.read.option("ignoreCorruptFiles", False).parquet(parquet_path))
-        rows.write.format("noop").mode("overwrite").save()
+        rows = _scanned(PLATFORM_IDS.check(spark.read.option("ignoreCorruptFiles", False).parquet(parquet_path)))
         log.info("Read the id map from %s", parquet_path)
         return IdMap(rows, parquet_path, None)
     except _READ_ERRORS as error:
         failure = _summary(error)
     log.warning("Can't read the id map at %s (%s); using %s", parquet_path, failure, csv_path)
     try:
-        return IdMap(read_id_map_csv(spark, csv_path), csv_path, failure)
+        return IdMap(_scanned(read_id_map_csv(spark, csv_path)), csv_path, failure)
     except _READ_ERRORS as error:
         raise IdMapUnavailableError(f"{parquet_path}: {failure}; {csv_path}: {_summary(error)}") from error
 
@@ -61,6 +60,11 @@ def read_id_map_csv(spark: SparkSession, path: str) -> DataFrame:
     return texts.select(*map(typed, texts.columns))
 
 
+def _scanned(rows: DataFrame) -> DataFrame:
+    rows.write.format("noop").mode("overwrite").save()
+    return rows
+
+
 def _summary(error: Exception) -> str:
-    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return message.strip().partition("\n")[0]
+    """One line on the root cause; the outer messages only say that a job was aborted."""
+    return str(error).rpartition("Caused by: ")[2].strip().partition("\n")[0]

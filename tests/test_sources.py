@@ -30,8 +30,16 @@ def test_a_sound_id_map_is_preferred(spark, datasets):
     assert read_id_map(spark, primary, "unused.csv")[1:] == (primary, None)
 
 
-@pytest.mark.parametrize("damage", ["missing", "not parquet", "broken page", "no key"])
-def test_an_unreadable_id_map_falls_back_to_its_copy(spark, tmp_path, caplog, damage):
+@pytest.mark.parametrize(
+    ("damage", "reported"),
+    [
+        ("missing", "does not exist"),
+        ("not parquet", "is not a Parquet file"),
+        ("broken page", "parquet"),
+        ("no key", "gsis_id is missing"),
+    ],
+)
+def test_an_unreadable_id_map_falls_back_to_its_copy(spark, tmp_path, caplog, damage, reported):
     primary, copy = tmp_path / "ids.parquet", tmp_path / "ids.csv"
     copy.write_text(CSV_COPY, encoding="utf-8")
     ids = feed_table("platform_ids", [{"registry_id": str(n)} for n in range(500)])
@@ -48,10 +56,14 @@ def test_an_unreadable_id_map_falls_back_to_its_copy(spark, tmp_path, caplog, da
     with caplog.at_level(logging.WARNING, "hashmark"):
         id_map = read_id_map(spark, str(primary), str(copy))
     assert tuples(id_map.rows) == CSV_ROWS
-    assert id_map.source == str(copy) and id_map.failure in caplog.text
+    assert id_map.source == str(copy) and reported in id_map.failure and id_map.failure in caplog.text
 
 
-def test_the_id_map_fails_when_both_sources_do(spark, tmp_path):
+@pytest.mark.parametrize("copy_exists", [False, True])
+def test_the_id_map_fails_when_both_sources_do(spark, tmp_path, copy_exists):
+    if copy_exists:
+        # The last row is cut off on purpose.
+        (tmp_path / "b.csv").write_text(CSV_COPY + "G2,00", encoding="utf-8")
     with pytest.raises(IdMapUnavailableError, match="a.parquet.*b.csv"):
         read_id_map(spark, str(tmp_path / "a.parquet"), str(tmp_path / "b.csv"))
 
