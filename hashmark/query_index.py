@@ -1,8 +1,7 @@
-"""Finds the library's queries: the public functions of ``(spark, data_dir)`` in its query modules."""
+"""Finds the queries over a feed folder: the public functions of ``(spark, data_dir)`` in the query modules."""
 
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
@@ -11,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_QUERY_MODULES = (".queries", ".steps")
+_PACKAGES = ("jobs", "models", "plans", "sources")
+_QUERY_MODULES = ("queries", "steps")
 
 
 @cache
 def all_queries() -> dict[str, Query]:
     """Every query by its function's name."""
     found: dict[str, Query] = {}
-    for module in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
-        if module.name.endswith(_QUERY_MODULES):
-            for name, function in vars(importlib.import_module(module.name)).items():
-                if inspect.isfunction(function) and function.__module__ == module.name and not name.startswith("_"):
+    root = Path(__file__).parent
+    for path in sorted(root.rglob("*.py")):
+        parts = path.relative_to(root).with_suffix("").parts
+        if parts[0] in _PACKAGES and parts[-1] in _QUERY_MODULES:
+            module = ".".join([__package__, *parts])
+            for name, function in vars(importlib.import_module(module)).items():
+                if inspect.isfunction(function) and function.__module__ == module and not name.startswith("_"):
                     if found.setdefault(name, function) is not function:
                         raise RuntimeError(f"two queries are called {name}")
     return found
