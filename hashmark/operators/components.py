@@ -6,37 +6,23 @@ logarithmic (Bögeholz, Brand and Todor, "In-database connected component analys
 aggregation and two lookups, so no node's neighbors are ever gathered in one place.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import attach
 from hashmark.scratch import materialize
-from hashmark.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
-EDGES_PER_TASK = 100_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` of the edges (``a``, ``b``) to a ``component``, named after one of its nodes.
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Map each ``node`` of the text edges (``a``, ``b``) to a ``component``, named after one of its nodes.
-
-    An unlinked node can be given as an edge to itself. Once contraction has left no more than
-    ``edges_per_task`` edges, one task merges them, which saves the last, nearly empty passes.
+    Nodes are texts or numbers, and never null. An unlinked node can be given as an edge to itself.
     """
     edges = materialize(edges)
     merges: list[DataFrame] = []
-    while True:
+    while not merges or edges.count():
         merges.append(materialize(_first_neighbors(edges, len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
-        remaining = edges.count()
-        if remaining <= edges_per_task:
-            break
-    if remaining:
-        merges.append(edges.repartition(1).mapInArrow(_union_find, "node string, component string"))
 
     components = merges.pop()
     for earlier in reversed(merges):
@@ -62,19 +48,3 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
         edges = attach(edges, merges.selectExpr(f"node AS {end}", f"component AS new_{end}"), [end], "inner")
     between = edges.where("new_a <> new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    nodes = list(parents)
-    yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})

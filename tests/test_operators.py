@@ -135,12 +135,11 @@ def test_prices_add_up_to_the_budget(spark, values, budget):
     assert sum(prices(spark, values, budget, 30, "double")) == budget
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 20])
-def test_components_of_a_long_chain_a_star_and_a_loner(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     chain = [(f"c{n:03}", f"c{n + 1:03}") for n in range(200)]
     star = [(f"s{n}", "s~hub") for n in range(100)] * 2
     edges = table(spark, "a string, b string", [*chain, *star, ("l", "l")])
-    found = tuples(connected_components(edges, edges_per_task))
+    found = tuples(connected_components(edges))
     assert len(found) == 201 + 101 + 1
     assert sorted(kind for kind, _ in {(node[0], component) for node, component in found}) == ["c", "l", "s"]
     assert all(node[0] == component[0] for node, component in found)
