@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from hashmark.operators.relational import drop_null_keys, quoted, stack
 from hashmark.scratch import materialize
@@ -48,11 +49,10 @@ def enrich(rows: DataFrame, other: DataFrame, key: str, suffix: str, match_nulls
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of flat columns, now, against the broadcast limit. A session may turn broadcasts off."""
+    """Measure a table, now, against the broadcast limit. A session may turn broadcasts off."""
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    texts = (f"zeroifnull(octet_length({quoted(name)}))" for name, kind in rows.dtypes if kind == "string")
-    row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *texts])
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
     return rows.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0] <= BROADCAST_BYTES
 
 
@@ -77,3 +77,18 @@ def fan_out(rows: DataFrame, variants: DataFrame, key: str, row_id: str) -> Data
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(SALTS)))
     copied = variants.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the memory that a value takes in a row."""
+    parts = []
+    if isinstance(kind, StringType | BinaryType):
+        parts = [f"zeroifnull(octet_length({value}))"]
+    elif isinstance(kind, StructType):
+        parts = [_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        parts = [f"zeroifnull(aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', kind.elementType)}))"]
+    elif isinstance(kind, MapType):
+        sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        parts = [_bytes_of(f"{side}({value})", ArrayType(element)) for side, element in sides.items()]
+    return " + ".join([f"{_BYTES_PER_FIELD}L", *parts])
