@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_DRAWS = 2**62
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder."""
@@ -26,3 +28,13 @@ def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFr
 def each_below(count: Column | int) -> Column:
     """Repeat a row once for each number from 0 to ``count - 1``."""
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count) - 1))
+
+
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` of some distinct rows, drawn by their hash so that partitioning doesn't matter.
+
+    The rows are counted first, and tasks discard those that stand no chance instead of each sending ``size``.
+    """
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
+    share = min(1, (2 * size + 100) / max(1, rows.count()))
+    return rows.where(draw < int(share * _DRAWS)).orderBy(draw).limit(size)
