@@ -13,19 +13,54 @@ from hashmark.llm import bpe
 from hashmark.llm.arrays import map_texts
 from hashmark.llm.decontamination import find_contamination
 from hashmark.llm.frames import read_table
+from hashmark.llm.minhash import MinHash
+from hashmark.llm.near_duplicates import near_duplicate_groups
+from hashmark.llm.pii import find_pii, train_from_patterns
+from hashmark.llm.pii_patterns import KINDS
+from hashmark.llm.repeats import remove_repeats
 from hashmark.llm.sharding import assign_shards, assign_slots
 from hashmark.llm.threshold_search import quantize, top_inner_products
+from hashmark.llm.toxicity import ClassifierChain, score_toxicity, train_chain
+from hashmark.llm.url_filter import Rule, apply_rules, judge_urls, train_url_model
 from hashmark.scratch import materialize
 from hashmark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+CATEGORIES = ("junk", "toxic")
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+NEAR_COPY_SIMILARITY = 0.85
 VECTOR_SCALE = 256
 QUERY_EVERY = 50
 NEIGHBORS = 5
 SHARDS = 16
 
 
+def toxicity_chain(docs: DataFrame, data_dir: str) -> ClassifierChain:
+    """A chain over the categories that the corpus has labels for: junk, which is low quality, and then toxic."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return train_chain(docs, labels.selectExpr("doc_id", "1 - quality AS junk", "toxic"), CATEGORIES)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, with its probability in each category."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_chain(docs, data_dir)).selectExpr(
+        "doc_id", "scores.toxic > 0.5 AS toxic", "scores.toxic AS toxic_probability", "scores.junk AS junk_probability"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by the rules, or else by trees trained on the URLs that the rules decide."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES, train_url_model(apply_rules(pages, URL_RULES))).drop("url")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the highest integer inner product for every fiftieth vector."""
     vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantize("embedding", VECTOR_SCALE))
@@ -41,6 +76,11 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_slots(materialize(placed), "doc_id").select(*entries.columns, "shard", "slot", "grown_shard")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one of them to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(NEAR_COPY_SIMILARITY))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that these decode to."""
     tokenizer = bpe.Tokenizer.load()
@@ -66,5 +106,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and all spans as text."""
+    docs = read_table(spark, data_dir, "documents")
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    return find_pii(docs, train_from_patterns(docs)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(pattern_spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed.format('pattern_spans')}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+        "bigint(size(model_spans)) AS n_model_spans",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in long strings that occur twice, with a digest of what remains."""
+    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "bigint(zeroifnull(octet_length(text))) AS n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def _digests_of_ids(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
