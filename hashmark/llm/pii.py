@@ -37,6 +37,7 @@ _LAYOUTS = {
 }
 # Numbers that identify nobody: dates, times, amounts, versions, ranges and lists.
 _DECOYS = ["####-##-##", "##.##.####", "##/##/####", "##:##:##", "#,###,###.##", "#.##.#", "####-####", "### ### ####"]
+_FRAMES = ["{}", "{}", "[{}]", "({})", "${}", "{}%", "+{}", "x{}", "@{}"]
 
 _CONTEXT_CHARACTERS = 24
 _LONGEST_VALUE = 100
@@ -147,7 +148,9 @@ def _examples(kind: str, before: str, value: str, after: str, draw: random.Rando
     before, after = draw.choice([before, before, "", f"{before.rstrip()}: "]), draw.choice(["", "", ".", ","]) + after
     number = re.sub("[^0-9]", "", value)
     if kind in _REPLACEMENTS:
-        yield _example(kind, before, value.translate(str.maketrans(draw.choice(_REPLACEMENTS[kind]))), after)
+        plain = draw.choice([0, max(0, value.find("@"))])
+        disguised = value[:plain] + value[plain:].translate(str.maketrans(draw.choice(_REPLACEMENTS[kind])))
+        yield _example(kind, before, disguised, after)
     else:
         layout = draw.choice(_LAYOUTS[kind])
         if len(number) == layout.count("#") or kind == "phone" and len(number) > layout.count("#"):
@@ -162,6 +165,8 @@ def _examples(kind: str, before: str, value: str, after: str, draw: random.Rando
         parts[draw.randrange(4)] = str(draw.randint(256, 1200))
         decoys += [".".join(parts)] * 2
     yield _example("", before, draw.choice(decoys), after)
+    groups = [str(draw.randrange(10 ** draw.randint(1, 4))) for _ in range(draw.choice([1, 2, 3, 5, 6]))]
+    yield _example("", before, draw.choice(_FRAMES).format(draw.choice(" ,:/").join(groups)[:11]), after)
 
 
 def _example(kind: str, before: str, value: str, after: str) -> Example:

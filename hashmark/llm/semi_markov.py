@@ -91,8 +91,9 @@ class Tokens:
         values = codes[classes == _DIGIT].astype(np.int64) - ord("0")
         self.digits_before = offsets_of(sizes * is_number)
         three = sliding_window_view(np.pad(values, (0, 3)), 3)[self.digits_before[:-1][is_number]] @ [100, 10, 1]
-        details = 1 * ((first >= ord("A")) & (first <= ord("Z")))
-        details[is_number] = np.where((sizes[is_number] == 3) & (three > 255), 0, np.minimum(sizes[is_number], 31))
+        self.above_byte = is_number & (sizes >= 3)
+        self.above_byte[is_number] &= (sizes[is_number] > 3) | (three > 255)
+        details = np.where(is_number, np.minimum(sizes, 31), (first >= ord("A")) & (first <= ord("Z")))
         self.shapes = self.outlines * 32 + details
         lowered = np.frombuffer(codes.tobytes().lower(), np.uint8)
         self.words = np.where(self.is_word, hash_ranges(lowered, self.starts, self.ends).view(np.int64), self.shapes)
@@ -110,23 +111,24 @@ class Tokens:
         possible = numbers[cues < np.minimum(breaks, numbers + max_tokens)]
         for at in range(0, len(possible), _STARTS_AT_ONCE):
             firsts = possible[at : at + _STARTS_AT_ONCE]
-            state = np.zeros((5, len(firsts)), np.int64)
+            state = np.zeros((6, len(firsts)), np.int64)
             for length in range(1, max_tokens + 1):
                 within_line = firsts + length <= breaks[firsts]
                 firsts, state = firsts[within_line], state[:, within_line]
                 lasts = firsts + length - 1
-                shape, outline, marks, gaps, words = state
+                shape, outline, marks, gaps, words, above_byte = state
                 gap = self.gaps[lasts] & (length > 1)
                 shape[:] = shape * 1_000_003 + 2 * self.shapes[lasts] + gap
                 outline[:] = outline * 1_000_003 + 2 * self.outlines[lasts] + gap
                 marks |= 1 << self.outlines[lasts] % 61
                 gaps += gap
                 words += self.is_word[lasts]
+                above_byte |= self.above_byte[lasts]
                 cued = cues[firsts] <= lasts
                 yield Candidates(firsts[cued], lasts[cued] + 1, self._features(firsts[cued], lasts[cued], *state[:, cued]))
 
     def _features(self, firsts: np.ndarray, lasts: np.ndarray, *whole: np.ndarray) -> np.ndarray:
-        shape, outline, marks, gaps, words = whole
+        shape, outline, marks, gaps, words, above_byte = whole
         low, high = self.digits_before[firsts], self.digits_before[lasts + 1]
         count = np.minimum(high - low, 24)
         passes_luhn = (count >= 12) & ((self.luhn_sums[high % 2, high] - self.luhn_sums[high % 2, low]) % 10 == 0)
@@ -135,10 +137,10 @@ class Tokens:
         templates = [
             (),
             (shape,),
-            (outline,),
+            (outline, above_byte),
             (outline, count, passes_luhn),
             (count, passes_luhn, words > 0),
-            (marks, gaps),
+            (marks, gaps, above_byte),
             (marks, words),
             left,
             right,
