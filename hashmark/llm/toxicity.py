@@ -4,7 +4,8 @@ Each category has a sparse logistic model over the words and word stems that a t
 the probabilities of the categories before it. A model is trained on out-of-fold probabilities of those earlier
 categories, so it trusts them only as far as they deserve on texts that they haven't seen.
 
-Presence counts, not frequency, so a long harmless text doesn't dilute a short attack. Scoring needs no shuffle.
+A word counts by occurring once or again, not by its share, so a long harmless text doesn't dilute a short attack.
+Scoring needs no shuffle.
 """
 
 from collections.abc import Sequence
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.arrays import (
     NON_ALPHANUMERIC,
-    distinct_lists,
+    eight_bytes,
     hash_ranges,
     list_array,
     map_texts,
+    mix,
     offsets_of,
     owners_of,
+    run_starts,
     split_words,
 )
 from hashmark.llm.frames import bounded_sample, unused_name
@@ -36,18 +39,21 @@ MAX_TRAINING_ROWS = 20_000
 FOLDS = 4
 FEATURES_PER_MODEL = 2048
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 5, 6, 7)
 _SKETCH_FEATURES = 8
-_MIN_TEXTS = 2
-_MIN_ODDS_RATIO = 3
-_L1_PENALTY = 0.3
+_RICH_TEXT_FEATURES = 4000
+_MIN_TEXTS = 4
+_MIN_LIKELIHOOD_RATIO = 10
+_DROPOUT = 0.4
+_DROPOUT_COPIES = 4
+_L1_PENALTY = 20
 _L2_PENALTY = 0.01
-_SWEEPS = 40
+_SWEEPS = 30
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """One link of a chain. ``slopes`` weigh a constant, the text's length and the earlier probabilities."""
+    """One link of a chain. ``slopes`` weigh a constant, two measures of the text and the earlier probabilities."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -130,12 +136,19 @@ def drop_toxic(
 
 
 def text_features(texts: pa.Array) -> pa.Array:
-    """The sorted, distinct 31-bit hashes of each text's words and of their first bytes."""
+    """The sorted, distinct 31-bit hashes of each text's words and of their stems."""
     words = split_words(texts, NON_ALPHANUMERIC)
-    owners, long = owners_of(words.offsets), words.ends - words.starts > _STEM_BYTES
-    stems = hash_ranges(words.data, words.starts[long], words.starts[long] + _STEM_BYTES)
-    hashes = np.append(hash_ranges(words.data, words.starts, words.ends), ~stems)
-    return distinct_lists(np.append(owners, owners[long]), (hashes >> 33).astype(np.int64), len(texts))
+    text_of, sizes, heads = owners_of(words.offsets), words.ends - words.starts, eight_bytes(words.data)[words.starts]
+    owners, hashes = [text_of], [hash_ranges(words.data, words.starts, words.ends)]
+    for size in _STEM_BYTES:
+        long = np.flatnonzero(sizes > size)
+        owners.append(text_of[long])
+        hashes.append(mix(heads[long] & (2 ** (8 * size) - 1)))
+    pairs = np.sort(np.concatenate(owners) << 32 | (np.concatenate(hashes) >> 34 << 1).view(np.int64))
+    # The lowest bit tells a feature that occurs again from its first occurrence.
+    pairs[1:] |= pairs[1:] == pairs[:-1]
+    pairs = pairs[run_starts(pairs)]
+    return list_array(pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)))
 
 
 def fit_links(features: pa.Array, answers: np.ndarray, fold_of: np.ndarray) -> tuple[LinearModel, ...]:
@@ -155,16 +168,30 @@ def fit_links(features: pa.Array, answers: np.ndarray, fold_of: np.ndarray) -> t
 
 
 def _fit_model(features: pa.Array, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray) -> LinearModel:
-    """Penalized logistic regression by coordinate descent, on the rows that are ``used``."""
+    """Fit one link on the rows that are ``used``.
+
+    Abusive words come in company, so a plain fit would learn to need several. Each text is therefore shown a few
+    times with a random part of its features, and the more a feature favors the category the less it is penalized.
+    """
     features, labels = features.filter(used), labels[used] > 0
     covariates = _covariates(features, earlier[used])
     if not labels.any():
         return LinearModel(np.empty(0, np.int32), np.empty(0), np.append(-np.inf, np.zeros(covariates.shape[1] - 1)))
-
-    chosen = _telling_features(features, labels)
+    chosen, strengths = _telling_features(features, labels)
     rows, columns = _occurrences(features, chosen)
-    texts_with = np.split(rows[np.argsort(columns, kind="stable")], np.cumsum(np.bincount(columns))[:-1])
-    weights, slopes, margins = np.zeros(len(chosen)), np.zeros(covariates.shape[1]), np.zeros(len(labels))
+    copies, shown = np.nonzero(np.random.default_rng(0).random((_DROPOUT_COPIES, len(rows))) >= _DROPOUT)
+    rows, columns = copies * len(labels) + rows[shown], columns[shown]
+    texts_with = np.split(rows[np.argsort(columns, kind="stable")], np.bincount(columns, None, len(chosen)).cumsum())
+    covariates, labels = np.tile(covariates, (_DROPOUT_COPIES, 1)), np.tile(labels, _DROPOUT_COPIES)
+    weights, slopes = _descend(texts_with, _L1_PENALTY / strengths**2, covariates, labels)
+    return LinearModel(chosen[weights > 0], weights[weights > 0], slopes)
+
+
+def _descend(
+    texts_with: list[np.ndarray], penalties: np.ndarray, covariates: np.ndarray, labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Penalized logistic regression by coordinate descent: the features' weights and the covariates' slopes."""
+    weights, slopes, margins = np.zeros(len(penalties)), np.zeros(covariates.shape[1]), np.zeros(len(labels))
     for sweep in range(_SWEEPS):
         chances = _sigmoid(margins)
         curvature = (covariates.T * chances * (1 - chances)) @ covariates + np.eye(len(slopes))
@@ -173,30 +200,31 @@ def _fit_model(features: pa.Array, earlier: np.ndarray, labels: np.ndarray, used
         slopes += step
         margins += covariates @ step
         # Most weights stay at zero, so only every fifth sweep looks at those.
-        for column in np.flatnonzero(weights) if sweep % 5 else range(len(chosen)):
+        for column in np.flatnonzero(weights) if sweep % 5 else range(len(weights)):
             having = texts_with[column]
-            change = _newton_step(weights[column], _sigmoid(margins[having]), labels[having])
+            change = _newton_step(weights[column], penalties[column], _sigmoid(margins[having]), labels[having])
             weights[column] += change
             margins[having] += change
-    return LinearModel(chosen[weights > 0], weights[weights > 0], slopes)
+    return weights, slopes
 
 
-def _newton_step(weight: float, chances: np.ndarray, labels: np.ndarray) -> float:
+def _newton_step(weight: float, penalty: float, chances: np.ndarray, labels: np.ndarray) -> float:
     """The change to a word's weight, which never falls below zero: no word excuses a text."""
-    gradient = (labels - chances).sum() - _L1_PENALTY - _L2_PENALTY * weight
+    gradient = (labels - chances).sum() - penalty - _L2_PENALTY * weight
     return max(-weight, -1, min(1, gradient / (chances @ (1 - chances) + _L2_PENALTY)))
 
 
-def _telling_features(features: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """The features that speak most for the category by their information value, the best first."""
+def _telling_features(features: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that speak most for the category, best first, and the log of how much likelier they are in it."""
     candidates, positives = np.unique(features.filter(labels).flatten().to_numpy(), return_counts=True)
     candidates, positives = candidates[positives >= _MIN_TEXTS], positives[positives >= _MIN_TEXTS]
     places = pc.index_in(features.flatten(), pa.array(candidates)).drop_null().to_numpy()
     negatives = np.bincount(places, minlength=len(candidates)) - positives
     inside, outside = positives / labels.sum(), (negatives + 0.5) / ((~labels).sum() + 1)
-    telling = inside >= _MIN_ODDS_RATIO * outside
-    value = ((inside - outside) * np.log(inside / outside))[telling]
-    return candidates[telling][np.argsort(-value, kind="stable")[:FEATURES_PER_MODEL]]
+    strengths = np.log(inside / outside)
+    ranked = np.argsort((outside - inside) * strengths, kind="stable")
+    chosen = ranked[strengths[ranked] >= np.log(_MIN_LIKELIHOOD_RATIO)][:FEATURES_PER_MODEL]
+    return candidates[chosen], strengths[chosen]
 
 
 def _occurrences(features: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -207,7 +235,11 @@ def _occurrences(features: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _covariates(features: pa.Array, earlier: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(features)), np.log1p(features.value_lengths().to_numpy()), earlier])
+    """A constant, the text's variety and repetitiveness, and the earlier probabilities; all are bounded."""
+    sizes = features.value_lengths().to_numpy()
+    again = np.diff(np.flatnonzero(features.flatten().to_numpy() & 1).searchsorted(offsets_of(sizes)))
+    variety = np.log(np.clip(sizes, 1, _RICH_TEXT_FEATURES) / _RICH_TEXT_FEATURES)
+    return np.column_stack([np.ones(len(sizes)), variety, 10 * again / np.maximum(sizes, 1), earlier])
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
