@@ -1,7 +1,8 @@
 """The full refreshes, which replace their tables.
 
-Each plans all of its tables, and so checks all of its inputs, before it writes the first. It returns the
-stored tables. With ``dry_run`` it returns the same rows and leaves the namespace alone.
+Each plans all of its tables, and so checks all of its inputs, before it writes the first, and publishes none
+until all are written. It returns the stored tables. With ``dry_run`` it returns the same rows and leaves the
+namespace alone.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,6 @@ from hashmark.plans.curated import tables as curated
 from hashmark.plans.routes.estimate import YPRR_DESCRIPTION, best_first
 from hashmark.plans.routes.inputs import load_yprr
 from hashmark.plans.valuation.inputs import load_auction_values
-from hashmark.scratch import materialize
 from hashmark.session import run_concurrently
 from hashmark.settings import (
     CURRENT_SEASON,
@@ -52,7 +52,7 @@ def refresh_curated(
 ) -> dict[str, DataFrame]:
     """Replace the curated tables, or some of them, with one season's rows."""
     planned = dict(zip(tables, run_concurrently(feeds.spark, lambda name: CURATED_TABLES[name](feeds, season), tables)))
-    return planned if dry_run else _publish_curated(namespace, planned)
+    return planned if dry_run else _publish(namespace, planned)
 
 
 def refresh_yprr(
@@ -65,15 +65,24 @@ def refresh_yprr(
 ) -> DataFrame:
     """Replace and describe the route efficiency table. None or no seasons mean the default ones."""
     planned = load_yprr(feeds, seasons or ROUTE_SEASONS, min_routes)
-    return best_first(planned) if dry_run else _publish_yprr(namespace, planned)
+    return best_first(planned if dry_run else _publish(namespace, {YPRR_TABLE: best_first(planned)})[YPRR_TABLE])
 
 
-def refresh_default(feeds: Feeds, namespace: Namespace, *, dry_run: bool = False) -> dict[str, DataFrame]:
+def refresh_default(
+    feeds: Feeds,
+    namespace: Namespace,
+    season: int = CURRENT_SEASON,
+    route_seasons: Sequence[int] = ROUTE_SEASONS,
+    *,
+    dry_run: bool = False,
+) -> dict[str, DataFrame]:
     """The regular run: the curated tables, then route efficiency. Auction values are a job of their own."""
-    tables, yprr = refresh_curated(feeds, namespace, dry_run=True), load_yprr(feeds)
+    planned = refresh_curated(feeds, namespace, season, dry_run=True)
+    planned[YPRR_TABLE] = refresh_yprr(feeds, namespace, route_seasons, dry_run=True)
     if dry_run:
-        return {**tables, YPRR_TABLE: best_first(yprr)}
-    return {**_publish_curated(namespace, tables), YPRR_TABLE: _publish_yprr(namespace, yprr)}
+        return planned
+    stored = _publish(namespace, planned)
+    return stored | {YPRR_TABLE: best_first(stored[YPRR_TABLE])}
 
 
 def refresh_auction_values(
@@ -90,18 +99,10 @@ def refresh_auction_values(
 
     Raises ``WorthlessPoolError``, with the stored table untouched, if no player has value over replacement.
     """
-    planned = load_auction_values(feeds, season, league, overrides, as_of).orderBy("rank")
-    if dry_run:
-        return planned
-    namespace.replace(AUCTION_TABLE, planned)
-    return namespace.read(AUCTION_TABLE).orderBy("rank")
-
-
-def _publish_curated(namespace: Namespace, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: namespace.read(name) for name in namespace.replace_all(tables)}
+    # Ranking has sorted the rows, and they are written in that order.
+    planned = load_auction_values(feeds, season, league, overrides, as_of)
+    return (planned if dry_run else _publish(namespace, {AUCTION_TABLE: planned})[AUCTION_TABLE]).orderBy("rank")
 
 
-def _publish_yprr(namespace: Namespace, table: DataFrame) -> DataFrame:
-    """The table is computed first, so the old one stays readable during the long part and if that fails."""
-    namespace.replace(YPRR_TABLE, best_first(materialize(table)), YPRR_DESCRIPTION)
-    return best_first(namespace.read(YPRR_TABLE))
+def _publish(namespace: Namespace, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: namespace.read(name) for name in namespace.replace_all(tables, {YPRR_TABLE: YPRR_DESCRIPTION})}

@@ -2,27 +2,33 @@
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hashmark.operators.relational import literal_table, quoted, stack
 from hashmark.scratch import lies_in, scratch_path
 from hashmark.session import run_concurrently
+from hashmark.sources.storage import OwnFolders, subfolders
 
 log = logging.getLogger(__name__)
 
 _INVENTORY = "table_id string, present boolean, row_count bigint, column_count int, description string"
+_PUBLISHED = "_published"
+
+Partitioning = str | Sequence[str]
 
 
 class Namespace:
     """A database whose tables each live in ``<location>/<table>``. It is created by the first write.
 
-    Tables are registered with explicit paths. A folder that a stopped run left behind is then simply
-    replaced by the next run, where Spark would refuse to create a managed table over it.
+    Replacing a table writes a new version into a folder of its own there. Only when that is complete is it noted
+    under ``_published`` and the catalog pointed at it, so a failure leaves the table as it was. Old versions are
+    removed only by the run that wrote them; :meth:`superseded` lists the others.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -30,6 +36,7 @@ class Namespace:
         self.name = name
         self._requested = str(location or "")
         self._location: str | None = None
+        self._own = OwnFolders(spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Namespace":
@@ -50,8 +57,12 @@ class Namespace:
         return self._location
 
     def path(self, table: str) -> str:
-        """The folder to write a table to."""
-        return f"{self.create()}/{table}"
+        """The folder that holds a table's rows: its last published version, if it has versions."""
+        return "/".join([self.create(), table, *self._versions(table)[-1:]])
+
+    def superseded(self, table: str) -> list[str]:
+        """The folders of a table's earlier versions, oldest first, for a retention policy to clear."""
+        return [f"{self.create()}/{table}/{version}" for version in self._versions(table)[:-1]]
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{quoted(table)}"
@@ -71,21 +82,37 @@ class Namespace:
         return self.read(table) if self.spark.catalog.tableExists(self.qualified(table)) else None
 
     def replace(
-        self, table: str, rows: DataFrame, description: str | None = None, partition_by: str | None = None
+        self, table: str, rows: DataFrame, description: str | None = None, partition_by: Partitioning = ()
     ) -> int:
         """Replace a table's rows, schema and description, and report how many rows are now stored."""
-        options = {"path": self.path(table), "partitionOverwriteMode": "static"}
-        rows.write.saveAsTable(self.qualified(table), "parquet", "overwrite", partition_by, **options)
-        if description is not None:
-            self.describe(table, description)
-        count = self.read(table).count()
-        log.info("Stored %s rows in %s.%s", f"{count:,}", self.name, table)
-        return count
-
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Replace several tables side by side and report their row counts."""
-        self.create()
-        return dict(zip(tables, run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)))
+        return self.replace_all({table: rows}, {table: description}, partition_by)[table]
+
+    def replace_all(
+        self,
+        tables: Mapping[str, DataFrame],
+        descriptions: Mapping[str, str | None] | None = None,
+        partition_by: Partitioning = (),
+    ) -> dict[str, int]:
+        """Build several tables side by side, publish them if all succeed, and report their row counts."""
+        versions = {table: self._next_version(table) for table in tables}
+        folders = {table: f"{self.create()}/{table}/{version}" for table, version in versions.items()}
+
+        def build(table: str) -> int:
+            self._own.create(folders[table])
+            tables[table].write.parquet(folders[table], "append", _names(partition_by) or None)
+            return self.spark.read.schema(tables[table].schema).parquet(folders[table]).count()
+
+        try:
+            counts = dict(zip(tables, run_concurrently(self.spark, build, tables)))
+        except Exception:
+            log.error("Left %s in %s unchanged, because one of them can't be built", ", ".join(tables), self.name)
+            for folder in folders.values():
+                self._own.remove(folder)
+            raise
+        for table, rows in tables.items():
+            self._publish(table, versions[table], rows.schema, (descriptions or {}).get(table), partition_by)
+            log.info("Stored %s rows in %s.%s", f"{counts[table]:,}", self.name, table)
+        return counts
 
     def describe(self, table: str, description: str) -> None:
         arguments = {"table": self.qualified(table), "text": description}
@@ -94,34 +121,34 @@ class Namespace:
     def description(self, table: str) -> str | None:
         return self.spark.catalog.getTable(self.qualified(table)).description
 
-    def ensure(self, table: str, columns: Mapping[str, str], partition_by: str | None = None) -> DataFrame:
-        """Register a table unless the catalog knows it, adopting any files in its folder, and read it.
+    def ensure(self, table: str, columns: Mapping[str, str], partition_by: Partitioning = ()) -> DataFrame:
+        """Make sure that a table has at least these columns, and read it.
 
-        That lets incremental jobs continue under a catalog that doesn't outlive the session.
+        A table that the catalog doesn't know adopts the files in its folder, with all their columns. That lets
+        incremental jobs continue under a catalog that doesn't outlive the session.
         """
-        path, name = self.path(table), self.qualified(table)
-        if not self.spark.catalog.tableExists(name):
-            empty = self.no_rows(columns)
-            empty.write.parquet(path, "append", partition_by)
-            layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {name} ({empty.schema.toDDL()}) USING parquet {layout} LOCATION :path",
-                args={"path": path},
-            )
-        self._refresh(table, partitioned=partition_by is not None)
+        stored = self.read_if_exists(table)
+        if stored is None:
+            path = self.path(table)
+            self.no_rows(columns).write.parquet(path, "append", _names(partition_by) or None)
+            columns = {**columns, **_without(self._columns_of_files(path), columns)}
+            self._register(table, path, self.no_rows(columns).schema, partition_by)
+        elif added := _without(columns, stored.columns):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({self.no_rows(added).schema.toDDL()})")
+        self._refresh(table, partitioned=bool(partition_by))
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table, matching columns by name."""
         rows.select(*map(quoted, self.read(table).columns)).write.insertInto(self.qualified(table))
 
-    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: Partitioning) -> None:
         """Replace the partitions that ``rows`` has rows for, and no others. ``rows`` must not read the table.
 
         Rebalancing gives a small partition one file and spreads a large one over many tasks.
         """
-        writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), "overwrite", column)
+        writer = rows.hint("rebalance", *_names(partition_by)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(table), "overwrite", _names(partition_by))
         self._refresh(table, partitioned=True)
 
     def clear(self, table: str, partition: Mapping[str, int] | None = None) -> None:
@@ -134,6 +161,10 @@ class Namespace:
         """Register one partition that was written straight to the table's folder, without listing the others."""
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {_partition_clause(partition)}")
 
+    def forget_partition(self, table: str, partition: Mapping[str, int]) -> None:
+        """Take a partition out of the catalog. Its files stay."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {_partition_clause(partition)}")
+
     def replace_view(self, name: str, statement: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {statement}")
 
@@ -144,17 +175,17 @@ class Namespace:
 
     def has_partitions(self, table: str, column: str) -> bool:
         """Whether the table's folder holds partitions by ``column``, whatever the catalog remembers."""
-        return any(name.startswith(f"{column}=") for name in _subfolders(self.spark, self.path(table)))
+        return any(name.startswith(f"{column}=") for name in subfolders(self.spark, self.path(table)))
 
     def recover(self) -> None:
         """Register the tables in the namespace's folder that the catalog has forgotten, without descriptions."""
-        for table in sorted(set(_subfolders(self.spark, self.create())) - set(self.table_names())):
+        for table in sorted(set(subfolders(self.spark, self.create())) - set(self.table_names())):
             try:
                 self.spark.catalog.createTable(self.qualified(table), self.path(table), "parquet")
             except AnalysisException as error:
                 log.warning("%s holds no table: %s", self.path(table), error.getCondition())
             else:
-                self._refresh(table, partitioned=bool(_subfolders(self.spark, self.path(table))))
+                self._refresh(table, partitioned=bool(subfolders(self.spark, self.path(table))))
 
     def inventory(self, tables: Iterable[str] | None = None) -> DataFrame:
         """Presence, exact row count, width and description of the given tables, by default all stored."""
@@ -179,6 +210,56 @@ class Namespace:
         """``table_id`` and ``row_count`` of every stored table, to verify a refresh."""
         return self.inventory().select("table_id", "row_count")
 
+    def _versions(self, table: str) -> list[str]:
+        return subfolders(self.spark, f"{self.create()}/{table}/{_PUBLISHED}")
+
+    def _next_version(self, table: str) -> str:
+        """Versions sort by their number, and the random part keeps them clear of what a stopped run left."""
+        last = max((int(version[1:].partition("-")[0]) for version in self._versions(table)), default=0)
+        return f"v{last + 1:010}-{uuid.uuid4().hex[:12]}"
+
+    def _publish(
+        self, table: str, version: str, schema: StructType, description: str | None, partition_by: Partitioning
+    ) -> None:
+        """Switch to a version. The one before it stays, for readers that are still under way."""
+        root, name = f"{self.create()}/{table}", self.qualified(table)
+        stored = self.read_if_exists(table)
+        in_one_step = (
+            stored is not None
+            and stored.schema == schema.toNullable()
+            and self.description(table) == description
+            and not partition_by
+            and not any(column.isPartition for column in self.spark.catalog.listColumns(name))
+        )
+        self._own.create(f"{root}/{_PUBLISHED}/{version}")
+        if in_one_step:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", args={"path": f"{root}/{version}"})
+        else:
+            if stored is not None:
+                self.spark.sql(f"DROP TABLE {name}")
+            self._register(table, f"{root}/{version}", schema, partition_by)
+            if description is not None:
+                self.describe(table, description)
+        self._refresh(table, partitioned=bool(partition_by))
+        for old in self._versions(table)[:-2]:
+            self._own.remove(f"{root}/{old}")
+            self._own.remove(f"{root}/{_PUBLISHED}/{old}")
+
+    def _register(self, table: str, path: str, schema: StructType, partition_by: Partitioning) -> None:
+        layout = f"PARTITIONED BY ({', '.join(map(quoted, _names(partition_by)))})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(table)} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION :at",
+            args={"at": path},
+        )
+
+    def _columns_of_files(self, path: str) -> dict[str, str]:
+        try:
+            return dict(self.spark.read.parquet(path, mergeSchema=True).dtypes)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return {}
+
     def _refresh(self, table: str, partitioned: bool) -> None:
         """Let the catalog see files that were written straight to the table's folder."""
         if partitioned:
@@ -186,13 +267,13 @@ class Namespace:
         self.spark.catalog.refreshTable(self.qualified(table))
 
 
-def _subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The visible folders inside one, on any file system that Spark can reach. PySpark has no call for this."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    entries = storage.listStatus(path) if storage.exists(path) else []
-    names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
-    return [name for name in names if not name.startswith(("_", "."))]
+def _names(partition_by: Partitioning) -> list[str]:
+    return [partition_by] if isinstance(partition_by, str) else list(partition_by)
+
+
+def _without(columns: Mapping[str, str], known: Iterable[str]) -> dict[str, str]:
+    taken = {name.lower() for name in known}
+    return {name: kind for name, kind in columns.items() if name.lower() not in taken}
 
 
 def _partition_clause(partition: Mapping[str, int]) -> str:
