@@ -1,19 +1,29 @@
 """The folder of raw feeds that every batch job reads."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashmark.operators.relational import quoted
+from hashmark.operators.relational import quoted, stack
+from hashmark.session import run_concurrently
 from hashmark.sources import schemas
 from hashmark.sources.id_map import read_id_map
 from hashmark.sources.schemas import Feed
+from hashmark.sources.storage import subfolders
 
 Seasons = int | Iterable[int] | None
 
+SEASON_FOLDER = "season="
+
+
+def season_list(seasons: Seasons) -> list[int] | None:
+    """One season or several as a list; None, which means all, stays None."""
+    return None if seasons is None else [seasons] if isinstance(seasons, int) else list(seasons)
+
 
 class Feeds:
     """Checked, lazy reads of ``<root>/<feed>.parquet``: a file, a folder or a folder of season folders.
@@ -21,42 +31,70 @@ class Feeds:
     ``seasons`` is one season, several, or None for all. The filter reaches the scan, where it skips season
     folders or row groups. Columns beyond the declared ones are passed on, after the declared ones.
 
-    A feed's columns are looked up once, so make a new instance for each run.
+    Each season folder has columns of its own. Only the folders asked for are opened and checked, and they are lined
+    up by column name. Columns are looked up once, so make a new instance for each run.
     """
 
     def __init__(self, spark: SparkSession, root: str, id_map_csv: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.id_map_csv = id_map_csv or f"{self.root}/{schemas.PLATFORM_IDS.name}.csv"
-        self._stored_schemas: dict[Feed, StructType] = {}
+        self._stored_schemas: dict[str, StructType] = {}
 
     def path(self, feed: Feed) -> str:
         return f"{self.root}/{feed.name}.parquet"
 
     def read(self, feed: Feed, seasons: Seasons = None, needs: Sequence[str] = ()) -> DataFrame:
         """A feed's rows, after checking its required columns and those in ``needs``."""
-        rows = feed.check(self._scan(feed), needs)
+        rows = stack(self.read_by_layout(feed, seasons, needs))
         declared = [name for name in feed.schema.names if name in rows.columns]
         ordered = declared + [name for name in rows.columns if name not in declared]
-        if ordered != rows.columns:
-            rows = rows.select(*map(quoted, ordered))
-        if seasons is None:
-            return rows
-        return rows.where(F.col("season").isin([seasons] if isinstance(seasons, int) else list(seasons)))
-
-    def _scan(self, feed: Feed) -> DataFrame:
-        if feed in self._stored_schemas:
-            return self.spark.read.schema(self._stored_schemas[feed]).parquet(self.path(feed))
+        return rows if ordered == rows.columns else rows.select(*map(quoted, ordered))
+
+    def read_by_layout(self, feed: Feed, seasons: Seasons = None, needs: Sequence[str] = ()) -> list[DataFrame]:
+        """The same rows as one table for each set of seasons with equal columns."""
+        seasons, stored = season_list(seasons), self.season_folders(feed)
+        if stored:
+            names = stored if seasons is None else [name for name in stored if name in map(str, seasons)]
+            parts = self._scan_seasons(feed, {name: stored[name] for name in names}, needs)
+        else:
+            parts = [feed.check(self._scan(feed, self.path(feed)), needs)]
+        return parts if seasons is None else [rows.where(F.col("season").isin(seasons)) for rows in parts]
+
+    def season_folders(self, feed: Feed) -> dict[str, str]:
+        """The folder of each season, by the season's text; empty if the feed isn't stored that way."""
+        names = (name for name in subfolders(self.spark, self.path(feed)) if name.startswith(SEASON_FOLDER))
+        return {name.removeprefix(SEASON_FOLDER): f"{self.path(feed)}/{name}" for name in names}
+
+    def _scan_seasons(self, feed: Feed, folders: dict[str, str], needs: Sequence[str]) -> list[DataFrame]:
+        def checked_schema(season: str) -> StructType:
+            schema = self._scan(feed, folders[season]).withColumn("season", F.lit(None).cast("int")).schema
+            feed.check_schema(schema, needs, season)
+            return schema
+
+        layouts = defaultdict(list)
+        for schema, folder in zip(run_concurrently(self.spark, checked_schema, folders), folders.values()):
+            layouts[schema].append(folder)
+        if not layouts:
+            return [self._reader(feed.schema).parquet(self.path(feed)).limit(0)]
+        return [self._reader(key).option("basePath", self.path(feed)).parquet(*paths) for key, paths in layouts.items()]
+
+    def _scan(self, feed: Feed, path: str) -> DataFrame:
         try:
-            rows = self.spark.read.parquet(self.path(feed))
+            rows = self._reader(self._stored_schemas.get(path)).parquet(path)
         except AnalysisException as error:
-            # A feed that was landed without rows has no season folder to take its schema from.
+            # A feed that was landed without rows has no file to take its schema from.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or feed not in schemas.GAME_FEEDS:
                 raise
-            return self.spark.read.schema(feed.schema).parquet(self.path(feed))
-        self._stored_schemas[feed] = rows.schema
+            return self._reader(feed.schema).parquet(path)
+        self._stored_schemas[path] = rows.schema
         return rows
 
+    def _reader(self, schema: StructType | None) -> DataFrameReader:
+        """A damaged file fails the job, even in a session that is set to skip such files."""
+        reader = self.spark.read.option("ignoreCorruptFiles", False)
+        return reader if schema is None else reader.schema(schema)
+
     def plays(self, seasons: Seasons = None) -> DataFrame:
         return self.read(schemas.PLAYS, seasons)
 
@@ -73,6 +111,10 @@ class Feeds:
     def opportunity(self, seasons: Seasons = None, model_version: str = "latest") -> DataFrame:
         return self.read(schemas.OPPORTUNITY, seasons).where(F.col("model_version") == model_version)
 
+    def charted_routes(self, seasons: Seasons = None) -> DataFrame:
+        """A charting service's counts of routes and blocks, for some teams and seasons."""
+        return self.read(schemas.CHARTED_ROUTES, seasons)
+
     def registry(self) -> DataFrame:
         """The player master: everyone with a canonical id, of all positions."""
         return self.read(schemas.PLAYER_MASTER)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.operators.relational import quoted
+from hashmark.scratch import materialize
 from hashmark.sources.schemas import PLATFORM_IDS, SchemaError
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,8 @@ def read_id_map(spark: SparkSession, parquet_path: str, csv_path: str) -> IdMap:
     """Read the primary Parquet source, or the CSV copy if that is missing, corrupt or lacks its key.
 
     Reads are lazy, and a damaged page would surface only when a table is already being replaced. So a
-    source is scanned once in full before it is trusted.
+    source is scanned once in full before it is trusted. A CSV file with line breaks in its values can't be
+    split, so that one scan also spreads the copy's rows over the cluster and stores them.
     """
     try:
         rows = _scanned(PLATFORM_IDS.check(spark.read.option("ignoreCorruptFiles", False).parquet(parquet_path)))
@@ -43,7 +45,7 @@ def read_id_map(spark: SparkSession, parquet_path: str, csv_path: str) -> IdMap:
         failure = _summary(error)
     log.warning("Can't read the id map at %s (%s); using %s", parquet_path, failure, csv_path)
     try:
-        return IdMap(_scanned(read_id_map_csv(spark, csv_path)), csv_path, failure)
+        return IdMap(materialize(read_id_map_csv(spark, csv_path).hint("rebalance")), csv_path, failure)
     except _READ_ERRORS as error:
         raise IdMapUnavailableError(f"{parquet_path}: {failure}; {csv_path}: {_summary(error)}") from error
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.operators.relational import stack
 from hashmark.session import run_concurrently
-from hashmark.sources.feeds import Feeds, Seasons
+from hashmark.sources.feeds import Feeds, Seasons, season_list
 from hashmark.sources.schemas import GAME_FEEDS, PROJECTIONS, Feed
 
 
@@ -24,11 +24,22 @@ def land(target: Feeds, feed: Feed, rows: DataFrame) -> None:
 def land_feeds(source: Feeds, root: str, seasons: Seasons = None, feeds: Sequence[Feed] = GAME_FEEDS) -> Feeds:
     """Copy game feeds unchanged into ``<root>/<feed>.parquet/season=<season>`` and return the landed feeds.
 
-    All feeds are checked before the first is written.
+    Every season keeps exactly its own columns. A season that is asked for by name and arrives without rows
+    is emptied. All feeds are checked before the first is written.
     """
-    landed = Feeds(source.spark, root, source.id_map_csv)
-    checked = {feed: source.read(feed, seasons, needs=["week"]) for feed in feeds}
-    run_concurrently(source.spark, lambda feed: land(landed, feed, checked[feed]), feeds)
+    landed, seasons = Feeds(source.spark, root, source.id_map_csv), season_list(seasons)
+    checked = {feed: source.read_by_layout(feed, seasons, needs=["week"]) for feed in feeds}
+
+    def land_feed(feed: Feed) -> None:
+        earlier = landed.season_folders(feed)
+        for rows in checked[feed]:
+            land(landed, feed, rows)
+        for season in (season for season in seasons or () if str(season) in earlier):
+            arrived = stack(checked[feed]).where(F.col("season") == season).drop("season")
+            if arrived.isEmpty():
+                arrived.write.parquet(earlier[str(season)], "overwrite")
+
+    run_concurrently(source.spark, land_feed, feeds)
     return landed
 
 

@@ -26,7 +26,12 @@ class Feed:
 
     def check(self, rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
         """Return ``rows`` if they have the required columns and ``also``; otherwise name every problem."""
-        found = {field.name.lower(): field.dataType for field in rows.schema}
+        self.check_schema(rows.schema, also)
+        return rows
+
+    def check_schema(self, schema: T.StructType, also: Sequence[str] = (), season: str | None = None) -> None:
+        """Raise a ``SchemaError`` that names every problem of a schema, and the season that it belongs to."""
+        found = {field.name.lower(): field.dataType for field in schema}
         problems = []
         for column in (*self.required, *also):
             declared = self.schema[column].dataType
@@ -35,8 +40,8 @@ class Feed:
             elif not isinstance(found[column], _usable_types(declared)):
                 problems.append(f"{column} is {found[column].simpleString()}, not {declared.simpleString()}")
         if problems:
-            raise SchemaError(f"feed {self.name}: {'; '.join(problems)}")
-        return rows
+            source = self.name if season is None else f"{self.name}, season {season}"
+            raise SchemaError(f"feed {source}: {'; '.join(problems)}")
 
 
 def _usable_types(declared: T.DataType) -> tuple[type, ...]:
@@ -111,6 +116,12 @@ OPPORTUNITY = Feed(
     ("season", "position", "model_version"),
 )
 
+CHARTED_ROUTES = Feed(
+    "charted_routes",
+    "player_id string, season int, week int, team string, position string, route_snaps int, block_snaps int",
+    ("player_id", "season", "week", "position", "route_snaps", "block_snaps"),
+)
+
 PLAYER_MASTER = Feed(
     "player_master",
     """src_order bigint, gsis_id string, pfr_id string, display_name string, position string,

@@ -31,6 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of feeds by name: three sizes of sample data, hostile feeds, and feeds without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "tiny": str(samples / "sf0.001"),

@@ -1,5 +1,6 @@
 import json
 import logging
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -56,6 +57,7 @@ def test_an_unreadable_id_map_falls_back_to_its_copy(spark, tmp_path, caplog, da
     with caplog.at_level(logging.WARNING, "hashmark"):
         id_map = read_id_map(spark, str(primary), str(copy))
     assert tuples(id_map.rows) == CSV_ROWS
+    assert id_map.rows.inputFiles() == [], "the copy would be parsed again"
     assert id_map.source == str(copy) and reported in id_map.failure and id_map.failure in caplog.text
 
 
@@ -99,6 +101,14 @@ def test_landing_a_season_again_replaces_only_that_season(spark, datasets, tmp_p
     assert_same_rows(landed.snaps([2011, 2024]), source.snaps([2011, 2024]))
 
 
+def test_a_season_that_arrives_without_rows_is_emptied(spark, datasets, tmp_path):
+    source = Feeds(spark, datasets["awkward"])
+    land_feeds(source, str(tmp_path), feeds=[GAME_SNAPS])
+    landed = land_feeds(Feeds(spark, datasets["empty"]), str(tmp_path), [2025, 2030], [GAME_SNAPS])
+    assert_same_rows(landed.snaps(), source.snaps().where("season < 2025"))
+    assert_same_rows(landed.snaps(2030), source.snaps(2030))
+
+
 def test_a_table_is_absent_until_written_and_then_replaced_whole(spark, namespace):
     assert namespace.read_if_exists("t") is None and tuples(namespace.row_counts()) == []
     assert namespace.replace("t", spark.range(3), description="It's 100% \"first\"") == 3
@@ -130,6 +140,17 @@ def test_a_failing_write_does_not_hide_behind_the_others(spark, namespace):
     failing = spark.range(1).where("raise_error('on purpose') IS NULL")
     with pytest.raises(PySparkException, match="on purpose"):
         namespace.replace_all({"good": spark.range(1), "bad": failing})
+    assert namespace.table_names() == []
+
+
+def test_a_run_removes_only_its_own_old_versions(spark, tmp_path):
+    Namespace(spark, "versions", str(tmp_path)).replace("t", spark.range(1))
+    later = Namespace(spark, "versions", str(tmp_path))
+    for size in (2, 3, 4, 5):
+        later.replace("t", spark.range(size))
+    assert later.read("t").count() == 5
+    assert [spark.read.parquet(folder).count() for folder in later.superseded("t")] == [1, 4]
+    assert len(list(Path(tmp_path, "t").glob("v*"))) == 3
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
