@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import clip
 from hashmark.functions.scoring import age_multiplier
-from hashmark.operators.joins import attach
+from hashmark.operators.joins import attach, broadcast_summary
 from hashmark.operators.relational import literal_table
 from hashmark.plans.selection import with_next_season
 from hashmark.plans.valuation.hindsight import with_age
@@ -71,7 +71,7 @@ def _observed_retention(seasons: DataFrame, registry: DataFrame, min_weeks: int)
     """A season counts only if the feed covers the next one; otherwise everybody would seem to have left."""
     scoring = seasons.select("player_id", "position", "season", "weeks", "points_per_week")
     paired = materialize(with_next_season(scoring, ["player_id", "position"], ["points_per_week"]))
-    covered = paired.selectExpr("season - 1 AS season").distinct()
+    covered = broadcast_summary(paired.selectExpr("season - 1 AS season").distinct())
     regulars = attach(paired.where(F.col("weeks") >= min_weeks), covered, ["season"], "left_semi")
     return (
         with_age(regulars.where("points_per_week > 0"), registry)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.models.training import Predictions, evaluate, feature_vector
-from hashmark.operators.joins import attach
+from hashmark.operators.joins import attach, broadcast_summary
 from hashmark.plans.selection import with_next_season
 from hashmark.plans.valuation.hindsight import with_age
 from hashmark.plans.weekly.points import regular_seasons
@@ -45,7 +45,7 @@ def predict_next_season(
     examples = examples.withColumn("features", feature_vector(_TERMS))
 
     training = examples.where((F.col("season") < season) & F.isnotnull("actual"))
-    baselines = training.groupBy("position").agg(F.avg("actual").alias("baseline"))
+    baselines = broadcast_summary(training.groupBy("position").agg(F.avg("actual").alias("baseline")))
     players = attach(examples.where(F.col("season") == season), baselines, ["position"]).fillna({"baseline": 0.0})
     if count := training.count():
         regression = LinearRegression(labelCol="actual", predictionCol="predicted", regParam=_PENALTY_ROWS / count)

@@ -10,6 +10,7 @@ from hashmark.operators.relational import drop_null_keys, quoted, stack
 from hashmark.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
+SUMMARY_ROWS = 10_000
 SALTS = 64
 
 _BYTES_PER_FIELD = 16
@@ -66,6 +67,18 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def broadcast_summary(summary: DataFrame) -> DataFrame:
+    """Like :func:`broadcast_if_small`, for narrow rows that should be few, such as one per season and position.
+
+    Up to ``SUMMARY_ROWS`` of them become constants of the plan, so nothing is stored and the large side is never
+    shuffled on a key with a handful of values.
+    """
+    rows = summary.limit(SUMMARY_ROWS + 1).toArrow()
+    if len(rows) > SUMMARY_ROWS:
+        return broadcast_if_small(summary)
+    return F.broadcast(summary.sparkSession.createDataFrame(rows, summary.schema))
+
+
 def fan_out(rows: DataFrame, variants: DataFrame, key: str, row_id: str) -> DataFrame:
     """Pair each row with every variant of its ``key``, where the key has only a few values.
 

@@ -13,25 +13,25 @@ from hashmark.operators.joins import SALTS, attach
 _BANDS_PER_LOG_UNIT = 64
 
 
-def standings(
+def score_counts(
     rows: DataFrame, group: Sequence[str], score: str, totals: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One row per group and distinct non-null score, best score first in rank.
+    """One row per group and distinct non-null score, with its ``ties`` and the sums that ``totals`` names."""
+    sums = (F.sum(column).alias(name) for name, column in (totals or {}).items())
+    return rows.where(F.col(score).isNotNull()).groupBy(*group, score).agg(F.count("*").alias("ties"), *sums)
 
-    ``rank`` is 1 plus the rows with a higher score, ``ties`` counts the rows with this score and ``peers``
-    all scored rows of the group. ``totals`` maps further names to columns that are summed over the peers.
 
-    Ties collapse in the first aggregation. Distinct scores are then ranked within narrow bands on a
-    logarithmic scale, and a window over the whole group sees just one row per band.
+def standings(counts: DataFrame, group: Sequence[str], score: str) -> DataFrame:
+    """Rank :func:`score_counts`, best score first.
+
+    ``rank`` is 1 plus the rows with a higher score, and ``peers`` counts all scored rows of the group. Each
+    further sum becomes that over the peers.
+
+    Scores are ranked within narrow bands on a logarithmic scale, so a window over the whole group sees just one
+    row per band.
     """
-    totals = totals or {}
-    value = F.col(score)
-    scores = (
-        rows.where(value.isNotNull())
-        .groupBy(*group, score)
-        .agg(F.count("*").alias("ties"), *(F.sum(column).alias(name) for name, column in totals.items()))
-        .withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
-    )
+    totals, value = counts.drop(*group, score, "ties").columns, F.col(score)
+    scores = counts.withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
     whole_group = Window.partitionBy(*group)
     bands = (
         scores.groupBy(*group, "_band")
@@ -58,21 +58,22 @@ def with_standing(
 
     ``rows`` is read more than once, so materialize it first if it is expensive.
     """
-    return attach(rows, standings(rows, group, score, totals), [*group, score], match_nulls=True)
+    ranks = standings(score_counts(rows, group, score, totals), group, score)
+    return attach(rows, ranks, [*group, score], match_nulls=True)
 
 
 def top_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, name: str = "place"
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: Column | int, name: str = "place"
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``name``.
 
     Spark trims every map task's output to the limit before the shuffle. It stops doing so above a
-    threshold, where a salted first pass takes over that part.
+    threshold, or if groups have limits of their own, where a salted first pass takes over that part.
     """
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if not group:
         rows = rows.orderBy(*order).limit(limit)
-    elif limit > threshold:
+    elif isinstance(limit, Column) or limit > threshold:
         salted = Window.partitionBy(*group, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))).orderBy(*order)
         rows = rows.withColumn(name, F.row_number().over(salted)).where(F.col(name) <= limit)
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

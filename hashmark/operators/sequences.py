@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import attach, broadcast_if_small
+from hashmark.operators.joins import attach, broadcast_summary
+from hashmark.operators.relational import quoted
 from hashmark.scratch import materialize
 
 ROWS_PER_BLOCK = 20_000
@@ -24,29 +25,27 @@ def number_rows(
 
     A range partitioning cuts the sorted rows into even slices, through the middle of a large group if need
     be. Each slice numbers its own rows and is then shifted by the sizes of the slices before it. The cuts
-    come from a sample, so the slices are stored once to give the rows and the sizes the same cuts.
+    come from a sample, so the slices are stored once to give the rows and the sizes the same cuts. The rows
+    come out in their order.
     """
-    subgroups = subgroups or {}
-    sliced = (
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    for column, keys in subgroups.items():
-        within_slice = Window.partitionBy("_slice", *group, *keys).orderBy(name)
-        sliced = sliced.withColumn(column, F.row_number().over(within_slice))
-    numbered = sliced = materialize(sliced)
-    for column, keys in {name: (), **subgroups}.items():
-        shifts = broadcast_if_small(_slice_shifts(sliced, [*group, *keys], column))
-        numbered = attach(numbered, shifts, [*group, *keys, "_slice"], match_nulls=True)
-        numbered = numbered.withColumn(column, F.col(column) + F.col("_shift")).drop("_shift")
-    return numbered.drop("_slice")
+    numberings = {column: [*group, *keys] for column, keys in {**(subgroups or {}), name: ()}.items()}
+    sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    for column, keys in numberings.items():
+        sliced = sliced.sortWithinPartitions(*keys, *order).withColumn(column, F.monotonically_increasing_id())
+    sliced = materialize(sliced)
+
+    cell = [*dict.fromkeys(key for keys in numberings.values() for key in keys), "_slice"]
+    sizes = sliced.groupBy(*cell).agg(F.count("*").alias("_rows"), *(F.max(name).alias(name) for name in numberings))
+    shifts = sizes.select(*cell, F.struct(*(_shift(column, keys) for column, keys in numberings.items())).alias("_by"))
+    shifted = attach(sliced, broadcast_summary(shifts), cell, match_nulls=True)
+    numbers = [(F.col(column) + F.col("_by")[column]).alias(column) for column in (name, *(subgroups or {}))]
+    return shifted.select(*map(quoted, rows.drop(*numberings).columns), *numbers)
 
 
-def _slice_shifts(sliced: DataFrame, group: Sequence[str], local_number: str) -> DataFrame:
-    sizes = sliced.groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), F.max(local_number).alias("_last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
-    return sizes.select(*group, "_slice", (rows_so_far - F.col("_last")).alias("_shift"))
+def _shift(last_number: str, keys: Sequence[str]) -> Column:
+    """What turns a slice's own numbers into those of the whole: the rows up to its end, minus its last number."""
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
+    return (rows_so_far - F.max(last_number).over(Window.partitionBy(*keys, "_slice"))).alias(last_number)
 
 
 def trailing_sum(

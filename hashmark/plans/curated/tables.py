@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import nan_to_null
 from hashmark.operators.joins import attach, enrich, fits_broadcast
-from hashmark.operators.ranking import standings
+from hashmark.operators.ranking import score_counts, standings
 from hashmark.operators.relational import drop_suffixed, stack
 from hashmark.plans.selection import keep_positions
+from hashmark.scratch import materialize
 
 DUPLICATE_SUFFIX = "_dup"
 
@@ -31,8 +32,9 @@ def with_weekly_rank(lines: DataFrame) -> DataFrame:
     """
     group, score = ["season", "week", "position"], "fantasy_points_ppr"
     scored = lines.withColumn(score, nan_to_null(score))
-    ranks = standings(scored, group, score).selectExpr(*group, score, "double(rank) AS weekly_positional_rank")
-    if fits_broadcast(scored.select(*group, score).distinct()):
+    counts = materialize(score_counts(scored, group, score))
+    ranks = standings(counts, group, score).selectExpr(*group, score, "double(rank) AS weekly_positional_rank")
+    if fits_broadcast(counts):
         ranks = F.broadcast(ranks)
     return attach(scored, ranks, [*group, score])
 

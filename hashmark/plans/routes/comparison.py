@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import EXACT_PLACES, pearson
 from hashmark.operators.bootstrap import ratio_interval
-from hashmark.operators.joins import attach
+from hashmark.operators.joins import attach, broadcast_summary
 from hashmark.operators.ranking import with_standing
 from hashmark.plans.routes.estimate import STINT_KEY
 from hashmark.plans.routes.weekly import per_route, totals
@@ -58,7 +58,7 @@ def shrink(seasons: DataFrame, strengths: Sequence[int] = PRIOR_STRENGTHS) -> Da
     seasons = materialize(with_next_season(seasons, ["gsis_id", "position"], ["yprr", "routes"]))
     pooled = seasons.groupBy("season", "position").agg(*totals())
     rate = per_route("receiving_yards", min_routes=0).alias("position_yprr")
-    rated = attach(seasons, pooled.select("season", "position", rate), ["season", "position"])
+    rated = attach(seasons, broadcast_summary(pooled.select("season", "position", rate)), ["season", "position"])
     trials = [
         F.struct(
             F.expr(f"zeroifnull(sum(double(next_routes) * pow({estimate(strength)} - next_yprr, 2))) AS loss"),
@@ -67,7 +67,7 @@ def shrink(seasons: DataFrame, strengths: Sequence[int] = PRIOR_STRENGTHS) -> Da
         for strength in strengths
     ]
     best = rated.groupBy("position").agg(F.array_min(F.array(*trials))["strength"].alias("prior_routes"))
-    return attach(rated, best, ["position"]).selectExpr(
+    return attach(rated, broadcast_summary(best), ["position"]).selectExpr(
         "gsis_id",
         "position",
         "season",

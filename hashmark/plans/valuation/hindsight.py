@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.numbers import pearson
 from hashmark.functions.scoring import age_cutoff
 from hashmark.operators.budget import MIN_PRICE, allocate_budget
-from hashmark.operators.joins import attach
+from hashmark.operators.joins import attach, broadcast_summary
 from hashmark.operators.relational import drop_null_keys
 from hashmark.operators.sequences import number_rows
 from hashmark.plans.identity.resolution import registry_order
@@ -30,16 +30,17 @@ def earned_prices(seasons: DataFrame, league: League = DEFAULT_LEAGUE) -> DataFr
     """
     premium = Fraction(league.qb_premium).limit_denominator(10_000)
     totals = materialize(seasons.select(*SEASON_KEY, "tenths"))
-    leveled = attach(totals, replacement_levels(totals, "tenths", league, ["season"]), ["season", "position"])
+    levels = broadcast_summary(replacement_levels(totals, "tenths", league, ["season"]))
+    leveled = attach(totals, levels, ["season", "position"])
     factor = f"if(position = 'QB', {premium.numerator}, {premium.denominator})"
     valued = leveled.withColumn("value", F.expr(f"greatest(tenths - replacement_level, 0) * {factor}"))
     ranked = number_rows(valued, ["season"], [F.desc("value"), F.desc("tenths"), "player_id", "position"], "rank")
 
     pools = ranked.where(F.col("rank") <= league.top_n).select("season", "rank", "value")
-    prices = materialize(allocate_budget(pools, "value", league.budget, league.top_n, ["season"]))
+    prices = broadcast_summary(allocate_budget(pools, "value", league.budget, league.top_n, ["season"]))
     minimums = prices.where("rank = 1 AND auction_value IS NOT NULL").selectExpr("season", f"{MIN_PRICE} AS minimum")
     priced = attach(ranked, prices.select("season", "rank", "auction_value"), ["season", "rank"])
-    return attach(priced, minimums, ["season"]).selectExpr(
+    return attach(priced, broadcast_summary(minimums), ["season"]).selectExpr(
         *SEASON_KEY,
         "tenths / 10 AS points",
         f"value / {10 * premium.denominator} AS vor_adj",

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.scoring import tier_columns
 from hashmark.operators.budget import MIN_PRICE, allocate_budget
+from hashmark.operators.joins import broadcast_summary
 from hashmark.operators.ranking import top_rows
 from hashmark.operators.relational import conform
 from hashmark.plans.valuation.rankings import overall_order
-from hashmark.scratch import materialize
 from hashmark.settings import DEFAULT_LEAGUE, League
 
 # The published texts: a player's note, such as "WR1 · 200 proj pts", and the label of the method.
@@ -37,24 +37,25 @@ class WorthlessPoolError(ValueError):
 
 def top_pool(valued: DataFrame, league: League = DEFAULT_LEAGUE) -> DataFrame:
     """The ``top_n`` best players with their ``rank``. Finding them takes no sort of the whole table."""
-    contenders = valued.select("sleeper_id", "vor_adj", "dyn_val", "proj_pts")
-    return top_rows(contenders, [], overall_order(), league.top_n, "rank")
+    columns = ["sleeper_id", "vor_adj", "dyn_val", "proj_pts"]
+    if "rank" in valued.columns:
+        return valued.where(F.col("rank") <= league.top_n).select(*columns, "rank")
+    return top_rows(valued.select(*columns), [], overall_order(), league.top_n, "rank")
 
 
 def price_players(valued: DataFrame, league: League = DEFAULT_LEAGUE) -> DataFrame:
     """Add ``base_price``, ``auction_value`` and ``in_pool``; everyone outside the pool costs the minimum.
 
-    The pool is priced at once, so a worthless one fails before a caller writes anything. It is then
-    broadcast, being at most ``top_n`` rows.
+    The pool is priced at once, so a worthless one fails before a caller writes anything.
     """
-    pool = materialize(allocate_budget(top_pool(valued, league), "vor_adj", league.budget, league.top_n))
-    if not pool.where("auction_value IS NULL").isEmpty():
+    pool = allocate_budget(top_pool(valued, league), "vor_adj", league.budget, league.top_n)
+    prices = broadcast_summary(pool.selectExpr("sleeper_id", "base_price", "auction_value", "true AS in_pool"))
+    if not prices.where("auction_value IS NULL").isEmpty():
         raise WorthlessPoolError(
             f"can't spread the budget: the best {league.top_n} players have no value over replacement"
         )
-    prices = pool.selectExpr("sleeper_id", "base_price", "auction_value", "true AS in_pool")
     outside = {"base_price": MIN_PRICE, "auction_value": MIN_PRICE, "in_pool": False}
-    return valued.join(F.broadcast(prices), "sleeper_id", "left").fillna(outside)
+    return valued.join(prices, "sleeper_id", "left").fillna(outside)
 
 
 def with_tier(priced: DataFrame) -> DataFrame:
