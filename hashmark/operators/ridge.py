@@ -1,106 +1,85 @@
 """Ridge regression of an outcome on two categorical effects, such as an offense and a defense.
 
 The normal equations are sparse: one unknown per key and side, coupled only through pairs that met. They are
-solved by conjugate gradients with the diagonal as preconditioner, which takes a few dozen steps. A group
-whose pairs are counted to fit into a task is solved there. A larger one is solved by the cluster, with one
-join and aggregation per step.
+solved by conjugate gradients with the diagonal as preconditioner, which takes a few dozen steps. All groups step
+together. In the form of Chronopoulos and Gear (1989), a step is one join and one aggregation, and only two sums
+per group are collected.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import attach
+from hashmark.operators.joins import attach, fits_broadcast
 from hashmark.operators.relational import stack
 from hashmark.scratch import materialize
-from hashmark.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-PAIRS_PER_TASK = 1_000_000
 
-_TOLERANCE = 1e-26
+_TOLERANCE = 1e-24
 _MAX_STEPS = 1_000
 
 
-def two_way_effects(pairs: DataFrame, group: str, penalty: float, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+def two_way_effects(pairs: DataFrame, group: str, penalty: float) -> DataFrame:
     """Per group, the effects that minimize squared error plus ``penalty`` times the squared effects.
 
     ``pairs`` has one row per group and pair of text keys ``left`` and ``right``, with the number ``n`` of
-    observations and the ``total`` of their outcomes. The result has one row per group, ``side`` ("left" or
-    "right") and ``key``, with its ``n`` and its ``effect``.
+    observations and the ``total`` of their outcomes. Groups are few, such as seasons, and may be of any size.
+    The result has one row per group, ``side`` ("left" or "right") and ``key``, with its ``n`` and its ``effect``.
     """
-    sizes = pairs.groupBy(group).count()
-    large = [row[group] for row in sizes.where(F.col("count") > pairs_per_task).collect()]
-
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        return _solve_in_task(rows, penalty).assign(**{group: rows[group].iloc[0]})
-
-    schema = f"side string, key string, n bigint, effect double, {group} {dict(pairs.dtypes)[group]}"
-    small = pairs.where(~F.col(group).isin(large)).groupBy(group).applyInPandas(solve, schema)
-    solved = (
-        _solve_on_cluster(pairs.where(F.col(group) == value), penalty).withColumn(group, F.lit(value))
-        for value in large
-    )
-    return stack([small, *solved])
-
-
-def _solve_in_task(pairs: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    left, left_keys = pd.factorize(pairs["left"])
-    right, right_keys = pd.factorize(pairs["right"])
-    right = right + len(left_keys)
-    own, other = np.concatenate([left, right]), np.concatenate([right, left])
-    weights = np.tile(pairs["n"].to_numpy(float), 2)
-    counts = np.bincount(own, weights)
-    diagonal = counts + penalty
-
-    effect = np.zeros(len(diagonal))
-    residual = np.bincount(own, np.tile(pairs["total"].to_numpy(float), 2))
-    direction = residual / diagonal
-    error = first_error = residual @ direction
-    for _ in range(_MAX_STEPS):
-        if error <= _TOLERANCE * first_error:
-            sides = ["left"] * len(left_keys) + ["right"] * len(right_keys)
-            keys = [*left_keys, *right_keys]
-            return pd.DataFrame({"side": sides, "key": keys, "n": counts.astype("int64"), "effect": effect})
-        image = diagonal * direction + np.bincount(own, weights * direction[other])
-        step = error / (direction @ image)
-        effect += step * direction
-        residual -= step * image
-        error, previous = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / previous * direction
-    raise ArithmeticError(f"the effects did not converge in {_MAX_STEPS} steps")
-
-
-def _solve_on_cluster(pairs: DataFrame, penalty: float) -> DataFrame:
-    unknown = ["side", "key"]
+    unknown = [group, "side", "key"]
     both_ways = "stack(2, 'left', left, 'right', right, 'right', right, 'left', left)"
-    links = materialize(pairs.selectExpr(f"{both_ways} AS (side, key, other_side, other_key)", "n", "total"))
+    links = materialize(pairs.selectExpr(group, f"{both_ways} AS (side, key, other_side, other_key)", "n", "total"))
     state = materialize(
         links.groupBy(*unknown)
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("residual"))
-        .withColumns({"diagonal": F.col("n") + float(penalty), "effect": F.lit(0.0), "direction": F.lit(0.0)})
+        .agg(F.sum("n").alias("n"), F.sum("total").cast("double").alias("residual"))
+        .withColumns(dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0)))
     )
-
-    def total(rows: DataFrame, term: str) -> float:
-        return rows.selectExpr(f"sum({term})").first()[0]
-
-    error = previous = first_error = total(state, "residual * residual / diagonal")
+    small = fits_broadcast(state.select(*unknown, "residual"))
+    scaled = F.col("residual") / (F.col("n") + float(penalty))
+    image = F.expr("residual + pull")
+    schedule = _Schedule()
     for _ in range(_MAX_STEPS):
-        if error <= _TOLERANCE * first_error:
+        others = state.select(*unknown, scaled).toDF(group, "other_side", "other_key", "scaled")
+        pulls = attach(links, F.broadcast(others) if small else others, [group, "other_side", "other_key"])
+        gathered = stack([state, pulls.selectExpr(*unknown, "n * scaled AS pull")])
+        sums = (F.sum(name).alias(name) for name in gathered.drop(*unknown).columns)
+        state = materialize(gathered.groupBy(*unknown).agg(*sums))
+
+        products = state.groupBy(group).agg(F.sum(scaled * F.col("residual")), F.sum(scaled * image))
+        steps, momenta = schedule.advance(products.collect())
+        if not steps:
             return state.select(*unknown, "n", "effect")
-        state = state.withColumn("direction", F.expr("residual / diagonal") + error / previous * F.col("direction"))
-        others = state.selectExpr("side AS other_side", "key AS other_key", "direction")
-        pulls = attach(links, others, ["other_side", "other_key"]).groupBy(*unknown)
-        pulled = state.join(pulls.agg(F.expr("sum(n * direction) AS pull")), unknown)
-        state = materialize(pulled.withColumn("image", F.expr("diagonal * direction + pull")).drop("pull"))
-        step = error / total(state, "direction * image")
+        step, momentum = _per_group(steps, group), _per_group(momenta, group)
+        direction, direction_image = scaled + momentum * F.col("direction"), image + momentum * F.col("direction_image")
         state = state.withColumns(
             {
-                "effect": F.col("effect") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("image"),
+                "effect": F.col("effect") + step * direction,
+                "residual": F.col("residual") - step * direction_image,
+                "direction": direction,
+                "direction_image": direction_image,
             }
-        )
-        error, previous = total(state, "residual * residual / diagonal"), error
+        ).drop("pull")
     raise ArithmeticError(f"the effects did not converge in {_MAX_STEPS} steps")
+
+
+class _Schedule:
+    """Each group's step length and momentum, until its error is small against its first."""
+
+    def __init__(self) -> None:
+        self.first_errors: dict = {}
+        self.previous: dict = {}
+
+    def advance(self, products: list[tuple]) -> tuple[dict, dict]:
+        steps, momenta = {}, {}
+        for group, error, curvature in products:
+            if error > _TOLERANCE * self.first_errors.setdefault(group, error):
+                last_error, last_step = self.previous.get(group, (float("inf"), 1.0))
+                momenta[group] = error / last_error
+                steps[group] = error / (curvature - momenta[group] * error / last_step)
+                self.previous[group] = error, steps[group]
+        return steps, momenta
+
+
+def _per_group(values: Mapping, group: str) -> Column:
+    return F.zeroifnull(F.create_map(*map(F.lit, chain.from_iterable(values.items())))[F.col(group)])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import attach
+from hashmark.operators.joins import attach, broadcast_summary
 from hashmark.operators.relational import drop_null_keys
 from hashmark.operators.ridge import two_way_effects
 from hashmark.operators.sequences import number_rows, trailing_sum
@@ -66,7 +66,7 @@ def opponent_adjusted_passing(plays: DataFrame, penalty: float = 100.0) -> DataF
         .groupBy("season", F.col("posteam").alias("left"), F.col("defteam").alias("right"))
         .agg(F.count("*").alias("n"), F.sum("yards_gained").alias("yards"))
     )
-    means = matchups.groupBy("season").agg(F.expr("sum(yards) / sum(n) AS mean"))
+    means = broadcast_summary(matchups.groupBy("season").agg(F.expr("sum(yards) / sum(n) AS mean")))
     centered = attach(matchups, means, ["season"]).withColumn("total", F.expr("yards - n * mean"))
     sides = [
         F.expr(f"sum(if(side = '{side}', {value}, 0)) AS {side}_{value}")

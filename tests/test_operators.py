@@ -189,8 +189,7 @@ def test_nearest_neighbors_are_exact_with_crowded_points_outliers_and_tiny_group
         assert [r.distance for r in rows] == pytest.approx([others[r.neighbor_owner, r.neighbor_item] for r in rows])
 
 
-@pytest.mark.parametrize("pairs_per_task", [3, 1_000], ids=["on the cluster", "in a task"])
-def test_two_way_effects_minimize_the_penalized_error(spark, pairs_per_task):
+def test_two_way_effects_minimize_the_penalized_error(spark):
     rng = random.Random(4)
     groups = {
         1: [(rng.choice("aaab"), rng.choice("abc"), rng.gauss(0, 5)) for _ in range(400)],
@@ -199,7 +198,7 @@ def test_two_way_effects_minimize_the_penalized_error(spark, pairs_per_task):
     }
     rows = table(spark, "g int, left string, right string, y double", [(g, *o) for g in groups for o in groups[g]])
     pairs = rows.groupBy("g", "left", "right").agg(F.count("*").alias("n"), F.sum("y").alias("total"))
-    actual = {(r.g, r.side, r.key): r.effect for r in two_way_effects(pairs, "g", 10, pairs_per_task).collect()}
+    actual = {(r.g, r.side, r.key): r.effect for r in two_way_effects(pairs, "g", 10).collect()}
     expected = {(g, *key): effect for g in groups for key, effect in ridge_effects(groups[g], 10).items()}
     assert actual == pytest.approx(expected, abs=1e-9)
 
