@@ -18,12 +18,11 @@ def price_leagues(forecasts: DataFrame, league_rules: DataFrame) -> DataFrame:
     """Each league's pool, scored, ranked and priced by that league's row in ``league_rules``.
 
     Within a position, value over replacement follows age-adjusted value. So only a position's best
-    ``demand + top_n`` players can set its level or reach the pool, and the windows here are bounded by the
-    rules, not by the number of players.
+    ``demand + top_n`` players can set its level or reach the pool, and a league's windows are bounded by its
+    own rules, not by the number of players.
     """
     rules = _rules_by_position(league_rules.where(_HAS_DEMAND))
-    depth = rules.selectExpr("greatest(max(demand + top_n), 1)").first()[0]
-    contenders = _best_per_league(forecasts.select("sleeper_id", "position", "age", *STAT_WEIGHTS), rules, depth)
+    contenders = _best_per_league(forecasts.select("sleeper_id", "position", "age", *STAT_WEIGHTS), rules)
 
     level = F.expr("min(if(place <= demand, dyn_val, NULL))").over(Window.partitionBy("league_id", "position"))
     leveled = contenders.withColumn("replacement_level", level)
@@ -42,8 +41,8 @@ def unpriced_leagues(league_rules: DataFrame, prices: DataFrame) -> DataFrame:
     return missing.selectExpr("league_id", f"if({_HAS_DEMAND}, 'pool has no value', 'demand below 1') AS reason")
 
 
-def _best_per_league(forecasts: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
-    """The ``depth`` most valuable players of each league and position.
+def _best_per_league(forecasts: DataFrame, rules: DataFrame) -> DataFrame:
+    """The most valuable players of each league and position, down to the ``depth`` of its rules.
 
     Sorting every player once per league would dwarf the rest of the job. But the worst of any ``depth``
     players is a bar that the best ``depth`` must clear. The favorites by default scoring set that bar so
@@ -51,15 +50,18 @@ def _best_per_league(forecasts: DataFrame, rules: DataFrame, depth: int) -> Data
     """
     aged = materialize(forecasts.withColumn("age_multiplier", age_multiplier(DEFAULT_LEAGUE, F.col("age"))))
     by_default = aged.withColumn("default_value", league_points(DEFAULT_LEAGUE) * F.col("age_multiplier"))
-    favorites = top_rows(by_default, ["position"], [F.desc("default_value")], depth)
+    deepest = rules.selectExpr("greatest(max(depth), 1)").first()[0]
+    favorites = top_rows(by_default, ["position"], [F.desc("default_value")], deepest)
 
     # The bar works on unrounded points, with slack on both sides for what the rounding can do.
     points = weighted_points(F.col("pass_td_pts"), F.col("reception_pts"))
     at_least, at_most = ((points + slack) * F.col("age_multiplier") for slack in (-0.1, 0.1))
-    bars = fan_out(favorites, rules, "position", "sleeper_id").groupBy(*rules.columns).agg(F.min(at_least).alias("bar"))
+    setters = fan_out(favorites, rules, "position", "sleeper_id").where("place <= depth")
+    bars = setters.groupBy(*rules.columns).agg(F.min(at_least).alias("bar"))
     cleared = fan_out(aged, materialize(bars), "position", "sleeper_id").where(at_most >= F.col("bar"))
     valued = rankings.adjust_for_age(projections.with_points(cleared, points))
-    return projections.keep_positive(top_rows(valued, ["league_id", "position"], rankings.position_order(), depth))
+    best = top_rows(valued, ["league_id", "position"], rankings.position_order(), F.col("depth"))
+    return projections.keep_positive(best)
 
 
 def _rules_by_position(league_rules: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def _rules_by_position(league_rules: DataFrame) -> DataFrame:
         "league_id",
         "pass_td_pts",
         "qb_premium",
-        "top_n",
-        "budget",
+        "bigint(top_n) AS top_n",
+        "bigint(budget) AS budget",
         f"stack({len(SKILL_POSITIONS)}, {positions}) AS (position, reception_pts, demand)",
-    )
+    ).withColumn("depth", F.expr("demand + top_n"))

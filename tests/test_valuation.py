@@ -2,11 +2,12 @@ import json
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from hashmark import Feeds, League, refresh_auction_values
 from hashmark.definitions import definition
 from hashmark.jobs.analysis import UNPRICED_LEAGUES, refresh_league_prices
-from hashmark.plans.valuation import queries
+from hashmark.plans.valuation import leagues, projections, queries
 from hashmark.plans.valuation.prices import WorthlessPoolError
 from tests.support import assert_same_rows, at, run_sql, tuples, write_feeds
 
@@ -79,3 +80,13 @@ def test_every_league_spends_its_budget_or_is_reported(spark, datasets, namespac
     prices = refresh_league_prices(Feeds(spark, datasets["awkward"]), namespace)
     assert tuples(prices.groupBy("league_id").sum("auction_value")) == [(0, 200), (1, 5000), (2, 10)]
     assert tuples(namespace.read(UNPRICED_LEAGUES)) == [(3, "demand below 1"), (4, "pool has no value")]
+
+
+def test_the_largest_possible_league_changes_no_other(spark, datasets):
+    feeds = Feeds(spark, datasets["awkward"])
+    forecasts = projections.with_players(projections.forecasts(feeds.projections(2026)), feeds.directory())
+    rules = feeds.league_rules()
+    huge = rules.where("league_id = 0").withColumns({"league_id": F.lit(99), "top_n": F.lit(2**31 - 1)})
+    prices = leagues.price_leagues(forecasts, rules.union(huge))
+    assert_same_rows(prices.where("league_id < 99"), run_sql(definition("league_auction_values"), feeds.root))
+    assert tuples(prices.where("league_id = 99").selectExpr("sum(auction_value)")) == [(200,)]
