@@ -17,12 +17,13 @@ def is_finite(value: Column | str) -> Column:
 
 
 def exact(column: str) -> Column:
-    """The column as a decimal with six places, or null if it isn't a finite number below a trillion.
+    """The column as a decimal with six places, or null if it isn't finite. From 1e22 on it raises an error.
 
     A sum of doubles depends on the order in which partitions arrive. A sum of decimals doesn't, so a total
     that is rounded or compared with a threshold comes out the same in every run.
     """
-    return F.col(column).try_cast(f"decimal(18,{EXACT_PLACES})")
+    too_large = F.raise_error(F.concat(F.lit(f"{column} is too large to be summed exactly: "), F.col(column)))
+    return F.coalesce(F.col(column).try_cast(f"decimal(28,{EXACT_PLACES})"), F.when(is_finite(column), too_large))
 
 
 def exact_ratio(amount: Column, exact_total: Column) -> Column:

@@ -7,7 +7,6 @@ from hashmark.functions.numbers import is_finite
 
 _DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of line"
 
 
 def stat_numbers(texts: Column) -> Column:
@@ -25,13 +24,15 @@ def parse_stat_line(text: Column | str) -> Column:
 
     Quoted numbers count, and the last value of a repeated key wins. Spark's parser stops at the end of the
     first value, so the text is read as the first of two array elements: trailing garbage then spoils the
-    end mark. Being a generator keeps the optimizer from copying the parse into every filter on the map.
+    end mark, which is a hash of the text so that no text can imitate it. Being a generator keeps the optimizer
+    from copying the parse into every filter on the map.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
+    end_mark = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(',{"'), end_mark, F.lit('":0}]'))
     parsed = F.from_json(framed, "array<map<string,string>>", _STRICT_JSON)
 
     def stat_map(elements: Column) -> Column:
-        is_whole = (F.size(elements) == 2) & F.map_contains_key(F.get(elements, 1), _END_MARK)
+        is_whole = (F.size(elements) == 2) & F.map_contains_key(F.get(elements, 1), end_mark)
         return F.when(is_whole, stat_numbers(_last_value_per_key(F.get(elements, 0))))
 
     return F.explode(F.transform(F.array(parsed), stat_map))

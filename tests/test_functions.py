@@ -80,6 +80,19 @@ def test_only_a_whole_json_object_is_a_stat_line(spark):
     assert evaluate(spark, parse_stat_line("x"), texts, "string") == [None] * len(texts)
 
 
+def test_a_stat_line_cannot_imitate_the_end_mark(spark):
+    # Damaged on purpose for this test.
+    (mark,) = spark.sql("""SELECT xxhash64('{"a":1}')""").first()
+    texts = [f'{{"a":1}},{{"{imitation}":0}}]' for imitation in ("end of line", mark)]
+    assert evaluate(spark, parse_stat_line("x"), texts, "string") == [None, None]
+
+
+def test_huge_values_are_exact_or_an_error_but_never_null(spark):
+    assert evaluate(spark, numbers.exact("x").cast("double"), [1e12, -9e21], "double") == [1e12, -9e21]
+    with pytest.raises(Exception, match="x is too large to be summed exactly"):
+        evaluate(spark, numbers.exact("x"), [1e22], "double")
+
+
 def test_a_forecast_has_a_key_that_starts_with_pts(spark):
     lines = table(spark, "x string", [('{"pts_std": null}',), ('{"ptsx": 1}',), ('{"my_pts_": 1}',), ("{}",)])
     real = lines.withColumn("stats", parse_stat_line("x")).where(is_forecast("stats"))
