@@ -10,6 +10,8 @@ from hashmark.sources.catalog import Namespace
 from hashmark.sources.schemas import Feed
 from hashmark.streaming.sinks import UpsertTable
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -17,7 +19,8 @@ class Inbox:
 
     With an ``interval`` such as ``"1 minute"`` a job keeps running. Without one it works off the files that
     are there and stops, which suits a scheduler. ``state_partitions`` spreads an aggregation's state; it is
-    fixed at the job's first start, and by default it is the session's number of shuffle partitions.
+    fixed at the job's first start, and by default it is the session's number of shuffle partitions. No late row
+    is dropped, so state only grows, and the default ``state_store`` keeps it on disk instead of on the heap.
     """
 
     spark: SparkSession
@@ -25,6 +28,7 @@ class Inbox:
     interval: str | None = None
     files_per_batch: int = 1_000
     state_partitions: int | None = None
+    state_store: str = ROCKSDB_STATE
 
     def path(self, feed: Feed) -> str:
         return f"{self.root}/{feed.name}"
@@ -43,5 +47,5 @@ class Inbox:
         """Upsert the groups that each batch changes into ``table``."""
         writer = self.writer(aggregate, table.namespace, table.name).outputMode("update").foreachBatch(table.upsert)
         spread = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with session_settings(self.spark, spread):
+        with session_settings(self.spark, {"spark.sql.streaming.stateStore.providerClass": self.state_store, **spread}):
             return writer.start()

@@ -4,8 +4,8 @@ Parquet has no upsert, and rewriting a large table for every micro-batch would n
 only a folder of its own, its segment, and changes no earlier one. A replayed batch just writes it again.
 
 To keep reads short, every eighth batch merges the last eight into its segment, every sixty-fourth the last
-sixty-four, and so on. A row is thus rewritten a logarithmic number of times. Nothing is deleted here; a segment
-that :func:`live_segments` doesn't list for the last committed batch is no longer needed.
+sixty-four, and so on. A row is thus rewritten a logarithmic number of times. A segment that
+:func:`live_segments` no longer lists is dead. A running job removes the dead segments that it wrote itself.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hashmark.operators.joins import attach, fits_broadcast
 from hashmark.operators.relational import conform, stack
 from hashmark.sources.catalog import Namespace
+from hashmark.sources.storage import OwnFolders
 
 MERGE_FACTOR = 8
 
@@ -32,11 +33,12 @@ def live_segments(last_batch: int) -> list[int]:
     return segments
 
 
-def replace_table(namespace: Namespace, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Replace all rows of the view ``name``. Batches alternate between two tables, so one is always whole."""
-    slot = f"{name}_{('even', 'odd')[batch_id % 2]}"
-    namespace.replace(slot, rows)
-    namespace.replace_view(name, f"SELECT * FROM {namespace.qualified(slot)}")
+def dead_segments(batch_id: int) -> list[int]:
+    """The segments that become dispensable with this batch.
+
+    They were merged two batches ago, so that merge is committed and readers have had a batch's time to move on.
+    """
+    return sorted(set(live_segments(batch_id - 3)) - set(live_segments(batch_id - 2)))
 
 
 class BatchLog:
@@ -52,6 +54,7 @@ class BatchLog:
         self.root = namespace.path(name)
         self.keys = keys
         self.condense = condense
+        self.written = OwnFolders(self.spark)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return those of all batches so far."""
@@ -59,7 +62,10 @@ class BatchLog:
         if absorbed := sorted(set(live_segments(batch_id - 1)) - set(segments)):
             merged = self.condense(self._read(absorbed, like=rows).unionByName(rows))
             rows = conform(merged, types).sortWithinPartitions(*self.keys)
-        rows.write.parquet(f"{self.root}/segment={batch_id}", "overwrite")
+        self.written.create(self.folder(batch_id))
+        rows.write.parquet(self.folder(batch_id), "overwrite")
+        for segment in dead_segments(batch_id):
+            self.written.remove(self.folder(segment))
         return self._read(segments, like=rows)
 
     def append_and_recall(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -68,15 +74,18 @@ class BatchLog:
         Arrivals cluster in time, so the range of the first key lets Parquet skip most of the history.
         """
         history = self.append(rows, batch_id)
-        arrived = self._read([batch_id], like=rows).select(*self.keys)
+        arrived = rows.select(*self.keys)
         first_key = F.col(self.keys[0])
         nearby = history.where(first_key.between(*arrived.agg(F.min(first_key), F.max(first_key)).first()))
         touched = arrived.distinct()
         wanted = F.broadcast(touched) if fits_broadcast(touched) else touched
         return touched, attach(nearby, wanted, self.keys, "left_semi")
 
+    def folder(self, segment: int) -> str:
+        return f"{self.root}/segment={segment}"
+
     def _read(self, segments: Sequence[int], like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(*(f"{self.root}/segment={number}" for number in segments))
+        return self.spark.read.schema(like.schema).parquet(*map(self.folder, segments))
 
 
 class UpsertTable:
@@ -103,6 +112,8 @@ class UpsertTable:
         changes = rows.withColumn("is_gone", F.lit(False))
         if touched is not None:
             changes = stack([changes, touched.withColumn("is_gone", F.lit(True))])
+        for segment in dead_segments(batch_id):
+            self.namespace.forget_partition(self.changes, {"segment": segment})
         self.log.append(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
         self.namespace.add_partition(self.changes, {"segment": batch_id})
         self._publish(batch_id)

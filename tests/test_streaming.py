@@ -108,6 +108,7 @@ def test_a_running_stream_counts_a_resent_play_once(spark, tmp_path, namespace):
     try:
         query.processAllAvailable()
         assert query.isActive and query.lastProgress.stateOperators[0].numShufflePartitions == 2
+        assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
         assert tuples(namespace.read(plays.DROPBACKS_TABLE)) == [(2025, 1, "g", "AAA", 3)]
     finally:
         query.stop()
@@ -181,6 +182,38 @@ def test_prices_wait_until_the_pool_has_value(spark, inbox, namespace):
     assert prices_after(a='{"rec": 30, "pts_std": 1}') == [("a", 2999), ("c", 1)]
 
 
+def test_snap_rows_are_appended_with_their_ids(spark, inbox, namespace):
+    registry = spark.createDataFrame(feed_table("player_master", [{"gsis_id": g, "pfr_id": "P"} for g in ("G2", "G1")]))
+    for rows in ([("P", "WR"), ("P", "K")], [("P", "WR"), ("stranger", "TE")]):
+        deliver(inbox, "game_snaps", [{"pfr_player_id": player, "position": position} for player, position in rows])
+        work_off(snaps.start_snap_counts(inbox, namespace, registry))
+    stored = namespace.read(snaps.SNAPS_TABLE).select("pfr_player_id", "gsis_id")
+    assert tuples(stored) == [("P", "G1"), ("P", "G1"), ("stranger", None)]
+
+
+def test_routes_appear_once_both_feeds_have_arrived_and_grow_with_late_plays(spark, inbox, namespace):
+    registry = spark.createDataFrame(feed_table("player_master", [{"gsis_id": "G", "pfr_id": "P"}]))
+    game = {"season": 2025, "week": 1, "game_id": "g"}
+
+    def routes_after(dropbacks, snap_rows):
+        deliver(inbox, "plays", [game | {"posteam": "AAA", "sack": 1}] * dropbacks)
+        deliver(inbox, "game_snaps", snap_rows)
+        work_off(snaps.start_routes_run(inbox, namespace, registry))
+        return tuples(namespace.read(snaps.ROUTES_TABLE).select("gsis_id", "routes_est", "games"))
+
+    assert routes_after(0, [game | {"team": "AAA", "pfr_player_id": "P", "position": "WR", "offense_pct": 0.75}]) == []
+    assert routes_after(20, []) == [("G", 15.0, 1)]
+    assert routes_after(10, []) == [("G", 22.0, 1)]
+
+
+def test_a_merge_recalls_only_the_arriving_keys_and_dead_segments_go(spark, tmp_path, frequent_merges):
+    log = sinks.BatchLog(Namespace(spark, "segments", str(tmp_path)), "log", ["key"], lambda rows: rows)
+    for batch_id in range(6):
+        touched, recalled = log.append_and_recall(table(spark, "key int", [(batch_id % 3,)]), batch_id)
+        assert tuples(touched) == [(batch_id % 3,)] and recalled.count() == 1 + batch_id // 3
+    assert sorted(path.name for path in (tmp_path / "log").iterdir()) == ["segment=3", "segment=4", "segment=5"]
+
+
 def test_live_segments_stay_few():
     assert sinks.live_segments(-1) == []
     assert sinks.live_segments(9) == [9, 8, 7]
