@@ -1,4 +1,4 @@
-"""Jobs that bring a stored table up to date by rewriting only the seasons that changed.
+"""Jobs that bring a stored table up to date by rewriting only the seasons or weeks that changed.
 
 Each table must have one writer at a time.
 """
@@ -6,7 +6,7 @@ Each table must have one writer at a time.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.jobs.refresh import YPRR_TABLE
@@ -28,37 +28,40 @@ LINES_JOURNAL = "weekly_stats_journal"
 LINES_QUARANTINE = "weekly_stats_quarantine"
 YPRR_PROGRESS = "yprr_progress"
 
+_WEEK = ("season", "week")
+
 
 def merge_weekly_lines(namespace: Namespace, delivery: DataFrame) -> list[int]:
-    """Merge a delivery into the table of current stat lines, and return the seasons that were rewritten.
+    """Merge a delivery into the table of current stat lines, and return the seasons in which weeks were rewritten.
 
     A line replaces the stored one only if it was loaded later, so replays and the order of deliveries don't
-    matter. Rows without a full key go to a quarantine table, each distinct row once.
+    matter. Rows without a full key go to a quarantine table, each distinct row once. A new column widens the
+    tables, and a column that the delivery lacks is null in its lines.
 
-    Parquet can't swap a season atomically. So the stored lines of the affected seasons are first appended
-    to a journal, together with the new ones, and the journal is emptied only once the table is rewritten. A
-    merge that stops halfway is completed by the next one.
+    Parquet can't swap a week atomically. So the stored lines of the affected weeks are first appended to a
+    journal, together with the new ones, and the journal is emptied only once the table is rewritten. A merge
+    that stops halfway is completed by the next one.
     """
-    columns = dict(WEEKLY_STATS.check(delivery, also=["loaded_at"]).dtypes)
-    stored = namespace.ensure(CURRENT_LINES, columns, partition_by="season")
-    journal = namespace.ensure(LINES_JOURNAL, columns)
-    quarantine = namespace.ensure(LINES_QUARANTINE, columns)
+    stored = namespace.ensure(CURRENT_LINES, dict(WEEKLY_STATS.check(delivery, also=["loaded_at"]).dtypes), _WEEK)
+    journal = namespace.ensure(LINES_JOURNAL, dict(delivery.dtypes) | dict(stored.dtypes))
+    quarantine = namespace.ensure(LINES_QUARANTINE, dict(delivery.dtypes))
+    if len(journal.columns) > len(stored.columns):
+        stored = namespace.ensure(CURRENT_LINES, dict(journal.dtypes), _WEEK)
 
     keyless = delivery.where(" OR ".join(f"{key} IS NULL" for key in LINE_KEY))
     namespace.append(LINES_QUARANTINE, keyless.to(quarantine.schema).subtract(quarantine))
 
     lines = drop_null_keys(delivery, LINE_KEY)
     arrived = lines.groupBy(*LINE_KEY).agg(F.max("loaded_at").alias("arrived_at"))
-    known = stored.where(F.col("season").isin(_seasons_in(lines)))
+    known = stored.where(_in_weeks(_weeks_in(lines)))
     news = arrived.join(known, LINE_KEY, "left").where("loaded_at IS NULL OR arrived_at > loaded_at")
-    seasons = _seasons_in(news, journal)
-    if seasons:
-        namespace.append(LINES_JOURNAL, stored.unionByName(lines).where(F.col("season").isin(seasons)))
-        merged = latest_versions(namespace.read(LINES_JOURNAL), LINE_KEY)
-        namespace.replace_partitions(CURRENT_LINES, merged, "season")
+    weeks = _weeks_in(news, journal)
+    if weeks:
+        namespace.append(LINES_JOURNAL, stack([stored, lines]).where(_in_weeks(weeks)))
+        namespace.replace_partitions(CURRENT_LINES, latest_versions(namespace.read(LINES_JOURNAL), LINE_KEY), _WEEK)
         namespace.clear(LINES_JOURNAL)
-    log.info("Merged a delivery of stat lines; rewritten seasons: %s", seasons)
-    return seasons
+    log.info("Merged a delivery of stat lines; rewritten weeks: %s", weeks)
+    return list(weeks)
 
 
 def rebuild_changed_seasons(
@@ -104,3 +107,13 @@ def rebuild_changed_seasons(
 def _seasons_in(*tables: DataFrame) -> list[int]:
     seasons = stack(table.select("season") for table in tables).distinct()
     return sorted(row.season for row in seasons.collect())
+
+
+def _weeks_in(*tables: DataFrame) -> dict[int, list[int]]:
+    seasons = stack(table.select(*_WEEK) for table in tables).groupBy("season")
+    return dict(sorted(seasons.agg(F.sort_array(F.collect_set("week"))).collect()))
+
+
+def _in_weeks(weeks: dict[int, list[int]]) -> Column:
+    tests = (f"season = {season} AND week IN ({', '.join(map(str, numbers))})" for season, numbers in weeks.items())
+    return F.expr(" OR ".join(tests) or "false")
