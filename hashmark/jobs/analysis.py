@@ -8,6 +8,7 @@ from hashmark.plans.identity.resolution import crosswalk
 from hashmark.plans.plays.teams import receiver_sketches
 from hashmark.plans.quality.checks import Validation, validate_snaps
 from hashmark.plans.valuation import leagues, projections
+from hashmark.plans.weekly.form import pregame_form
 from hashmark.plans.weekly.usage import week_facts
 from hashmark.settings import PROJECTION_SEASON
 from hashmark.sources.catalog import Namespace
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 CLEAN_SNAPS = "snaps_clean"
 QUARANTINED_SNAPS = "snaps_quarantine"
 WEEK_FACTS = "player_week_facts"
+PREGAME_FORM = "pregame_form"
 LEAGUE_PRICES = "league_auction_values"
 UNPRICED_LEAGUES = "unpriced_leagues"
 RECEIVER_SKETCHES = "receiver_sketches"
@@ -46,6 +48,12 @@ def refresh_week_facts(feeds: Feeds, namespace: Namespace) -> DataFrame:
     return namespace.read(WEEK_FACTS)
 
 
+def refresh_pregame_form(feeds: Feeds, namespace: Namespace) -> DataFrame:
+    """Replace the table of what was known of each player's scoring at every kickoff."""
+    namespace.replace(PREGAME_FORM, pregame_form(feeds.weekly_stats(), feeds.plays()))
+    return namespace.read(PREGAME_FORM)
+
+
 def refresh_league_prices(feeds: Feeds, namespace: Namespace, season: int = PROJECTION_SEASON) -> DataFrame:
     """Replace the prices of all leagues, and the list of leagues that can't be priced."""
     rules = feeds.league_rules()

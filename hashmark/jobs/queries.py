@@ -87,6 +87,11 @@ def player_week_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.refresh_week_facts(Feeds(spark, data_dir), Namespace.scratch(spark))
 
 
+def pregame_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's scoring as it was known at every kickoff, without the corrections that came later."""
+    return analysis.refresh_pregame_form(Feeds(spark, data_dir), Namespace.scratch(spark))
+
+
 def league_auction_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player pool priced for every league, each by its own scoring, demand, premium and budget."""
     return analysis.refresh_league_prices(Feeds(spark, data_dir), Namespace.scratch(spark))

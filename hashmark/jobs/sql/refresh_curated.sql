@@ -1,11 +1,5 @@
--- uses: players_table, union_mixed_schemas
-WITH candidates AS (
-    SELECT 'players' AS table_id, NULL AS season, position FROM players_table
-    UNION ALL SELECT 'player_stats', season, position FROM weekly_stats
-    UNION ALL SELECT 'snap_counts', season, position FROM game_snaps
-    UNION ALL SELECT 'nextgen_stats', season, player_position FROM union_mixed_schemas
-    UNION ALL SELECT 'ff_opportunity', season, position FROM opportunity WHERE model_version = 'latest'
-), runs AS (
+-- uses: curated_seasons
+WITH runs AS (
     SELECT unnest([2024, 2025]) AS season, *
     FROM (
         VALUES ('players', 16), ('player_stats', 28), ('snap_counts', 14), ('nextgen_stats', 18), ('ff_opportunity', 13)
@@ -13,6 +7,5 @@ WITH candidates AS (
 )
 SELECT r.season, r.table_id, count(c.table_id) AS row_count, r.column_count
 FROM runs r
-LEFT JOIN candidates c
-    ON c.table_id = r.table_id AND coalesce(c.season, r.season) = r.season AND c.position IN ('QB', 'RB', 'WR', 'TE')
+LEFT JOIN curated_seasons c ON c.table_id = r.table_id AND coalesce(c.season, r.season) = r.season
 GROUP BY ALL

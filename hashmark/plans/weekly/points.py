@@ -34,15 +34,19 @@ WEEKLY_COLUMNS = {
 _GAME = ["season", "week", "team", "opponent_team"]
 
 
+def with_tenths(weekly_stats: DataFrame, league: League = DEFAULT_LEAGUE) -> DataFrame:
+    """Add every delivered line's league points, in ``tenths``."""
+    stats = weekly_stats.selectExpr("*", *(f"zeroifnull({name}) AS {stat}" for stat, name in WEEKLY_COLUMNS.items()))
+    return stats.withColumn("tenths", F.rint(league_points(league) * 10).cast("long")).drop(*WEEKLY_COLUMNS)
+
+
 def scored_lines(weekly_stats: DataFrame, *columns: str, league: League = DEFAULT_LEAGUE) -> DataFrame:
     """Current lines of the league's positions with their points in ``tenths``, and any further ``columns``.
 
     Lines are scored before their versions meet, so one number is shuffled in place of twelve.
     """
-    stats = weekly_stats.selectExpr("*", *(f"zeroifnull({name}) AS {stat}" for stat, name in WEEKLY_COLUMNS.items()))
-    tenths = F.rint(league_points(league) * 10).cast("long").alias("tenths")
-    details = ["season_type", "position", "team", "opponent_team", tenths, *columns]
-    return current_lines(stats, *details, keep=has_position(league.positions))
+    details = ["season_type", "position", "team", "opponent_team", "tenths", *columns]
+    return current_lines(with_tenths(weekly_stats, league), *details, keep=has_position(league.positions))
 
 
 def regular_seasons(weekly_stats: DataFrame, *averaged: str, league: League = DEFAULT_LEAGUE) -> DataFrame:

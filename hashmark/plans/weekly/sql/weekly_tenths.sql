@@ -1,12 +1,5 @@
--- uses: current_lines
-SELECT player_id, season, week, season_type, position, team, opponent_team,
-    round(
-        coalesce(list_sum([
-            4 * passing_yards, 400 * passing_tds, -200 * passing_interceptions, 10 * rushing_yards,
-            10 * receiving_yards, 600 * rushing_tds, 600 * receiving_tds, 200 * passing_2pt_conversions,
-            200 * rushing_2pt_conversions, 200 * receiving_2pt_conversions, -200 * fumbles_lost,
-            CASE position WHEN 'QB' THEN 0 WHEN 'TE' THEN 100 ELSE 50 END * receptions
-        ]), 0) / 10
-    )::BIGINT AS tenths
-FROM current_lines
-WHERE position IN ('QB', 'RB', 'WR', 'TE')
+-- uses: delivered_tenths
+SELECT * EXCLUDE (loaded_at)
+FROM delivered_tenths
+QUALIFY row_number() OVER (PARTITION BY player_id, season, week ORDER BY loaded_at DESC) = 1
+    AND position IN ('QB', 'RB', 'WR', 'TE')

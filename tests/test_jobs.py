@@ -3,12 +3,15 @@ import shutil
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hashmark import Feeds, Namespace, refresh_auction_values, refresh_curated, refresh_default, refresh_yprr
 from hashmark.definitions import definition
 from hashmark.jobs import analysis, incremental
 from hashmark.plans.routes.estimate import YPRR_COLUMNS, YPRR_DESCRIPTION
-from hashmark.sources.schemas import SchemaError
+from hashmark.session import session_settings
+from hashmark.sources.landing import land_feeds
+from hashmark.sources.schemas import GAME_FEEDS, GAME_SNAPS, SchemaError
 from tests.support import assert_same_rows, at, feed_table, run_sql, tuples, write_feeds
 
 DEFINITIONS = {
@@ -29,6 +32,17 @@ def stop(*_, **__):
     raise Stopped
 
 
+def in_season_folders(source, target, change=lambda feed, season, rows: rows):
+    """Copy a feed folder with the game feeds of 2024 and 2025 split by season."""
+    shutil.copytree(source, target, ignore=shutil.ignore_patterns(*(f"{feed.name}.parquet" for feed in GAME_FEEDS)))
+    for feed in GAME_FEEDS:
+        for season in (2024, 2025):
+            rows = pq.read_table(f"{source}/{feed.name}.parquet", filters=[("season", "=", season)])
+            (folder := target / f"{feed.name}.parquet" / f"season={season}").mkdir(parents=True)
+            pq.write_table(change(feed, season, rows.drop_columns("season")), folder / "a.parquet")
+    return str(target)
+
+
 def test_a_dry_run_returns_the_tables_and_creates_nothing(spark, datasets, namespace):
     feeds = Feeds(spark, datasets["awkward"])
     assert list(refresh_default(feeds, namespace, dry_run=True)) == list(DEFINITIONS)
@@ -56,6 +70,51 @@ def test_nothing_is_written_if_the_last_input_is_unusable(spark, tmp_path, names
     assert namespace.table_names() == []
 
 
+def test_a_damaged_file_leaves_all_published_tables_as_they_were(spark, datasets, tmp_path, namespace):
+    def published():
+        return {name: (tuples(namespace.read(name)), namespace.description(name)) for name in DEFINITIONS}
+
+    root = in_season_folders(datasets["awkward"], tmp_path / "feeds")
+    refresh_default(Feeds(spark, root), namespace, 2024, [2024])
+    before = published()
+    # The damage is made up for the test: the footer is sound, so only reading the rows fails.
+    folder = tmp_path / "feeds/game_snaps.parquet/season=2025"
+    sound = (folder / "a.parquet").read_bytes()
+    (folder / "b.parquet").write_bytes(sound[:4] + b"\xff" * 200 + sound[204:])
+    with session_settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        with pytest.raises(Exception, match="b.parquet"):
+            refresh_default(Feeds(spark, root), namespace)
+    assert repr(published()) == repr(before) and before["yprr_proxy"][1] == YPRR_DESCRIPTION
+
+    (folder / "b.parquet").unlink()
+    refresh_default(Feeds(spark, root), namespace)
+    assert tuples(namespace.read("snap_counts").select("season").distinct()) == [(2025,)]
+
+
+def test_each_season_brings_exactly_its_own_columns(spark, datasets, tmp_path, namespace):
+    def extended(feed, season, rows):
+        return rows.append_column(f"of_{season}", rows["week"])
+
+    feeds = Feeds(spark, in_season_folders(datasets["awkward"], tmp_path / "feeds", extended))
+    tables = refresh_curated(feeds, namespace, tables=list(DEFINITIONS)[1:5], dry_run=True)
+    assert all("of_2025" in rows.columns and "of_2024" not in rows.columns for rows in tables.values())
+
+    landed = land_feeds(feeds, str(tmp_path / "landed"), feeds=[GAME_SNAPS])
+    assert landed.snaps(2024).columns == [*GAME_SNAPS.schema.names, "of_2024"]
+    filled = landed.snaps().where("week IS NOT NULL").selectExpr("season", "isnotnull(of_2024)", "isnotnull(of_2025)")
+    assert tuples(filled.distinct()) == [(2024, True, False), (2025, False, True)]
+
+
+def test_a_season_without_a_required_column_is_named(spark, datasets, tmp_path, namespace):
+    def reduced(feed, season, rows):
+        return rows.drop_columns("position") if (feed, season) == (GAME_SNAPS, 2025) else rows
+
+    feeds = Feeds(spark, in_season_folders(datasets["awkward"], tmp_path / "feeds", reduced))
+    with pytest.raises(SchemaError, match="game_snaps, season 2025: position is missing"):
+        refresh_curated(feeds, namespace)
+    assert namespace.table_names() == [] and feeds.snaps(2024).count() > 0
+
+
 def test_curated_tables_pass_on_further_columns_and_use_the_csv_copy(spark, datasets, tmp_path, namespace):
     shutil.copytree(datasets["awkward"], tmp_path, dirs_exist_ok=True, ignore=shutil.ignore_patterns("platform_ids*"))
     for path in tmp_path.glob("*.parquet"):
@@ -108,7 +167,7 @@ def test_a_merge_that_dies_while_swapping_a_season_loses_nothing(spark, namespac
     incremental.merge_weekly_lines(namespace, delivery(spark, ("a", 2024, 1, 5), ("a", 2025, 1, 6)))
 
     def die_with_the_season_gone(self, name, *_):
-        self.clear(name, {"season": 2025})
+        self.clear(name, {"season": 2025, "week": 1})
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -120,6 +179,38 @@ def test_a_merge_that_dies_while_swapping_a_season_loses_nothing(spark, namespac
     assert current_targets(restarted) == [("a", 2024, 5), ("a", 2025, 6), ("b", 2025, 7), ("c", 2023, 8)]
 
 
+def test_a_correction_leaves_the_files_of_other_weeks_alone(spark, namespace):
+    first_week = delivery(spark, ("a", 2025, 1, 5))
+    incremental.merge_weekly_lines(namespace, first_week.union(first_week.withColumn("week", F.lit(2))))
+    before = set(namespace.read(incremental.CURRENT_LINES).inputFiles())
+    incremental.merge_weekly_lines(namespace, delivery(spark, ("a", 2025, 2, 6)))
+    (untouched,) = before & set(namespace.read(incremental.CURRENT_LINES).inputFiles())
+    assert "week=2" in untouched and current_targets(namespace) == [("a", 2025, 5), ("a", 2025, 6)]
+
+
+def test_a_new_column_is_kept_even_after_a_narrower_delivery_under_a_new_catalog(spark, namespace):
+    incremental.merge_weekly_lines(namespace, delivery(spark, ("a", 2025, 1, 5)))
+    incremental.merge_weekly_lines(namespace, delivery(spark, ("b", 2025, 2, 6)).withColumn("drops", F.lit(1)))
+    restarted = Namespace(spark, f"{namespace.name}_again", namespace.create())
+    incremental.merge_weekly_lines(restarted, delivery(spark, ("c", 2025, 3, 7), (None, 2025, 3, 8)))
+    lines = restarted.read(incremental.CURRENT_LINES).select("player_id", "drops")
+    assert tuples(lines) == [("a", None), ("b", 1), ("c", None)]
+
+
+def test_pregame_form_knows_a_correction_only_once_it_has_arrived(spark, tmp_path, namespace):
+    line = {"player_id": "a", "season": 2025, "team": "AAA", "position": "RB"}
+    versions = [(1, 100, 10), (1, 50, 250), (2, 30, 300), (3, 0, 400), (4, 0, 500)]
+    kickoffs = [(1, 0), (2, 200), (3, 300)]
+    root = write_feeds(
+        tmp_path,
+        weekly_stats=[line | {"week": w, "rushing_yards": yards, "loaded_at": at(hour)} for w, yards, hour in versions],
+        plays=[{"season": 2025, "week": week, "defteam": "AAA", "play_time": at(hour)} for week, hour in kickoffs],
+    )
+    form = analysis.refresh_pregame_form(Feeds(spark, root), namespace)
+    expected = [(1, 5.0, 0, None), (2, 3.0, 1, 10.0), (3, 0.0, 1, 5.0), (4, 0.0, 0, None)]
+    assert tuples(form.select("week", "league_points", "career_weeks", "recent_points")) == expected
+
+
 def route_feeds(spark, folder, shares):
     """One receiver whose team drops back 60 times in each season, with snap rows of (season, share, hour)."""
     game = {"week": 1, "game_id": "g", "loaded_at": at(0)}
