@@ -2,6 +2,10 @@
 
 Entries that already carry a known id show what a true link looks like. A logistic regression learns from
 them how to weigh the name against position, team and age. Ids are labels only, never evidence.
+
+Namesakes are never paired with an entry one by one. Those who compare alike with it form one candidate, which
+knows how many people it stands for and who comes first. A name that n people share is n times weaker
+evidence for each of them: its false pairs weigh 1/n in the training, and its odds are divided by n.
 """
 
 from collections.abc import Sequence
@@ -13,31 +17,39 @@ from hashmark.functions.names import folded_name
 from hashmark.models.training import Predictions, evaluate, fit_classifier, with_probability
 from hashmark.operators.edit_distance import near_matches
 from hashmark.operators.joins import attach
+from hashmark.operators.ranking import top_rows
 from hashmark.operators.relational import drop_null_keys, stack
 from hashmark.plans.identity.resolution import directory_players, registry_order, with_name_match
+from hashmark.plans.selection import has_position
 from hashmark.scratch import materialize
 from hashmark.settings import PROJECTION_SEASON
 
 HELD_OUT_ENDINGS = ("0", "1", "2")
 MIN_PROBABILITY = 0.5
 
-_TRAITS = ("position", "team", "birth_year")
-_PROFILE = ["listed_name", *_TRAITS]
-_CROWD = 2 ** len(_TRAITS)
-_NICKNAME_LENGTHS = range(2, 7)
-
+_PROFILE = ["entry_name", "position", "team", "birth_year"]
+# Positions and plausible birth years are few, so a name has a bounded number of cohorts.
+_COHORT = ["listed_name", "listed_position", "listed_year"]
+
+_EVIDENCE = {
+    "distance": "distance",
+    "team_match": "team_match",
+    "has_team": "team IS NOT NULL",
+    "same_position": "position = listed_position",
+    "year_gap": "abs(birth_year - listed_year)",
+}
 _TERMS = (
     "distance",
+    "distance > 0",
     "distance IS NULL",
-    "ln(person.crowd)",
-    "position <> person.position",
-    "team = person.team",
-    "team <> person.team",
-    "team IS NOT NULL AND person.team IS NULL",
-    "team IS NULL AND person.team IS NOT NULL",
-    "birth_year = person.birth_year",
-    "birth_year <> person.birth_year",
-    "abs(birth_year - person.birth_year) > 1",
+    "NOT same_position",
+    "team_match = 'same'",
+    "has_team AND team_match = 'other'",
+    "has_team AND team_match = 'none'",
+    "NOT has_team AND team_match = 'other'",
+    "year_gap = 0",
+    "year_gap > 0",
+    "year_gap > 1",
 )
 
 
@@ -50,6 +62,8 @@ def link_entries(
 ) -> Predictions:
     """Each skill-position entry's most likely registry id, or null if no candidate is likely enough.
 
+    Equally likely people go by their order in the registry, and share the ``confidence``.
+
     Ages are those in ``season``. Entries whose id ends in one of ``held_out_endings`` don't take part in the
     training, and the evaluation counts the errors on them beside those of the plain name lookup.
     """
@@ -57,19 +71,18 @@ def link_entries(
     people = materialize(_people(registry, season))
     candidates = materialize(_candidates(entries, people))
 
-    examples = candidates.where("known_id IS NOT NULL AND NOT held_out")
-    examples = examples.selectExpr("*", "person.gsis_id = known_id AS label", "1 AS weight")
-    model = fit_classifier(examples, _TERMS, model_path, penalty=1e-3)
+    examples = materialize(_examples(entries.where("known_id IS NOT NULL AND NOT held_out"), people, candidates))
+    model = fit_classifier(examples, _TERMS, model_path)
 
-    # Equally likely people go by their order in the registry, and share the confidence.
-    best = F.expr("min(struct(-probability AS doubt, person.place, person.gsis_id)).gsis_id AS predicted_id")
     links = (
         with_probability(candidates, model, _TERMS)
-        .where(F.col("probability") >= MIN_PROBABILITY)
-        .groupBy("sleeper_id")
-        .agg(best, F.expr("max(probability) * (max(probability) / sum(probability)) AS confidence"))
+        .withColumn("odds", F.expr("probability / (1 - probability) / namesakes"))
+        .groupBy(*_PROFILE)
+        .agg(F.expr("min(struct(-odds AS doubt, first)) AS best"), F.expr("sum(odds * people) AS all_odds"))
+        .where(F.expr("all_odds / (1 + all_odds)") >= MIN_PROBABILITY)
+        .selectExpr(*_PROFILE, "best.first.gsis_id AS predicted_id", "-best.doubt / (1 + all_odds) AS confidence")
     )
-    linked = materialize(entries.join(links, "sleeper_id", "left"))
+    linked = materialize(attach(entries, links, _PROFILE, match_nulls=True))
     held_out = with_name_match(linked.where("held_out AND known_id IS NOT NULL"), registry)
     errors = (f"count_if(NOT {guess} <=> known_id)" for guess in ("predicted_id", "matched_id"))
     evaluation = evaluate("Wrong or missing links", held_out, *errors, model_path)
@@ -96,74 +109,86 @@ def _entries(directory: DataFrame, registry: DataFrame, season: int, held_out_en
 
 
 def _people(registry: DataFrame, season: int) -> DataFrame:
-    return drop_null_keys(registry, ["gsis_id", "display_name"]).select(
-        F.col(registry_order(registry)).alias("place"),
+    """Each id once per way in which the registry describes it. Positions that no entry can have are all alike."""
+    listed = drop_null_keys(registry, ["gsis_id", "display_name"])
+    listed = listed.withColumn("position", F.expr("upper(trim(substring_index(position, '/', 1)))"))
+    return listed.groupBy(
         "gsis_id",
         folded_name("display_name").alias("listed_name"),
-        F.expr("upper(trim(substring_index(position, '/', 1))) AS position"),
-        F.col("latest_team").alias("team"),
-        _plausible_birth_year(season - F.year("birth_date"), season),
-    )
+        F.when(~has_position(), "other").otherwise(F.col("position")).alias("listed_position"),
+        _plausible_birth_year(season - F.year("birth_date"), season).alias("listed_year"),
+        F.col("latest_team").alias("listed_team"),
+    ).agg(F.min(registry_order(registry)).alias("place"))
 
 
 def _similar_names(entries: DataFrame, people: DataFrame) -> DataFrame:
     """Pairs of distinct names with their edit ``distance``, which is null for a mere nickname.
 
-    A name that the registry has is paired with itself. Any other is paired with all names within two edits,
-    and all whose first name it cuts short.
+    Every name is paired with all names within two edits, and all whose first name it cuts short anywhere.
     """
     names = entries.select("entry_name").where("entry_name <> ''").distinct()
     listed = people.select("listed_name").distinct()
-    looked_up = materialize(names.join(listed, F.expr("entry_name = listed_name"), "left"))
-    unknown = looked_up.where("listed_name IS NULL").select("entry_name")
-    first_name, rest = "substring_index(listed_name, ' ', 1)", "substring(listed_name, instr(listed_name, ' '))"
-    nicknames = ", ".join(f"left({first_name}, {length}) || {rest}" for length in _NICKNAME_LENGTHS)
-    shortened = listed.selectExpr("listed_name", f"explode(array({nicknames})) AS entry_name")
+    shortened = (
+        listed.withColumn("space", F.instr("listed_name", " "))
+        .where("space > 2")
+        .withColumn("letters", F.expr("explode(sequence(1, space - 2))"))
+        .selectExpr("listed_name", "left(listed_name, letters) || substring(listed_name, space) AS entry_name")
+    )
     pairs = [
-        looked_up.where("listed_name IS NOT NULL").withColumn("distance", F.lit(0)),
-        near_matches(unknown, "entry_name", listed, "listed_name"),
-        attach(shortened, unknown, ["entry_name"], "left_semi"),
+        near_matches(names, "entry_name", listed, "listed_name"),
+        attach(shortened, names, ["entry_name"], "left_semi"),
     ]
     return stack(pairs).groupBy("entry_name", "listed_name").agg(F.min("distance").alias("distance"))
 
 
 def _candidates(entries: DataFrame, people: DataFrame) -> DataFrame:
-    """Entries paired with each ``person`` of a similar name, or with the best few if that name is common."""
-    named = attach(entries.drop("name"), _similar_names(entries, people), ["entry_name"], "inner")
-    named = materialize(named.drop("entry_name"))
-    crowds = people.groupBy("listed_name").agg(F.count("*").alias("crowd")).where(F.col("crowd") > _CROWD)
-    persons = materialize(attach(people, crowds, ["listed_name"]))
-    persons = persons.withColumn("person", F.struct("place", "gsis_id", "crowd", *_TRAITS))
-
-    rare = persons.where("crowd IS NULL").select("listed_name", "person")
-    common = _best_namesakes(named, persons.where("crowd IS NOT NULL"))
-    return attach(named, rare, ["listed_name"], "inner").unionByName(
-        attach(named, common, _PROFILE, "inner", match_nulls=True)
-    )
-
+    """Each distinct profile of an entry beside the cohorts of similar names, with the evidence on each.
 
-def _best_namesakes(entries: DataFrame, namesakes: DataFrame) -> DataFrame:
-    """For each name and traits among the entries, the namesakes who can be the best match.
-
-    Pairing everyone would be quadratic in a common name. But what matters about a namesake is the traits
-    shared with the entry. So each set of traits looks up the first person who shares it: for every namesake
-    left out, there is a candidate who agrees with the entry on at least as much.
+    A cohort counts as up to three candidates: its people on the entry's team, on another, and on none.
     """
-    shared = [f"shared_{trait}" for trait in _TRAITS]
-    keys = ["listed_name", *shared]
-    asking = entries.select(*_PROFILE).distinct()
-    asking = attach(asking, namesakes.select("listed_name").distinct(), ["listed_name"], "left_semi")
-    # The hint keeps Spark from broadcasting a side by its size before the explosion.
-    firsts = _first_person(_by_trait_sets(_first_person(namesakes, _PROFILE)), keys).hint("merge")
-    return attach(_by_trait_sets(asking), firsts, keys, "inner", match_nulls=True).drop(*shared).distinct()
-
-
-def _first_person(persons: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return persons.groupBy(*keys).agg(F.min("person").alias("person"))
+    squads = materialize(
+        people.groupBy(*_COHORT, F.col("listed_team").alias("team")).agg(
+            F.count("*").alias("people"), F.min(F.struct("place", "gsis_id")).alias("first")
+        )
+    )
+    teammates = squads.where("team IS NOT NULL").withColumnsRenamed({"people": "mates", "first": "first_mate"})
+    named = attach(entries.select(*_PROFILE).distinct(), _similar_names(entries, people), ["entry_name"], "inner")
+    paired = attach(named, materialize(_cohorts(squads)), ["listed_name"], "inner")
+    by_team = """stack(3,
+        'same', mates, first_mate,
+        'other', teamed - zeroifnull(mates), get(filter(leaders, leader -> NOT leader.team <=> team), 0).first,
+        'none', teamless, first_teamless
+    ) AS (team_match, people, first)"""
+    return (
+        attach(paired, teammates, [*_COHORT, "team"], match_nulls=True)
+        .selectExpr(*_PROFILE, *_COHORT, "distance", "namesakes", by_team)
+        .where("people > 0")
+        .withColumns({name: F.expr(term) for name, term in _EVIDENCE.items()})
+    )
 
 
-def _by_trait_sets(rows: DataFrame) -> DataFrame:
-    """Each row once per subset of its known traits; a trait outside the subset is null in ``shared_<trait>``."""
-    for trait in _TRAITS:
-        rows = rows.withColumn(f"shared_{trait}", F.expr(f"explode(array_distinct(array({trait}, NULL)))"))
-    return rows
+def _cohorts(squads: DataFrame) -> DataFrame:
+    """Each cohort's counts, and the first people of two teams: at least one of them is on another than the entry."""
+    sizes = squads.groupBy(*_COHORT).agg(
+        F.expr("sum(people) FILTER (WHERE team IS NOT NULL) AS teamed"),
+        F.expr("sum(people) FILTER (WHERE team IS NULL) AS teamless"),
+        F.expr("min(first) FILTER (WHERE team IS NULL) AS first_teamless"),
+    )
+    leaders = top_rows(squads.where("team IS NOT NULL"), _COHORT, ["first", "team"], 2).groupBy(*_COHORT)
+    leaders = leaders.agg(F.sort_array(F.collect_list(F.struct("first", "team"))).alias("leaders"))
+    namesakes = squads.groupBy("listed_name").agg(F.sum("people").alias("namesakes"))
+    return attach(attach(sizes, leaders, _COHORT, match_nulls=True), namesakes, ["listed_name"])
+
+
+def _examples(known: DataFrame, people: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each combination of evidence, how many pairs of a known entry and a person are true links and false."""
+    team_match = F.expr("if(listed_team = team, 'same', nvl2(listed_team, 'other', 'none'))")
+    candidate = [*_PROFILE, *_COHORT, "team_match"]
+    truths = attach(known, people.withColumnRenamed("gsis_id", "known_id"), ["known_id"], "inner")
+    truths = truths.withColumn("team_match", team_match).groupBy(*candidate).agg(F.count("*").alias("links"))
+    askers = known.groupBy(*_PROFILE).agg(F.count("*").alias("askers"))
+    asked = attach(candidates, askers, _PROFILE, "inner", match_nulls=True)
+    labels = "stack(2, true, links, false, askers * people - zeroifnull(links)) AS (label, pairs)"
+    pairs = attach(asked, truths, candidate, match_nulls=True).selectExpr(*_EVIDENCE, "namesakes", labels)
+    weight = F.expr("sum(pairs / if(label, 1, namesakes)) AS weight")
+    return pairs.where("pairs > 0").groupBy(*_EVIDENCE, "label").agg(weight)

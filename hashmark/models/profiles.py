@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.models.training import feature_vector
@@ -25,8 +25,6 @@ ROLE_FEATURES = {name: SIMILARITY_FEATURES[name] for name in ("mean_targets", "m
 
 MIN_LINES = 3
 
-_GRID_STEP = 0.2
-
 
 def usage_profiles(weekly_stats: DataFrame, keys: Sequence[str], features: Mapping[str, tuple[str, int]]) -> DataFrame:
     """Weekly means of receivers' and backs' current lines, per ``keys`` with enough lines."""
@@ -55,29 +53,24 @@ def comparables(weekly_stats: DataFrame, season: int = CURRENT_SEASON, count: in
 def archetypes(weekly_stats: DataFrame, kinds: int = 6, starts: int = 3) -> DataFrame:
     """Give each player-season an ``archetype`` by k-means on its usage, whatever the listed position.
 
-    Profiles are first merged within the cells of a fine grid, so the iterations run over a table whose size
-    depends on the range of usage and not on the number of players. k-means can settle in a poor optimum, so
-    several starts run side by side and the tightest wins.
+    Equal profiles are fitted as one weighted point. k-means can settle in a poor optimum, so several starts run
+    side by side and the tightest wins.
     """
     profiles = materialize(usage_profiles(weekly_stats, ["player_id", "season"], ROLE_FEATURES))
-    grid = profiles.groupBy(*(F.floor(F.col(name) / _GRID_STEP).alias(f"{name}_cell") for name in ROLE_FEATURES))
-    cells = materialize(_with_means(grid))
-    if cells.isEmpty():
+    points = materialize(profiles.groupBy(*ROLE_FEATURES).agg(F.count("*").alias("seasons")))
+    if points.isEmpty():
         return profiles.withColumn("archetype", F.lit(0))
     features = feature_vector(list(ROLE_FEATURES))
 
     def fit(seed: int) -> KMeansModel:
-        trial = KMeans(k=kinds, seed=seed, maxIter=100, tol=0.01, weightCol="seasons", predictionCol="archetype")
-        return trial.fit(cells.withColumn("features", features))
+        trial = KMeans(k=kinds, seed=seed, maxIter=100, weightCol="seasons", predictionCol="archetype")
+        return trial.fit(points.withColumn("features", features))
 
-    best = min(run_concurrently(cells.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    best = min(run_concurrently(points.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
     return best.transform(profiles.withColumn("features", features)).drop("features")
 
 
 def archetype_means(assigned: DataFrame) -> DataFrame:
     """The size and mean usage of each archetype."""
-    return _with_means(assigned.groupBy("archetype"))
-
-
-def _with_means(groups: GroupedData) -> DataFrame:
-    return groups.agg(F.count("*").alias("seasons"), *(F.avg(name).alias(name) for name in ROLE_FEATURES))
+    means = (F.avg(name).alias(name) for name in ROLE_FEATURES)
+    return assigned.groupBy("archetype").agg(F.count("*").alias("seasons"), *means)
