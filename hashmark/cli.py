@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hashmark.jobs import analysis, incremental, refresh
 from hashmark.models.name_matching import link_entries
 from hashmark.models.next_season import predict_next_season
+from hashmark.models.opportunity import predict_opportunity
 from hashmark.models.plays import predict_catches, predict_dropbacks
 from hashmark.query_index import all_queries
 from hashmark.scratch import materialize
@@ -32,6 +33,7 @@ VALUATION_NAMESPACE = "valuation"
 _ANALYSES = {
     "clean-snaps": analysis.quarantine_snaps,
     "week-facts": analysis.refresh_week_facts,
+    "pregame-form": analysis.refresh_pregame_form,
     "league-prices": analysis.refresh_league_prices,
     "receiver-sketches": analysis.refresh_receiver_sketches,
 }
@@ -40,6 +42,7 @@ _ANALYSES = {
 _MODELS = {
     "dropbacks": (predict_dropbacks, [Feeds.plays]),
     "catches": (predict_catches, [Feeds.plays]),
+    "opportunity": (predict_opportunity, [Feeds.plays]),
     "season-points": (predict_next_season, [Feeds.weekly_stats, Feeds.registry]),
     "player-ids": (link_entries, [Feeds.directory, Feeds.registry]),
 }

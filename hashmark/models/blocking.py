@@ -1,17 +1,18 @@
 """Taking the dropbacks spent blocking out of tight ends' and backs' estimated routes.
 
-No feed records who blocked, so it is inferred from missing targets. Wide receivers run a route on every
-dropback and so show how many targets real routes draw, given how open a player gets. The share of those
-targets that a tight end or back doesn't draw is read as the share of dropbacks spent blocking.
+Where a position has been charted, a player's block rate is the charted one, pulled toward the position's as far
+as the player's sample is small. A player who was never charted gets the position's.
 
-A position that runs routes but is looked for less would seem to block, so ``block_rate`` is an upper estimate.
+Without charts, blocking is inferred from missing targets. Wide receivers show how many targets real routes draw,
+given how open a player gets, and the share that a tight end or back doesn't draw is read as blocking. A position
+that runs routes but is looked for less would seem to block, so that is only an upper estimate.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import clip, is_finite
-from hashmark.operators.joins import attach
+from hashmark.operators.joins import attach, broadcast_summary
 from hashmark.operators.relational import decimals_to_doubles
 from hashmark.scratch import materialize
 
@@ -21,13 +22,17 @@ _PLAYER = ["gsis_id", "position"]
 _SLOPE_PENALTY = 10
 
 
-def adjust_for_blocking(route_seasons: DataFrame, tracking_seasons: DataFrame) -> DataFrame:
+def adjust_for_blocking(
+    route_seasons: DataFrame, tracking_seasons: DataFrame, charted: DataFrame | None = None
+) -> DataFrame:
     """Add ``block_rate``, ``adjusted_routes`` and ``adjusted_yprr`` to each player-season's route totals."""
     separations = tracking_seasons.where(is_finite("avg_separation")).select(
         F.col("player_gsis_id").alias("gsis_id"), "season", "avg_separation"
     )
     seasons = materialize(decimals_to_doubles(route_seasons).join(separations, ["gsis_id", "season"], "left"))
     rated = seasons.join(_block_rates(_with_expected_targets(seasons)), _PLAYER, "left").fillna({"block_rate": 0.0})
+    if charted is not None:
+        rated = _with_charted_rates(rated, charted)
     return rated.selectExpr(
         *_PLAYER,
         "season",
@@ -41,6 +46,34 @@ def adjust_for_blocking(route_seasons: DataFrame, tracking_seasons: DataFrame) -
     )
 
 
+def _with_charted_rates(rated: DataFrame, charted: DataFrame) -> DataFrame:
+    """Replace ``block_rate`` at the charted positions. Negative counts mark missing film and are left out.
+
+    Blocks are taken to be binomial, and ``spread`` is the variance of the players' rates beyond that.
+    """
+    usable = charted.where("position IN ('TE', 'RB') AND route_snaps >= 0 AND block_snaps >= 0")
+    weeks = usable.selectExpr("player_id AS gsis_id", "position", "season", "week", "route_snaps", "block_snaps")
+    careers = materialize(
+        weeks.distinct()
+        .groupBy(*_PLAYER)
+        .agg(F.expr("double(sum(block_snaps)) AS blocks"), F.expr("sum(block_snaps) + sum(route_snaps) AS snaps"))
+        .where("snaps > 0")
+    )
+    positions = (
+        careers.groupBy("position")
+        .agg(
+            F.expr("sum(blocks) / sum(snaps) AS usual"),
+            F.expr("sum(blocks * blocks / snaps) / sum(snaps) AS mean_square"),
+            F.avg("snaps").alias("mean_snaps"),
+        )
+        .withColumn("noise", F.expr("usual * (1 - usual)"))
+        .withColumn("spread", F.expr("greatest(mean_square - usual * usual - noise / mean_snaps, 0)"))
+    )
+    own = F.expr("usual + zeroifnull(try_divide((blocks - usual * snaps) * spread, noise + spread * snaps))")
+    known = attach(rated.join(careers, _PLAYER, "left"), broadcast_summary(positions), ["position"])
+    return known.withColumn("block_rate", F.coalesce(clip(own, 0.0, MAX_BLOCK_RATE), "block_rate"))
+
+
 def _with_expected_targets(seasons: DataFrame) -> DataFrame:
     """Add the targets that a wide receiver would draw from these routes in that season.
 
@@ -59,7 +92,8 @@ def _with_expected_targets(seasons: DataFrame) -> DataFrame:
         .withColumn("slope", F.expr(f"sum(sxy) OVER () / (sum(sxx) OVER () + {_SLOPE_PENALTY})"))
     )
     rate = "greatest(base_rate + zeroifnull(slope * (avg_separation - usual)), base_rate / 2)"
-    return attach(seasons, receivers, ["season"], "inner").withColumn("expected", F.expr(f"routes * {rate}"))
+    compared = attach(seasons, broadcast_summary(receivers), ["season"], "inner")
+    return compared.withColumn("expected", F.expr(f"routes * {rate}"))
 
 
 def _block_rates(seasons: DataFrame) -> DataFrame:
@@ -74,7 +108,7 @@ def _block_rates(seasons: DataFrame) -> DataFrame:
         .groupBy(*_PLAYER)
         .agg(F.sum("targets").cast("double").alias("drawn"), F.sum("expected").alias("expected"))
     )
-    shares = careers.groupBy("position").agg(F.expr("sum(drawn) / sum(expected) AS share"))
+    shares = broadcast_summary(careers.groupBy("position").agg(F.expr("sum(drawn) / sum(expected) AS share")))
     compared = attach(careers, shares, ["position"]).withColumn("surplus", F.expr("drawn - share * expected"))
     spreads = (
         compared.groupBy("position")
@@ -84,4 +118,5 @@ def _block_rates(seasons: DataFrame) -> DataFrame:
     blocking_spread = "greatest(spread - share * share * talent_spread, 0)"
     own_share = F.expr(f"share + zeroifnull(try_divide(surplus * {blocking_spread}, share + spread * expected))")
     block_rate = clip(1 - own_share, 0.0, MAX_BLOCK_RATE).alias("block_rate")
-    return attach(compared.where("position <> 'WR'"), spreads, ["position"]).select(*_PLAYER, block_rate)
+    blockers = compared.where("position <> 'WR'")
+    return attach(blockers, broadcast_summary(spreads), ["position"]).select(*_PLAYER, block_rate)

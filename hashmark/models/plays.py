@@ -23,19 +23,20 @@ class _Design(NamedTuple):
     terms: Sequence[str]
 
 
-def _binned(column: str, low: int, high: int, step: int = 1) -> str:
+def binned(column: str, low: int, high: int, step: int = 1) -> str:
+    """SQL for a whole number held within bounds and cut to a multiple of ``step``; null stays null."""
     return f"if({column} IS NULL, NULL, int(least(greatest({column}, {low}), {high}) / {step}) * {step})"
 
 
-_DOWN_AND_FORMATION = {"down": "if(down BETWEEN 1 AND 4, down, NULL)", "shotgun": "shotgun = 1"}
+DOWN_AND_FORMATION = {"down": "if(down BETWEEN 1 AND 4, down, NULL)", "shotgun": "shotgun = 1"}
 
 _DROPBACK = _Design(
     {
-        **_DOWN_AND_FORMATION,
-        "distance": _binned("ydstogo", 1, 20),
-        "to_goal": _binned("yardline_100", 0, 99, 10),
-        "margin": _binned("score_differential", -24, 24, 4),
-        "clock": _binned("game_seconds_remaining", 0, 3599, 120),
+        **DOWN_AND_FORMATION,
+        "distance": binned("ydstogo", 1, 20),
+        "to_goal": binned("yardline_100", 0, 99, 10),
+        "margin": binned("score_differential", -24, 24, 4),
+        "clock": binned("game_seconds_remaining", 0, 3599, 120),
     },
     (
         *(f"down = {down}" for down in (2, 3, 4)),
@@ -55,10 +56,10 @@ _DROPBACK = _Design(
 
 _CATCH = _Design(
     {
-        **_DOWN_AND_FORMATION,
-        "depth": _binned("air_yards", -10, 65),
-        "distance": _binned("ydstogo", 1, 20),
-        "to_goal": _binned("yardline_100", 0, 20, 10),
+        **DOWN_AND_FORMATION,
+        "depth": binned("air_yards", -10, 65),
+        "distance": binned("ydstogo", 1, 20),
+        "to_goal": binned("yardline_100", 0, 20, 10),
     },
     (
         "depth",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.models import age_curve, blocking, name_matching, next_season, plays, profiles
+from hashmark.models import age_curve, blocking, name_matching, next_season, opportunity, plays, profiles
 from hashmark.plans.routes.inputs import load_player_weeks
 from hashmark.plans.routes.weekly import player_seasons
 from hashmark.plans.weekly.points import regular_seasons
@@ -32,6 +32,14 @@ def catches_over_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.over_expected(catch_model(spark, data_dir), "receiver_player_id", "caught")
 
 
+def opportunity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that each player's throws, targets and carries should have brought per game, as a stored table."""
+    namespace, model_path = Namespace.scratch(spark), scratch_path(spark, "opportunity-model")
+    predictions = opportunity.predict_opportunity(Feeds(spark, data_dir).plays(), model_path)
+    namespace.replace("expected_points", predictions.rows)
+    return namespace.read("expected_points")
+
+
 def next_season_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """This season's points per week as predicted a year earlier, beside a baseline and the outcome."""
     feeds, model_path = Feeds(spark, data_dir), scratch_path(spark, "next-season-model")
@@ -66,4 +74,4 @@ def blocking_adjusted_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes and efficiency per player and season, without the dropbacks probably spent blocking."""
     feeds = Feeds(spark, data_dir)
     tracking = tracking_seasons(feeds.tracking("receiving"))
-    return blocking.adjust_for_blocking(player_seasons(load_player_weeks(feeds)), tracking)
+    return blocking.adjust_for_blocking(player_seasons(load_player_weeks(feeds)), tracking, feeds.charted_routes())

@@ -79,8 +79,8 @@ def expected_touchdowns(plays: DataFrame) -> DataFrame:
     )
 
 
-def play_credits(plays: DataFrame) -> DataFrame:
-    """Every delivered play reduced to the players that it names and the hundredths of a point each earns."""
+def play_credits(plays: DataFrame, *columns: str) -> DataFrame:
+    """Every delivered play reduced to its players, the hundredths of a point each earns, and any ``columns``."""
     outcomes = plays.withColumns(
         {
             "yards": F.zeroifnull("yards_gained").cast("long"),
@@ -92,6 +92,7 @@ def play_credits(plays: DataFrame) -> DataFrame:
     return outcomes.selectExpr(
         *PLAY_KEY,
         "loaded_at",
+        *columns,
         *(f"{role}_player_id" for role in _ROLE_HUNDREDTHS),
         *(f"{points} AS {role}_hundredths" for role, points in _ROLE_HUNDREDTHS.items()),
     )

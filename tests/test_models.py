@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from hashmark import Feeds, League, refresh_auction_values
 from hashmark.definitions import definition, expand
-from hashmark.models import age_curve, blocking, name_matching, next_season, plays, queries
+from hashmark.models import age_curve, blocking, name_matching, next_season, opportunity, plays, queries
+from hashmark.plans.plays.players import game_points, play_credits
+from hashmark.plans.routes.inputs import load_player_weeks
+from hashmark.plans.routes.weekly import player_seasons
+from hashmark.plans.valuation.hindsight import with_age
+from hashmark.plans.weekly.points import regular_seasons
+from hashmark.plans.weekly.usage import tracking_seasons
 from hashmark.query_index import all_queries
-from tests.support import assert_same_rows, run_sql, table, tuples, write_feeds
+from tests.support import assert_same_rows, at, feed_table, run_sql, table, tuples, write_feeds
 
 MODELS = [name for name, query in all_queries().items() if query.__module__ == queries.__name__]
 
@@ -53,6 +59,30 @@ def test_play_models_beat_the_base_rate(spark, datasets, tmp_path, predict, labe
     assert spark.read.json(str(tmp_path / "model" / "evaluation")).first().error == pytest.approx(loss)
 
 
+@pytest.mark.parametrize("dataset", ["small", "large"])
+def test_expected_points_beat_the_mean_of_each_kind_of_chance(spark, datasets, tmp_path, dataset):
+    feed = Feeds(spark, datasets[dataset]).plays()
+    result = opportunity.predict_opportunity(feed, str(tmp_path / "model"))
+    chances = """
+-- uses: current_plays
+SELECT season, game_id, player_id, count_if(kind = 1)::BIGINT AS throws, count_if(kind = 2)::BIGINT AS targets,
+    count_if(kind = 3)::BIGINT AS carries
+FROM (
+    SELECT season, game_id, unnest([1, 2, 3]) AS kind,
+        unnest([if(receiver_player_id NOTNULL, passer_player_id, NULL), receiver_player_id, rusher_player_id]) player_id
+    FROM current_plays
+)
+WHERE player_id IS NOT NULL GROUP BY ALL
+"""
+    assert_same_rows(result.rows.select(result.rows.columns[:6]), run_sql(expand(chances), datasets[dataset]))
+    scored = result.rows.join(game_points(play_credits(feed)), ["game_id", "player_id"])
+    assert scored.where("throws + targets + carries = involvements AND actual_points <> points").isEmpty()
+    rows = result.rows.where("season = 2025").toArrow().to_pandas()
+    error, baseline = np.linalg.norm(rows[["expected_points", "baseline_points"]].T - rows.actual_points, axis=1)
+    assert error <= 0.92 * baseline
+    assert result.evaluation.error / result.evaluation.baseline_error == pytest.approx(error / baseline)
+
+
 def test_surplus_over_expectation_is_measured_against_chance(spark):
     rows = table(spark, "who string, caught boolean, probability double", [("a", True, 0.5)] * 4 + [("b", False, 0.2)])
     surplus = plays.over_expected(rows, "who", "caught")
@@ -128,6 +158,27 @@ def test_name_matching_tells_a_crowd_of_namesakes_apart(spark, tmp_path):
     assert queries.learned_name_matching(spark, folder).where("predicted_id = known_id").count() == len(people)
 
 
+def test_confidence_falls_with_every_namesake_and_no_near_name_is_cut_off(spark, datasets, tmp_path):
+    def person(gsis_id, name, team="AAA", born=2000):
+        traits = {"position": "WR", "latest_team": team, "birth_date": date(born, 5, 5)}
+        return {"src_order": -1, "gsis_id": gsis_id, "display_name": name} | traits
+
+    crowds = {"Abe Quill": 2, "Bo Marrow": 8, "Cy Tindle": 9, "Dax Usher": 50}
+    people = [person(f"{name} {n:02}", name) for name, size in crowds.items() for n in range(size)]
+    people += [person("long", "Christopher Vale"), person("john", "John Hart"), person("jon", "Jon Hart", "BBB", 1985)]
+    entries = [
+        {"sleeper_id": name, "first_name": name, "position": "WR", "team": "AAA", "age": 26.0}
+        for name in (*crowds, "Christo Vale", "Jon Hart")
+    ]
+    feeds = Feeds(spark, datasets["small"])
+    directory = feeds.directory().unionByName(spark.createDataFrame(feed_table("player_directory", entries)))
+    registry = feeds.registry().unionByName(spark.createDataFrame(feed_table("player_master", people)))
+    links = {row[0]: row for row in name_matching.link_entries(directory, registry, f"{tmp_path}/model").rows.collect()}
+    assert [links[name].confidence for name in crowds] == pytest.approx([1 / size for size in crowds.values()], rel=0.1)
+    expected = {"Dax Usher": "Dax Usher 00", "Christo Vale": "long", "Jon Hart": "john"}
+    assert {name: links[name].predicted_id for name in expected} == expected
+
+
 @pytest.mark.parametrize("dataset", ["small", "awkward"])
 def test_comparables_are_the_true_nearest_seasons(spark, datasets, dataset):
     statement = """
@@ -160,6 +211,36 @@ def test_archetypes_are_tight_and_settled(spark, datasets, dataset):
     assert squared[rows.index, rows.archetype].sum() <= ((points - points.mean()) ** 2).to_numpy().sum() / 5
 
 
+def test_players_with_little_usage_still_form_six_archetypes(spark, tmp_path):
+    usages = [(targets, carries, air) for targets in range(4) for carries in range(3) for air in range(10)]
+    lines = [
+        {"player_id": str(usage), "season": 2025, "week": week, "position": "WR", "loaded_at": at(0)}
+        | dict(zip(("targets", "carries", "receiving_air_yards"), usage if week == 1 else ()))
+        for usage in usages
+        for week in range(1, 18)
+    ]
+    assigned = queries.usage_archetypes(spark, write_feeds(tmp_path, weekly_stats=lines))
+    assert assigned.select("archetype").distinct().count() == 6
+
+
+def test_the_learned_age_curve_values_later_careers_better_than_the_configured_one(spark, datasets):
+    """Fitted up to 2021, and judged by the discounted points that the regulars of 2022 score until 2025."""
+    feeds = Feeds(spark, datasets["large"])
+    seasons = regular_seasons(feeds.weekly_stats())
+    curve = age_curve.fit_age_curve(seasons.where("season <= 2021"), feeds.registry())
+    later = seasons.where("season >= 2022").groupBy("player_id", "position")
+    worth = later.agg(F.expr("sum(points_per_week * pow(0.85, season - 2022)) AS worth"))
+    regulars = with_age(seasons.where("season = 2022 AND weeks >= 3"), feeds.registry())
+    rows = regulars.join(worth, ["player_id", "position"]).join(curve, ["position", "age"]).toArrow().to_pandas()
+
+    def error(multiplier):
+        guess = rows.points_per_week * rows[multiplier]
+        sums = [(guess * values).groupby(rows.position).transform("sum") for values in (rows.worth, guess)]
+        return np.sqrt(np.mean((guess * sums[0] / sums[1] - rows.worth) ** 2))
+
+    assert len(rows) > 200 and error("multiplier") < error("configured_multiplier")
+
+
 def test_age_curve_recovers_a_planted_decline(spark):
     """Backs keep 4 points in 100 less with every year of age. Half of all quarterbacks leave, at any age."""
     seasons, registry = [], []
@@ -220,3 +301,20 @@ def test_talent_is_not_mistaken_for_blocking(spark):
     truth = {f"{position}{n}": rate for position, rate in (("WR", 0), ("TE", 0.3)) for n in range(80)}
     adjusted = adjust_planted_seasons(spark, truth, talent=lambda player: (0.7, 1.3)[int(player[2:]) % 2])
     assert all(row.block_rate == pytest.approx(truth[row.gsis_id], abs=0.05) for row in adjusted)
+
+
+def test_adjusted_routes_are_nearer_to_the_charts_of_an_unseen_season(spark, datasets):
+    feeds = Feeds(spark, datasets["large"])
+    weeks = load_player_weeks(feeds).checkpoint()
+    seasons, tracking = player_seasons(weeks), tracking_seasons(feeds.tracking("receiving"))
+    charts = feeds.charted_routes(2025).selectExpr("player_id AS gsis_id", "week", "route_snaps").distinct()
+    unseen = weeks.join(charts, ["gsis_id", "week"]).where("season = 2025 AND position <> 'WR' AND route_snaps > 0")
+
+    def errors(charted):
+        key = ["gsis_id", "position", "season"]
+        rated = unseen.join(blocking.adjust_for_blocking(seasons, tracking, charted).select(*key, "block_rate"), key)
+        misses = (f"median(abs(routes * (1 - {rate}) - route_snaps))" for rate in ("block_rate", "0D"))
+        return rated.selectExpr(*misses).first()
+
+    (from_charts, unadjusted), (from_targets, _) = errors(feeds.charted_routes().where("season < 2025")), errors(None)
+    assert from_charts < from_targets < unadjusted
