@@ -44,9 +44,9 @@ _SKETCH_FEATURES = 8
 _RICH_TEXT_FEATURES = 4000
 _MIN_TEXTS = 4
 _MIN_LIKELIHOOD_RATIO = 10
-_DROPOUT = 0.4
-_DROPOUT_COPIES = 4
-_L1_PENALTY = 20
+_DROPOUT = 0.5
+_DROPOUT_COPIES = 8
+_L1_PENALTY = 5 * _DROPOUT_COPIES
 _L2_PENALTY = 0.01
 _SWEEPS = 30
 
@@ -184,7 +184,8 @@ def _fit_model(features: pa.Array, earlier: np.ndarray, labels: np.ndarray, used
     texts_with = np.split(rows[np.argsort(columns, kind="stable")], np.bincount(columns, None, len(chosen)).cumsum())
     covariates, labels = np.tile(covariates, (_DROPOUT_COPIES, 1)), np.tile(labels, _DROPOUT_COPIES)
     weights, slopes = _descend(texts_with, _L1_PENALTY / strengths**2, covariates, labels)
-    return LinearModel(chosen[weights > 0], weights[weights > 0], slopes)
+    # Whole texts show more features than these did. Making up for only half of that keeps a lone word decisive.
+    return LinearModel(chosen[weights > 0], weights[weights > 0] * (1 - _DROPOUT / 2), slopes)
 
 
 def _descend(
