@@ -44,4 +44,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for results that several branches or passes read."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """Forget a size estimate that exceeds the one for an unknown size.
+
+    A checkpoint inherits the estimate of its plan, and Spark estimates a join as the product of its sides. Over
+    the passes of a loop that number reaches millions of digits, and planning takes longer than the work.
+    """
+    spark, execution = stored.sparkSession, stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < 2**63:
+        return stored
+    same_rows = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(same_rows, spark)

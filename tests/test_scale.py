@@ -6,16 +6,20 @@ The hot groups here are large enough that pairing their rows would take billions
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from hashmark import Feeds
+from hashmark import Feeds, refresh_auction_values, refresh_curated
+from hashmark.operators import joins
 from hashmark.operators.edit_distance import near_matches
-from hashmark.operators.joins import attach, fits_broadcast
+from hashmark.operators.joins import attach, broadcast_summary, fits_broadcast
 from hashmark.operators.neighbors import nearest_neighbors
 from hashmark.operators.ranking import top_rows
 from hashmark.plans.routes.inputs import load_yprr
 from hashmark.plans.valuation.inputs import load_scored
 from hashmark.plans.weekly.points import teammate_correlations
+from hashmark.query_index import all_queries
+from hashmark.scratch import materialize
 from hashmark.session import session_settings
 from hashmark.sources.landing import land_feeds
 from hashmark.sources.schemas import PLAYS
@@ -33,6 +37,63 @@ def plan(spark, capsys):
         yield explain
 
 
+@pytest.fixture
+def stored_plans(spark, plan, monkeypatch):
+    """The plans of all intermediate results that are stored during a test."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan(rows)) or checkpoint(rows))
+    return plans
+
+
+def test_weekly_ranks_scan_their_feed_twice(spark, datasets, namespace, plan, stored_plans):
+    tables = refresh_curated(Feeds(spark, datasets["tiny"]), namespace, tables=["player_stats"], dry_run=True)
+    assert "".join([plan(tables["player_stats"]), *stored_plans]).count("weekly_stats.parquet") == 2
+
+
+def test_an_auction_stores_two_results_and_sorts_once(spark, datasets, namespace, plan, stored_plans, monkeypatch):
+    written, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: written.append(plan(args[0]._df)) or parquet(*args))
+    refresh_auction_values(Feeds(spark, datasets["tiny"]), namespace)
+    assert len(stored_plans) == 2 and len(written) == 1
+    assert "".join(stored_plans + written).count("Exchange rangepartitioning") == 1
+    ranks = [row.rank for row in namespace.read("player_auction_values").collect()]
+    assert ranks == sorted(ranks)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "shrunk_yprr",
+        "blocking_adjusted_routes",
+        "next_season_points_model",
+        "opponent_adjusted_passing",
+        "earned_auction_values",
+        "fit_age_curve",
+    ],
+)
+def test_no_join_shuffles_on_season_and_position_alone(spark, datasets, plan, stored_plans, name):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = "".join([plan(all_queries()[name](spark, datasets["tiny"])), *stored_plans])
+    for keys in re.findall(r"(?:SortMergeJoin|ShuffledHashJoin) \[(.*?)\], \[", text):
+        assert set(re.findall(r"\b[a-z_]\w*\b(?!\()", keys)) - {"season", "position"}, keys
+
+
+def test_a_summary_that_turns_out_large_is_measured_and_stays_whole(spark, plan, monkeypatch):
+    monkeypatch.setattr(joins, "SUMMARY_ROWS", 5)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(100).join(broadcast_summary(spark.range(50)), "id")
+        assert "Broadcast" not in plan(joined) and joined.count() == 50
+
+
+def test_size_estimates_do_not_compound_over_passes(spark, capsys):
+    rows = spark.range(1000)
+    for _ in range(8):
+        rows = materialize(rows.join(rows, "id"))
+    rows.explain("cost")
+    assert "sizeInBytes=8.0 EiB" in capsys.readouterr().out and rows.count() == 1000
+
+
 def test_route_efficiency_reads_five_play_columns_and_stays_in_the_jvm(spark, datasets, plan):
     text = plan(load_yprr(Feeds(spark, datasets["small"]), [2024, 2025]))
     scan = next(line for line in text.splitlines() if "plays.parquet" in line)
@@ -51,6 +112,7 @@ def test_a_broadcast_is_decided_by_bytes_and_not_by_rows(spark):
     assert fits_broadcast(spark.range(100_000))
     assert not fits_broadcast(spark.range(10_000_000))
     assert not fits_broadcast(spark.range(100).selectExpr("repeat(string(id), 500000) AS text"))
+    assert not fits_broadcast(spark.range(100).selectExpr("array(struct(binary(repeat(string(id), 500000)))) AS list"))
 
 
 def test_landed_seasons_are_pruned_by_folder(spark, datasets, tmp_path, plan):
