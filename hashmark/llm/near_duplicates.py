@@ -157,14 +157,24 @@ def _home_cells(prefixes: DataFrame, block_hashes: int) -> DataFrame:
 
 
 def _visit_cells(homes: DataFrame, block_hashes: int) -> DataFrame:
-    """Each block once for every part of its guests: the nodes outside the largest group of a list that it is in."""
+    """Each block once for every part of its guests: the nodes outside the largest group of a list that it is in.
+
+    A node meets the same blocks in most of its lists. So a list names a hub's blocks as one range, and the ranges
+    are merged per node before they are spelled out.
+    """
     postings = homes.select("node", "weight", "block", "group", F.explode("lists").alias("list"))
-    tallies = postings.groupBy("list", "block", "group").count()
+    tallies = postings.groupBy("list", "group").count()
     largest = tallies.groupBy("list").agg(F.expr("max(struct(count, group)).group AS largest"))
     strays = materialize(attach(postings, largest, ["list"], "inner").where("group <> largest"))
-    hosts = postings.selectExpr("list", "block AS host").distinct()
-    visits = attach(strays, hosts, ["list"], "inner").where("host <> block")
-    visits = materialize(visits.selectExpr("node", "weight", "group", "host AS block").distinct())
+    hosts = postings.groupBy("list", "block.hub").agg(F.min("block.part").alias("low"), F.max("block.part").alias("high"))
+    visits = materialize(
+        attach(strays, hosts, ["list"], "inner")
+        .where("hub <> block.hub OR low < high")
+        .groupBy("node", "weight", "group", F.col("block").alias("home"), "hub")
+        .agg(F.explode(F.sequence(F.min("low"), F.max("high"))).alias("part"))
+        .selectExpr("node", "weight", "group", "home", "struct(hub, part) AS block")
+        .where("block <> home")
+    )
     guests, parts = _split_by_weight(visits, "block", block_hashes)
 
     def seats(rows: DataFrame, part: Column, guest: bool) -> DataFrame:
