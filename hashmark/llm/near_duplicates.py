@@ -4,7 +4,7 @@
 2. Every node is posted under each coordinate and value of its signature. One that is alone in too many of its
    lists can't reach the match threshold with anything, which settles most of a corpus.
 3. Each other node keeps the prefix of its shortest lists, in one of which any partner must meet it. It moves
-   to the block of the most central node in those lists, and each block is joined by :class:`BlockJoin`.
+   to the block of a central node that those lists lead to, and each block is joined by :class:`BlockJoin`.
 4. A list's largest group needs no further comparison. The list's other nodes visit the other blocks in it.
 5. The groups are the connected components of all confirmed links.
 
@@ -131,29 +131,32 @@ def _prefixes(members: DataFrame, matches: int) -> DataFrame:
     """Each node's shared ``lists`` without the ``matches - 1`` longest, and their total length as ``centrality``."""
     postings = members.select("node", "weight", F.explode("signature").alias("list"))
     lengths = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
+    total_length = "aggregate(prefix.length, 0L, (total, length) -> total + length)"
     return (
         attach(postings, lengths, ["list"], "inner")
         .groupBy("node", "weight")
         .agg(F.sort_array(F.collect_list(F.struct("length", "list"))).alias("shared"))
         .where(F.size("shared") >= matches)
         .selectExpr("node", "weight", f"slice(shared, 1, size(shared) - {matches - 1}) AS prefix")
-        .selectExpr("node", "weight", "prefix.list AS lists", "reduce(prefix.length, 0L, (a, b) -> a + b) AS centrality")
+        .selectExpr("node", "weight", "prefix.list AS lists", f"{total_length} AS centrality")
     )
 
 
 def _home_cells(prefixes: DataFrame, block_hashes: int) -> DataFrame:
-    """Seat each node in a block of its hub. The hub is a guest in all of them, which ties a large group together."""
+    """Seat each node in a block of its ``hub``.
+
+    A node's ``head`` is the most central node in its lists, and its hub is that node's head, which gathers the
+    fringe of a large group as well. Both are guests in the node's block, so that a group's blocks are tied together.
+    """
     postings = prefixes.select("node", "weight", "centrality", F.explode("lists").alias("list"))
     heads = postings.groupBy("list").agg(F.max(F.struct("centrality", "node")).alias("head"))
-    nodes = attach(postings, heads, ["list"], "inner").groupBy("node", "weight").agg(F.expr("max(head).node AS hub"))
-    nodes, parts = _split_by_weight(materialize(nodes), "hub", block_hashes)
-
-    def seats(rows: DataFrame, node: str, guest: bool) -> DataFrame:
-        return rows.select(F.col(node).alias("node"), F.struct("hub", "part").alias("block"), F.lit(guest).alias("guest"))
-
-    hubs = parts.select("hub", each_below(F.col("parts")).alias("part"))
-    cells = seats(nodes, "node", False).union(seats(hubs, "hub", True))
-    return cells.withColumns({"part": F.lit(0), "group": F.col("node")})
+    nodes = attach(postings, heads, ["list"], "inner").groupBy("node", "weight")
+    nodes = materialize(nodes.agg(F.expr("max(head).node AS head")))
+    nodes = materialize(attach(nodes, nodes.selectExpr("node AS head", "head AS hub"), ["head"], "inner"))
+    nodes, _ = _split_by_weight(nodes, "hub", block_hashes)
+    seated = "stack(3, node, false, head, true, hub, true) AS (node, guest)"
+    seats = nodes.selectExpr("struct(hub, part) AS block", seated).distinct()
+    return seats.withColumns({"part": F.lit(0), "group": F.col("node")})
 
 
 def _visit_cells(homes: DataFrame, block_hashes: int) -> DataFrame:
@@ -166,7 +169,8 @@ def _visit_cells(homes: DataFrame, block_hashes: int) -> DataFrame:
     tallies = postings.groupBy("list", "group").count()
     largest = tallies.groupBy("list").agg(F.expr("max(struct(count, group)).group AS largest"))
     strays = materialize(attach(postings, largest, ["list"], "inner").where("group <> largest"))
-    hosts = postings.groupBy("list", "block.hub").agg(F.min("block.part").alias("low"), F.max("block.part").alias("high"))
+    ends = F.min("block.part").alias("low"), F.max("block.part").alias("high")
+    hosts = postings.groupBy("list", "block.hub").agg(*ends)
     visits = materialize(
         attach(strays, hosts, ["list"], "inner")
         .where("hub <> block.hub OR low < high")
@@ -194,12 +198,13 @@ def _join_cells(seats: DataFrame, members: DataFrame, minhash: MinHash, among_re
     """Compare each cell's guests with its residents, and add the group that every node has ``merged`` into."""
 
     def join(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by([("guest", "descending"), ("node", "ascending")])
+        cell = cell.sort_by([("guest", "descending"), ("is_hub", "descending"), ("node", "ascending")])
         guests, known = pc.sum(cell["guest"]).as_py(), cell["group"].to_numpy()
         _, firsts, numbers = np.unique(known, return_index=True, return_inverse=True)
         lists = BlockJoin(minhash, cell["signature"].combine_chunks(), cell["shingles"].combine_chunks())
         merged = lists.merge_groups(firsts[numbers], len(cell) if among_residents else guests, guests)
         return cell.select(["node", "block", "guest", "group"]).append_column("merged", pa.array(known[merged]))
 
-    cells = attach(seats, members.drop("weight"), ["node"], "inner").groupBy("block", "part")
-    return cells.applyInArrow(join, "node long, block struct<hub long, part long>, guest boolean, group long, merged long")
+    cells = attach(seats, members.drop("weight"), ["node"], "inner").withColumn("is_hub", F.expr("node = block.hub"))
+    schema = "node long, block struct<hub long, part long>, guest boolean, group long, merged long"
+    return cells.groupBy("block", "part").applyInArrow(join, schema)
