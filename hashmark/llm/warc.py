@@ -12,6 +12,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -83,7 +84,7 @@ def build_derivatives(records: DataFrame, record: str = "record") -> DataFrame:
     """
     derived, fields = unused_name(), ", ".join(f"{name} string" for name in Derivative._fields)
     rows = records.withColumn(derived, map_texts(_derive_all, record, f"array<struct<{fields}>>")).drop(record)
-    return with_fields(rows, F.explode(derived), Derivative._fields)
+    return with_fields(rows, F.explode(derived), Derivative._fields).drop(derived)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -115,8 +116,8 @@ def record_id(name: str) -> str:
 
 def format_header(fields: Mapping[str, str | int | None]) -> str:
     """A record's header up to its block. Null fields are left out, and no value can start a line of its own."""
-    lines = (f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in fields.items() if value is not None)
-    return "\r\n".join(["WARC/1.1", *lines, "", ""])
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    return "\r\n".join(["WARC/1.1", *(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines), "", ""])
 
 
 def derive(data: bytes | None) -> list[Derivative]:
@@ -130,7 +131,8 @@ def derive(data: bytes | None) -> list[Derivative]:
 
     block = record.body[:length]
     is_http = block.startswith(b"HTTP/")
-    response = Message.parse(block) if is_http else Message("", [("Content-Type", named.get("content-type", ""))], block)
+    bare = Message("", [("Content-Type", named.get("content-type", ""))], block)
+    response = Message.parse(block) if is_http else bare
     computed = {"warc-block-digest": digest(block), "warc-payload-digest": digest(response.body)}
     problem = "cut short" if len(block) < length else None
     for (name, own), content in zip(computed.items(), (block, response.body)):
@@ -141,19 +143,7 @@ def derive(data: bytes | None) -> list[Derivative]:
     except (ValueError, zlib.error) as error:
         page, problem = None, problem or f"undecodable payload: {error}"
 
-    def derivative(kind: str, content_type: str, content: str) -> Derivative:
-        source, encoded = named["warc-record-id"], content.encode("utf-8", "replace")
-        fields = {
-            "WARC-Type": kind,
-            "WARC-Record-ID": record_id(f"{kind} of {source}"),
-            "WARC-Refers-To": source,
-            "WARC-Target-URI": named.get("warc-target-uri"),
-            "WARC-Source-Payload-Digest": named.get("warc-payload-digest", computed["warc-payload-digest"]),
-            "WARC-Block-Digest": digest(encoded),
-        }
-        rest = {"WARC-Date": named.get("warc-date"), "Content-Type": content_type, "Content-Length": len(encoded)}
-        return Derivative(*fields.values(), format_header(fields | rest), encoded.decode(), problem)
-
+    derivative = partial(_derivative, computed | named, problem)
     conversions = [derivative("conversion", "text/plain; charset=utf-8", page.text)] if page else []
     status = _STATUS.match(response.first_line)
     metadata = {
@@ -172,6 +162,20 @@ def derive(data: bytes | None) -> list[Derivative]:
     return [derivative("metadata", "application/json", json.dumps(metadata)), *conversions]
 
 
+def _derivative(source: Mapping[str, str], problem: str | None, kind: str, media_type: str, content: str) -> Derivative:
+    encoded = content.encode("utf-8", "replace")
+    fields = {
+        "WARC-Type": kind,
+        "WARC-Record-ID": record_id(f"{kind} of {source['warc-record-id']}"),
+        "WARC-Refers-To": source["warc-record-id"],
+        "WARC-Target-URI": source.get("warc-target-uri"),
+        "WARC-Source-Payload-Digest": source["warc-payload-digest"],
+        "WARC-Block-Digest": digest(encoded),
+    }
+    rest = {"WARC-Date": source.get("warc-date"), "Content-Type": media_type, "Content-Length": len(encoded)}
+    return Derivative(*fields.values(), format_header(fields | rest), encoded.decode(), problem)
+
+
 def _derive_all(records: pa.Array) -> pa.Array:
     derived = [derive(data) for data in records.cast(pa.large_binary()).to_pylist()]
     kind = pa.struct(dict.fromkeys(Derivative._fields, pa.string()))

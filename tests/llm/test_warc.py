@@ -100,6 +100,7 @@ def test_odd_and_repeated_records_beside_clashing_columns(spark):
     raw = [response(b""), response(b""), None, response(f"<p>{long}".encode(), name="2")]
     records = spark.createDataFrame([(*row, 7) for row in enumerate(raw)], "number int, record binary, content int")
     derived = build_derivatives(records)
+    assert sorted(derived.columns) == sorted(["number", *warc.Derivative._fields])
     rows = derived.where("NOT record_type <=> 'metadata'").orderBy("number").collect()
     assert [(row.number, row.content) for row in rows] == [(0, ""), (1, ""), (2, None), (3, long)]
     assert rows[0].header == rows[1].header and "Exchange" not in executed_plan(derived)
