@@ -15,6 +15,8 @@ from hashmark.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 CHUNK_BYTES = 2**19
+# The golden ratio's share of 2**64: an odd number with evenly mixed bits, for combining hashes in order.
+HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 
 WHITESPACE = b" \t\n\v\f\r"
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())

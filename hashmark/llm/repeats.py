@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.arrays import (
+    HASH_MULTIPLIER,
     binary_array,
     chunks,
     eight_bytes,
@@ -35,7 +36,7 @@ from hashmark.llm.arrays import (
     struct_array,
 )
 from hashmark.llm.frames import unused_name
-from hashmark.llm.run_length_index import RunLengthIndex, bytes_to_end
+from hashmark.llm.run_length_index import RunLengthIndex
 from hashmark.operators.joins import attach, broadcast_if_small, fits_broadcast
 from hashmark.scratch import materialize
 from hashmark.session import ship_with_tasks
@@ -97,7 +98,7 @@ def _repeated_windows(texts: DataFrame, length: int, slack: int, runs_per_anchor
     pieces = materialize(_cut(texts, crowded, length).withColumn("digest", F.unhex(F.sha2("body", 256))))
     distinct = pieces.groupBy(F.col("digest").alias("key"), "body").agg(F.expr("count(*) > 1 OR any(copied) AS copied"))
     inner = _repeated_windows(materialize(distinct), length, slack // _SLACK_DIVISOR, runs_per_anchor)
-    placed = attach(pieces.select("key", "offset", "digest"), inner.withColumnRenamed("key", "digest"), ["digest"], "inner")
+    placed = attach(pieces, inner.withColumnRenamed("key", "digest"), ["digest"], "inner")
     return found.union(placed.selectExpr("key", "offset + start", "offset + end"))
 
 
@@ -126,8 +127,10 @@ def _cut(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     wanted = materialize(runs.groupBy("key").agg(_sorted_set("start", "end", "bucket").alias("runs")))
     if fits_broadcast(wanted.select("key")):
         texts = texts.join(F.broadcast(wanted.select("key")), "key", "left_semi")
-    pieces = map_texts(partial(_pieces, length=length), "body", "array<struct<offset int, bucket int, body binary>>", "runs")
-    return attach(texts, wanted, ["key"], "inner").withColumn("pieces", pieces).select("key", "copied", F.inline("pieces"))
+    piece_type = "struct<offset int, bucket int, body binary>"
+    pieces = map_texts(partial(_pieces, length=length), "body", f"array<{piece_type}>", "runs")
+    cut = attach(texts, wanted, ["key"], "inner").withColumn("pieces", pieces)
+    return cut.select("key", "copied", F.inline("pieces"))
 
 
 def _covered_spans(windows: DataFrame, length: int) -> DataFrame:
@@ -152,7 +155,7 @@ def _anchor_runs(texts: pa.Array, length: int, slack: int) -> pa.Array:
     anchor_bytes = length - slack
     loaded = min(8, anchor_bytes)
     grams = eight_bytes(data)[: max(0, len(data) - loaded + 1)] & (2 ** (8 * loaded) - 1)
-    grams = mix(_widen(grams, loaded, anchor_bytes, lambda left, right: (left ^ left >> 29) * 0x9E3779B97F4A7C15 + right))
+    grams = mix(_widen(grams, loaded, anchor_bytes, _joined_hash))
     anchors = _widen(grams, 1, slack + 1, np.minimum)
 
     limits = np.maximum(offsets[1:] - length + 1, offsets[:-1])
@@ -178,6 +181,10 @@ def _anchor_runs(texts: pa.Array, length: int, slack: int) -> pa.Array:
     )
 
 
+def _joined_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left ^ left >> 29) * HASH_MULTIPLIER + right
+
+
 def _widen(values: np.ndarray, width: int, wanted: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
     """Turn a value for each ``width`` consecutive positions into one for each ``wanted``, by doubling."""
     while width < wanted:
@@ -219,12 +226,12 @@ def _search_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
 
 
 def _search_pieces(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The ranges of positions whose matching statistic reaches ``length``. Equal pieces are indexed once."""
+    """The ranges of positions whose matching statistic reaches ``length``. Of equal pieces, two are indexed."""
     bodies = pieces["body"].dictionary_encode()
-    numbers, (data, offsets) = bodies.indices.to_numpy(), flat_bytes(bodies.dictionary)
+    distinct, numbers = bodies.dictionary, bodies.indices.to_numpy()
     copied = np.bincount(numbers, 1 + pieces["copied"].to_numpy(zero_copy_only=False)) > 1
-    statistics = RunLengthIndex(data, offsets).matching_statistics()
-    long = np.where(np.repeat(copied, np.diff(offsets)), bytes_to_end(offsets), statistics) >= length
+    data, offsets = flat_bytes(pa.concat_arrays([distinct, distinct.filter(copied)]))
+    long = RunLengthIndex(data, offsets).matching_statistics() >= length
 
     joined = np.concatenate([[False], long[:-1] & long[1:], [False]])
     joined[offsets] = False

@@ -43,7 +43,8 @@ class RunLengthIndex:
         shared = self._common_lengths(bottoms[:-1], tops[1:])
         ends = np.maximum(self._stream(tops, np.append(0, shared)), self._stream(bottoms, np.append(shared, 0)))
         lengths = (ends - np.arange(size, dtype=np.int32))[self.symbols >= _FIRST_BYTE]
-        return np.minimum(lengths, bytes_to_end(self.offsets))
+        text_ends = np.repeat(self.offsets[1:].astype(np.int32), np.diff(self.offsets))
+        return np.minimum(lengths, text_ends - np.arange(len(lengths), dtype=np.int32))
 
     def _stream(self, samples: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Carry the end of each sampled match leftward, up to the next sample."""
@@ -66,11 +67,6 @@ class RunLengthIndex:
         return lengths
 
 
-def bytes_to_end(offsets: np.ndarray) -> np.ndarray:
-    """For each byte, how many its text has left, itself included."""
-    return np.repeat(offsets[1:].astype(np.int32), np.diff(offsets)) - np.arange(offsets[-1], dtype=np.int32)
-
-
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Sort the suffixes of symbols that end in a unique 0, by doubling the depth for those that still tie."""
     size, depth = len(symbols), 63 // _SYMBOL_BITS
