@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.llm.arrays import (
@@ -36,6 +36,7 @@ from hashmark.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_FEATURES = 20_000_000
 FOLDS = 4
 FEATURES_PER_MODEL = 2048
 
@@ -88,10 +89,13 @@ def train_chain(
     key: str = "doc_id",
     text: str = "text",
     max_rows: int = MAX_TRAINING_ROWS,
+    max_features: int = MAX_TRAINING_FEATURES,
     folds: int = FOLDS,
 ) -> ClassifierChain:
     """Fit a chain on the whole texts of a sample of at most ``max_rows`` labelled documents.
 
+    If these are so long that they have more than ``max_features`` in all, the sample is smaller.
+
     ``labels`` has the ``key`` and a 0/1 column for each of the ``categories``. A null label leaves the document
     out of that category only, and of repeated labels the highest counts. Rows without an id or without words are
     left out. Copies and most near copies count once, so that they neither outvote other texts nor sit in two
@@ -101,14 +105,17 @@ def train_chain(
     labelled = labels.groupBy(F.col(key).alias("id")).agg(marks.alias("labels"))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     chosen = bounded_sample(materialize(labelled.join(texts.select("id").distinct(), "id", "left_semi")), max_rows)
-    sample = (
+    sample = materialize(
         texts.join(F.broadcast(chosen), "id")
         .select("labels", map_texts(text_features, "text", "array<int>").alias("features"))
         .where("size(features) > 0")
         .groupBy("labels", F.xxhash64(F.slice("features", 1, _SKETCH_FEATURES)).alias("sketch"))
         .agg(F.min("features").alias("features"))
-        .toArrow()
     )
+    so_far = F.sum("size").over(Window.orderBy("sketch")).alias("so_far")
+    sizes = sample.selectExpr("sketch", "size(features) AS size").select("sketch", so_far)
+    last_fitting = sizes.where(F.col("so_far") <= max_features).agg(F.max("sketch")).first()[0]
+    sample = sample.where(F.col("sketch") <= last_fitting).orderBy("sketch", "labels").toArrow()
     answers = pc.list_flatten(sample["labels"]).to_numpy().reshape(-1, len(categories))
     fold_of = sample["sketch"].to_numpy() % folds
     return ClassifierChain(tuple(categories), fit_links(sample["features"].combine_chunks(), answers, fold_of))
