@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.arrays import (
+    HASH_MULTIPLIER,
     NON_ALPHANUMERIC,
     binary_array,
     distinct_lists,
@@ -193,5 +194,5 @@ def _word_array(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _hash_before(symbols: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
     hashes = np.zeros(len(ends), np.uint64)
     for back in range(1, count + 1):
-        hashes = hashes * 0x9E3779B97F4A7C15 + symbols[ends - back]
+        hashes = hashes * HASH_MULTIPLIER + symbols[ends - back]
     return mix(hashes)

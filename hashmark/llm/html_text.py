@@ -15,7 +15,7 @@ _BLOCKS = (
 )
 _REST_OF_TAG = r"""(?:[^<>"']++|"[^<"]*+"|'[^<']*+'|["'])*+>"""
 
-_HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)(?![\w-]).*?(?:</\1\s*>|\Z))", re.DOTALL | re.IGNORECASE)
+_HIDDEN = re.compile(r"(?is)<(?:!--.*?(?:-->|\Z)|(script|style|template)(?![\w-]).*?(?:</\1\s*>|\Z))")
 _TITLE = re.compile(r"<title(?![\w-])[^<>]*>([^<]*)", re.IGNORECASE)
 _LINK = re.compile(r"""<a\s(?:[^<>]*?\s)?href\s*=\s*(?:"([^<"]*)"|'([^<']*)'|([^\s<>]+))""", re.IGNORECASE)
 _BLOCK_TAG = re.compile(rf"</?(?:{_BLOCKS})(?![\w-]){_REST_OF_TAG}", re.IGNORECASE)

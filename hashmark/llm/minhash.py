@@ -8,7 +8,17 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 
-from hashmark.llm.arrays import WHITESPACE, expand, flat_bytes, hash_ranges, list_array, mix, split_words, struct_array
+from hashmark.llm.arrays import (
+    HASH_MULTIPLIER,
+    WHITESPACE,
+    expand,
+    flat_bytes,
+    hash_ranges,
+    list_array,
+    mix,
+    split_words,
+    struct_array,
+)
 from hashmark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,8 +38,11 @@ class MinHash:
     coordinates that can be asked for while a pair right at the threshold falls short with at most ``miss_chance``.
     """
 
-    def __init__(self, threshold: float = 0.8, shingle_words: int = 5, coordinates: int = 128, miss_chance: float = 1e-9):
-        self.threshold, self.shingle_words, self.coordinates = Fraction(str(threshold)), shingle_words, coordinates
+    def __init__(
+        self, threshold: float = 0.8, shingle_words: int = 5, coordinates: int = 128, miss_chance: float = 1e-9
+    ):
+        self.threshold = Fraction(threshold).limit_denominator()
+        self.shingle_words, self.coordinates = shingle_words, coordinates
         chances = (
             math.comb(coordinates, agreeing) * threshold**agreeing * (1 - threshold) ** (coordinates - agreeing)
             for agreeing in range(coordinates)
@@ -54,7 +67,7 @@ class MinHash:
         padded = np.insert(hash_ranges(words.data, words.starts, words.ends), np.repeat(words.offsets[1:], gap), 0)
         shingles = np.zeros(len(padded) - gap, np.uint64)
         for place in range(self.shingle_words):
-            shingles = shingles * 0x9E3779B97F4A7C15 + padded[place : place + len(shingles)]
+            shingles = shingles * HASH_MULTIPLIER + padded[place : place + len(shingles)]
         shingles, sets = mix(shingles), []
         for number, (first, end) in enumerate(pairwise(words.offsets.tolist())):
             start = first + number * gap
@@ -131,5 +144,5 @@ class BlockJoin:
         self._marked[own] = True
         shared = np.bincount(owners[self._marked[self.shingles[places]]], minlength=len(partners))
         self._marked[own] = False
-        threshold = self.minhash.threshold.limit_denominator()
-        return shared * threshold.denominator >= (len(own) + self.sizes[partners] - shared) * threshold.numerator
+        union, threshold = len(own) + self.sizes[partners] - shared, self.minhash.threshold
+        return shared * threshold.denominator >= union * threshold.numerator

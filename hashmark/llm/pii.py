@@ -10,6 +10,7 @@ import random
 import re
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,6 +46,19 @@ _CUED_WORDS = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+
 _SPANS_TYPE = "array<struct<kind string, start int, end int>>"
 
 
+class Passage(NamedTuple):
+    """A value between its neighboring words. Its ``kind`` is empty if it is no personal data."""
+
+    kind: str
+    before: str
+    value: str
+    after: str
+
+    def example(self) -> Example:
+        span = Span(self.kind, len(self.before), len(self.before + self.value))
+        return Example(self.before + self.value + self.after, [span] if self.kind else [])
+
+
 def train_from_patterns(docs: DataFrame, text: str = "text", per_kind: int = PASSAGES_PER_KIND) -> SemiMarkovCrf:
     """Fit a model on at most ``per_kind`` passages of each kind, and as many with numbers that are no personal data.
 
@@ -54,13 +68,10 @@ def train_from_patterns(docs: DataFrame, text: str = "text", per_kind: int = PAS
     passage_type = "array<struct<kind string, before string, value string, after string>>"
     found = docs.select(map_texts(_all_passages, text, passage_type).alias("passages"))
     passages = materialize(found.select(F.inline("passages")).distinct())
-    sample = [row for kind in (*KINDS, "") for row in bounded_sample(passages.where(F.col("kind") == kind), per_kind).collect()]
-    draw = random.Random(0)
-    examples = [example for row in sample for example in _examples(*row, draw)]
-    # Two values side by side, which a pattern would take for one.
-    for (kind, before, value, _), (next_kind, _, next_value, after) in zip(sample[::2], draw.sample(sample, len(sample))):
-        first, second = _example(kind, before, value, ""), _example(next_kind, f"{before}{value} ", next_value, after)
-        examples.append(Example(second.text, [*first.spans, *second.spans]))
+    samples = (bounded_sample(passages.where(F.col("kind") == kind), per_kind) for kind in (*KINDS, ""))
+    sample, draw = [Passage(*row) for rows in samples for row in rows.collect()], random.Random(0)
+    examples = [example for passage in sample for example in _variants(passage, draw)]
+    examples += map(_side_by_side, sample[::2], draw.sample(sample, len(sample)))
     return SemiMarkovCrf(KINDS).fit(examples)
 
 
@@ -78,7 +89,8 @@ def find_pii(docs: DataFrame, model: SemiMarkovCrf, text: str = "text") -> DataF
 
     def search(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-        return struct_array(**{name: pa.array(lists, kind) for name, lists in zip(names, _search(python_strings(texts), model))})
+        found = _search(python_strings(texts), model)
+        return struct_array(**{name: pa.array(lists, kind) for name, lists in zip(names, found)})
 
     return with_fields(docs, map_texts(search, text, ", ".join(f"{name} {_SPANS_TYPE}" for name in names)), names)
 
@@ -116,12 +128,12 @@ def _masked(texts: pa.Array, model: SemiMarkovCrf) -> pa.Array:
 
 
 def _all_passages(texts: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct(dict.fromkeys(("kind", "before", "value", "after"), pa.string())))
+    kind = pa.list_(pa.struct(dict.fromkeys(Passage._fields, pa.string())))
     cued = (text if any(cue in text for cue in CUES) else "" for text in python_strings(texts))
     return pa.array([list(_passages(text)) for text in cued], kind)
 
 
-def _passages(text: str) -> Iterator[tuple[str, str, str, str]]:
+def _passages(text: str) -> Iterator[Passage]:
     """Each run of words with digits or an @ whose label is clear: one valid match, or no sign of a phone number."""
     for words in _CUED_WORDS.finditer(text):
         if len(words[0]) > _LONGEST_VALUE:
@@ -137,12 +149,13 @@ def _passages(text: str) -> Iterator[tuple[str, str, str, str]]:
             after = text[words.end() : words.end() + _CONTEXT_CHARACTERS]
             # The context ends where another value might begin.
             before, after = re.split("[0-9@]", before)[-1], re.split("[0-9@]", after)[0]
-            yield kind, before + text[words.start() : start], text[start:end], text[end : words.end()] + after
+            yield Passage(kind, before + text[words.start() : start], text[start:end], text[end : words.end()] + after)
 
 
-def _examples(kind: str, before: str, value: str, after: str, draw: random.Random) -> Iterator[Example]:
+def _variants(passage: Passage, draw: random.Random) -> Iterator[Example]:
     """A passage as it is, with its value spelled otherwise, and with a look-alike that is no personal data."""
-    yield _example(kind, before, value, after)
+    yield passage.example()
+    kind, before, value, after = passage
     if not kind:
         return
     before, after = draw.choice([before, before, "", f"{before.rstrip()}: "]), draw.choice(["", "", ".", ","]) + after
@@ -150,11 +163,11 @@ def _examples(kind: str, before: str, value: str, after: str, draw: random.Rando
     if kind in _REPLACEMENTS:
         plain = draw.choice([0, max(0, value.find("@"))])
         disguised = value[:plain] + value[plain:].translate(str.maketrans(draw.choice(_REPLACEMENTS[kind])))
-        yield _example(kind, before, disguised, after)
+        yield Passage(kind, before, disguised, after).example()
     else:
         layout = draw.choice(_LAYOUTS[kind])
         if len(number) == layout.count("#") or kind == "phone" and len(number) > layout.count("#"):
-            yield _example(kind, before, _laid_out(number, layout), after)
+            yield Passage(kind, before, _laid_out(number, layout), after).example()
 
     decoys = [_laid_out(f"{draw.getrandbits(64):020}", draw.choice(_DECOYS))]
     if kind == "card":
@@ -164,13 +177,15 @@ def _examples(kind: str, before: str, value: str, after: str, draw: random.Rando
         parts = value.split(".")
         parts[draw.randrange(4)] = str(draw.randint(256, 1200))
         decoys += [".".join(parts)] * 2
-    yield _example("", before, draw.choice(decoys), after)
+    yield Passage("", before, draw.choice(decoys), after).example()
     groups = [str(draw.randrange(10 ** draw.randint(1, 4))) for _ in range(draw.choice([1, 2, 3, 5, 6]))]
-    yield _example("", before, draw.choice(_FRAMES).format(draw.choice(" ,:/").join(groups)[:11]), after)
+    yield Passage("", before, draw.choice(_FRAMES).format(draw.choice(" ,:/").join(groups)[:11]), after).example()
 
 
-def _example(kind: str, before: str, value: str, after: str) -> Example:
-    return Example(before + value + after, [Span(kind, len(before), len(before) + len(value))] if kind else [])
+def _side_by_side(first: Passage, second: Passage) -> Example:
+    """Two values with only a space between them, which a pattern might take for one."""
+    text, spans = second._replace(before=f"{first.before}{first.value} ").example()
+    return Example(text, [*first.example().spans, *spans])
 
 
 def _laid_out(number: str, layout: str) -> str:

@@ -83,26 +83,28 @@ class Tokens:
         solid = classes[edges[:-1]] != _SPACE
         self.starts, self.ends = edges[:-1][solid], edges[1:][solid]
         self.text_starts = offsets_of([len(text) + len(_MARGIN) for text in texts]) + len(_MARGIN)
+        cued = np.flatnonzero(np.isin(np.arange(256), list(cues.encode()))[codes])
+        self.cues = np.append(np.searchsorted(self.starts, cued, "right") - 1, len(self.starts))
 
+        # A token's outline is its class, or the mark itself. Its shape adds a number's length or a word's capital.
         kinds, first, sizes = classes[self.starts], codes[self.starts].astype(np.int64), self.ends - self.starts
-        self.gaps = np.append(False, self.starts[1:] > self.ends[:-1])
         self.is_word, is_number = kinds == _LETTER, kinds == _DIGIT
+        self.gaps = np.append(False, self.starts[1:] > self.ends[:-1])
+        self.breaks = np.flatnonzero(first == ord("\n"))
         self.outlines = np.where(kinds == _MARK, first + _MARK, kinds)
-        values = codes[classes == _DIGIT].astype(np.int64) - ord("0")
-        self.digits_before = offsets_of(sizes * is_number)
-        three = sliding_window_view(np.pad(values, (0, 3)), 3)[self.digits_before[:-1][is_number]] @ [100, 10, 1]
-        self.above_byte = is_number & (sizes >= 3)
-        self.above_byte[is_number] &= (sizes[is_number] > 3) | (three > 255)
         details = np.where(is_number, np.minimum(sizes, 31), (first >= ord("A")) & (first <= ord("Z")))
         self.shapes = self.outlines * 32 + details
         lowered = np.frombuffer(codes.tobytes().lower(), np.uint8)
         self.words = np.where(self.is_word, hash_ranges(lowered, self.starts, self.ends).view(np.int64), self.shapes)
+        self._read_numbers(codes[classes == _DIGIT].astype(np.int64) - ord("0"), sizes * is_number)
 
+    def _read_numbers(self, values: np.ndarray, counts: np.ndarray) -> None:
+        """From all digits and each token's count of them: which numbers exceed 255, and running Luhn sums."""
+        self.digits_before = offsets_of(counts)
+        first_three = sliding_window_view(np.pad(values, (0, 3)), 3) @ [100, 10, 1]
+        self.above_byte = (counts > 3) | ((counts == 3) & (first_three[self.digits_before[:-1]] > 255))
         doubled, odd = 2 * values - 9 * (values > 4), np.arange(len(values)) % 2
         self.luhn_sums = np.stack([offsets_of(np.where(odd == parity, doubled, values)) for parity in (0, 1)])
-        cued = np.flatnonzero(np.isin(np.arange(256), list(cues.encode()))[codes])
-        self.cues = np.append(np.searchsorted(self.starts, cued, "right") - 1, len(self.starts))
-        self.breaks = np.flatnonzero(first == ord("\n"))
 
     def candidates(self, max_tokens: int) -> Iterator[Candidates]:
         """Every span of up to ``max_tokens`` tokens with a cue and without a line break, a bounded number at a time."""
@@ -125,7 +127,13 @@ class Tokens:
                 words += self.is_word[lasts]
                 above_byte |= self.above_byte[lasts]
                 cued = cues[firsts] <= lasts
-                yield Candidates(firsts[cued], lasts[cued] + 1, self._features(firsts[cued], lasts[cued], *state[:, cued]))
+                features = self._features(firsts[cued], lasts[cued], *state[:, cued])
+                yield Candidates(firsts[cued], lasts[cued] + 1, features)
+
+    def locate(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the text that each span of tokens lies in, and its start and end in that text."""
+        owners = np.searchsorted(self.text_starts, self.starts[firsts], "right") - 1
+        return owners, self.starts[firsts] - self.text_starts[owners], self.ends[ends - 1] - self.text_starts[owners]
 
     def _features(self, firsts: np.ndarray, lasts: np.ndarray, *whole: np.ndarray) -> np.ndarray:
         shape, outline, marks, gaps, words, above_byte = whole
@@ -201,8 +209,7 @@ class SemiMarkovCrf:
             rows, kinds = np.nonzero(scores > floors)
             segments += zip(*(values.tolist() for values in (firsts[rows], ends[rows], kinds + 1, scores[rows, kinds])))
         for first, end, label in best_segmentation(segments, self.transitions):
-            place = np.searchsorted(tokens.text_starts, tokens.starts[first], "right") - 1
-            start, stop = (int(edge - tokens.text_starts[place]) for edge in (tokens.starts[first], tokens.ends[end - 1]))
+            place, start, stop = map(int, tokens.locate(first, end))
             found[cued[place]].append(Span(self.kinds[label - 1], start, stop))
         return found
 
@@ -216,8 +223,7 @@ class SemiMarkovCrf:
         if not parts:
             return None
         firsts, ends, features = map(np.concatenate, zip(*parts))
-        owners = np.searchsorted(tokens.text_starts, tokens.starts[firsts], "right") - 1
-        starts, stops = (edges - tokens.text_starts[owners] for edges in (tokens.starts[firsts], tokens.ends[ends - 1]))
+        owners, starts, stops = tokens.locate(firsts, ends)
         truth, moves = np.zeros((len(firsts), len(self.kinds))), np.zeros_like(self.transitions)
         usable = np.ones(len(firsts), bool)
         for number, example in enumerate(examples):

@@ -44,6 +44,9 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    def precedence(self) -> tuple[int, int, bool]:
+        return len(self.host + self.path), len(self.host), self.verdict == "block"
+
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -63,7 +66,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Da
     """
     parts = pages.withColumns(_host_and_path(F.col(url)))
     chosen = F.when(F.lit(False), F.lit(None).cast("struct<rule string, verdict string>"))
-    for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True):
+    for rule in sorted(rules, key=Rule.precedence, reverse=True):
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
         outcome = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
         chosen = chosen.when(fits, outcome)

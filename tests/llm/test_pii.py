@@ -23,6 +23,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"a@.-+ (0é", "1.2", "255.", "256", "a@b.c", "4111 1111", "0000", "+1 234"]
 
 
 def passes_luhn(number: str) -> bool:
@@ -68,11 +69,12 @@ def model(spark):
     draw = random.Random(1)
     layouts = ["W.##@W.test", "W@W#.W.test", "B.B.B.B", "+1 (###) ###-####", "version #.#", "W##W#"]
     values = [filled(layout, draw) for layout in layouts * 150] + [card(draw) for _ in range(150)]
-    return train_from_patterns(documents(spark, [f"{prose(n, 6)} {v} {prose(-n - 0.5, 6)}." for n, v in enumerate(values)]))
+    texts = [f"{prose(number, 6)} {value} {prose(-number - 0.5, 6)}." for number, value in enumerate(values)]
+    return train_from_patterns(documents(spark, texts))
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.lists(st.sampled_from([*"a@.-+ (0é", "1.2", "255.", "256", "a@b.c", "4111 1111", "0000", "+1 234"]), max_size=14))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14))
 def test_linear_patterns_equal_the_plain_ones(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
 
@@ -84,7 +86,10 @@ def test_dynamic_programs_equal_an_enumeration(seed):
     scores[0, :, 0, 0], scores[0, :, 1:, 0] = 0, -np.inf
     paths = list(segmentations(5, 3, 3))
     moves = [list(zip([0, *(label for *_, label in path)], (label for *_, label in path))) for path in paths]
-    totals = [sum(scores[0, a, b - a - 1, y] for a, b, y in p) + sum(map(transitions.item, m)) for p, m in zip(paths, moves)]
+    totals = [
+        sum(scores[0, first, end - first - 1, label] for first, end, label in path) + sum(map(transitions.item, steps))
+        for path, steps in zip(paths, moves)
+    ]
     expected, expected_moves = np.zeros_like(scores), np.zeros_like(transitions)
     for path, steps, chance in zip(paths, moves, np.exp(totals) / np.exp(totals).sum()):
         for (first, end, label), step in zip(path, steps):
@@ -99,18 +104,24 @@ def test_dynamic_programs_equal_an_enumeration(seed):
 
 def test_the_model_finds_held_out_spellings_that_the_patterns_miss(model):
     draw = random.Random(2)
-    layouts = {"(###) ###-####": "phone", "###-###-####": "phone", "W.## [at] W [dot] test": "email", "B[.]B[.]B[.]B": "ip"}
+    layouts = {
+        "(###) ###-####": "phone",
+        "###-###-####": "phone",
+        "W.## [at] W [dot] test": "email",
+        "B[.]B[.]B[.]B": "ip",
+    }
     for layout, kind in layouts.items():
         values = [filled(layout, draw) for _ in range(50)]
         texts = [f"write to {value} {prose(9000 + number, 5)}" for number, value in enumerate(values)]
         assert not any(map(pattern_spans, texts))
-        assert sum(found == [(kind, 9, 9 + len(value))] for value, found in zip(values, model.find(texts))) >= 45, layout
+        assert sum(found == [(kind, 9, 9 + len(value))] for value, found in zip(values, model.find(texts))) >= 45
 
 
 def test_the_model_leaves_other_numbers_alone(model):
     draw = random.Random(3)
-    layouts = ["20##-0#-1#", "#.#.#", "$#,###.##", "##:##", "19##", "[##]", "9##.9##.#.#", "#W#W##W", "## ## ## ## ##", "@W"]
-    texts = [f"{prose(number, 5)} {filled(layout, draw)} {prose(number + 1, 5)}" for number, layout in enumerate(layouts * 30)]
+    layouts = ["20##-0#-1#", "#.#.#", "$#,###.##", "##:##", "19##", "[##]", "9##.9##.#.#", "#W#W##W"]
+    layouts = [*layouts, "## ## ## ## ##", "@W"] * 30
+    texts = [f"{prose(seed, 5)} {filled(layout, draw)} {prose(seed + 1, 5)}" for seed, layout in enumerate(layouts)]
     assert sum(map(bool, model.find(texts))) <= 3
 
 

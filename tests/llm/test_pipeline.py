@@ -36,7 +36,8 @@ def test_each_stage_acts_and_keeps_all_columns(spark, tmp_path):
         assert docs.dtypes == before.dtypes
         changed.append(sorted(row.doc_id for row in before.exceptAll(docs).collect()))
     assert changed == [list(range(100, 120)), [2, 200, 201], [300], [400]]
-    assert set(tuples(corpus_pipeline.tokenize(spark, docs, folder).select("round_trip", *extras))) == {(True, *[7] * 6)}
+    encoded = corpus_pipeline.tokenize(spark, docs, folder)
+    assert set(tuples(encoded.select("round_trip", *extras))) == {(True, *[7] * 6)}
 
 
 def test_the_tokens_decode_to_the_cleaned_corpus(spark, tmp_path):

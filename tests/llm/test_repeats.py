@@ -18,7 +18,7 @@ from hashmark.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, read_rows, sample_folder, write_corpus
 from tests.support import NO_SHORTCUTS, tuples
 
-SMALL_TEXTS = st.lists(st.lists(st.sampled_from([b"a", b"b", b"\0", b"abab" * 3]), max_size=12).map(b"".join), max_size=4)
+SMALL_TEXT = st.lists(st.sampled_from([b"a", b"b", b"\0", b"abab" * 3]), max_size=12).map(b"".join)
 
 
 def brute_force(texts: list[str | None], length: int) -> list[tuple[list[dict], bytes]]:
@@ -44,7 +44,7 @@ def assert_report_matches(spark, folder: str) -> None:
 
 
 @settings(deadline=None, max_examples=300)
-@given(SMALL_TEXTS)
+@given(st.lists(SMALL_TEXT, max_size=4))
 def test_matching_statistics_from_the_run_samples_alone(texts):
     index = RunLengthIndex(*flat_bytes(pa.array(texts, pa.binary())))
     symbols = index.symbols.tolist()
@@ -52,7 +52,8 @@ def test_matching_statistics_from_the_run_samples_alone(texts):
     assert np.repeat(index.heads, index.lengths).tolist() == transform
 
     counts = Counter(text[a:b] for text in texts for b in range(len(text) + 1) for a in range(b))
-    longest = [sum(counts[text[a:b]] > 1 for b in range(a + 1, len(text) + 1)) for text in texts for a in range(len(text))]
+    suffixes = [text[start:] for text in texts for start in range(len(text))]
+    longest = [sum(counts[suffix[: end + 1]] > 1 for end in range(len(suffix))) for suffix in suffixes]
     assert index.matching_statistics().tolist() == longest
 
 
@@ -90,7 +91,8 @@ def test_anchors_too_frequent_for_one_index(spark, length):
     texts += ["".join(draw.choices("abc", k=draw.randint(1, 40))) * draw.randint(1, 12) for _ in range(40)]
     docs = documents(spark, texts).withColumns({name: F.lit(7) for name in ("key", "removed", "kept", "start")})
     with session_settings(spark, NO_SHORTCUTS):
-        found = tuples(remove_repeats(docs, length, runs_per_anchor=4).select("doc_id", "key", "start", "removed", "kept"))
+        marked = remove_repeats(docs, length, runs_per_anchor=4)
+        found = tuples(marked.select("doc_id", "key", "start", "removed", "kept"))
     assert found == [(doc_id, 7, 7, *result) for doc_id, result in enumerate(brute_force(texts, length))]
 
 

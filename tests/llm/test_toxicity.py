@@ -60,7 +60,8 @@ def test_odd_rows_odd_labels_and_clashing_columns(spark):
     docs = documents(spark, [*texts, *ODD_TEXTS, long, f"{long} {INSULTS[0].upper()}!", texts[0], texts[1]])
     docs = docs.withColumns({name: F.lit(7) for name in ("scores", "labels", "id")})
     chain = train_chain(docs, table(spark, "doc_id bigint, abuse int", labels), ["abuse"], max_rows=140)
-    assert tuples(drop_toxic(docs, chain, ["abuse"])) == [row for row in tuples(docs) if "zzult" not in str(row).lower()]
+    harmless = [row for row in tuples(docs) if "zzult" not in str(row).lower()]
+    assert tuples(drop_toxic(docs, chain, ["abuse"])) == harmless
     scores = [row.scores["abuse"] for row in score_toxicity(docs, chain).orderBy("doc_id").collect()]
     assert scores[150:153] == [0, 0, 0] and scores[-2:] == pytest.approx(scores[:2])
     assert drop_toxic(docs, chain, ["abuse"], threshold=0).count() == 3
