@@ -40,8 +40,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters again."""
-    return mask_pii(docs, train_from_patterns(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by the name of its kind, and count the characters of the changed texts again."""
+    original = unused_name()
+    masked = mask_pii(docs.withColumn(original, F.col("text")), train_from_patterns(docs))
+    length = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", length).drop(original)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
