@@ -14,10 +14,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from hashmark.llm.arrays import binary_array, flat_bytes, list_array, map_texts, offsets_of, python_strings
+from hashmark.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    map_texts,
+    offsets_of,
+    python_strings,
+    struct_array,
+)
+from hashmark.llm.frames import with_fields
 from hashmark.llm.perfect_hash import PerfectHash
 from hashmark.session import ship_with_tasks
 
@@ -113,6 +123,20 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", name: str
     return docs.withColumn(name, map_texts(tokenizer.encode, text, "array<int>"))
 
 
+def encode_checked(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` as :func:`encode` does, and ``round_trip``: whether they decode to the very same bytes.
+
+    That is false only for a text that isn't valid UTF-8, or for a split pattern that skips characters.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return struct_array(token_ids=ids, round_trip=pc.equal(tokenizer.decode(ids), binary_array(*flat_bytes(texts))))
+
+    results = map_texts(there_and_back, text, "token_ids array<int>, round_trip boolean")
+    return with_fields(docs, results, ["token_ids", "round_trip"])
+
+
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
     """Add the bytes of each list of ids as the column ``name``; a slice of a text's ids may cut a character.
 

@@ -75,6 +75,12 @@ def test_clashing_columns_are_replaced(spark):
     assert tuples(decoded) == [(0, "Hello", LIBRARY.encode_ordinary("Hello"), b"Hello"), (1, None, [], b"")]
 
 
+def test_the_round_trip_exposes_bytes_that_are_not_text(spark):
+    # The second text is damaged on purpose.
+    docs = documents(spark, ["c3a9", "61ff", None]).withColumn("text", F.unhex("text").cast("string"))
+    assert tuples(bpe.encode_checked(docs, TOKENIZER).select("doc_id", "round_trip")) == [(0, 1), (1, 0), (2, 1)]
+
+
 def test_null_lists_unknown_ids_and_incomplete_vocabularies():
     assert TOKENIZER.decode(pa.array([None, []], pa.list_(pa.int32()))).to_pylist() == [b"", b""]
     for unknown in (None, -1, 10**6):
