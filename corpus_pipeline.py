@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.llm.bpe import Tokenizer, decode, encode
+from hashmark.llm.bpe import Tokenizer, encode_checked
 from hashmark.llm.decontamination import drop_contaminated
 from hashmark.llm.frames import read_table, unused_name
 from hashmark.llm.near_duplicates import drop_near_duplicates
@@ -49,12 +49,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with their number and whether they decode to the same bytes."""
-    tokenizer, decoded = Tokenizer.load(), unused_name()
-    results = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": F.col(decoded) == F.coalesce("text", F.lit("")).cast("binary"),
-    }
-    return decode(encode(docs, tokenizer), tokenizer, name=decoded).withColumns(results).drop("text", decoded)
+    encoded = encode_checked(docs, Tokenizer.load()).drop("text")
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
