@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ def attach(
         lookup = drop_null_keys(lookup, keys)
         if how in ("inner", "left_semi"):
             rows = drop_null_keys(rows, keys)
-    twins = {key: f"_lookup_{index}" for index, key in enumerate(keys)}
+    taken = {name.lower() for name in (*rows.columns, *lookup.columns)}
+    twins = dict(zip(keys, (name for index in count() if (name := f"_lookup_{index}") not in taken)))
     condition = F.expr(" AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items()))
     return rows.join(lookup.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 

@@ -63,7 +63,7 @@ class Feeds:
 
     def season_folders(self, feed: Feed) -> dict[str, str]:
         """The folder of each season, by the season's text; empty if the feed isn't stored that way."""
-        names = (name for name in subfolders(self.spark, self.path(feed)) if name.startswith(SEASON_FOLDER))
+        names = subfolders(self.spark, self.path(feed), SEASON_FOLDER)
         return {name.removeprefix(SEASON_FOLDER): f"{self.path(feed)}/{name}" for name in names}
 
     def _scan_seasons(self, feed: Feed, folders: dict[str, str], needs: Sequence[str]) -> list[DataFrame]:

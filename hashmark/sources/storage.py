@@ -1,12 +1,15 @@
 """Folders on any file system that Spark can reach. PySpark has no calls of its own for these."""
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the visible folders inside one, sorted; none if it is missing or a file."""
+def subfolders(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names of the visible folders inside one that start with ``prefix``; none if it is no folder."""
     storage, path = _locate(spark, folder)
-    entries = storage.listStatus(path) if storage.isDirectory(path) else []
+    if not storage.isDirectory(path):
+        return []
+    entries = storage.listStatus(path, _hadoop_class(spark, "GlobFilter")(f"{prefix}*"))
     names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
@@ -40,5 +43,9 @@ class OwnFolders:
 
 
 def _locate(spark: SparkSession, folder: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path = _hadoop_class(spark, "Path")(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -55,6 +55,17 @@ def test_route_efficiency_in_published_order(feeds, namespace):
     assert "not charted routes" in namespace.description("yprr_proxy")
 
 
+def test_an_absurd_share_counts_as_it_is(spark, tmp_path):
+    game = {"season": 2024, "week": 1, "game_id": "g"}
+    folder = write_feeds(
+        tmp_path,
+        plays=[game | {"posteam": "AAA", "sack": 1}] * 3,
+        game_snaps=[game | {"team": "AAA", "pfr_player_id": "P", "position": "WR", "offense_pct": 1e12}],
+        player_master=[{"gsis_id": "G", "pfr_id": "P"}],
+    )
+    assert queries.routes_run(spark, folder).first().routes_est == 3e12
+
+
 def test_rates_without_routes_are_null(feeds, namespace):
     rows = refresh_yprr(feeds, namespace, min_routes=0, dry_run=True).where("player IN ('c', 'z')")
     assert tuples(rows.select("player", "routes_est", "yprr_est")) == [("c", 10.0, 0.5), ("z", 0.0, None)]
