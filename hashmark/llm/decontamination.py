@@ -56,9 +56,10 @@ def find_contamination(
     The benchmark is measured before it is sent to the tasks. One of more than ``bytes_per_pass`` is searched in
     parts of about that size, one pass over the documents each, with the same result.
 
-    Null and empty texts have no words, and long ones are searched whole. Repeated documents each get their row,
-    a repeated item is listed once, and an item without an id hits words but isn't listed. An empty benchmark
-    hits nothing. Columns with the names of the results are replaced, and all others pass through.
+    Null and empty texts have no words, and long ones are searched whole. Repeated documents each get their row.
+    Items that tie for a window are all listed, a repeated item is listed once, and an item without an id hits words
+    but isn't listed. An empty benchmark hits nothing, and an empty table stays empty. Columns with the names of
+    the results are replaced, and all others pass through.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")

@@ -23,8 +23,9 @@ def assign_shards(rows: DataFrame, key: str, shards: int, name: str = "shard") -
     """Add each row's shard, from 0 to ``shards - 1``, as the column ``name``. Nothing is shuffled.
 
     Whole-number keys are used as they are, so any other implementation of the algorithm finds the same shard.
-    Other keys are hashed with xxHash64 first. Equal keys share a shard, and null keys go to shard 0. A column
-    called ``name`` is replaced and all others pass through; an empty table stays empty.
+    Other keys, empty or long, are hashed whole with xxHash64 first. Equal keys and repeated rows share a shard,
+    and null keys go to shard 0. A column called ``name`` is replaced and all others pass through; an empty table
+    stays empty.
     """
     if not 0 < shards < 2**31:
         raise ValueError(f"the number of shards must be a positive 32-bit integer, not {shards}")
@@ -54,6 +55,14 @@ def assign_slots(rows: DataFrame, key: str, shard: str = "shard") -> DataFrame:
     return numbered.select("row.*", (F.col("number") - 1).alias("slot"))
 
 
+def write_shards(rows: DataFrame, key: str, shards: int, path: str) -> None:
+    """Write the rows as Parquet into ``shard=<number>`` folders of the new folder ``path``.
+
+    Rebalancing gives a small shard one file and spreads a large one over many tasks.
+    """
+    assign_shards(rows, key, shards).hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
+
+
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each unsigned 64-bit key: the last of its pseudo-random jumps that stays below ``shards``."""
     landed = np.zeros(len(keys), np.int64)

@@ -79,8 +79,8 @@ def build_derivatives(records: DataFrame, record: str = "record") -> DataFrame:
     short, fails its digest or can't be decoded says so in ``problem``; in the last case it has only a metadata
     row. Other kinds of records give no row. A null or unreadable record gives one row with only a ``problem``.
 
-    Repeated records give repeated rows with the same ids, and an empty table stays empty. Columns with the names
-    of the results are replaced, and all others pass through.
+    Repeated records give repeated rows with the same ids, of repeated header fields the first counts, and an empty
+    table stays empty. Columns with the names of the results are replaced, and all others pass through.
     """
     derived, fields = unused_name(), ", ".join(f"{name} string" for name in Derivative._fields)
     rows = records.withColumn(derived, map_texts(_derive_all, record, f"array<struct<{fields}>>")).drop(record)

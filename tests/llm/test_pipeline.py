@@ -23,6 +23,7 @@ PLANTED = {
 def planted_corpus(folder) -> str:
     docs = [(doc_id, text, None, "web", None if text is None else len(text)) for doc_id, text in enumerate(CLEAN)]
     docs += [docs[2], *((doc_id, text, "en", None, len(text)) for doc_id, text in PLANTED.items())]
+    docs.append((None, "a row without an id"))
     labels = [(doc_id, 1, int(doc_id >= 100)) for doc_id in [*range(50), *range(100, 115)]]
     return write_corpus(folder, documents=docs, labels=labels, benchmark=[(1, ITEM)])
 
@@ -43,7 +44,7 @@ def test_each_stage_acts_and_keeps_all_columns(spark, tmp_path):
 def test_the_tokens_decode_to_the_cleaned_corpus(spark, tmp_path):
     decoded = bpe.decode(corpus_pipeline.run(spark, planted_corpus(tmp_path)), bpe.Tokenizer.load())
     expected = [*enumerate((text or "").encode() for text in CLEAN), (400, b"write to <EMAIL> today")]
-    assert tuples(decoded.select("doc_id", "decoded")) == expected
+    assert tuples(decoded.select("doc_id", "decoded")) == [(None, b"a row without an id"), *expected]
 
 
 def test_no_documents(spark, tmp_path):

@@ -89,7 +89,8 @@ def test_anchors_too_frequent_for_one_index(spark, length):
     draw, passage, line = random.Random(length), prose(7, 60), prose(8, 20)
     texts = [f"{prose(100 + seed, 30)} {draw.choice([passage, line])} {prose(200 + seed, 30)}" for seed in range(40)]
     texts += ["".join(draw.choices("abc", k=draw.randint(1, 40))) * draw.randint(1, 12) for _ in range(40)]
-    docs = documents(spark, texts).withColumns({name: F.lit(7) for name in ("key", "removed", "kept", "start")})
+    clashing = ("key", "removed", "kept", "start", "_lookup_0")
+    docs = documents(spark, texts).withColumns(dict.fromkeys(clashing, F.lit(7)))
     with session_settings(spark, NO_SHORTCUTS):
         marked = remove_repeats(docs, length, runs_per_anchor=4)
         found = tuples(marked.select("doc_id", "key", "start", "removed", "kept"))

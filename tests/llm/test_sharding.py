@@ -4,8 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from hashmark.llm.__main__ import main
 from hashmark.llm.queries import shard_manifest
-from hashmark.llm.sharding import assign_shards, assign_slots, jump_hash
+from hashmark.llm.sharding import assign_shards, assign_slots, jump_hash, write_shards
 from hashmark.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, write_corpus
 from tests.support import NO_SHORTCUTS, table, tuples
@@ -58,6 +59,14 @@ def test_null_and_repeated_text_keys_beside_clashing_columns(spark):
         assert slots and slots == list(range(len(slots)))
 
 
+def test_written_shards_agree_with_the_manifest_from_the_command_line(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(doc_id, "text") for doc_id in range(50)])
+    write_shards(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", 16, f"{folder}/shards")
+    main(["shard_manifest", folder, "--output", f"{folder}/manifest"])
+    written, listed = (spark.read.parquet(f"{folder}/{name}") for name in ("shards", "manifest"))
+    assert tuples(written.select("doc_id", "shard")) == tuples(listed.select("doc_id", "shard"))
+
+
 def test_no_documents_and_no_shards(spark, tmp_path):
     assert shard_manifest(spark, write_corpus(tmp_path)).collect() == []
     with pytest.raises(ValueError, match="number of shards"):
