@@ -10,13 +10,15 @@ Scoring needs no shuffle.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.functions.numbers import nan_to_null
 from hashmark.llm.arrays import (
     NON_ALPHANUMERIC,
     eight_bytes,
@@ -28,21 +30,25 @@ from hashmark.llm.arrays import (
     owners_of,
     run_starts,
     split_words,
+    struct_array,
 )
-from hashmark.llm.frames import bounded_sample, unused_name
+from hashmark.llm.frames import bounded_sample, unused_name, with_fields
+from hashmark.operators.joins import attach, broadcast_if_small, broadcast_summary
+from hashmark.operators.ranking import top_rows
 from hashmark.scratch import materialize
 from hashmark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MAX_TRAINING_ROWS = 20_000
-MAX_TRAINING_FEATURES = 20_000_000
 FOLDS = 4
 FEATURES_PER_MODEL = 2048
 
 _STEM_BYTES = (4, 5, 6, 7)
 _SKETCH_FEATURES = 8
 _RICH_TEXT_FEATURES = 4000
+_TEXT_NUMBERS = 3
+_NO_FOLD = -1
 _MIN_TEXTS = 4
 _MIN_LIKELIHOOD_RATIO = 10
 _DROPOUT = 0.5
@@ -52,18 +58,47 @@ _L2_PENALTY = 0.01
 _SWEEPS = 30
 
 
+class Evidence(NamedTuple):
+    """What a link knows of some texts: a list of features for each, and a row of numbers.
+
+    The numbers are a constant, the text's variety and repetitiveness, and the earlier categories' probabilities.
+    """
+
+    features: pa.Array
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, features: pa.Array) -> "Evidence":
+        sizes = features.value_lengths().to_numpy()
+        again = np.diff(np.flatnonzero(features.flatten().to_numpy() & 1).searchsorted(offsets_of(sizes)))
+        variety = np.log(np.clip(sizes, 1, _RICH_TEXT_FEATURES) / _RICH_TEXT_FEATURES)
+        return cls(features, np.column_stack([np.ones(len(sizes)), variety, 10 * again / np.maximum(sizes, 1)]))
+
+    def followed_by(self, probabilities: np.ndarray) -> "Evidence":
+        return Evidence(self.features, np.column_stack([self.numbers, probabilities]))
+
+    def where(self, wanted: np.ndarray) -> "Evidence":
+        return Evidence(self.features.filter(wanted), self.numbers[wanted])
+
+    def occurrences(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which texts have which of the chosen features."""
+        places = pc.index_in(self.features.flatten(), pa.array(chosen)).fill_null(-1).to_numpy()
+        found, offsets = np.flatnonzero(places >= 0), offsets_of(self.features.value_lengths().to_numpy())
+        return np.searchsorted(offsets, found, "right") - 1, places[found]
+
+
 @dataclass(frozen=True)
 class LinearModel:
-    """One link of a chain. ``slopes`` weigh a constant, two measures of the text and the earlier probabilities."""
+    """One link of a chain: ``weights`` for its ``features``, and ``slopes`` for the numbers of the evidence."""
 
     features: np.ndarray
     weights: np.ndarray
     slopes: np.ndarray
 
-    def probabilities(self, features: pa.Array, earlier: np.ndarray) -> np.ndarray:
-        rows, columns = _occurrences(features, self.features)
-        words = np.bincount(rows, self.weights[columns], len(features))
-        return _sigmoid(words + _covariates(features, earlier) @ self.slopes)
+    def probabilities(self, evidence: Evidence) -> np.ndarray:
+        rows, columns = evidence.occurrences(self.features)
+        words = np.bincount(rows, self.weights[columns], len(evidence.numbers))
+        return _sigmoid(words + evidence.numbers @ self.slopes)
 
 
 @dataclass(frozen=True)
@@ -75,10 +110,11 @@ class ClassifierChain:
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of its categories' probabilities."""
-        features, found = text_features(texts), np.empty((len(texts), 0))
+        evidence = Evidence.of(text_features(texts))
         for model in self.models:
-            found = np.column_stack([found, model.probabilities(features, found)])
-        found[features.value_lengths().to_numpy() == 0] = 0
+            evidence = evidence.followed_by(model.probabilities(evidence))
+        found = evidence.numbers[:, -len(self.models) :]
+        found[evidence.features.value_lengths().to_numpy() == 0] = 0
         return list_array(found.ravel(), len(self.models) * np.arange(len(texts) + 1))
 
 
@@ -89,19 +125,18 @@ def train_chain(
     key: str = "doc_id",
     text: str = "text",
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_TRAINING_FEATURES,
     folds: int = FOLDS,
 ) -> ClassifierChain:
     """Fit a chain on the whole texts of a sample of at most ``max_rows`` labelled documents.
 
-    If these are so long that they have more than ``max_features`` in all, the sample is smaller.
+    The cluster picks each model's features. Only these are collected of the sample, however long its texts are.
 
     ``labels`` has the ``key`` and a 0/1 column for each of the ``categories``. A null label leaves the document
     out of that category only, and of repeated labels the highest counts. Rows without an id or without words are
     left out. Copies and most near copies count once, so that they neither outvote other texts nor sit in two
     folds. A category without a positive example, as in an empty table, is never predicted.
     """
-    marks = F.array(*(F.max(F.col(name).cast("double")) for name in categories))
+    marks = F.array(*(F.max(nan_to_null(F.col(name).cast("double"))) for name in categories))
     labelled = labels.groupBy(F.col(key).alias("id")).agg(marks.alias("labels"))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     chosen = bounded_sample(materialize(labelled.join(texts.select("id").distinct(), "id", "left_semi")), max_rows)
@@ -111,14 +146,14 @@ def train_chain(
         .where("size(features) > 0")
         .groupBy("labels", F.xxhash64(F.slice("features", 1, _SKETCH_FEATURES)).alias("sketch"))
         .agg(F.min("features").alias("features"))
+        .withColumn("fold", F.pmod("sketch", F.lit(folds)))
     )
-    so_far = F.sum("size").over(Window.orderBy("sketch")).alias("so_far")
-    sizes = sample.selectExpr("sketch", "size(features) AS size").select("sketch", so_far)
-    last_fitting = sizes.where(F.col("so_far") <= max_features).agg(F.max("sketch")).first()[0]
-    sample = sample.where(F.col("sketch") <= last_fitting).orderBy("sketch", "labels").toArrow()
-    answers = pc.list_flatten(sample["labels"]).to_numpy().reshape(-1, len(categories))
-    fold_of = sample["sketch"].to_numpy() % folds
-    return ClassifierChain(tuple(categories), fit_links(sample["features"].combine_chunks(), answers, fold_of))
+    telling = _telling_features(sample, folds).toArrow().sort_by("place")
+    reduced = _reduced(sample, np.unique(telling["feature"])).toArrow().sort_by("sketch")
+    answers = pc.list_flatten(reduced["labels"]).to_numpy().reshape(-1, len(categories))
+    numbers = pc.list_flatten(reduced["numbers"]).to_numpy().reshape(-1, _TEXT_NUMBERS)
+    evidence = Evidence(reduced["features"].combine_chunks(), numbers)
+    return ClassifierChain(tuple(categories), _fit_links(evidence, answers, reduced["fold"].to_numpy(), telling))
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain, text: str = "text", name: str = "scores") -> DataFrame:
@@ -158,38 +193,83 @@ def text_features(texts: pa.Array) -> pa.Array:
     return list_array(pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)))
 
 
-def fit_links(features: pa.Array, answers: np.ndarray, fold_of: np.ndarray) -> tuple[LinearModel, ...]:
+def _telling_features(sample: DataFrame, folds: int) -> DataFrame:
+    """Per category and ``left_out`` fold, the features that speak most for the category by their information value.
+
+    A feature's ``strength`` is the log of how much likelier it is inside the category than outside.
+    """
+
+    def tally(rows: DataFrame, *keys: str) -> DataFrame:
+        return (
+            rows.select(*keys, "fold", F.posexplode("labels").alias("category", "label"))
+            .groupBy(*keys, "category")
+            .agg(F.inline(F.array(*map(without_fold, range(_NO_FOLD, folds)))))
+        )
+
+    def without_fold(fold: int) -> Column:
+        counts = f"count_if(fold <> {fold} AND label > 0) AS yes, count_if(fold <> {fold} AND label <= 0) AS no"
+        return F.expr(f"struct({fold} AS left_out, {counts})")
+
+    occurrences = sample.select("fold", "labels", F.explode("features").alias("feature"))
+    frequent = occurrences.where("array_max(labels) > 0").groupBy("feature").count().where(F.col("count") >= _MIN_TEXTS)
+    counts = tally(attach(occurrences, broadcast_if_small(frequent), ["feature"], "left_semi"), "feature")
+    totals = broadcast_summary(tally(sample).withColumnsRenamed({"yes": "all_yes", "no": "all_no"}))
+    rated = (
+        counts.where(F.col("yes") >= _MIN_TEXTS)
+        .join(totals, ["category", "left_out"])
+        .withColumns({"inside": F.try_divide("yes", "all_yes"), "outside": F.expr("(no + 0.5D) / (all_no + 1)")})
+        .withColumn("strength", F.expr("ln(inside / outside)"))
+        .where(F.col("inside") >= _MIN_LIKELIHOOD_RATIO * F.col("outside"))
+    )
+    order = [F.expr("(outside - inside) * strength"), "feature"]
+    return top_rows(rated, ["category", "left_out"], order, FEATURES_PER_MODEL)
+
+
+def _reduced(sample: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """The sample as evidence, with only those features that some model can use."""
+
+    def reduce(features: pa.Array) -> pa.Array:
+        evidence, edges = Evidence.of(features), np.arange(len(features) + 1)
+        rows, columns = evidence.occurrences(vocabulary)
+        return struct_array(
+            features=list_array(vocabulary[columns], rows.searchsorted(edges)),
+            numbers=list_array(evidence.numbers.ravel(), _TEXT_NUMBERS * edges),
+        )
+
+    reduced = map_texts(reduce, "features", "features array<int>, numbers array<double>")
+    return with_fields(sample, reduced, ["features", "numbers"])
+
+
+def _fit_links(evidence: Evidence, answers: np.ndarray, fold_of: np.ndarray, telling: pa.Table) -> tuple:
     """A model for each column of ``answers``, in which NaN is a missing label."""
-    models, earlier = [], np.empty((len(features), 0))
-    for labels in answers.T:
-        known = ~np.isnan(labels)
-        models.append(_fit_model(features, earlier, labels, known))
-        if len(models) < answers.shape[1]:
-            unseen = np.zeros(len(labels))
-            for fold in np.unique(fold_of):
-                held_out = fold_of == fold
-                model = _fit_model(features, earlier, labels, known & ~held_out)
-                unseen[held_out] = model.probabilities(features.filter(held_out), earlier[held_out])
-            earlier = np.column_stack([earlier, unseen])
+    models = []
+    for category, labels in enumerate(answers.T):
+        is_last, unseen = category == answers.shape[1] - 1, np.zeros(len(labels))
+        for fold in [_NO_FOLD] if is_last else [*np.unique(fold_of), _NO_FOLD]:
+            held_out = fold_of == fold
+            used = ~np.isnan(labels) & ~held_out
+            chosen = telling.filter((pc.field("category") == category) & (pc.field("left_out") == fold))
+            model = _fit_model(evidence.where(used), labels[used] > 0, chosen)
+            unseen[held_out] = model.probabilities(evidence.where(held_out))
+        models.append(model)
+        evidence = evidence.followed_by(unseen)
     return tuple(models)
 
 
-def _fit_model(features: pa.Array, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray) -> LinearModel:
-    """Fit one link on the rows that are ``used``.
+def _fit_model(evidence: Evidence, labels: np.ndarray, telling: pa.Table) -> LinearModel:
+    """Fit one link.
 
     Abusive words come in company, so a plain fit would learn to need several. Each text is therefore shown a few
     times with a random part of its features, and the more a feature favors the category the less it is penalized.
     """
-    features, labels = features.filter(used), labels[used] > 0
-    covariates = _covariates(features, earlier[used])
+    chosen, strengths = telling["feature"].to_numpy(), telling["strength"].to_numpy()
     if not labels.any():
-        return LinearModel(np.empty(0, np.int32), np.empty(0), np.append(-np.inf, np.zeros(covariates.shape[1] - 1)))
-    chosen, strengths = _telling_features(features, labels)
-    rows, columns = _occurrences(features, chosen)
+        return LinearModel(chosen, strengths, np.append(-np.inf, np.zeros(evidence.numbers.shape[1] - 1)))
+    rows, columns = evidence.occurrences(chosen)
     copies, shown = np.nonzero(np.random.default_rng(0).random((_DROPOUT_COPIES, len(rows))) >= _DROPOUT)
     rows, columns = copies * len(labels) + rows[shown], columns[shown]
     texts_with = np.split(rows[np.argsort(columns, kind="stable")], np.bincount(columns, None, len(chosen)).cumsum())
-    covariates, labels = np.tile(covariates, (_DROPOUT_COPIES, 1)), np.tile(labels, _DROPOUT_COPIES)
+    covariates, labels = np.tile(evidence.numbers, (_DROPOUT_COPIES, 1)), np.tile(labels, _DROPOUT_COPIES)
     weights, slopes = _descend(texts_with, _L1_PENALTY / strengths**2, covariates, labels)
     # Whole texts show more features than these did. Making up for only half of that keeps a lone word decisive.
     return LinearModel(chosen[weights > 0], weights[weights > 0] * (1 - _DROPOUT / 2), slopes)
@@ -222,33 +302,5 @@ def _newton_step(weight: float, penalty: float, chances: np.ndarray, labels: np.
     return max(-weight, -1, min(1, gradient / (chances @ (1 - chances) + _L2_PENALTY)))
 
 
-def _telling_features(features: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that speak most for the category, best first, and the log of how much likelier they are in it."""
-    candidates, positives = np.unique(features.filter(labels).flatten().to_numpy(), return_counts=True)
-    candidates, positives = candidates[positives >= _MIN_TEXTS], positives[positives >= _MIN_TEXTS]
-    places = pc.index_in(features.flatten(), pa.array(candidates)).drop_null().to_numpy()
-    negatives = np.bincount(places, minlength=len(candidates)) - positives
-    inside, outside = positives / labels.sum(), (negatives + 0.5) / ((~labels).sum() + 1)
-    strengths = np.log(inside / outside)
-    ranked = np.argsort((outside - inside) * strengths, kind="stable")
-    chosen = ranked[strengths[ranked] >= np.log(_MIN_LIKELIHOOD_RATIO)][:FEATURES_PER_MODEL]
-    return candidates[chosen], strengths[chosen]
-
-
-def _occurrences(features: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which texts have which of the chosen features."""
-    places = pc.index_in(features.flatten(), pa.array(chosen)).fill_null(-1).to_numpy()
-    found = np.flatnonzero(places >= 0)
-    return np.searchsorted(offsets_of(features.value_lengths().to_numpy()), found, "right") - 1, places[found]
-
-
-def _covariates(features: pa.Array, earlier: np.ndarray) -> np.ndarray:
-    """A constant, the text's variety and repetitiveness, and the earlier probabilities; all are bounded."""
-    sizes = features.value_lengths().to_numpy()
-    again = np.diff(np.flatnonzero(features.flatten().to_numpy() & 1).searchsorted(offsets_of(sizes)))
-    variety = np.log(np.clip(sizes, 1, _RICH_TEXT_FEATURES) / _RICH_TEXT_FEATURES)
-    return np.column_stack([np.ones(len(sizes)), variety, 10 * again / np.maximum(sizes, 1), earlier])
-
-
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)

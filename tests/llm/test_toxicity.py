@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hashmark.llm import toxicity
 from hashmark.llm.frames import bounded_sample, read_table
 from hashmark.llm.queries import toxicity_scores
-from hashmark.llm.toxicity import ClassifierChain, drop_toxic, fit_links, score_toxicity, text_features, train_chain
+from hashmark.llm.toxicity import drop_toxic, score_toxicity, train_chain
 from tests.llm.corpus import ODD_TEXTS, documents, executed_plan, prose, sample_folder, write_corpus
 from tests.support import table, tuples
 
@@ -16,31 +16,29 @@ from tests.support import table, tuples
 INSULTS = [f"{letter}zzult" for letter in "abcdefghijklmnopqrst"]
 
 
-def fitted(texts: list[str], answers: list[tuple]) -> ClassifierChain:
-    models = fit_links(text_features(pa.array(texts)), np.array(answers, float), np.arange(len(texts)) // 2 % 4)
-    return ClassifierChain(("first", "second"), models)
-
-
-def test_a_rarely_labelled_category_learns_from_the_one_before_it():
+def test_a_rarely_labelled_category_learns_from_the_one_before_it(spark):
     draw, texts, answers = random.Random(1), [], []
     for seed in range(1200):
         insult = draw.choice(INSULTS) if seed % 2 else ""
         texts.append(f"{prose(seed, 30)} {insult}")
-        answers.append((bool(insult), bool(insult) if seed < 120 and insult != INSULTS[0] else np.nan))
+        answers.append((seed, seed % 2, seed % 2 if seed < 120 and insult != INSULTS[0] else None))
+    docs, labels = documents(spark, texts), table(spark, "doc_id bigint, insult int, threat int", answers)
     asked = pa.array([f"{prose(5000, 30)} {INSULTS[0]}", prose(5000, 30)])
-    (_, abusive), (_, clean) = fitted(texts, answers).probabilities(asked).to_pylist()
-    ((alone,), _) = fitted(texts, [row[1:] for row in answers]).probabilities(asked).to_pylist()
+    (_, abusive), (_, clean) = train_chain(docs, labels, ["insult", "threat"]).probabilities(asked).to_pylist()
+    (alone,), _ = train_chain(docs, labels, ["threat"]).probabilities(asked).to_pylist()
     assert abusive > 0.5 > max(clean, alone)
 
 
-def test_a_later_link_sees_only_out_of_fold_probabilities(monkeypatch):
-    """Each fold has an insult of its own, which a model can only know by having seen that fold."""
+def test_a_later_link_sees_only_out_of_fold_probabilities(spark, monkeypatch):
+    """Each insult occurs just often enough to be learned, so a model without one of its texts doesn't know it."""
     inputs, fit_model = [], toxicity._fit_model
-    monkeypatch.setattr(toxicity, "_fit_model", lambda *given: inputs.append(given[1]) or fit_model(*given))
-    texts = [f"{prose(seed, 30)} {INSULTS[seed // 2 % 4] * (seed % 2)}" for seed in range(400)]
-    chain = fitted(texts, [(seed % 2, seed % 2) for seed in range(400)])
-    in_sample = np.array(chain.probabilities(pa.array(texts)).to_pylist())
-    assert in_sample[1::2, 0].min() > 0.9 and inputs[-1][1::2, 0].mean() < 0.5
+    monkeypatch.setattr(toxicity, "_fit_model", lambda *given: inputs.append(given) or fit_model(*given))
+    texts = [f"{prose(seed, 200)} {INSULTS[seed % 20] * (seed < 80)}" for seed in range(800)]
+    labels = table(spark, "doc_id bigint, insult int", [(seed, int(seed < 80)) for seed in range(800)])
+    chain = train_chain(documents(spark, texts), labels.withColumn("threat", F.col("insult")), ["insult", "threat"])
+    in_sample = np.array(chain.probabilities(pa.array(texts[:80])).to_pylist())[:, 0]
+    evidence, is_abusive, _ = inputs[-1]
+    assert in_sample.min() > 0.5 > evidence.numbers[is_abusive, -1].max()
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark):
