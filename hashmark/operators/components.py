@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.joins import attach
-from hashmark.scratch import materialize
+from hashmark.scratch import Store, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = materialize) -> DataFrame:
     """Map each ``node`` of the edges (``a``, ``b``) to a ``component``, named after one of its nodes.
 
     Nodes are texts or numbers, and never null. An unlinked node can be given as an edge to itself.
     """
-    edges = materialize(edges)
+    edges = store(edges)
     merges: list[DataFrame] = []
     while not merges or edges.count():
-        merges.append(materialize(_first_neighbors(edges, len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        merges.append(store(_first_neighbors(edges, len(merges))))
+        edges = store(_contract(edges, merges[-1]))
 
     components = merges.pop()
     for earlier in reversed(merges):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from hashmark.operators.relational import drop_null_keys, quoted, stack
-from hashmark.scratch import materialize
+from hashmark.scratch import Store, materialize
 
 BROADCAST_BYTES = 32 * 2**20
 SUMMARY_ROWS = 10_000
@@ -59,13 +59,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0] <= BROADCAST_BYTES
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, store: Store = materialize) -> DataFrame:
     """Compute a lookup now, and mark it for broadcast if it turns out to be small.
 
     Spark takes an aggregate of a large table to be large. By the time it finds out otherwise, it has
     already shuffled the other side of the join.
     """
-    stored = materialize(lookup)
+    stored = store(lookup)
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 

@@ -8,12 +8,18 @@ import posixpath
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.sources.storage import OwnFolders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on shared storage. Only a local session may leave the setting unset."""
@@ -47,6 +53,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _without_runaway_estimate(rows.checkpoint())
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialize` whose tables are Parquet, and are removed when the block ends.
+
+    That suits many or wide intermediate results: readers skip columns, Spark knows the true sizes, and the space
+    is free at once. Whatever outlives the block must be stored in another way.
+    """
+    folder, own = scratch_path(spark, "temporary"), OwnFolders(spark)
+    own.create(folder)
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        own.remove(folder)
+
+
 def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
     """Forget a size estimate that exceeds the one for an unknown size.
 

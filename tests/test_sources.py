@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from hashmark import Feeds, Namespace
 from hashmark.plans.valuation import projections
-from hashmark.scratch import materialize, shared_folder
+from hashmark.scratch import materialize, shared_folder, temporary_tables
 from hashmark.sources import documents
 from hashmark.sources.id_map import IdMapUnavailableError, read_id_map
 from hashmark.sources.landing import land_feeds
@@ -158,6 +158,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert materialize(spark.range(3)).count() == 3
 
 
+def test_temporary_tables_last_as_long_as_their_block(spark):
+    with temporary_tables(spark) as store:
+        stored = store(spark.range(3))
+        files = [Path(name.removeprefix("file://")) for name in stored.inputFiles()]
+        assert stored.count() == 3 and all(path.exists() for path in files)
+    assert files and not any(path.exists() for path in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
