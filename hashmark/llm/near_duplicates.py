@@ -12,6 +12,9 @@ No pairs are emitted, and blocks have a bounded size, so a group of any size cos
 Only many documents that nearly reach the threshold with each other, but don't, are compared block by block.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +26,7 @@ from hashmark.llm.frames import each_below
 from hashmark.llm.minhash import SKETCH_TYPE, BlockJoin, MinHash
 from hashmark.operators.components import connected_components
 from hashmark.operators.joins import attach, broadcast_if_small
-from hashmark.scratch import materialize
+from hashmark.scratch import Store, materialize, temporary_tables
 from hashmark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -48,24 +51,15 @@ def near_duplicate_groups(
     without an id is linked with nothing either, has a null component and is kept. Repeated rows each get the same
     result. An empty table gives no rows, and further columns are ignored.
     """
-    minhash = minhash or MinHash()
-    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sketches = docs.select("id", map_texts(minhash.sketch, "text", SKETCH_TYPE).alias("sketch"))
-    sketches = materialize(sketches.select("id", "sketch.*", F.monotonically_increasing_id().alias("row")))
-    rows = materialize(_with_nodes(sketches))
-
-    members = materialize(_with_sets(docs, _possible_members(sketches, rows, minhash), minhash))
-    groups = materialize(connected_components(_links(members, minhash, block_hashes)))
-    firsts = rows.where("row = node").join(groups, "node").groupBy("component").agg(F.min("id").alias("group_id"))
-    named = attach(groups, firsts, ["component"]).select("node", "group_id")
-
-    component = F.coalesce("group_id", "first_id")
-    return attach(rows, named, ["node"]).select(
-        F.col("id").alias(key),
-        F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
-    )
+    with temporary_tables(docs.sparkSession) as store:
+        search = _Search(minhash or MinHash(), block_hashes, store)
+        rows, members = search.screen(docs.select(F.col(key).alias("id"), F.col(text).alias("text")))
+        groups = store(connected_components(search.links(members), store).join(members.select("node", "id"), "node"))
+        firsts = groups.groupBy("component").agg(F.min("id").alias("group_id"))
+        named = attach(rows, attach(groups, firsts, ["component"]).select("node", "group_id"), ["node"])
+        component = F.coalesce("group_id", "first_id")
+        results = named.select("id", "size", component, component.eqNullSafe(F.col("id")))
+        return materialize(results.toDF(key, "n_shingles", "component_id", "kept"))
 
 
 def drop_near_duplicates(
@@ -87,6 +81,104 @@ def drop_near_duplicates(
     return staying.select("row.*")
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The steps from texts to confirmed links."""
+
+    minhash: MinHash
+    block_hashes: int
+    store: Store
+
+    def screen(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All rows with their nodes, and with their whole sets the nodes that may have a partner."""
+        with temporary_tables(docs.sparkSession) as store_briefly:
+            sketch = map_texts(self.minhash.sketch, "text", SKETCH_TYPE).alias("sketch")
+            row = F.monotonically_increasing_id().alias("row")
+            sketches = store_briefly(docs.select("id", sketch).select("id", "sketch.*", row))
+            rows = self.store(_with_nodes(sketches))
+            nodes = broadcast_if_small(self._accompanied(sketches, rows), self.store)
+
+        # Shingling these texts again is cheaper than storing the sets of all documents.
+        sketch = map_texts(self.minhash.sketch_with_set, "text", f"{SKETCH_TYPE}, shingles binary")
+        found = attach(docs, nodes, ["id"], "inner").select("id", "node", "digest", sketch.alias("sketch"))
+        weight = (F.col("sketch.size") + self.minhash.coordinates).alias("weight")
+        sets = found.where("digest = sketch.digest").select("id", "node", weight, "sketch.signature", "sketch.shingles")
+        return rows, self.store(sets.dropDuplicates(["node"]))
+
+    def links(self, members: DataFrame) -> DataFrame:
+        """Enough confirmed links (``a``, ``b``) to connect every group."""
+        prefixes = self.store(_prefixes(members, self.minhash.matches))
+        seated = self.join_cells(self._home_cells(prefixes), members, among_residents=True)
+        residents = seated.where("NOT guest").selectExpr("node", "block", "merged AS group")
+        homes = self.store(residents.join(prefixes, "node"))
+        visited = self.join_cells(self._visit_cells(homes), members, among_residents=False)
+        return homes.selectExpr("node AS a", "group AS b").union(visited.select("group", "merged")).where("a <> b")
+
+    def join_cells(self, seats: DataFrame, members: DataFrame, among_residents: bool) -> DataFrame:
+        """Compare each cell's guests with its residents, and add the group that every node has ``merged`` into."""
+        seats = broadcast_if_small(seats.withColumn("is_hub", F.expr("node = block.hub")), self.store)
+        cells = attach(members.select("node", "signature", "shingles"), seats, ["node"], "inner")
+        schema = "node long, block struct<hub long, part long>, guest boolean, group long, merged long"
+        return cells.groupBy("block", "part").applyInArrow(_cell_join(self.minhash, among_residents), schema)
+
+    def _accompanied(self, sketches: DataFrame, rows: DataFrame) -> DataFrame:
+        """The nodes that have company in at least as many posting lists as a link needs."""
+        is_node = F.expr("row = node AND digest IS NOT NULL")
+        nodes = sketches.join(broadcast_if_small(rows.where(~is_node).select("row"), self.store), "row", "left_anti")
+        lists = nodes.select("row", F.explode("signature").alias("list")).groupBy("list")
+        lonely = lists.agg(F.count("*").alias("length"), F.min("row").alias("node")).where("length = 1")
+        settled = lonely.groupBy("node").count().where(F.col("count") > self.minhash.coordinates - self.minhash.matches)
+        return rows.where(is_node).join(settled, "node", "left_anti").select("id", "node", "digest")
+
+    def _home_cells(self, prefixes: DataFrame) -> DataFrame:
+        """Seat each node in a block of its ``hub``.
+
+        A node's ``head`` is the most central node in its lists, and its hub is that node's head, which gathers the
+        fringe of a large group as well. Both are guests in the node's block, so a group's blocks are tied together.
+        """
+        postings = prefixes.select("node", "weight", "centrality", F.explode("lists").alias("list"))
+        heads = postings.groupBy("list").agg(F.max(F.struct("centrality", "node")).alias("head"))
+        nodes = attach(postings, heads, ["list"]).groupBy("node", "weight")
+        nodes = self.store(nodes.agg(F.expr("max(head).node AS head")))
+        nodes = self.store(attach(nodes, nodes.selectExpr("node AS head", "head AS hub"), ["head"]))
+        nodes, _ = self._split_by_weight(nodes, "hub")
+        seated = "stack(3, node, false, head, true, hub, true) AS (node, guest)"
+        seats = nodes.selectExpr("struct(hub, part) AS block", seated).distinct()
+        return seats.withColumns({"part": F.lit(0), "group": F.col("node")})
+
+    def _visit_cells(self, homes: DataFrame) -> DataFrame:
+        """Each block once for every part of its guests: the nodes outside the largest group of a list that it is in.
+
+        A node meets the same blocks in most of its lists. So a list names a hub's blocks as one range, and the
+        ranges are merged per node before they are spelled out.
+        """
+        postings = homes.select("node", "weight", "block", "group", F.explode("lists").alias("list"))
+        tallies = postings.groupBy("list", "group").count()
+        largest = tallies.groupBy("list").agg(F.expr("max(struct(count, group)).group AS largest"))
+        strays = self.store(attach(postings, largest, ["list"]).where("NOT group <=> largest"))
+        ends = F.min("block.part").alias("low"), F.max("block.part").alias("high")
+        visits = self.store(
+            attach(strays, postings.groupBy("list", "block.hub").agg(*ends), ["list"], "inner")
+            .where("hub <> block.hub OR low < high")
+            .groupBy("node", "weight", "group", F.col("block").alias("home"), "hub")
+            .agg(F.explode(F.sequence(F.min("low"), F.max("high"))).alias("part"))
+            .selectExpr("node", "weight", "group", "home", "struct(hub, part) AS block")
+            .where("block <> home")
+        )
+        guests, parts = self._split_by_weight(visits, "block")
+
+        def seats(rows: DataFrame, part: Column, guest: bool) -> DataFrame:
+            return rows.select("node", "block", part.alias("part"), "group", F.lit(guest).alias("guest"))
+
+        residents = attach(homes, parts, ["block"], "inner")
+        return seats(guests, F.col("part"), True).union(seats(residents, each_below(F.col("parts")), False))
+
+    def _split_by_weight(self, nodes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """Deal the nodes of each key to as many ``parts`` as their weight needs: the nodes, and the keys."""
+        parts = nodes.groupBy(key).agg(F.ceil(F.sum("weight") / self.block_hashes).alias("parts"))
+        return attach(nodes, parts, [key]).withColumn("part", F.pmod(F.xxhash64("node"), "parts")), parts
+
+
 def _with_nodes(sketches: DataFrame) -> DataFrame:
     """Each row beside its ``node``: the row with the smallest id, ``first_id``, among those with its set."""
     linkable = F.expr("size > 0 AND id IS NOT NULL")
@@ -97,43 +189,14 @@ def _with_nodes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _possible_members(sketches: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame:
-    """The nodes that have company in at least as many posting lists as a link needs."""
-    is_node = F.expr("row = node AND digest IS NOT NULL")
-    nodes = sketches.join(broadcast_if_small(rows.where(~is_node).select("row")), "row", "left_anti")
-    lists = nodes.select("row", F.explode("signature").alias("list")).groupBy("list")
-    lonely = lists.agg(F.count("*").alias("length"), F.min("row").alias("node")).where("length = 1")
-    settled = lonely.groupBy("node").count().where(F.col("count") > minhash.coordinates - minhash.matches)
-    return rows.where(is_node).join(settled, "node", "left_anti").select("id", "node", "digest")
-
-
-def _with_sets(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """Shingle these nodes' texts again, which is cheaper than storing the sets of all documents."""
-    sketch = map_texts(minhash.sketch_with_set, "text", f"{SKETCH_TYPE}, shingles binary")
-    found = attach(docs, broadcast_if_small(nodes), ["id"], "inner").select("node", "digest", sketch.alias("sketch"))
-    weight = (F.col("sketch.size") + minhash.coordinates).alias("weight")
-    sets = found.where("digest = sketch.digest").select("node", weight, "sketch.signature", "sketch.shingles")
-    return sets.dropDuplicates(["node"])
-
-
-def _links(members: DataFrame, minhash: MinHash, block_hashes: int) -> DataFrame:
-    """Enough confirmed links (``a``, ``b``) to connect every group."""
-    prefixes = materialize(_prefixes(members, minhash.matches))
-    seated = _join_cells(_home_cells(prefixes, block_hashes), members, minhash, among_residents=True)
-    homes = seated.where("NOT guest").selectExpr("node", "block", "merged AS group")
-    homes = materialize(homes.join(prefixes, "node"))
-    visited = _join_cells(_visit_cells(homes, block_hashes), members, minhash, among_residents=False)
-    links = homes.selectExpr("node AS a", "group AS b").union(visited.select("group", "merged"))
-    return links.where("a <> b")
-
-
 def _prefixes(members: DataFrame, matches: int) -> DataFrame:
     """Each node's shared ``lists`` without the ``matches - 1`` longest, and their total length as ``centrality``."""
     postings = members.select("node", "weight", F.explode("signature").alias("list"))
     lengths = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
     total_length = "aggregate(prefix.length, 0L, (total, length) -> total + length)"
+    # Spark estimates an exploded table by its unexploded size, so it must not choose to broadcast one.
     return (
-        attach(postings, lengths, ["list"], "inner")
+        attach(postings, lengths.hint("merge"), ["list"], "inner")
         .groupBy("node", "weight")
         .agg(F.sort_array(F.collect_list(F.struct("length", "list"))).alias("shared"))
         .where(F.size("shared") >= matches)
@@ -142,60 +205,8 @@ def _prefixes(members: DataFrame, matches: int) -> DataFrame:
     )
 
 
-def _home_cells(prefixes: DataFrame, block_hashes: int) -> DataFrame:
-    """Seat each node in a block of its ``hub``.
-
-    A node's ``head`` is the most central node in its lists, and its hub is that node's head, which gathers the
-    fringe of a large group as well. Both are guests in the node's block, so that a group's blocks are tied together.
-    """
-    postings = prefixes.select("node", "weight", "centrality", F.explode("lists").alias("list"))
-    heads = postings.groupBy("list").agg(F.max(F.struct("centrality", "node")).alias("head"))
-    nodes = attach(postings, heads, ["list"], "inner").groupBy("node", "weight")
-    nodes = materialize(nodes.agg(F.expr("max(head).node AS head")))
-    nodes = materialize(attach(nodes, nodes.selectExpr("node AS head", "head AS hub"), ["head"], "inner"))
-    nodes, _ = _split_by_weight(nodes, "hub", block_hashes)
-    seated = "stack(3, node, false, head, true, hub, true) AS (node, guest)"
-    seats = nodes.selectExpr("struct(hub, part) AS block", seated).distinct()
-    return seats.withColumns({"part": F.lit(0), "group": F.col("node")})
-
-
-def _visit_cells(homes: DataFrame, block_hashes: int) -> DataFrame:
-    """Each block once for every part of its guests: the nodes outside the largest group of a list that it is in.
-
-    A node meets the same blocks in most of its lists. So a list names a hub's blocks as one range, and the ranges
-    are merged per node before they are spelled out.
-    """
-    postings = homes.select("node", "weight", "block", "group", F.explode("lists").alias("list"))
-    tallies = postings.groupBy("list", "group").count()
-    largest = tallies.groupBy("list").agg(F.expr("max(struct(count, group)).group AS largest"))
-    strays = materialize(attach(postings, largest, ["list"], "inner").where("group <> largest"))
-    ends = F.min("block.part").alias("low"), F.max("block.part").alias("high")
-    hosts = postings.groupBy("list", "block.hub").agg(*ends)
-    visits = materialize(
-        attach(strays, hosts, ["list"], "inner")
-        .where("hub <> block.hub OR low < high")
-        .groupBy("node", "weight", "group", F.col("block").alias("home"), "hub")
-        .agg(F.explode(F.sequence(F.min("low"), F.max("high"))).alias("part"))
-        .selectExpr("node", "weight", "group", "home", "struct(hub, part) AS block")
-        .where("block <> home")
-    )
-    guests, parts = _split_by_weight(visits, "block", block_hashes)
-
-    def seats(rows: DataFrame, part: Column, guest: bool) -> DataFrame:
-        return rows.select("node", "block", part.alias("part"), "group", F.lit(guest).alias("guest"))
-
-    residents = attach(homes, parts, ["block"], "inner")
-    return seats(guests, F.col("part"), True).union(seats(residents, each_below(F.col("parts")), False))
-
-
-def _split_by_weight(nodes: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Deal the nodes of each key to as many ``parts`` as their weight needs: the nodes, and the keys."""
-    parts = nodes.groupBy(key).agg(F.ceil(F.sum("weight") / limit).alias("parts"))
-    return attach(nodes, parts, [key], "inner").withColumn("part", F.pmod(F.xxhash64("node"), "parts")), parts
-
-
-def _join_cells(seats: DataFrame, members: DataFrame, minhash: MinHash, among_residents: bool) -> DataFrame:
-    """Compare each cell's guests with its residents, and add the group that every node has ``merged`` into."""
+def _cell_join(minhash: MinHash, among_residents: bool) -> Callable[[pa.Table], pa.Table]:
+    """Merged groups are named after their first member, which is the hub if that is among them."""
 
     def join(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by([("guest", "descending"), ("is_hub", "descending"), ("node", "ascending")])
@@ -205,6 +216,4 @@ def _join_cells(seats: DataFrame, members: DataFrame, minhash: MinHash, among_re
         merged = lists.merge_groups(firsts[numbers], len(cell) if among_residents else guests, guests)
         return cell.select(["node", "block", "guest", "group"]).append_column("merged", pa.array(known[merged]))
 
-    cells = attach(seats, members.drop("weight"), ["node"], "inner").withColumn("is_hub", F.expr("node = block.hub"))
-    schema = "node long, block struct<hub long, part long>, guest boolean, group long, merged long"
-    return cells.groupBy("block", "part").applyInArrow(join, schema)
+    return join

@@ -82,13 +82,13 @@ def test_chains_and_near_misses_across_many_small_blocks(spark):
 
 
 def test_a_huge_group_is_joined_in_bounded_cells_and_in_linear_work(spark, monkeypatch):
-    cell_sizes, join_cells = [], near_duplicates._join_cells
+    cell_sizes, join_cells = [], near_duplicates._Search.join_cells
 
-    def recording(seats, *arguments, **options):
+    def recording(search, seats, *arguments, **options):
         cell_sizes.extend(row["count"] for row in seats.groupBy("block", "part").count().collect())
-        return join_cells(seats, *arguments, **options)
+        return join_cells(search, seats, *arguments, **options)
 
-    monkeypatch.setattr(near_duplicates, "_join_cells", recording)
+    monkeypatch.setattr(near_duplicates._Search, "join_cells", recording)
     base = prose(3, 200)
     texts = [edited(base, seed, 1) for seed in range(1500)] + [base] * 1500
     groups = near_duplicate_groups(documents(spark, texts), block_hashes=16_000)
