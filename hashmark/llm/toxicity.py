@@ -35,7 +35,7 @@ from hashmark.llm.arrays import (
 from hashmark.llm.frames import bounded_sample, unused_name, with_fields
 from hashmark.operators.joins import attach, broadcast_if_small, broadcast_summary
 from hashmark.operators.ranking import top_rows
-from hashmark.scratch import materialize
+from hashmark.scratch import Store, temporary_tables
 from hashmark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -139,17 +139,11 @@ def train_chain(
     marks = F.array(*(F.max(nan_to_null(F.col(name).cast("double"))) for name in categories))
     labelled = labels.groupBy(F.col(key).alias("id")).agg(marks.alias("labels"))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    chosen = bounded_sample(materialize(labelled.join(texts.select("id").distinct(), "id", "left_semi")), max_rows)
-    sample = materialize(
-        texts.join(F.broadcast(chosen), "id")
-        .select("labels", map_texts(text_features, "text", "array<int>").alias("features"))
-        .where("size(features) > 0")
-        .groupBy("labels", F.xxhash64(F.slice("features", 1, _SKETCH_FEATURES)).alias("sketch"))
-        .agg(F.min("features").alias("features"))
-        .withColumn("fold", F.pmod("sketch", F.lit(folds)))
-    )
-    telling = _telling_features(sample, folds).toArrow().sort_by("place")
-    reduced = _reduced(sample, np.unique(telling["feature"])).toArrow().sort_by("sketch")
+    with temporary_tables(docs.sparkSession) as store:
+        sample = _sample(texts, labelled, max_rows, store).withColumn("fold", F.pmod("sketch", F.lit(folds)))
+        telling = _telling_features(sample, folds, store).toArrow().sort_by("place")
+        reduced = _reduced(sample, np.unique(telling["feature"])).toArrow()
+    reduced = reduced.sort_by([("sketch", "ascending"), ("draw", "ascending")])
     answers = pc.list_flatten(reduced["labels"]).to_numpy().reshape(-1, len(categories))
     numbers = pc.list_flatten(reduced["numbers"]).to_numpy().reshape(-1, _TEXT_NUMBERS)
     evidence = Evidence(reduced["features"].combine_chunks(), numbers)
@@ -193,7 +187,21 @@ def text_features(texts: pa.Array) -> pa.Array:
     return list_array(pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)))
 
 
-def _telling_features(sample: DataFrame, folds: int) -> DataFrame:
+def _sample(texts: DataFrame, labelled: DataFrame, max_rows: int, store: Store) -> DataFrame:
+    """The features of up to ``max_rows`` labelled texts. Of those with the same smallest features, one stays."""
+    chosen = bounded_sample(store(labelled.join(texts.select("id").distinct(), "id", "left_semi")), max_rows)
+    sample = store(
+        texts.join(F.broadcast(chosen), "id")
+        .select("labels", map_texts(text_features, "text", "array<int>").alias("features"))
+        .where("size(features) > 0")
+        .withColumn("sketch", F.xxhash64(F.slice("features", 1, _SKETCH_FEATURES)))
+        .withColumns({"draw": F.xxhash64("labels", "features"), "row": F.monotonically_increasing_id()})
+    )
+    firsts = sample.groupBy("labels", "sketch").agg(F.min_by("row", "draw").alias("row"), F.min("draw").alias("draw"))
+    return sample.join(F.broadcast(store(firsts.orderBy("draw").limit(max_rows))), "row", "left_semi")
+
+
+def _telling_features(sample: DataFrame, folds: int, store: Store) -> DataFrame:
     """Per category and ``left_out`` fold, the features that speak most for the category by their information value.
 
     A feature's ``strength`` is the log of how much likelier it is inside the category than outside.
@@ -212,7 +220,7 @@ def _telling_features(sample: DataFrame, folds: int) -> DataFrame:
 
     occurrences = sample.select("fold", "labels", F.explode("features").alias("feature"))
     frequent = occurrences.where("array_max(labels) > 0").groupBy("feature").count().where(F.col("count") >= _MIN_TEXTS)
-    counts = tally(attach(occurrences, broadcast_if_small(frequent), ["feature"], "left_semi"), "feature")
+    counts = tally(attach(occurrences, broadcast_if_small(frequent, store), ["feature"], "left_semi"), "feature")
     totals = broadcast_summary(tally(sample).withColumnsRenamed({"yes": "all_yes", "no": "all_no"}))
     rated = (
         counts.where(F.col("yes") >= _MIN_TEXTS)
