@@ -6,15 +6,16 @@ adjacent pairs, so that a pre-token of n bytes takes O(n log n) steps. Nothing i
 """
 
 import base64
+import hashlib
 import os
 import struct
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from heapq import heapify, heappop, heappush
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -37,7 +38,7 @@ ship_with_tasks(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_MEMO_BYTES = 96 * 2**20
+_MEMO_BYTES = 48 * 2**20
 _BYTES_PER_MEMO_ENTRY = 140
 
 
@@ -68,7 +69,7 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text. A pre-token is resolved once and remembered, within a memory limit."""
         if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+            self._forget()
         pieces = [self.splitter.findall(text) for text in python_strings(texts)]
         self._resolve(list(set().union(*pieces).difference(self._memo)))
         packed = [b"".join(map(self._memo.__getitem__, of_text)) for of_text in pieces]
@@ -88,7 +89,12 @@ class Tokenizer:
         lists = ([rank] if rank >= 0 else self._merge(data) for data, rank in zip(encoded, whole))
         packed = [struct.pack(f"<{len(ids)}i", *ids) for ids in lists]
         self._memo.update(zip(pieces, packed))
-        self._memo_bytes += _BYTES_PER_MEMO_ENTRY * len(pieces) + sum(map(len, encoded + packed))
+        self._memo_bytes += _memo_size(pieces, packed)
+
+    def _forget(self) -> None:
+        """Keep the older half of the memo: frequent pre-tokens are met early."""
+        self._memo = dict(islice(self._memo.items(), len(self._memo) // 2))
+        self._memo_bytes = _memo_size(self._memo, self._memo.values())
 
     def _merge(self, data: bytes) -> list[int]:
         """Join the adjacent parts of the lowest rank, leftmost first, until no two parts make a token.
@@ -124,17 +130,18 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", name: str
 
 
 def encode_checked(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` as :func:`encode` does, and ``round_trip``: whether they decode to the very same bytes.
+    """Add ``token_ids`` as :func:`encode` does, and ``decoded_sha256``: the digest of the bytes they decode to.
 
-    That is false only for a text that isn't valid UTF-8, or for a split pattern that skips characters.
+    It differs from the text's own only if that isn't valid UTF-8, or if the split pattern skips characters.
     """
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = tokenizer.encode(texts)
-        return struct_array(token_ids=ids, round_trip=pc.equal(tokenizer.decode(ids), binary_array(*flat_bytes(texts))))
+        digests = [hashlib.sha256(data).hexdigest() for data in tokenizer.decode(ids).to_pylist()]
+        return struct_array(token_ids=ids, decoded_sha256=pa.array(digests))
 
-    results = map_texts(there_and_back, text, "token_ids array<int>, round_trip boolean")
-    return with_fields(docs, results, ["token_ids", "round_trip"])
+    results = map_texts(there_and_back, text, "token_ids array<int>, decoded_sha256 string")
+    return with_fields(docs, results, ["token_ids", "decoded_sha256"])
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
@@ -144,3 +151,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", name:
     treated as by :func:`encode`.
     """
     return rows.withColumn(name, map_texts(tokenizer.decode, ids, "binary"))
+
+
+def _memo_size(pieces: Collection[str], packed: Collection[bytes]) -> int:
+    return _BYTES_PER_MEMO_ENTRY * len(pieces) + sum(map(len, pieces)) + sum(map(len, packed))

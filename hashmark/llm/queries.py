@@ -83,13 +83,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that these decode to."""
-    tokenizer = bpe.Tokenizer.load()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).select("doc_id", "token_ids")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.encode_checked(read_table(spark, data_dir, "documents"), bpe.Tokenizer.load()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         map_texts(_digests_of_ids, "token_ids", "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )
 
 

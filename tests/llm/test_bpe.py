@@ -78,7 +78,8 @@ def test_clashing_columns_are_replaced(spark):
 def test_the_round_trip_exposes_bytes_that_are_not_text(spark):
     # The second text is damaged on purpose.
     docs = documents(spark, ["c3a9", "61ff", None]).withColumn("text", F.unhex("text").cast("string"))
-    assert tuples(bpe.encode_checked(docs, TOKENIZER).select("doc_id", "round_trip")) == [(0, 1), (1, 0), (2, 1)]
+    checked = bpe.encode_checked(docs, TOKENIZER).selectExpr("doc_id", "decoded_sha256 = sha2(nvl(text, ''), 256)")
+    assert tuples(checked) == [(0, True), (1, False), (2, True)]
 
 
 def test_null_lists_unknown_ids_and_incomplete_vocabularies():
