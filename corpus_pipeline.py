@@ -48,9 +48,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, with their number and whether they decode to the same bytes."""
-    encoded = encode_checked(docs, Tokenizer.load()).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each text by its ``token_ids``, with their number, a checksum, and whether they decode to the text."""
+    results = {"n_tokens": "bigint(size(token_ids))", "round_trip": "decoded_sha256 = sha2(nvl(text, ''), 256)"}
+    encoded = encode_checked(docs, Tokenizer.load())
+    return encoded.withColumns({name: F.expr(sql) for name, sql in results.items()}).drop("text")
 
 
 STAGES = [
