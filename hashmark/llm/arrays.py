@@ -33,10 +33,16 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def map_texts(kernel: Callable[..., pa.Array], column: Column | str, result_type: str, *others: Column | str) -> Column:
+def map_texts(
+    kernel: Callable[..., pa.Array],
+    column: Column | str,
+    result_type: str,
+    *others: Column | str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
     """Apply ``kernel`` to a column of texts or lists, in chunks whose size doesn't depend on Spark's batches.
 
-    A value is never cut, so a chunk is at most ``CHUNK_BYTES`` plus one value long. The kernel also gets the
+    A value is never cut, so a chunk is at most ``chunk_bytes`` plus one value long. The kernel also gets the
     same rows of the ``others``. The result is declared nondeterministic only so that Spark doesn't compute it
     a second time for a filter.
     """
@@ -44,7 +50,7 @@ def map_texts(kernel: Callable[..., pa.Array], column: Column | str, result_type
     def in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for chunk in chunks(columns[0]):
+            for chunk in chunks(columns[0], chunk_bytes):
                 yield kernel(*(values[chunk] for values in columns))
 
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()(column, *others)

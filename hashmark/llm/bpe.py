@@ -8,38 +8,26 @@ adjacent pairs, so that a pre-token of n bytes takes O(n log n) steps. Nothing i
 import base64
 import hashlib
 import os
-import struct
-from collections.abc import Collection, Mapping
-from heapq import heapify, heappop, heappush
-from itertools import islice
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
-from hashmark.llm.arrays import (
-    binary_array,
-    flat_bytes,
-    list_array,
-    map_texts,
-    offsets_of,
-    python_strings,
-    struct_array,
-)
+from hashmark.llm.arrays import binary_array, flat_bytes, list_array, map_texts, offsets_of, struct_array
 from hashmark.llm.frames import with_fields
+from hashmark.llm.merges import Merger
 from hashmark.llm.perfect_hash import PerfectHash
+from hashmark.llm.pre_tokens import SPLIT_PATTERN, splitter_for
 from hashmark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The pre-tokenizer that the published byte-level vocabularies were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_MEMO_BYTES = 48 * 2**20
-_BYTES_PER_MEMO_ENTRY = 140
+# The more text is encoded at once, the more of its pre-tokens are repeats.
+_CHUNK_BYTES = 2**21
 
 
 class Tokenizer:
@@ -49,12 +37,11 @@ class Tokenizer:
         if any(bytes([code]) not in ranks for code in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = dict(ranks)
-        self.splitter = regex.compile(pattern)
+        self.splitter = splitter_for(pattern)
         self.whole_tokens = PerfectHash(pa.array(list(ranks), pa.binary()), np.array(list(ranks.values())))
+        self.merger = Merger(self.ranks)
         token_of = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([token_of.get(rank) for rank in range(max(token_of) + 1)], pa.binary())
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
 
     @classmethod
     def load(cls, name: str = MULTILINGUAL_RANKS, folder: str | None = None) -> "Tokenizer":
@@ -62,18 +49,12 @@ class Tokenizer:
         lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
         return cls({base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)})
 
-    def __getstate__(self) -> dict:
-        """Tasks get the vocabulary without the pre-tokens that this process has met."""
-        return vars(self) | {"_memo": {}, "_memo_bytes": 0}
-
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text. A pre-token is resolved once and remembered, within a memory limit."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._forget()
-        pieces = [self.splitter.findall(text) for text in python_strings(texts)]
-        self._resolve(list(set().union(*pieces).difference(self._memo)))
-        packed = [b"".join(map(self._memo.__getitem__, of_text)) for of_text in pieces]
-        return list_array(np.frombuffer(b"".join(packed), "<i4"), offsets_of([len(ids) // 4 for ids in packed]))
+        """The list of ids of each text. Equal pre-tokens of a batch are resolved once."""
+        pieces, offsets = self.splitter.split(texts)
+        distinct = pieces.dictionary_encode()
+        ids = self._resolve(distinct.dictionary).take(distinct.indices)
+        return list_array(ids.values, ids.offsets.to_numpy()[offsets])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
@@ -83,41 +64,16 @@ class Tokenizer:
         data, offsets = flat_bytes(tokens)
         return binary_array(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
 
-    def _resolve(self, pieces: list[str]) -> None:
-        encoded = [piece.encode() for piece in pieces]
-        whole = self.whole_tokens.lookup(pa.array(encoded, pa.binary())).tolist()
-        lists = ([rank] if rank >= 0 else self._merge(data) for data, rank in zip(encoded, whole))
-        packed = [struct.pack(f"<{len(ids)}i", *ids) for ids in lists]
-        self._memo.update(zip(pieces, packed))
-        self._memo_bytes += _memo_size(pieces, packed)
-
-    def _forget(self) -> None:
-        """Keep the older half of the memo: frequent pre-tokens are met early."""
-        self._memo = dict(islice(self._memo.items(), len(self._memo) // 2))
-        self._memo_bytes = _memo_size(self._memo, self._memo.values())
-
-    def _merge(self, data: bytes) -> list[int]:
-        """Join the adjacent parts of the lowest rank, leftmost first, until no two parts make a token.
-
-        A part is named by its first byte. Pairs stay in the heap when one of their parts is merged otherwise,
-        and are recognized by no longer being two links long.
-        """
-        rank_of, size = self.ranks.get, len(data)
-        gone = size + 1
-        following, preceding = [*range(1, gone), gone, gone], [*range(-1, size)]
-        heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
-        heapify(heap)
-        while heap:
-            _, start, end = heappop(heap)
-            middle = following[start]
-            if following[middle] != end:
-                continue
-            following[start], following[middle], preceding[end] = end, gone, start
-            if start and (rank := rank_of(data[preceding[start] : end])) is not None:
-                heappush(heap, (rank, preceding[start], end))
-            if end < size and (rank := rank_of(data[start : following[end]])) is not None:
-                heappush(heap, (rank, start, following[end]))
-        return [rank_of(data[start:end]) for start, end in enumerate(following) if end != gone]
+    def _resolve(self, pieces: pa.Array) -> pa.Array:
+        """The list of ids of each pre-token: from the perfect hash, or else by merging."""
+        whole = self.whole_tokens.lookup(pieces)
+        missed = whole < 0
+        merged = self.merger.merge(pieces.filter(missed))
+        sizes = np.ones(len(pieces), np.int64)
+        sizes[missed] = merged.value_lengths()
+        ids = np.repeat(whole.astype(np.int32), sizes)
+        ids[ids < 0] = merged.flatten()
+        return list_array(ids, offsets_of(sizes))
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", name: str = "token_ids") -> DataFrame:
@@ -126,7 +82,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", name: str
     Null and empty texts have no ids. Every row is encoded by itself, repeated or not, so an empty table stays
     empty. A column called ``name`` is replaced and all others pass through.
     """
-    return docs.withColumn(name, map_texts(tokenizer.encode, text, "array<int>"))
+    return docs.withColumn(name, map_texts(tokenizer.encode, text, "array<int>", chunk_bytes=_CHUNK_BYTES))
 
 
 def encode_checked(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
@@ -140,7 +96,7 @@ def encode_checked(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") ->
         digests = [hashlib.sha256(data).hexdigest() for data in tokenizer.decode(ids).to_pylist()]
         return struct_array(token_ids=ids, decoded_sha256=pa.array(digests))
 
-    results = map_texts(there_and_back, text, "token_ids array<int>, decoded_sha256 string")
+    results = map_texts(there_and_back, text, "token_ids array<int>, decoded_sha256 string", chunk_bytes=_CHUNK_BYTES)
     return with_fields(docs, results, ["token_ids", "decoded_sha256"])
 
 
@@ -151,7 +107,3 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", name:
     treated as by :func:`encode`.
     """
     return rows.withColumn(name, map_texts(tokenizer.decode, ids, "binary"))
-
-
-def _memo_size(pieces: Collection[str], packed: Collection[bytes]) -> int:
-    return _BYTES_PER_MEMO_ENTRY * len(pieces) + sum(map(len, pieces)) + sum(map(len, packed))

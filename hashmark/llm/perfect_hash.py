@@ -1,4 +1,4 @@
-"""A minimal perfect hash of byte strings, by hashing and displacing (Belazzougui, Botelho, Dietzfelbinger, 2009).
+"""A minimal perfect hash, by hashing and displacing (Belazzougui, Botelho, Dietzfelbinger, 2009).
 
 Keys are hashed into as many buckets as there are keys. A bucket of several keys stores the seed of a second
 hash that sends them all to free slots; a bucket of one key stores its slot. No slot stays empty.
@@ -17,7 +17,7 @@ ship_with_tasks(__name__)
 
 
 class PerfectHash:
-    """A fixed map from distinct, non-null byte strings to values of 0 or more, with one probe per lookup."""
+    """A fixed map from distinct, non-null byte strings or 64-bit integers to values of 0 or more: one probe each."""
 
     def __init__(self, keys: pa.Array, values: np.ndarray):
         hashes = _hashes(keys)
@@ -65,5 +65,7 @@ class PerfectHash:
 
 
 def _hashes(keys: pa.Array) -> np.ndarray:
+    if pa.types.is_int64(keys.type):
+        return mix(keys.to_numpy().view(np.uint64))
     data, offsets = flat_bytes(keys)
     return hash_ranges(data, offsets[:-1], offsets[1:])

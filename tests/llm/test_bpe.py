@@ -1,5 +1,6 @@
 import hashlib
 import struct
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 
 from hashmark.llm import bpe
 from hashmark.llm.perfect_hash import PerfectHash
+from hashmark.llm.pre_tokens import SPLIT_PATTERN, PatternSplitter
 from hashmark.llm.queries import token_round_trip
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, sample_folder, write_corpus
 from tests.support import tuples
 
 TOKENIZER = bpe.Tokenizer.load()
-LIBRARY = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=TOKENIZER.ranks, special_tokens={})
+LIBRARY = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=TOKENIZER.ranks, special_tokens={})
+SINGLE_BYTES = {bytes([code]): code for code in range(256)}
+FRAGMENTS = [*"  \n\x1c\x85''stmdrevlSé語🙂1٣.", "'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
 
 
 def assert_report_matches(spark, folder: str) -> None:
@@ -45,17 +49,52 @@ def test_ids_equal_those_of_the_library(texts):
     assert TOKENIZER.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
+def test_cuts_are_those_of_the_pattern(texts):
+    texts = pa.array(texts, pa.string())
+    found, expected = TOKENIZER.splitter.split(texts), PatternSplitter(SPLIT_PATTERN).split(texts)
+    assert found.pieces.to_pylist() == expected.pieces.to_pylist()
+    assert found.offsets.tolist() == expected.offsets.tolist()
+
+
+@pytest.mark.parametrize(("pattern", "member"), [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")])
+def test_every_character_has_the_class_that_the_library_gives_it(pattern, member):
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    pieces = np.diff(TOKENIZER.splitter.split(pa.array([member + character for character in characters])).offsets)
+    joining = "".join(characters[place] for place in np.flatnonzero(pieces == 1))
+    assert set(joining) == set(matcher.decode(matcher.encode_ordinary("".join(characters))))
+
+
+def test_another_split_pattern():
+    pattern, texts = r"(\p{N}{1,3})|\P{N}+", ["", "It's 1234567 o'clock", prose(5, 40)]
+    library = tiktoken.Encoding("other", pat_str=pattern, mergeable_ranks=TOKENIZER.ranks, special_tokens={})
+    ids = bpe.Tokenizer(TOKENIZER.ranks, pattern).encode(pa.array(texts))
+    assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
 def test_a_whole_token_wins_even_if_no_merges_lead_to_it():
-    tokenizer = bpe.Tokenizer({bytes([code]): code for code in range(256)} | {b"abc": 256, b"aa": 257})
+    tokenizer = bpe.Tokenizer(SINGLE_BYTES | {b"abc": 256, b"aa": 257})
     assert tokenizer.encode(pa.array(["abc", "abcd", "aaa"])).to_pylist() == [[256], [97, 98, 99, 100], [257, 97]]
 
 
-def test_forgetting_pre_tokens_changes_nothing(monkeypatch):
-    monkeypatch.setattr(bpe, "_MEMO_BYTES", 0)
+def test_earlier_batches_change_nothing():
     for text in (prose(1, 50), prose(1, 80)):
         assert TOKENIZER.encode(pa.array([text])).to_pylist() == [LIBRARY.encode_ordinary(text)]
 
 
+def test_pieces_of_every_length_merge_alike_together_and_alone():
+    texts = ["a" * 140, "ab" * 70, "語é" * 30, *(prose(seed, 80).replace(" ", "") for seed in range(20))]
+    pieces = [text.encode()[:size] for text in texts for size in range(140)]
+    merged = TOKENIZER.merger.merge(pa.array(pieces, pa.binary()))
+    assert merged.to_pylist() == list(map(TOKENIZER.merger.merge_one, pieces))
+
+
+def test_a_vocabulary_without_merges_gives_bytes():
+    assert bpe.Tokenizer(SINGLE_BYTES).encode(pa.array(["ab é"])).to_pylist() == [list("ab é".encode())]
+
+
 def test_sample_corpus(spark):
     assert_report_matches(spark, sample_folder())
 
