@@ -52,6 +52,8 @@ def map_texts(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for chunk in chunks(columns[0], chunk_bytes):
                 yield kernel(*(values[chunk] for values in columns))
+        # A worker outlives its task, and would carry this memory into the stages that follow.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()(column, *others)
 

@@ -26,8 +26,8 @@ ship_with_tasks(__name__)
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# The more text is encoded at once, the more of its pre-tokens are repeats.
-_CHUNK_BYTES = 2**21
+# The more text is encoded at once, the more of its pre-tokens are repeats, but the more memory it takes.
+_CHUNK_BYTES = 2**20
 
 
 class Tokenizer:
