@@ -3,7 +3,8 @@
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -27,6 +28,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each changed setting, its original value and then those of the blocks that are still open.
+_held_values: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_held_values_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings; ``settings`` take precedence."""
@@ -38,15 +43,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a block."""
-    previous = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
+    """Change SQL settings for the length of a block. Blocks in several threads may end in any order."""
+    with ExitStack() as held:
+        for key, value in settings.items():
+            held.enter_context(_session_setting(spark, key, value))
+        yield
+
+
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _held_values_lock:
+        previous = spark.conf.get(key)
         spark.conf.set(key, value)
+        values = _held_values.setdefault((spark, key), {None: previous})
+        values[block] = value
     try:
         yield
     finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
+        with _held_values_lock:
+            del values[block]
+            if len(values) == 1:
+                del _held_values[spark, key]
+            spark.conf.set(key, next(reversed(values.values())))
 
 
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.relational import stack
-from hashmark.session import run_concurrently
+from hashmark.session import run_concurrently, session_settings
 from hashmark.sources.feeds import Feeds, Seasons, season_list
 from hashmark.sources.schemas import GAME_FEEDS, PROJECTIONS, Feed
 
+# Every open file buffers one row group, so these two bound what a task holds.
+_OPEN_FILES = 32
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 def land(target: Feeds, feed: Feed, rows: DataFrame) -> None:
     """Store a delivery of a feed. It replaces the seasons that it has rows for, or a feed without seasons whole.
 
-    Nothing is shuffled: each task writes its own rows, so a large season is written by many tasks.
+    Nothing is shuffled: each task writes its own rows, so a large season is written by many tasks. A task keeps a
+    file open per folder, as Spark would otherwise hold all its rows to sort them by season. Only if it meets more
+    folders than it may keep open does it sort the rest, spilling to disk as needed.
     """
     folders = ["season"] if feed in GAME_FEEDS else ["season", "season_type"] if feed is PROJECTIONS else None
     writer = feed.check(rows).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target.path(feed), "overwrite", folders)
+    with session_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(target.path(feed), "overwrite", folders)
 
 
 def land_feeds(source: Feeds, root: str, seasons: Seasons = None, feeds: Sequence[Feed] = GAME_FEEDS) -> Feeds:

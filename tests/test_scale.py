@@ -4,6 +4,7 @@ The hot groups here are large enough that pairing their rows would take billions
 """
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -21,9 +22,9 @@ from hashmark.plans.weekly.points import teammate_correlations
 from hashmark.query_index import all_queries
 from hashmark.scratch import materialize
 from hashmark.session import session_settings
-from hashmark.sources.landing import land_feeds
+from hashmark.sources.landing import land, land_feeds
 from hashmark.sources.schemas import PLAYS
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -120,6 +121,30 @@ def test_landed_seasons_are_pruned_by_folder(spark, datasets, tmp_path, plan):
     assert re.search(r"PartitionFilters: \[[^\]]*season = 2025", plan(landed.plays(2025)))
 
 
+@pytest.mark.parametrize("seasons", [15, 40])
+def test_landing_mixed_seasons_plans_no_sort_and_keeps_every_row(spark, datasets, tmp_path, seasons):
+    plays = Feeds(spark, datasets["tiny"]).plays()
+    mixed = plays.withColumn("season", F.expr(f"1986 + pmod(hash(game_id, play_id), {seasons})"))
+    landed = Feeds(spark, str(tmp_path))
+    land(landed, PLAYS, mixed)
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    written = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in written and not re.search(r"\b(Sort|Exchange)\b", written)
+    assert_same_rows(landed.plays(), mixed)
+
+
+def test_a_setting_holds_until_the_last_of_two_overlapping_blocks_ends(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    original = spark.conf.get(key)
+    with ExitStack() as first:
+        first.enter_context(session_settings(spark, {key: "7"}))
+        with session_settings(spark, {key: "7"}):
+            first.close()
+            assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key) == original
+
+
 def test_a_stat_line_is_parsed_once(spark, datasets, plan):
     assert plan(load_scored(Feeds(spark, datasets["small"]))).count("from_json") == 1
 
