@@ -1,33 +1,62 @@
-"""An exact join of texts within two edits, as an equi-join.
+"""An exact join of texts within two edits.
 
-Cut a text into eight pieces. Two edits damage at most two of them, so the text and its misspelling are equal
-once those two pieces are left out. One side emits a hash of what remains for each choice of two pieces. The
-other side does the same for each way in which the edits may have stretched or shrunk those pieces. Only
-texts that agree on three quarters of their letters meet, and every text emits a fixed number of hashes,
-however long it is.
+Cut a text into twelve pieces. Two edits damage at most two of them, so the text and its misspelling are equal
+once those two pieces are left out. A target has a signature, a hash of what remains, for each choice of two
+pieces. A probe has one for each way in which the edits may have stretched or shrunk those pieces. Only texts
+that share a signature, and so agree on five sixths of their letters, are compared.
+
+The signatures are too many to shuffle. But two edits also leave one third of the text whole, so Spark sends each
+text to the buckets of its thirds, and the signatures are made and matched there. A crowded bucket is cut into
+blocks, and each block of its probes meets each block of its targets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations, product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.relational import literal_rows
+from hashmark.operators.joins import attach, broadcast_if_small
+from hashmark.operators.relational import drop_null_keys, literal_rows, stack
+from hashmark.scratch import materialize
+from hashmark.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 MAX_EDITS = 2
-_PIECES = 8
-_MIN_SIGNATURES_PER_TASK = 100_000
+TEXTS_PER_BLOCK = 2**16
+PAIRS_PER_BATCH = 2**20
+
+_PIECES = 12
+# A longer text takes the room of several in a block.
+_LETTERS_PER_TEXT = 32
+_SHIFTS = range(-MAX_EDITS, MAX_EDITS + 1)
+_BUCKET = ["_length", "_third", "_bucket"]
+
+Damage = tuple[int, int, int]
+
+
+def _damages_by_route() -> dict[tuple[int, int, int], list[Damage]]:
+    """All that two edits can do to a target, filed under a third that stays whole.
+
+    A route is (that third, letters gained before it, letters gained in all). A damage is (first piece, second
+    piece, letters gained before the pieces between them). Two neighbors count as one piece that takes both edits.
+    """
+    routes = {}
+    for first, second in combinations(range(_PIECES), 2):
+        apart = [(shift, shift + more) for shift, more in product((-1, 0, 1), repeat=2)]
+        third = next(third for third in (0, 2, 1) if third not in (first * 3 // _PIECES, second * 3 // _PIECES))
+        for shift, gain in apart if second > first + 1 else product([0], _SHIFTS):
+            routes.setdefault((third, (0, shift, gain)[third], gain), []).append((first, second, shift))
+    return routes
+
 
-# A damage is (first piece, second piece, letters gained in the first, letters gained in the second).
-_UNSTRETCHED = [(*pieces, 0, 0) for pieces in combinations(range(_PIECES), 2)]
-_ONE_EDIT_EACH = [
-    (*pieces, *gains) for pieces in combinations(range(_PIECES), 2) for gains in product((-1, 0, 1), repeat=2)
-]
-_BOTH_IN_ONE_PIECE = [
-    *((piece, piece + 1, gain, 0) for piece in range(_PIECES - 1) for gain in (-2, 2)),
-    *((_PIECES - 2, _PIECES - 1, 0, gain) for gain in (-2, 2)),
-]
+_PROBE_DAMAGES = _damages_by_route()
+_TARGET_DAMAGES = {
+    (third, 0, 0): [damage for damage in _PROBE_DAMAGES[third, 0, 0] if damage[2] == 0] for third in range(3)
+}
 
 
 def near_matches(
@@ -35,41 +64,131 @@ def near_matches(
 ) -> DataFrame:
     """Every distinct pair of texts in the same group within two edits: group, both texts and ``distance``.
 
-    An edit inserts, deletes or replaces one code point. Probes emit about ten times as many hashes as
-    targets, so pass the smaller table as ``probes``. The two text columns need different names.
+    An edit inserts, deletes or replaces one code point. A probe is sent to 19 buckets and a target to 3, so pass
+    the smaller table as ``probes``. The two text columns need different names.
     """
-    left = _signatures(probes, probe, group, _ONE_EDIT_EACH + _BOTH_IN_ONE_PIECE)
-    right = _signatures(targets, target, group, _UNSTRETCHED).drop(*group)
-    # Spark estimates an exploded table by its unexploded size, so it must not choose to broadcast one.
+    sides = (
+        rows.select(*group, F.col(text).alias("_text"), F.lit(is_probe).alias("_is_probe"))
+        for rows, text, is_probe in ((probes, probe, True), (targets, target, False))
+    )
+    texts = materialize(drop_null_keys(stack(sides), ["_text"]).distinct())
+    blocks = _in_blocks(_in_buckets(texts, group)).groupBy("_block")
+    pairs = blocks.applyInArrow(_block_candidates, texts.selectExpr(*group, "_text", "_text AS _target").schema)
     return (
-        left.join(right.hint("merge"), "signature")
-        .select(*group, probe, target, F.levenshtein(probe, target, MAX_EDITS).alias("distance"))
+        pairs.toDF(*group, probe, target)
+        .withColumn("distance", F.levenshtein(probe, target, MAX_EDITS))
         .where("distance >= 0")
         .distinct()
     )
 
 
-def _signatures(
-    rows: DataFrame, text: str, group: Sequence[str], damages: Sequence[tuple[int, int, int, int]]
-) -> DataFrame:
-    def start(piece: str) -> str:
-        return f"int(({piece}) * target_length DIV {_PIECES})"
-
-    fields = ("i", "j", "gain_i", "gain_j")
-    cases = literal_rows((dict(zip(fields, damage)) for damage in damages), ", ".join(f"{f} int" for f in fields))
-    before = f"substring({text}, 1, {start('i')})"
-    between = f"substring({text}, {start('i + 1')} + gain_i + 1, {start('j')} - {start('i + 1')})"
-    after = f"substring({text}, {start('j + 1')} + gain_i + gain_j + 1)"
-    hashed = ", ".join([*group, "target_length", "i", "j", before, between, after])
-    # Spark would size the tasks by the few bytes before the explosion, and leave all work to a few of them.
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(rows.count() * len(damages) // _MIN_SIGNATURES_PER_TASK + 1, most)
+def _in_buckets(texts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each text once per route, with the ``_length`` of the targets that it can meet there."""
+
+    def routed(side: str, routes: Sequence[tuple[int, int, int]]) -> DataFrame:
+        cases = ({"_third": third, "_shift": shift, "_gain": gain} for third, shift, gain in routes)
+        return texts.where(side).select("*", literal_rows(cases, "_third int, _shift int, _gain int"))
+
+    start, end = "int(_third * _length DIV 3)", "int((_third + 1) * _length DIV 3)"
     return (
-        rows.select(*group, text)
-        .distinct()
-        .repartition(partitions, F.xxhash64(text))
-        .withColumn("own_length", F.length(text))
-        .select("*", cases)
-        .withColumn("target_length", F.expr("own_length - gain_i - gain_j"))
-        .selectExpr(*group, text, f"xxhash64({hashed}) AS signature")
+        stack([routed("_is_probe", list(_PROBE_DAMAGES)), routed("NOT _is_probe", list(_TARGET_DAMAGES))])
+        .withColumn("_length", F.expr("length(_text) - _gain"))
+        .withColumn("_key", F.xxhash64(*group, F.expr(f"substring(_text, {start} + _shift + 1, {end} - {start})")))
+        .withColumn("_bucket", F.pmod("_key", F.lit(texts.count() // TEXTS_PER_BLOCK + 1)))
+    )
+
+
+def _in_blocks(routed: DataFrame) -> DataFrame:
+    """Deal each side of a bucket into blocks, and copy every row to all blocks of the other side."""
+    share = F.greatest(F.col("_length") / _LETTERS_PER_TEXT, F.lit(1)) / TEXTS_PER_BLOCK
+    sizes = routed.groupBy(*_BUCKET).agg(
+        F.ceil(F.count_if("_is_probe") * share).alias("_probe_blocks"),
+        F.ceil(F.count_if(~F.col("_is_probe")) * share).alias("_target_blocks"),
     )
+    own = "pmod(xxhash64(_text), if(_is_probe, _probe_blocks, _target_blocks))"
+    pairing = f"hash(_bucket, if(_is_probe, {own}, _other), if(_is_probe, _other, {own}))"
+    # One number sorts faster than five. Blocks that happen to share it have one length and third, and may be merged.
+    block = f"(_length * 3L + _third) * {2**30} + pmod({pairing}, {2**30})"
+    return (
+        attach(routed, broadcast_if_small(sizes.where("_probe_blocks > 0 AND _target_blocks > 0")), _BUCKET, "inner")
+        .withColumn("_other", F.expr("explode(sequence(0, if(_is_probe, _target_blocks, _probe_blocks) - 1))"))
+        .withColumn("_block", F.expr(block))
+        .drop("_bucket", "_other", "_probe_blocks", "_target_blocks")
+    )
+
+
+def _block_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The probes and targets of one pair of blocks that share a signature."""
+    block = pa.Table.from_batches(batches)
+    length, third = block["_length"][0].as_py(), block["_third"][0].as_py()
+    is_probe, shifts, gains, keys = (block[name].to_numpy() for name in ("_is_probe", "_shift", "_gain", "_key"))
+    sums = _piece_sums(block["_text"], length)
+
+    def signed(side: np.ndarray, routes: dict[tuple[int, int, int], list[Damage]]) -> tuple[np.ndarray, np.ndarray]:
+        signatures, owners = [], []
+        for (whole, shift, gain), damages in routes.items():
+            if whole == third:
+                rows = np.flatnonzero(side & (shifts == shift) & (gains == gain))
+                signatures.append((_signatures(sums[:, :, rows], damages, gain) + keys[rows]).ravel("F"))
+                owners.append(rows.repeat(len(damages)))
+        return np.concatenate(signatures), np.concatenate(owners)
+
+    described = block.select(range(block.column_names.index("_text") + 1))
+    for probes, targets in _equal_pairs(*signed(is_probe, _PROBE_DAMAGES), *signed(~is_probe, _TARGET_DAMAGES)):
+        step = PAIRS_PER_BATCH // max(length, _LETTERS_PER_TEXT) + 1
+        for at in range(0, len(probes), step):
+            partners = block["_text"].take(targets[at : at + step])
+            yield from described.take(probes[at : at + step]).append_column("_target", partners).to_batches()
+
+
+def _piece_sums(texts: pa.ChunkedArray, length: int) -> np.ndarray:
+    """Running hashes by shift, piece and text: the weighted letters before that piece of a target of ``length``.
+
+    The weights belong to the target's positions, so a stretch has the same hash wherever the edits moved it.
+    """
+    letters = np.zeros((length + 2 * MAX_EDITS, len(texts)), np.int64)
+    letters[MAX_EDITS:] = texts.to_numpy().astype(f"U{length + MAX_EDITS}").view(np.uint32).reshape(len(texts), -1).T
+    weights = np.random.default_rng(0).integers(-(2**63), 2**63, (length, 1))
+    cuts = np.arange(_PIECES + 1) * length // _PIECES
+    sums = np.zeros((len(_SHIFTS), _PIECES + 1, len(texts)), np.int64)
+    for shift in _SHIFTS:
+        weighted = letters[MAX_EDITS + shift :][:length] * weights
+        for piece in range(_PIECES):
+            sums[shift, piece + 1] = sums[shift, piece] + weighted[cuts[piece] : cuts[piece + 1]].sum(axis=0)
+    return sums
+
+
+def _signatures(sums: np.ndarray, damages: Sequence[Damage], gain: int) -> np.ndarray:
+    """For each damage and text, the hash of the letters before, between and after the two pieces."""
+    first, second, shift = np.array(damages).T
+    between = sums[shift, second] - sums[shift, first + 1]
+    after = sums[gain, _PIECES] - sums[gain, second + 1]
+    return sums[0, first] + between + after + (first * _PIECES + second)[:, None]
+
+
+def _equal_pairs(
+    wanted: np.ndarray, probes: np.ndarray, offered: np.ndarray, targets: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of probes and targets with equal signatures, in batches of bounded size."""
+    # Most signatures have no partner, and are cheaper to sift out than to sort.
+    kept = _may_occur(wanted, offered)
+    wanted, probes = wanted[kept], probes[kept]
+    kept = _may_occur(offered, wanted)
+    kept = kept[np.argsort(offered[kept])]
+    offered, targets = offered[kept], targets[kept]
+
+    starts = np.searchsorted(offered, wanted)
+    counts = np.searchsorted(offered, wanted, "right") - starts
+    batch_starts = np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS_PER_BATCH)) + 1
+    for rows, start, count in zip(*(np.split(values, batch_starts) for values in (probes, starts, counts))):
+        places = np.arange(count.sum()) + np.repeat(start + count - np.cumsum(count), count)
+        pairs = np.sort(rows.repeat(count) << 32 | targets[places])
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        yield pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _may_occur(hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The places of all hashes that occur in ``among``, and of a few others."""
+    seen = np.zeros(16 << len(among).bit_length(), bool)
+    seen[among & len(seen) - 1] = True
+    return np.flatnonzero(seen[hashes & len(seen) - 1])

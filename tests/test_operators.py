@@ -161,6 +161,25 @@ def test_near_matches_finds_exactly_the_pairs_within_two_edits(spark):
     assert tuples(actual) == expected
 
 
+def test_near_matches_loses_no_pair_when_a_bucket_is_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr("hashmark.operators.edit_distance.TEXTS_PER_BLOCK", 16)
+    monkeypatch.setattr("hashmark.operators.edit_distance.PAIRS_PER_BATCH", 200)
+    rng = random.Random(5)
+
+    def names():
+        halves = ["".join(rng.choices("ab\0\U0001f3c8", k=rng.randrange(7))) for _ in range(60)]
+        texts = [text for half in halves for text in (half, f"{half} vale", f"sam {half}", f"{half}ann lee{half[:2]}")]
+        return [(rng.choice(["QB", "WR", None]), text) for text in [*texts, "", "long " * 40 + halves[0][:1]] * 2]
+
+    probes, targets = names(), names()
+    pairs = {(key, a, b) for key, a in probes for other, b in targets if key == other}
+    expected = [(key, a, b, gap) for key, a, b in pairs if (gap := edit_distance(a, b, 2)) <= 2]
+    left = table(spark, "key string, a string", [*probes, ("QB", None)])
+    right = table(spark, "key string, b string", [*targets, ("QB", None)])
+    actual = map(tuple, near_matches(left, "a", right, "b", ["key"]).collect())
+    assert sorted(actual, key=repr) == sorted(expected, key=repr)
+
+
 def test_nearest_neighbors_are_exact_with_crowded_points_outliers_and_tiny_groups(spark):
     rng = random.Random(3)
 

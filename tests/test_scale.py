@@ -195,3 +195,16 @@ def test_a_common_surname_is_not_compared_pair_by_pair(spark):
     names = spark.range(200_000).selectExpr("id", "left(md5(string(id)), 10) || ' vale' AS name")
     typos = names.where("id < 5000").selectExpr("substring(name, 2) AS typo")
     assert near_matches(typos, "typo", names, "name").where("typo = substring(name, 2)").count() == 5_000
+
+
+def test_near_matches_shuffles_a_few_rows_per_name(spark):
+    names = spark.range(5_000).selectExpr("left(md5(string(id)), 20) AS name")
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.setJobGroup("near-names", "near names", False)
+    try:
+        assert near_matches(names.selectExpr("substring(name, 2) AS typo"), "typo", names, "name").count() == 5_000
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup("near-names") for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) < 30 * 5_000
