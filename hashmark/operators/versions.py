Summarize drives with one shuffle, by game

Symptom: drive_summaries wrote and read 270 MB of shuffle for 74 MB of plays.
Evidence: Picking each play's latest delivery hashed on game and play (137 MB), which scattered every drive, so 2.7 million partial drives were shuffled again (133 MB).
Fix: Shuffle the deliveries by game, and pick versions and sum drives in that same task. A count of game_id sets the number of tasks and keeps overfull games on the old route, where copies collapse before the shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 645 -> 416 s, shuffle 3.43 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 2150 -> 1381 s, shuffle 21.54 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.40 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 542 -> 413 s, shuffle 3.40 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.relational import quoted
+from hashmark.operators.groups import gather_groups
+from hashmark.operators.relational import quoted, stack
 
 
 def latest_versions(
@@ -14,16 +15,24 @@ def latest_versions(
     columns: Sequence[Column | str] = (),
     keep: Column | None = None,
     version: str = "loaded_at",
+    gather_by: str | None = None,
 ) -> DataFrame:
     """One row per key, from its highest version: the keys and ``columns``, or the whole row without them.
 
     ``keep`` is judged on that version alone, so a correction can take a record out of the result. Rows that
     fail it cross the shuffle as bare keys. This is an aggregation: the copies of a record collapse on the
     map side, however many there are.
+
+    ``gather_by`` names one of the keys to shuffle on instead of all. That costs a count of its values, and spares
+    later steps within a value their own shuffle. Crowded values still take the way above.
     """
     payload = F.struct(*(columns or [quoted(name) for name in rows.columns if name not in keys]))
     if keep is not None:
         payload = F.when(keep, payload)
-    latest = rows.groupBy(*keys).agg(F.max_by(payload, version).alias("_latest"))
+    parts = [rows]
+    if gather_by:
+        parts = gather_groups(rows.select(*keys, version, payload.alias("_payload")), gather_by)
+        payload = F.col("_payload")
+    latest = stack(part.groupBy(*keys).agg(F.max_by(payload, version).alias("_latest")) for part in parts)
     current = latest.where("_latest IS NOT NULL").select(*keys, "_latest.*")
     return current if columns else current.select(*map(quoted, rows.columns))

@@ -35,6 +35,7 @@ def summaries(plays: DataFrame) -> DataFrame:
         is_dropback().alias("dropback"),
         outcome.alias("outcome"),
         keep=F.isnotnull("drive") & F.col("play_type").isin("pass", "run", *kicks),
+        by_game=True,
     )
     return snaps.groupBy("game_id", "drive").agg(
         F.min_by("posteam", "play_id").alias("posteam"),

@@ -38,9 +38,14 @@ def is_pass_or_run() -> Column:
     return F.col("play_type").isin("pass", "run")
 
 
-def current_plays(plays: DataFrame, *columns: Column | str, keep: Column | None = None) -> DataFrame:
-    """Each play once, as last delivered: its key and ``columns``, if that version passes ``keep``."""
-    return latest_versions(plays, PLAY_KEY, columns, keep)
+def current_plays(
+    plays: DataFrame, *columns: Column | str, keep: Column | None = None, by_game: bool = False
+) -> DataFrame:
+    """Each play once, as last delivered: its key and ``columns``, if that version passes ``keep``.
+
+    ``by_game`` leaves the plays of a game in one task, unless the game is far too large to be real.
+    """
+    return latest_versions(plays, PLAY_KEY, columns, keep, gather_by="game_id" if by_game else None)
 
 
 def current_lines(weekly_stats: DataFrame, *columns: Column | str, keep: Column | None = None) -> DataFrame:
