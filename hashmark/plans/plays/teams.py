Pick play versions by game for the dropback trend

Symptom: team_dropback_trend wrote 211 MB of shuffle and read 320 MB for 74 MB of plays.
Evidence: Hashing on game and play scattered each game's rows, so its id, teams and times compressed badly, both in that shuffle (109 MB, read twice) and in the range shuffle after it (62 MB).
Fix: Pick the latest deliveries after a shuffle by game. Overfull games keep the old route, and numbering and trailing sums are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 526 -> 484 s, shuffle 2.50 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.97 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 2203 -> 2175 s, shuffle 16.18 -> 10.10 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 5.81 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 560 -> 644 s, shuffle 2.57 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 1.00 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -17,7 +17,8 @@ SKETCH_SIZE_LOG2 = 14
 def dropback_trend(plays: DataFrame, lookback: int = 100) -> DataFrame:
     """Before each pass or run, the offense's dropback rate over its previous plays, across games and seasons."""
     kept = is_pass_or_run() & F.expr("posteam IS NOT NULL AND play_time IS NOT NULL")
-    snaps = current_plays(plays, "posteam", "play_time", is_dropback().cast("int").alias("dropback"), keep=kept)
+    dropback = is_dropback().cast("int").alias("dropback")
+    snaps = current_plays(plays, "posteam", "play_time", dropback, keep=kept, by_game=True)
     numbered = number_rows(snaps, ["posteam"], ["play_time", *PLAY_KEY], "play_number")
     return trailing_sum(numbered, ["posteam"], "play_number", "dropback", lookback, "dropbacks").selectExpr(
         *PLAY_KEY,

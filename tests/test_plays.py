@@ -10,12 +10,13 @@ from hashmark.definitions import definition
 from hashmark.operators import groups
 from hashmark.operators.groups import gather_groups
 from hashmark.operators.versions import latest_versions
-from hashmark.plans.plays import drives
+from hashmark.plans.plays import drives, teams
+from hashmark.plans.selection import current_plays
 from hashmark.query_index import all_queries
 from hashmark.session import session_settings
 from tests.support import NO_SHORTCUTS, assert_same_rows, at, feed_table, run_sql, tuples
 
-GATHERED_QUERIES = ["drive_summaries"]
+GATHERED_QUERIES = ["drive_summaries", "team_dropback_trend"]
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -91,3 +92,22 @@ def test_drive_summaries_of_odd_deliveries(odd_plays):
         ("a", 2, "BBB", None, 1, 0, 0, "other"),
         ("b", 1, None, 25, 2, 0, 25, "touchdown"),
     ]
+
+
+def test_the_trend_picks_versions_by_game(spark, datasets, monkeypatch):
+    picked = []
+    monkeypatch.setattr(
+        teams, "current_plays", lambda *args, **options: picked.append(current_plays(*args, **options)) or picked[0]
+    )
+    teams.dropback_trend(Feeds(spark, datasets["tiny"]).plays())
+    assert shuffle_keys(*picked) == ["game_id"]
+
+
+def test_the_trend_of_odd_deliveries(odd_plays):
+    assert tuples(teams.dropback_trend(odd_plays, lookback=2)) == [
+        (None, 1, "AAA", 2, 1.0),
+        ("a", 1, "AAA", 1, None),
+        ("a", 2, "BBB", 1, None),
+        ("b", None, "AAA", 3, 1.0),
+        ("b", 2, "AAA", 4, 0.5),
+    ]
