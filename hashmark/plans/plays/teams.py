Pick play versions once before numbering the dropback trend

Symptom: team_dropback_trend read 248 MB of shuffle although it wrote only 168 MB.
Evidence: The range partitioning samples its input first, so a whole stage read the 79 MB of deliveries and picked their versions again, only to find the cuts.
Fix: Store the picked plays as a temporary Parquet table with unrounded times, number them from there, and remove the table as soon as they are numbered.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 526 -> 484 s, shuffle 2.50 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.97 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 2203 -> 2175 s, shuffle 16.18 -> 10.10 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 5.81 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 560 -> 644 s, shuffle 2.57 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 1.00 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -8,18 +8,23 @@ from hashmark.operators.relational import drop_null_keys
 from hashmark.operators.ridge import two_way_effects
 from hashmark.operators.sequences import number_rows, trailing_sum
 from hashmark.plans.selection import PLAY_KEY, current_plays, is_dropback, is_pass_or_run
-from hashmark.scratch import materialize
+from hashmark.scratch import materialize, temporary_tables
+from hashmark.session import session_settings
 
 # A sketch keeps 2^14 hashes: it is exact up to that many receivers and off by about 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
 
+_UNROUNDED_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def dropback_trend(plays: DataFrame, lookback: int = 100) -> DataFrame:
     """Before each pass or run, the offense's dropback rate over its previous plays, across games and seasons."""
     kept = is_pass_or_run() & F.expr("posteam IS NOT NULL AND play_time IS NOT NULL")
     dropback = is_dropback().cast("int").alias("dropback")
     snaps = current_plays(plays, "posteam", "play_time", dropback, keep=kept, by_game=True)
-    numbered = number_rows(snaps, ["posteam"], ["play_time", *PLAY_KEY], "play_number")
+    # Numbering reads its input twice, to find its cuts and to apply them. Stored, the versions are picked only once.
+    with temporary_tables(plays.sparkSession) as store, session_settings(plays.sparkSession, _UNROUNDED_TIMES):
+        numbered = number_rows(store(snaps), ["posteam"], ["play_time", *PLAY_KEY], "play_number")
     return trailing_sum(numbered, ["posteam"], "play_number", "dropback", lookback, "dropbacks").selectExpr(
         *PLAY_KEY,
         "posteam",

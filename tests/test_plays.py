@@ -1,6 +1,9 @@
 """Play analyses on odd deliveries and overfull games, and the shuffles that they take. All plays are made up."""
 
 import re
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from hashmark.operators.versions import latest_versions
 from hashmark.plans.plays import drives, teams
 from hashmark.plans.selection import current_plays
 from hashmark.query_index import all_queries
+from hashmark.scratch import shared_folder
 from hashmark.session import session_settings
 from tests.support import NO_SHORTCUTS, assert_same_rows, at, feed_table, run_sql, tuples
 
@@ -111,3 +115,28 @@ def test_the_trend_of_odd_deliveries(odd_plays):
         ("b", None, "AAA", 3, 1.0),
         ("b", 2, "AAA", 4, 0.5),
     ]
+
+
+def test_the_trend_reads_each_shuffle_once_and_leaves_no_table_behind(spark, datasets):
+    plays = Feeds(spark, datasets["tiny"]).plays()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.setJobGroup("dropback-trend", "dropback trend", False)
+    try:
+        teams.dropback_trend(plays).collect()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    ids = {stage for job in tracker.getJobIdsForGroup("dropback-trend") for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in ids]
+    written = sum(stage.shuffleWriteRecords() for stage in stages)
+    assert 0 < sum(stage.shuffleReadRecords() for stage in stages) <= written
+    assert not list(Path(urlparse(shared_folder(spark)).path).glob("temporary-*"))
+
+
+def test_the_trend_orders_by_microseconds_in_any_session_and_century(spark):
+    times = [at(0) + timedelta(microseconds=2), at(0) + timedelta(microseconds=1), datetime(1500, 1, 1, tzinfo=UTC)]
+    play = {"game_id": "a", "posteam": "AAA", "play_type": "run", "loaded_at": at(1)}
+    plays = feed_table("plays", [play | {"play_id": n, "play_time": time} for n, time in enumerate(times)])
+    with session_settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MILLIS"}):
+        trend = teams.dropback_trend(spark.createDataFrame(plays))
+        assert tuples(trend.select("play_id", "play_number")) == [(0, 3), (1, 2), (2, 1)]
