Build the dropback splits where each game's plays already are

Symptom: dropback_splits wrote and read 208 MB of shuffle for 74 MB of plays.
Evidence: Hashing on game and play (103 MB) scattered each game, so neither the per-game sums (1.6 million rows, 50 MB) nor the cube's distinct games (1.5 million rows, 50 MB) collapsed well before their shuffles.
Fix: Pick the latest deliveries after a shuffle by game and build the cube in that task, so each game sends one row per subtotal. The separate per-game sums are gone, since they would only add two hash tables to the task.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 491 -> 342 s, shuffle 2.69 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 1893 -> 1437 s, shuffle 17.94 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.10 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 469 -> 406 s, shuffle 2.96 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -36,27 +36,18 @@ def dropback_trend(plays: DataFrame, lookback: int = 100) -> DataFrame:
 def dropback_splits(plays: DataFrame) -> DataFrame:
     """Passing volume and yield by season, team and down, with every subtotal.
 
-    Plays are summed per game first, so the cube multiplies those sums and not the plays.
+    A game's plays share a task, so the cube's rows collapse to one per game and subtotal before they are shuffled.
     """
     splits = ["season", "posteam", "down"]
     kept = is_pass_or_run() & F.expr("posteam IS NOT NULL AND down IS NOT NULL")
     yards = F.when(is_dropback(), F.col("yards_gained")).alias("yards")
-    games = (
-        current_plays(plays, *splits, is_dropback().alias("dropback"), yards, keep=kept)
-        .groupBy(*splits, "game_id")
-        .agg(
-            F.count("*").alias("game_plays"),
-            F.count_if("dropback").alias("game_dropbacks"),
-            F.count("yards").alias("measured"),
-            F.sum("yards").alias("yards"),
-        )
-    )
-    return games.cube(*splits).agg(
-        F.expr("sum(game_plays) AS plays"),
+    snaps = current_plays(plays, *splits, is_dropback().alias("dropback"), yards, keep=kept, by_game=True)
+    return snaps.cube(*splits).agg(
+        F.expr("count(*) AS plays"),
         F.expr("count(DISTINCT game_id) AS games"),
-        F.expr("sum(game_dropbacks) AS dropbacks"),
-        F.expr("sum(game_dropbacks) / sum(game_plays) AS dropback_rate"),
-        F.expr("try_divide(sum(yards), sum(measured)) AS yards_per_dropback"),
+        F.expr("count_if(dropback) AS dropbacks"),
+        F.expr("count_if(dropback) / count(*) AS dropback_rate"),
+        F.expr("try_divide(sum(yards), count(yards)) AS yards_per_dropback"),
     )
 
 

@@ -20,7 +20,7 @@ from hashmark.scratch import shared_folder
 from hashmark.session import session_settings
 from tests.support import NO_SHORTCUTS, assert_same_rows, at, feed_table, run_sql, tuples
 
-GATHERED_QUERIES = ["drive_summaries", "team_dropback_trend"]
+GATHERED_QUERIES = ["drive_summaries", "team_dropback_trend", "dropback_splits"]
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -140,3 +140,13 @@ def test_the_trend_orders_by_microseconds_in_any_session_and_century(spark):
     with session_settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MILLIS"}):
         trend = teams.dropback_trend(spark.createDataFrame(plays))
         assert tuples(trend.select("play_id", "play_number")) == [(0, 3), (1, 2), (2, 1)]
+
+
+def test_splits_shuffle_the_plays_by_game_and_then_only_the_cube(spark, datasets):
+    *cube, plays = shuffle_keys(teams.dropback_splits(Feeds(spark, datasets["tiny"]).plays()))
+    assert plays == "game_id" and len(cube) == 2 and all("spark_grouping_id" in keys for keys in cube)
+
+
+def test_splits_of_odd_deliveries_keep_a_null_season_apart_from_the_total(odd_plays):
+    splits = teams.dropback_splits(odd_plays).where("posteam IS NULL AND down IS NULL").drop("posteam", "down")
+    assert tuples(splits) == [(None, 1, 1, 0, 0.0, None), (None, 4, 2, 2, 0.5, -4.0), (2025, 3, 1, 2, 2 / 3, -4.0)]
