Set overfull games apart with a filter instead of a join

Symptom: With one game holding a fifth of the plays, drive_summaries spent 32 of its 76 CPU seconds scanning the feed.
Evidence: Both scans probed a broadcast join for every row to recognize that one game (Spark's event log, a skewed copy of 4.2 million rows).
Fix: Fetch at most 1,000 overfull games and filter on them, with null ids kept on the same side. With more of them, all plays take the route on which copies collapse before the shuffle. team_dropback_trend and dropback_splits share the step.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 645 -> 416 s, shuffle 3.43 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 2150 -> 1381 s, shuffle 21.54 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.40 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 542 -> 413 s, shuffle 3.40 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -5,25 +5,27 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import attach, broadcast_summary
+from hashmark.operators.relational import drop_null_keys
 
 ROWS_PER_TASK = 200_000
 ROWS_PER_GROUP = 50_000
+CROWDED_GROUPS = 1_000
 
 
 def gather_groups(rows: DataFrame, key: str) -> list[DataFrame]:
-    """All rows, in one part or two. The first is partitioned by ``key``, so steps within a group need no shuffle.
+    """All rows, in one part or two. Ordinary groups come partitioned by ``key``, so steps within them need no shuffle.
 
-    Groups of more than ``ROWS_PER_GROUP`` rows would overload their task. If there are any, they form a second
-    part that is not yet shuffled. The groups are counted now, and their total sets the number of tasks.
+    Groups of more than ``ROWS_PER_GROUP`` rows would overload their task. If there are any, they and the null keys form
+    a second part that is not yet shuffled; with more than ``CROWDED_GROUPS`` of them, all rows stay as they are. The
+    groups are counted now, and their total sets the number of tasks.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
     total, largest = sizes.selectExpr("zeroifnull(sum(_rows))", "zeroifnull(max(_rows))").first()
     tasks = max(math.ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     if largest <= ROWS_PER_GROUP:
         return [rows.repartition(tasks, key)]
-    crowded = broadcast_summary(sizes.where(F.col("_rows") > ROWS_PER_GROUP).select(key))
-    return [
-        attach(rows, crowded, [key], "left_anti", match_nulls=True).repartition(tasks, key),
-        attach(rows, crowded, [key], "left_semi", match_nulls=True),
-    ]
+    crowded = drop_null_keys(sizes, [key]).where(F.col("_rows") > ROWS_PER_GROUP).take(CROWDED_GROUPS + 1)
+    if len(crowded) > CROWDED_GROUPS:
+        return [rows]
+    apart = F.isnull(key) | F.col(key).isin([group[key] for group in crowded])
+    return [rows.where(~apart).repartition(tasks, key), rows.where(apart)]

@@ -78,6 +78,17 @@ def test_copies_in_a_crowded_group_are_kept_out_of_the_gathering_shuffle(spark,
     assert tuples(latest) == tuples(latest_versions(rows, ["key", "item"]))
 
 
+def test_crowded_groups_are_set_apart_by_a_filter_of_bounded_length(spark, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_GROUP", 10)
+    rows = spark.range(100).selectExpr("if(id < 60, id DIV 20, id) AS key")
+    for part in gather_groups(rows, "key"):
+        assert "Join" not in part._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(groups, "CROWDED_GROUPS", 2)
+    [untouched] = gather_groups(rows, "key")
+    assert shuffle_keys(untouched) == [] and untouched.count() == 100
+
+
 @pytest.mark.parametrize("name", GATHERED_QUERIES)
 def test_queries_match_their_definitions_when_some_games_are_crowded(spark, datasets, monkeypatch, name):
     sizes = sorted(size for _, size in tuples(Feeds(spark, datasets["awkward"]).plays().groupBy("game_id").count()))
